@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.hashing import md5_prefix_hex, md5_unit
-from tessera.session import default_parallelism
+from tessera.session import default_parallelism, work_root
 
 
 def _as_cols(order: Sequence[Column | str]) -> list[Column]:
@@ -90,23 +90,13 @@ def ordered_prefix(
     the counts and sums of all earlier partitions.
     """
     spark = df.sparkSession
+    work_root(spark)
     n = partitions or default_parallelism(spark)
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("__pid", F.spark_partition_id())
     )
-
-    totals = ranged.groupBy("__pid").agg(
-        F.count(F.lit(1)).alias("__n"), *[F.sum(F.col(c).cast("double")).alias(f"__s_{c}") for c in sum_cols]
-    )
-    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "__pid",
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("bigint").alias("__off_n"),
-        *[F.coalesce(F.sum(f"__s_{c}").over(before), F.lit(0.0)).alias(f"__off_{c}") for c in sum_cols],
-    )
-
     local_fields = [T.StructField("__local", T.LongType())] + [
         T.StructField(f"__cum_{c}", T.DoubleType()) for c in sum_cols
     ]
@@ -127,7 +117,21 @@ def ordered_prefix(
                     acc[c] = float(run.iloc[-1])
             yield pdf
 
-    numbered = ranged.mapInPandas(number, schema)
+    # Range bounds come from sampling, so two evaluations of the exchange may
+    # cut the data differently. The numbered partitions are saved once to the
+    # shared checkpoint folder and both the offsets and the output read them.
+    numbered = ranged.mapInPandas(number, schema).checkpoint(eager=True)
+
+    totals = numbered.groupBy("__pid").agg(
+        F.count(F.lit(1)).alias("__n"), *[F.sum(F.col(c).cast("double")).alias(f"__s_{c}") for c in cols]
+    )
+    before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "__pid",
+        F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("bigint").alias("__off_n"),
+        *[F.coalesce(F.sum(f"__s_{c}").over(before), F.lit(0.0)).alias(f"__off_{c}") for c in cols],
+    )
+    # One row per partition: the broadcast is bounded by the partition count.
     joined = numbered.join(F.broadcast(offsets), "__pid")
     out = [F.col(c) for c in df.columns]
     if index_col:
