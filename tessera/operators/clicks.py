@@ -12,6 +12,7 @@ model-sized arrays reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -26,11 +27,18 @@ from pyspark.sql import types as T
 from tessera.functions.hashing import md5_mod
 from tessera.functions.numeric import clamp, log_loss_term, sigmoid
 from tessera.operators.relational import ordered_prefix
+from tessera.session import ship_package
 
 # Largest weight matrix (candidates x features) shipped to every task.
 MAX_BROADCAST_WEIGHTS = 64_000_000
 # Gradient entries per summed block.
 GRADIENT_BLOCK = 8192
+# Training lines per task during descent; small training sets run as one task.
+ROWS_PER_TASK = 200_000
+# Per-task gradients are collected straight to the driver when tasks x
+# candidates x features stays below this; otherwise they are summed by a
+# shuffled aggregate first.
+MAX_DRIVER_PARTIALS = 8_000_000
 # A dictionary with at most this many entries is joined by broadcast.
 MAX_BROADCAST_DICTIONARY = 2_000_000
 # Salt values used to spread each dictionary key when the dictionary is large.
@@ -147,10 +155,15 @@ def logistic_descent(
     K x (d + 1) matrix, intercepts in the last column.
     """
     spark = train.sparkSession
+    ship_package(spark)
     k = len(params)
     _check_weights(k, d)
-    data = train.select("label", "idx", "val").persist(StorageLevel.MEMORY_AND_DISK)
-    n = data.count()
+    staged = train.select("label", "idx", "val")
+    n = staged.count()
+    tasks = max(1, math.ceil(n / ROWS_PER_TASK))
+    data = staged.repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()
+    direct = tasks * k * (d + 1) <= MAX_DRIVER_PARTIALS
     w = np.zeros((k, d + 1))
     w[:, d] = 1.0
     steps = np.array([p[0] for p in params])[:, None]
@@ -187,12 +200,17 @@ def logistic_descent(
                     yield pd.DataFrame(out, columns=["c", "b", "g"])
 
             partial = data.mapInPandas(grad, schema)
-            summed = partial.groupBy("c", "b").agg(Summarizer.sum(array_to_vector("g")).alias("s")).collect()
-            bc.destroy()
             g = np.zeros_like(w)
-            for row in summed:
-                s, e = blocks[row["b"]]
-                g[row["c"], s:e] = row["s"].toArray()
+            if direct:
+                for row in partial.collect():
+                    s, e = blocks[row["b"]]
+                    g[row["c"], s:e] += np.asarray(row["g"])
+            else:
+                summed = partial.groupBy("c", "b").agg(Summarizer.sum(array_to_vector("g")).alias("s")).collect()
+                for row in summed:
+                    s, e = blocks[row["b"]]
+                    g[row["c"], s:e] = row["s"].toArray()
+            bc.destroy()
             eta = steps / np.sqrt(t)
             with np.errstate(all="ignore"):
                 w = w * (1.0 - eta * regs) - eta * g / max(n, 1)
@@ -205,6 +223,7 @@ def score(encoded: DataFrame, weights: np.ndarray, keep: Sequence[str], clip: fl
     """Add ``p``, the sigmoid of the margin clamped to [-clip, clip], for one
     weight vector (intercept last). The vector is broadcast after a size check."""
     spark = encoded.sparkSession
+    ship_package(spark)
     w = np.asarray(weights, dtype=np.float64).reshape(1, -1)
     _check_weights(1, w.shape[1] - 1)
     bc = spark.sparkContext.broadcast(w)

@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.numeric import array_dot
+from tessera.session import ship_package
 
 
 @dataclass
@@ -64,6 +65,7 @@ def moments_by_group(df: DataFrame, features: str, label: str, group: str | None
     Each task folds its Arrow batches into one packed row per group; the
     packed rows are summed element-wise by one aggregate.
     """
+    ship_package(df.sparkSession)
     gcol = F.col(group).cast("string") if group else F.lit("all")
     staged = df.select(gcol.alias("__g"), F.col(features).alias("__x"), F.col(label).cast("double").alias("__y"))
     schema = T.StructType([T.StructField("__g", T.StringType()), T.StructField("__packed", T.ArrayType(T.DoubleType()))])

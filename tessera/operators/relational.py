@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.hashing import md5_prefix_hex, md5_unit
-from tessera.session import default_parallelism, work_root
+from tessera.session import default_parallelism, ship_package, work_root
 
 
 def _as_cols(order: Sequence[Column | str]) -> list[Column]:
@@ -91,6 +91,7 @@ def ordered_prefix(
     """
     spark = df.sparkSession
     work_root(spark)
+    ship_package(spark)
     n = partitions or default_parallelism(spark)
     ranged = (
         df.repartitionByRange(n, *order)
