@@ -177,48 +177,98 @@ def logistic_descent(
         ]
     )
     try:
-        for t in range(1, iters + 1):
-            bc = spark.sparkContext.broadcast(w)
-
-            def grad(batches, bc=bc):
-                wt = bc.value
-                acc = np.zeros_like(wt)
-                seen = False
-                for pdf in batches:
-                    if pdf.empty:
-                        continue
-                    seen = True
-                    rows, fi, fv, y = _csr(pdf)
-                    m = len(pdf)
-                    with np.errstate(over="ignore"):
-                        r = 1.0 / (1.0 + np.exp(-margins(wt, rows, fi, fv, m))) - y
-                    for c in range(wt.shape[0]):
-                        acc[c, : wt.shape[1] - 1] += np.bincount(fi, weights=r[c, rows] * fv, minlength=wt.shape[1] - 1)
-                        acc[c, -1] += r[c].sum()
-                if seen:
-                    out = [(c, b, acc[c, s:e].tolist()) for c in range(acc.shape[0]) for b, (s, e) in enumerate(blocks)]
-                    yield pd.DataFrame(out, columns=["c", "b", "g"])
-
-            partial = data.mapInPandas(grad, schema)
-            g = np.zeros_like(w)
-            if direct:
-                for row in partial.collect():
-                    s, e = blocks[row["b"]]
-                    g[row["c"], s:e] += np.asarray(row["g"])
-            else:
-                summed = partial.groupBy("c", "b").agg(Summarizer.sum(array_to_vector("g")).alias("s")).collect()
-                for row in summed:
-                    s, e = blocks[row["b"]]
-                    g[row["c"], s:e] = row["s"].toArray()
-            bc.destroy()
-            eta = steps / np.sqrt(t)
-            with np.errstate(all="ignore"):
-                w = w * (1.0 - eta * regs) - eta * g / max(n, 1)
+        if tasks == 1:
+            w = _descend_in_one_task(data, w, steps, regs, iters, n, blocks, schema)
+        else:
+            w = _descend_distributed(data, w, steps, regs, iters, n, blocks, schema, direct)
     finally:
         data.unpersist()
     return w
 
 
+def _gradient(wt: np.ndarray, pdf: pd.DataFrame) -> np.ndarray:
+    """Summed logistic gradient of every candidate over one batch of rows."""
+    acc = np.zeros_like(wt)
+    rows, fi, fv, y = _csr(pdf)
+    with np.errstate(over="ignore"):
+        r = 1.0 / (1.0 + np.exp(-margins(wt, rows, fi, fv, len(pdf)))) - y
+    for c in range(wt.shape[0]):
+        acc[c, :-1] = np.bincount(fi, weights=r[c, rows] * fv, minlength=wt.shape[1] - 1)
+        acc[c, -1] = r[c].sum()
+    return acc
+
+
+def _step(w, g, steps, regs, t, n):
+    eta = steps / np.sqrt(t)
+    with np.errstate(all="ignore"):
+        return w * (1.0 - eta * regs) - eta * g / max(n, 1)
+
+
+def _descend_distributed(data, w, steps, regs, iters, n, blocks, schema, direct):
+    """One Spark job per step: broadcast the weights, sum per-task gradients."""
+    spark = data.sparkSession
+    for t in range(1, iters + 1):
+        bc = spark.sparkContext.broadcast(w)
+
+        def grad(batches, bc=bc):
+            wt = bc.value
+            acc = None
+            for pdf in batches:
+                if not pdf.empty:
+                    part = _gradient(wt, pdf)
+                    acc = part if acc is None else acc + part
+            if acc is not None:
+                out = [(c, b, acc[c, s:e].tolist()) for c in range(acc.shape[0]) for b, (s, e) in enumerate(blocks)]
+                yield pd.DataFrame(out, columns=["c", "b", "g"])
+
+        partial = data.mapInPandas(grad, schema)
+        g = np.zeros_like(w)
+        if direct:
+            for row in partial.collect():
+                s, e = blocks[row["b"]]
+                g[row["c"], s:e] += np.asarray(row["g"])
+        else:
+            summed = partial.groupBy("c", "b").agg(Summarizer.sum(array_to_vector("g")).alias("s")).collect()
+            for row in summed:
+                s, e = blocks[row["b"]]
+                g[row["c"], s:e] = row["s"].toArray()
+        bc.destroy()
+        w = _step(w, g, steps, regs, t, n)
+    return w
+
+
+def _descend_in_one_task(data, w, steps, regs, iters, n, blocks, schema):
+    """All steps inside the single task that holds the (small) training set.
+
+    Used only when the whole training set is within one task's row bound;
+    the arithmetic is that of the distributed path without a job per step.
+    """
+    spark = data.sparkSession
+    bc = spark.sparkContext.broadcast(w)
+
+    def fit(batches):
+        frames = [pdf for pdf in batches if not pdf.empty]
+        wt = bc.value.copy()
+        if frames:
+            pdf = pd.concat(frames, ignore_index=True)
+            for t in range(1, iters + 1):
+                wt = _step(wt, _gradient(wt, pdf), steps, regs, t, n)
+        out = [(c, b, wt[c, s:e].tolist()) for c in range(wt.shape[0]) for b, (s, e) in enumerate(blocks)]
+        yield pd.DataFrame(out, columns=["c", "b", "g"])
+
+    fitted = np.zeros_like(w)
+    rows = data.mapInPandas(fit, schema).collect()
+    bc.destroy()
+    if not rows:
+        for t in range(1, iters + 1):
+            w = _step(w, np.zeros_like(w), steps, regs, t, n)
+        return w
+    for row in rows:
+        s, e = blocks[row["b"]]
+        fitted[row["c"], s:e] = np.asarray(row["g"])
+    return fitted
+
+
 def score(encoded: DataFrame, weights: np.ndarray, keep: Sequence[str], clip: float = 20.0) -> DataFrame:
     """Add ``p``, the sigmoid of the margin clamped to [-clip, clip], for one
     weight vector (intercept last). The vector is broadcast after a size check."""

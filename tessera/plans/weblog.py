@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import weblog as reports
+from tessera.operators.relational import hash_sample
 from tessera.sources.access_log import LOG_LINE_PATTERN, parse_access_log
 from tessera.sources.tables import Parsed, read_table
 
@@ -39,6 +40,12 @@ def write_access_log(parsed: Parsed, out_dir: str) -> DataFrame:
     return written.counts()
 
 
+def sample_log_lines(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:
+    """A seeded fixed-size sample of raw lines without replacement: the ``n``
+    lines whose md5(seed:line_id) has the smallest leading 64 bits."""
+    return hash_sample(read_table(spark, data_dir, "access_log").select("line_id", "line"), "line_id", n, seed)
+
+
 def log_quarantine_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_log(spark, data_dir).counts()
 
@@ -277,3 +284,7 @@ ORDER BY n DESC, day LIMIT 5"""
 LOG_404_BY_HOUR_SQL = PARSED_REQUESTS_SQL + """
 SELECT hour(date_time)::INTEGER AS hour, count(*)::BIGINT AS n FROM requests
 WHERE response_code = 404 GROUP BY 1"""
+
+SAMPLE_LOG_LINES_SQL = """
+SELECT line_id, line FROM access_log
+ORDER BY ('0x' || substr(md5('42:' || line_id), 1, 16))::UBIGINT, line_id LIMIT 1000"""

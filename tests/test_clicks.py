@@ -107,3 +107,15 @@ def test_unseen_values_are_dropped(spark, sf_medium):
     assert enc.where("split = 'train' and n_features != 39").count() == 0
     assert enc.where("split != 'train' and n_features < 39").count() > 0
     assert enc.count() == clicks.click_split(spark, sf_medium).count()
+
+
+@pytest.mark.parametrize("partials", [10**9, 0], ids=["collected", "shuffled"])
+def test_distributed_descent_equals_single_task(spark, sf_medium, monkeypatch, partials):
+    oh = clicks.onehot(spark, sf_medium)
+    train = clicks._onehot_training(oh).where("split = 'train'")
+    params = [(10.0, 1e-6), (1.0, 1e-3)]
+    single = ctr.logistic_descent(train, oh.size, params, 4)
+    monkeypatch.setattr(ctr, "ROWS_PER_TASK", 300)
+    monkeypatch.setattr(ctr, "MAX_DRIVER_PARTIALS", partials)
+    spread = ctr.logistic_descent(train, oh.size, params, 4)
+    assert np.allclose(single, spread, rtol=1e-10, atol=1e-13)

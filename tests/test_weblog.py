@@ -25,6 +25,7 @@ CASES = [
     ("log_404_by_day", weblog.LOG_404_BY_DAY_SQL),
     ("log_404_top_days", weblog.LOG_404_TOP_DAYS_SQL),
     ("log_404_by_hour", weblog.LOG_404_BY_HOUR_SQL),
+    ("sample_log_lines", weblog.SAMPLE_LOG_LINES_SQL),
 ]
 
 
