@@ -29,6 +29,10 @@ def md5_mod(text: Column, modulus: int) -> Column:
     if not 0 < modulus <= 2**31:
         raise ValueError("modulus must lie in 1..2^31")
     digest = F.md5(text)
+    if modulus & (modulus - 1) == 0:
+        # A power of two divides 2^32, so only the lowest 32 bits matter.
+        low = F.conv(F.substring(digest, 25, 8), 16, 10).cast("bigint")
+        return F.pmod(low, F.lit(modulus).cast("bigint")).cast("int")
     acc = F.lit(0).cast("bigint")
     m = F.lit(modulus).cast("bigint")
     for k in range(4):

@@ -108,9 +108,15 @@ def hashed_features(wide: DataFrame, buckets: int = 2**15) -> DataFrame:
         F.transform("fields", lambda v, i: F.concat(v, i.cast("string")))
     )
     hashed = F.array_sort(F.transform(keys, lambda k: md5_mod(k, buckets)))
-    distinct = F.array_distinct(hashed)
-    counts = F.transform(distinct, lambda b: F.size(F.filter(hashed, lambda x: x == b)).cast("double"))
-    return wide.withColumn("idx", distinct).withColumn("val", counts)
+    staged = wide.withColumn("__h", hashed).withColumn("__r", F.reverse("__h"))
+    distinct = F.array_distinct("__h")
+    # In the sorted array a bucket's count is the distance between its first
+    # and last positions, found from the front and from the back.
+    n = F.size("__h")
+    counts = F.transform(
+        distinct, lambda b: (n - F.array_position("__r", b) + 1 - F.array_position("__h", b) + 1).cast("double")
+    )
+    return staged.withColumn("idx", distinct).withColumn("val", counts).drop("__h", "__r")
 
 
 def _blocks(d: int) -> list[tuple[int, int]]:
@@ -186,15 +192,17 @@ def logistic_descent(
     return w
 
 
-def _gradient(wt: np.ndarray, pdf: pd.DataFrame) -> np.ndarray:
-    """Summed logistic gradient of every candidate over one batch of rows."""
-    acc = np.zeros_like(wt)
-    rows, fi, fv, y = _csr(pdf)
+def _gradient(wt: np.ndarray, csr: tuple) -> np.ndarray:
+    """Summed logistic gradient of every candidate over one batch of rows,
+    given the batch as ``_csr`` arrays."""
+    rows, fi, fv, y = csr
+    k, d1 = wt.shape
     with np.errstate(over="ignore"):
-        r = 1.0 / (1.0 + np.exp(-margins(wt, rows, fi, fv, len(pdf)))) - y
-    for c in range(wt.shape[0]):
-        acc[c, :-1] = np.bincount(fi, weights=r[c, rows] * fv, minlength=wt.shape[1] - 1)
-        acc[c, -1] = r[c].sum()
+        r = 1.0 / (1.0 + np.exp(-margins(wt, rows, fi, fv, len(y)))) - y
+    acc = np.empty_like(wt)
+    for c in range(k):
+        acc[c, :-1] = np.bincount(fi, weights=r[c, rows] * fv, minlength=d1 - 1)
+    acc[:, -1] = r.sum(axis=1)
     return acc
 
 
@@ -215,7 +223,7 @@ def _descend_distributed(data, w, steps, regs, iters, n, blocks, schema, direct)
             acc = None
             for pdf in batches:
                 if not pdf.empty:
-                    part = _gradient(wt, pdf)
+                    part = _gradient(wt, _csr(pdf))
                     acc = part if acc is None else acc + part
             if acc is not None:
                 out = [(c, b, acc[c, s:e].tolist()) for c in range(acc.shape[0]) for b, (s, e) in enumerate(blocks)]
@@ -250,9 +258,9 @@ def _descend_in_one_task(data, w, steps, regs, iters, n, blocks, schema):
         frames = [pdf for pdf in batches if not pdf.empty]
         wt = bc.value.copy()
         if frames:
-            pdf = pd.concat(frames, ignore_index=True)
+            csr = _csr(pd.concat(frames, ignore_index=True))
             for t in range(1, iters + 1):
-                wt = _step(wt, _gradient(wt, pdf), steps, regs, t, n)
+                wt = _step(wt, _gradient(wt, csr), steps, regs, t, n)
         out = [(c, b, wt[c, s:e].tolist()) for c in range(wt.shape[0]) for b, (s, e) in enumerate(blocks)]
         yield pd.DataFrame(out, columns=["c", "b", "g"])
 

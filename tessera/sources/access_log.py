@@ -35,31 +35,46 @@ REQUEST_COLUMNS = [
 ]
 
 
-def _group(line: Column, i: int) -> Column:
-    return F.regexp_extract(line, LOG_LINE_PATTERN, i)
+# The same grammar with the time and zone captured apart, so that no
+# captured group holds white space: the groups can be joined by single spaces
+# in one replacement and split back, one regex pass for all fields.
+_FIELDS_PATTERN = (
+    r'(?s)^(\S+) (\S+) (\S+) \[([\w:/]+)\s([+\-]\d{4})\] "(\S+) (\S+)\s*(\S*)\s?" (\d{3}) (\S+).*'
+)
+_FIELDS_OUT = "$1 $2 $3 $4 $6 $7 $8 $9 $10"
 
 
 def tag_access_log(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
     """Every input line with its parsed fields and an ``ok`` flag."""
     line = F.col(line_col)
-    stamp = F.substring(_group(line, 4), 1, 20)
-    size = _group(line, 9)
     matched = F.coalesce(line.rlike(LOG_LINE_PATTERN), F.lit(False))
-    time_ok = F.try_to_timestamp(stamp, F.lit(LOG_TIME_FORMAT)).isNotNull()
-    size_ok = (size == "-") | (size.rlike(r"^[0-9]+$") & size.try_cast("bigint").isNotNull())
-    ok = matched & time_ok & size_ok
-    return lines.select(
-        F.col(id_col).alias("line_id"),
-        line.alias("line"),
+    f = F.split(F.regexp_replace(line, _FIELDS_PATTERN, _FIELDS_OUT), " ", -1)
+    staged = lines.select(F.col(id_col).alias("line_id"), line.alias("line"), matched.alias("__m"), f.alias("__f"))
+    def field(i: int) -> Column:
+        # A line that does not match leaves a shorter array: null, not an error.
+        return F.try_element_at(F.col("__f"), F.lit(i + 1))
+
+    clock, size = field(3), field(8)
+    # Twenty characters of the bracketed time: a shorter clock part would
+    # bring the white space into them, which never parses.
+    stamp = F.when(F.length(clock) >= 20, F.substring(clock, 1, 20))
+    ok = F.col("__m") & F.coalesce(
+        F.try_to_timestamp(stamp, F.lit(LOG_TIME_FORMAT)).isNotNull()
+        & ((size == "-") | (size.rlike(r"^[0-9]+$") & size.try_cast("bigint").isNotNull())),
+        F.lit(False),
+    )
+    return staged.select(
+        "line_id",
+        "line",
         ok.alias("ok"),
-        F.when(ok, _group(line, 1)).alias("host"),
-        F.when(ok, _group(line, 2)).alias("client_identd"),
-        F.when(ok, _group(line, 3)).alias("user_id"),
+        F.when(ok, field(0)).alias("host"),
+        F.when(ok, field(1)).alias("client_identd"),
+        F.when(ok, field(2)).alias("user_id"),
         F.when(ok, F.to_timestamp_ntz(stamp, F.lit(LOG_TIME_FORMAT))).alias("date_time"),
-        F.when(ok, _group(line, 5)).alias("method"),
-        F.when(ok, _group(line, 6)).alias("endpoint"),
-        F.when(ok, _group(line, 7)).alias("protocol"),
-        F.when(ok, _group(line, 8).cast("int")).alias("response_code"),
+        F.when(ok, field(4)).alias("method"),
+        F.when(ok, field(5)).alias("endpoint"),
+        F.when(ok, field(6)).alias("protocol"),
+        F.when(ok, field(7).cast("int")).alias("response_code"),
         F.when(ok, F.when(size == "-", F.lit(0).cast("bigint")).otherwise(size.try_cast("bigint"))).alias("content_size"),
     )
 
