@@ -109,6 +109,12 @@ def er_shared_tokens(spark, data_dir):
     return matching.shared_tokens(left, right)
 
 
+def er_score_pairs(spark, data_dir):
+    """Dot product and cosine of each known pair, scored directly."""
+    left, right = _sides(tfidf_weights(spark, data_dir))
+    return matching.score_pairs(gold_pairs(spark, data_dir), left, right)
+
+
 def er_gold_scores(spark, data_dir):
     return matching.gold_scores(gold_pairs(spark, data_dir), er_similarity_join(spark, data_dir))
 
@@ -209,6 +215,13 @@ SELECT l.record_id AS left_id, r.record_id AS right_id, list_sort(list(DISTINCT
 FROM w l JOIN w r ON l.token = r.token AND l.source = 'a' AND r.source = 'b' GROUP BY 1, 2"""
 ER_GOLD_SCORES_SQL = LISTING_WEIGHTS_SQL + """
 SELECT g.left_id, g.right_id, coalesce(s.score, 0.0) AS score FROM gold g LEFT JOIN sim s USING (left_id, right_id)"""
+ER_SCORE_PAIRS_SQL = LISTING_WEIGHTS_SQL + """
+SELECT g.left_id, g.right_id, coalesce(d.dot, 0.0) AS dot, coalesce(s.score, 0.0) AS score
+FROM gold g
+LEFT JOIN (SELECT l.record_id AS left_id, r.record_id AS right_id, sum(l.weight * r.weight) AS dot
+           FROM w l JOIN w r ON l.token = r.token AND l.source = 'a' AND r.source = 'b' GROUP BY 1, 2) d
+  USING (left_id, right_id)
+LEFT JOIN sim s USING (left_id, right_id)"""
 ER_SCORE_HISTOGRAM_SQL = LISTING_WEIGHTS_SQL + """
 SELECT floor(round(score, 9) * 100)::INTEGER AS bin, count(*)::BIGINT AS n FROM sim GROUP BY 1"""
 ER_GOLD_SEPARATION_SQL = LISTING_WEIGHTS_SQL + """

@@ -84,6 +84,19 @@ def fits(spark, data_dir) -> tuple[DataFrame, dict[str, pca.PcaFit]]:
     return data, pca.fit_by_group(data, "vec", "fold")
 
 
+def pca_center(spark, data_dir):
+    """Rescaled series minus the column means over all pixels."""
+    data = rescaled(spark, data_dir)
+    means = data.select(F.posexplode("series").alias("pos", "v")).groupBy("pos").agg(F.avg("v").alias("m"))
+    mean_vec = means.agg(F.sort_array(F.collect_list(F.struct("pos", "m"))).alias("__mv")).select(
+        F.transform("__mv", lambda s: s["m"]).alias("__mu")
+    )
+    # ``mean_vec`` is one row (a global aggregate), attached as a broadcast scalar.
+    return data.crossJoin(F.broadcast(mean_vec)).select(
+        "x", "y", F.zip_with("series", "__mu", lambda v, m: v - m).alias("series")
+    )
+
+
 def pca_column_means(spark, data_dir):
     data = folded(spark, data_dir)
     return data.select("fold", F.posexplode("vec").alias("pos", "v")).groupBy("fold", F.col("pos").cast("int").alias("pos")).agg(
@@ -189,6 +202,10 @@ SERIES_FRACTIONAL_CHANGE_SQL = PIXEL_SERIES_SQL + "SELECT x, y, s AS series FROM
 SERIES_HIGH_VARIANCE_SQL = PIXEL_SERIES_SQL + """
 SELECT x, y, sqrt(list_sum(list_transform(series, lambda v: (v - list_avg(series)) ^ 2)) / len(series)) AS std
 FROM good WHERE sqrt(list_sum(list_transform(series, lambda v: (v - list_avg(series)) ^ 2)) / len(series)) > 100"""
+PCA_CENTER_SQL = PIXEL_SERIES_SQL + """
+, e AS (SELECT x, y, (generate_subscripts(s, 1) - 1) AS pos, unnest(s) AS v FROM scaled)
+, m AS (SELECT pos, avg(v) AS mu FROM e GROUP BY pos)
+SELECT x, y, list(v - mu ORDER BY pos) AS series FROM e JOIN m USING (pos) GROUP BY x, y"""
 SERIES_RANGE_SQL = PIXEL_SERIES_SQL + """
 SELECT min(list_min(series)) AS raw_min, max(list_max(series)) AS raw_max,
        min(list_min(s)) AS scaled_min, max(list_max(s)) AS scaled_max FROM scaled"""

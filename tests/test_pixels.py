@@ -14,6 +14,7 @@ CASES = [
     ("series_range", pixels.SERIES_RANGE_SQL),
     ("series_sum_by_phase", pixels.SERIES_SUM_BY_PHASE_SQL),
     ("series_sum_by_block", pixels.SERIES_SUM_BY_BLOCK_SQL),
+    ("pca_center", pixels.PCA_CENTER_SQL),
     ("pca_column_means", pixels.PCA_COLUMN_MEANS_SQL),
     ("pca_covariance", pixels.PCA_COVARIANCE_SQL),
 ]

@@ -28,6 +28,7 @@ LISTING_CASES = [
     ("er_norms", matching.ER_NORMS_SQL),
     ("er_similarity_join", matching.ER_SIMILARITY_JOIN_SQL),
     ("er_shared_tokens", matching.ER_SHARED_TOKENS_SQL),
+    ("er_score_pairs", matching.ER_SCORE_PAIRS_SQL),
     ("er_gold_scores", matching.ER_GOLD_SCORES_SQL),
     ("er_score_histogram", matching.ER_SCORE_HISTOGRAM_SQL),
     ("er_gold_separation", matching.ER_GOLD_SEPARATION_SQL),
@@ -103,3 +104,14 @@ def test_similarity_is_symmetric_under_swap(spark, sf_small):
     back = {(r.right_id, r.left_id): r.score for r in similarity_join(b2, a2).collect()}
     assert fwd.keys() == back.keys()
     assert all(abs(fwd[k] - back[k]) < 1e-12 and 0 < fwd[k] <= 1 + 1e-12 for k in fwd)
+
+
+def test_dot_and_norm_literals(spark):
+    from tessera.operators.matching import norms, score_pairs
+
+    left = spark.createDataFrame([("x", "L", 2.0), ("y", "L", 3.0), ("z", "L", 5.0)], "token string, left_id string, weight double")
+    right = spark.createDataFrame([("x", "R", 1.0), ("y", "R", 0.0), ("z", "R", 20.0)], "token string, right_id string, weight double")
+    pairs = spark.createDataFrame([("L", "R")], "left_id string, right_id string")
+    r = score_pairs(pairs, left, right).first()
+    assert r.dot == pytest.approx(102.0)
+    assert norms(left, "left_id").first().norm == pytest.approx(6.16441400297)
