@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import spread
-from tessera.sources.tables import Parsed
+from tessera.sources.tables import Parsed, parse_barrier
 
 # host ident user [time zone] "method endpoint protocol" code size
 LOG_LINE_PATTERN = (
@@ -49,7 +49,9 @@ def tag_access_log(lines: DataFrame, id_col: str = "line_id", line_col: str = "l
     line = F.col(line_col)
     matched = F.coalesce(line.rlike(LOG_LINE_PATTERN), F.lit(False))
     f = F.split(F.regexp_replace(line, _FIELDS_PATTERN, _FIELDS_OUT), " ", -1)
-    staged = lines.select(F.col(id_col).alias("line_id"), line.alias("line"), matched.alias("__m"), f.alias("__f"))
+    staged = lines.select(
+        F.col(id_col).alias("line_id"), line.alias("line"), matched.alias("__m"), f.alias("__f"), parse_barrier()
+    )
     def field(i: int) -> Column:
         # A line that does not match leaves a shorter array: null, not an error.
         return F.try_element_at(F.col("__f"), F.lit(i + 1))
@@ -58,7 +60,7 @@ def tag_access_log(lines: DataFrame, id_col: str = "line_id", line_col: str = "l
     # Twenty characters of the bracketed time: a shorter clock part would
     # bring the white space into them, which never parses.
     stamp = F.when(F.length(clock) >= 20, F.substring(clock, 1, 20))
-    ok = F.col("__m") & F.coalesce(
+    ok = F.col("__m") & (F.col("__task") >= 0) & F.coalesce(
         F.try_to_timestamp(stamp, F.lit(LOG_TIME_FORMAT)).isNotNull()
         & ((size == "-") | (size.rlike(r"^[0-9]+$") & size.try_cast("bigint").isNotNull())),
         F.lit(False),

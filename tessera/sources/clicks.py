@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import spread
-from tessera.sources.tables import Parsed
+from tessera.sources.tables import Parsed, guard_ok, parse_barrier
 
 N_FIELDS = 40
 
@@ -22,8 +22,9 @@ def parse_click_lines(lines: DataFrame, id_col: str = "line_id", line_col: str =
     parts = F.split(text, r"[\t,]", -1)
     ok = F.coalesce((F.size(parts) == N_FIELDS) & parts[0].isin("0", "1"), F.lit(False))
     tagged = spread(lines).select(
-        F.col(id_col).alias("line_id"), F.col(line_col).alias("line"), parts.alias("__p"), ok.alias("ok")
+        F.col(id_col).alias("line_id"), F.col(line_col).alias("line"), parts.alias("__p"), ok.alias("ok"), parse_barrier()
     )
+    tagged = guard_ok(tagged)
     good = tagged.where("ok").select(
         "line_id", F.col("__p")[0].cast("double").alias("label"), F.slice("__p", 2, N_FIELDS - 1).alias("fields")
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import spread
-from tessera.sources.tables import Parsed
+from tessera.sources.tables import Parsed, guard_ok, parse_barrier
 
 INTEGER = r"^[+-]?[0-9]+$"
 DECIMAL = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -33,7 +33,9 @@ def parse_series(lines: DataFrame, length: int = 240, id_col: str = "series_id",
         parts.alias("__p"),
         samples.alias("__s"),
         F.coalesce(ok, F.lit(False)).alias("ok"),
+        parse_barrier(),
     )
+    tagged = guard_ok(tagged)
     good = tagged.where("ok").select(
         F.col("__p")[0].cast("int").alias("x"), F.col("__p")[1].cast("int").alias("y"), F.col("__s").alias("series")
     )

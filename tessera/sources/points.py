@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.session import spread
-from tessera.sources.tables import Parsed
+from tessera.sources.tables import Parsed, guard_ok, parse_barrier
 
 # A finite decimal number: optional sign, digits, optional point and exponent.
 NUMBER = r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?"
@@ -20,7 +20,10 @@ def parse_points(lines: DataFrame, n_features: int = 12, id_col: str = "point_id
     values = F.transform(F.split(line, ",", -1), lambda s: s.try_cast("double"))
     finite = F.forall(values, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != F.lit(float("inf"))))
     ok = F.coalesce(line.rlike(pattern), F.lit(False)) & F.coalesce(finite, F.lit(False))
-    tagged = spread(lines).select(F.col(id_col).alias("point_id"), line.alias("line"), values.alias("__v"), ok.alias("ok"))
+    tagged = spread(lines).select(
+        F.col(id_col).alias("point_id"), line.alias("line"), values.alias("__v"), ok.alias("ok"), parse_barrier()
+    )
+    tagged = guard_ok(tagged)
     good = tagged.where("ok").select(
         "point_id", F.col("__v")[0].alias("label"), F.slice("__v", 2, n_features).alias("features")
     )

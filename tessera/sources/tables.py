@@ -26,6 +26,24 @@ class Parsed:
         return good.unionByName(bad).where(F.col("n") > 0)
 
 
+def parse_barrier() -> "F.Column":
+    """A cheap nondeterministic column for a parser's tagging projection.
+
+    The optimizer pushes a filter through a projection only when every
+    column of it is deterministic. Without this column the ``ok`` filter is
+    pushed below the projection with the parse expressions inlined into it:
+    the regex runs once per reference, and before the rows are spread over
+    the cores.
+    """
+    return F.spark_partition_id().alias("__task")
+
+
+def guard_ok(tagged: DataFrame, ok: str = "ok") -> DataFrame:
+    """Tie the ``ok`` flag to the barrier column (always true), so the
+    barrier stays referenced and is not pruned away before the filter."""
+    return tagged.withColumn(ok, F.col(ok) & (F.col("__task") >= 0)).drop("__task")
+
+
 def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
