@@ -93,6 +93,13 @@ def er_norms(spark, data_dir):
     return matching.norms(tfidf_weights(spark, data_dir), "record_id")
 
 
+def saved_weights(spark, data_dir) -> DataFrame:
+    """The weight table saved once to the checkpoint folder: the left and
+    right postings, the norms and the hot-token counts all read it instead
+    of tokenizing and weighting the catalogues again."""
+    return tfidf_weights(spark, data_dir).checkpoint(eager=True)
+
+
 def _sides(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
     left = weights.where(F.col("source") == LEFT_SOURCE).select("token", F.col("record_id").alias("left_id"), "weight")
     right = weights.where(F.col("source") == RIGHT_SOURCE).select("token", F.col("record_id").alias("right_id"), "weight")
@@ -100,18 +107,18 @@ def _sides(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def er_similarity_join(spark, data_dir):
-    left, right = _sides(tfidf_weights(spark, data_dir))
+    left, right = _sides(saved_weights(spark, data_dir))
     return matching.similarity_join(left, right)
 
 
 def er_shared_tokens(spark, data_dir):
-    left, right = _sides(tfidf_weights(spark, data_dir))
+    left, right = _sides(saved_weights(spark, data_dir))
     return matching.shared_tokens(left, right)
 
 
 def er_score_pairs(spark, data_dir):
     """Dot product and cosine of each known pair, scored directly."""
-    left, right = _sides(tfidf_weights(spark, data_dir))
+    left, right = _sides(saved_weights(spark, data_dir))
     return matching.score_pairs(gold_pairs(spark, data_dir), left, right)
 
 
