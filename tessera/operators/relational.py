@@ -92,7 +92,9 @@ def ordered_prefix(
     spark = df.sparkSession
     work_root(spark)
     ship_package(spark)
-    n = partitions or default_parallelism(spark)
+    # At least as many ranges as the input has splits, so a range stays
+    # about the size of an input split however large the table grows.
+    n = partitions or max(default_parallelism(spark), df.rdd.getNumPartitions())
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)

@@ -88,6 +88,11 @@ class RankChoice:
     val_rmse: dict[int, float]
     best_rank: int
     train_mean: float
+    models: dict
+
+    @property
+    def best_model(self):
+        return self.models[self.best_rank]
 
 
 def _split_table(spark, data_dir) -> DataFrame:
@@ -100,13 +105,13 @@ def choose_rank(spark, data_dir, ranks=RANKS) -> RankChoice:
     split = _split_table(spark, data_dir)
     train = split.where(F.col("split") == "train")
     val = split.where(F.col("split") == "validation")
-    scores = {}
+    scores, models = {}, {}
     for r in ranks:
-        model = rec.fit_als(train, r, ITERATIONS, REG)
-        scores[r] = rec.rmse(rec.predict(model, val)).first()["rmse"]
+        models[r] = rec.fit_als(train, r, ITERATIONS, REG)
+        scores[r] = rec.rmse(rec.predict(models[r], val)).first()["rmse"]
     best = min(ranks, key=lambda r: (scores[r], r))
     train_mean = train.agg(F.avg("rating")).first()[0]
-    return RankChoice(split, scores, best, train_mean)
+    return RankChoice(split, scores, best, train_mean, models)
 
 
 def rec_select_rank(spark, data_dir):
@@ -124,7 +129,7 @@ def rec_als_predict(spark, data_dir):
 
 def rec_holdout_rmse(spark, data_dir):
     c = choose_rank(spark, data_dir)
-    model = rec.fit_als(c.split.where(F.col("split") == "train"), c.best_rank, ITERATIONS, REG)
+    model = c.best_model
     test = c.split.where(F.col("split") == "test")
     test_rmse = rec.rmse(rec.predict(model, test)).first()["rmse"]
     base = test.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(c.train_mean), 2)))).first()[0]
@@ -135,7 +140,7 @@ def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Choose the rank on validation, report its test error next to the mean
     baseline, then rank up to 20 unrated well-supported films per user."""
     c = choose_rank(spark, data_dir)
-    model = rec.fit_als(c.split.where(F.col("split") == "train"), c.best_rank, ITERATIONS, REG)
+    model = c.best_model
     cleaned = c.split.select("user_id", "film_id", "rating")
     qualifying = rec.qualifying_films(cleaned, MIN_SUPPORT)
     candidates = rec.unrated_candidates(cleaned, qualifying)
