@@ -125,9 +125,7 @@ def _blocks(d: int) -> list[tuple[int, int]]:
 
 def _check_weights(k: int, d: int) -> None:
     if k * (d + 1) > MAX_BROADCAST_WEIGHTS:
-        raise ValueError(
-            f"{k} x {d + 1} weights exceed the broadcast bound {MAX_BROADCAST_WEIGHTS}; hash the features to fewer buckets"
-        )
+        raise ValueError(f"{k} x {d + 1} weights exceed the broadcast bound {MAX_BROADCAST_WEIGHTS}")
 
 
 def _csr(pdf: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -163,7 +161,8 @@ def logistic_descent(
     spark = train.sparkSession
     ship_package(spark)
     k = len(params)
-    _check_weights(k, d)
+    if k * (d + 1) > MAX_BROADCAST_WEIGHTS:
+        return descend_by_join(train, d, params, iters)
     staged = train.select("label", "idx", "val")
     n = staged.count()
     tasks = max(1, math.ceil(n / ROWS_PER_TASK))
@@ -277,9 +276,74 @@ def _descend_in_one_task(data, w, steps, regs, iters, n, blocks, schema):
     return fitted
 
 
-def score(encoded: DataFrame, weights: np.ndarray, keep: Sequence[str], clip: float = 20.0) -> DataFrame:
+def descend_by_join(train: DataFrame, d: int, params: Sequence[tuple[float, float]], iters: int) -> np.ndarray | DataFrame:
+    """Logistic descent for weight vectors too large to broadcast.
+
+    The weights stay a table ``(c, idx, w)`` (intercept at ``idx = d``); each
+    step joins the feature rows to it, sums margins per line, joins the
+    residuals back and sums gradients per index, all as shuffled joins and
+    aggregates. The new weight table is checkpointed every step, so lineage
+    does not grow. Returns the final table of weights.
+    """
+    spark = train.sparkSession
+    k = len(params)
+    lines = train.select("label", "idx", "val").withColumn("line", F.monotonically_increasing_id())
+    lines = lines.checkpoint(eager=True)
+    n = lines.count()
+    feats = lines.select("line", F.explode(F.arrays_zip("idx", "val")).alias("z")).select(
+        "line", F.col("z.idx").alias("idx"), F.col("z.val").alias("val")
+    ).checkpoint(eager=True)
+    cands = spark.createDataFrame(
+        [(c, float(st), float(rg)) for c, (st, rg) in enumerate(params)], "c int, step double, reg double"
+    )
+    idxs = spark.range(d + 1).select(F.col("id").cast("int").alias("idx"))
+    # Weights start at 0, intercepts at 1; ``cands`` has one row per candidate.
+    w = idxs.crossJoin(F.broadcast(cands.select("c"))).select(
+        "c", "idx", F.when(F.col("idx") == d, 1.0).otherwise(0.0).alias("w")
+    ).checkpoint(eager=True)
+    labels = lines.select("line", "label")
+    for t in range(1, iters + 1):
+        feature_w = w.where(F.col("idx") < d)
+        intercept = w.where(F.col("idx") == d).select("c", F.col("w").alias("b"))
+        sums = feats.join(feature_w, "idx").groupBy("c", "line").agg(F.sum(F.col("w") * F.col("val")).alias("s"))
+        margin = (
+            labels.crossJoin(F.broadcast(intercept))
+            .join(sums, ["c", "line"], "left")
+            .select("c", "line", "label", (F.col("b") + F.coalesce("s", F.lit(0.0))).alias("m"))
+        )
+        resid = margin.select("c", "line", (F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("m"))) - F.col("label")).alias("r"))
+        grad = feats.join(resid, "line").groupBy("c", "idx").agg(F.sum(F.col("r") * F.col("val")).alias("g"))
+        grad = grad.unionByName(resid.groupBy("c").agg(F.sum("r").alias("g")).select("c", F.lit(d).alias("idx"), "g"))
+        eta = F.col("step") / F.lit(float(np.sqrt(t)))
+        w = (
+            w.join(grad, ["c", "idx"], "left")
+            .join(F.broadcast(cands), "c")
+            .select(
+                "c",
+                "idx",
+                (F.col("w") * (F.lit(1.0) - eta * F.col("reg")) - eta * F.coalesce("g", F.lit(0.0)) / F.lit(float(max(n, 1)))).alias("w"),
+            )
+            .checkpoint(eager=True)
+        )
+    return w
+
+
+def weights_matrix(w: DataFrame | np.ndarray, k: int, d: int) -> np.ndarray:
+    """A weight table ``(c, idx, w)`` as a K x (d + 1) array (small tables only)."""
+    if isinstance(w, np.ndarray):
+        return w
+    out = np.zeros((k, d + 1))
+    for row in w.collect():
+        out[row["c"], row["idx"]] = row["w"]
+    return out
+
+
+def score(encoded: DataFrame, weights: np.ndarray | DataFrame, keep: Sequence[str], clip: float = 20.0) -> DataFrame:
     """Add ``p``, the sigmoid of the margin clamped to [-clip, clip], for one
-    weight vector (intercept last). The vector is broadcast after a size check."""
+    weight vector (intercept last). A vector is broadcast after a size check;
+    a weight table ``(idx, w)`` too large for that is joined instead."""
+    if isinstance(weights, DataFrame):
+        return _score_by_join(encoded, weights, keep, clip)
     spark = encoded.sparkSession
     ship_package(spark)
     w = np.asarray(weights, dtype=np.float64).reshape(1, -1)
@@ -301,6 +365,29 @@ def score(encoded: DataFrame, weights: np.ndarray, keep: Sequence[str], clip: fl
     return scored.withColumn("p", sigmoid(clamp(F.col("__margin"), -clip, clip))).drop("__margin")
 
 
+def _score_by_join(encoded: DataFrame, weights: DataFrame, keep: Sequence[str], clip: float) -> DataFrame:
+    d = weights.agg(F.max("idx")).first()[0]
+    # Row ids are saved with the rows: recomputed ids over shuffled input would
+    # not line up between the two branches of the join.
+    rows = (
+        encoded.select(*dict.fromkeys(list(keep) + ["idx", "val"]))
+        .withColumn("__row", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
+    )
+    feats = rows.select("__row", F.explode(F.arrays_zip("idx", "val")).alias("z")).select(
+        "__row", F.col("z.idx").alias("idx"), F.col("z.val").alias("val")
+    )
+    sums = feats.join(weights.where(F.col("idx") < d), "idx").groupBy("__row").agg(F.sum(F.col("w") * F.col("val")).alias("s"))
+    # The intercept is one row, attached as a broadcast scalar.
+    b = weights.where(F.col("idx") == d).select(F.col("w").alias("__b"))
+    margin = F.col("__b") + F.coalesce("s", F.lit(0.0))
+    return (
+        rows.join(sums, "__row", "left")
+        .crossJoin(F.broadcast(b))
+        .select(*keep, sigmoid(clamp(margin, -clip, clip)).alias("p"))
+    )
+
+
 def mean_log_loss(scored: DataFrame, p: str = "p", label: str = "label") -> DataFrame:
     return scored.agg(F.avg(log_loss_term(F.col(p), F.col(label))).alias("log_loss"))
 

@@ -56,7 +56,8 @@ def tokenize(records: DataFrame, text_col: str, stopwords: DataFrame | None = No
     if len(few) <= MAX_INLINE_STOPWORDS:
         words_lit = F.array(*[F.lit(r.token) for r in few]) if few else F.array().cast("array<string>")
         return records.withColumn("tokens", F.filter(toks, lambda t: ~F.array_contains(words_lit, t)))
-    keyed = records.withColumn("__rid", F.monotonically_increasing_id()).persist()
+    # Saved with their ids, so both sides of the join below see the same ids.
+    keyed = records.withColumn("__rid", F.monotonically_increasing_id()).checkpoint(eager=True)
     exploded = keyed.select("__rid", F.posexplode(toks).alias("pos", "token"))
     kept = exploded.join(stop, "token", "left_anti")
     lists = kept.groupBy("__rid").agg(F.sort_array(F.collect_list(F.struct("pos", "token"))).alias("__t"))

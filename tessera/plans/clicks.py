@@ -131,14 +131,22 @@ def _onehot_model(spark, data_dir) -> tuple[OneHot, np.ndarray]:
     oh = onehot(spark, data_dir)
     data = _onehot_training(oh)
     w = ctr.logistic_descent(data.where(F.col("split") == "train"), oh.size, [(ONEHOT_STEP, ONEHOT_REG)], ONEHOT_ITERS)
+    if isinstance(w, DataFrame):
+        # Too large to broadcast: keep the single candidate's weight table.
+        return oh, w.where(F.col("c") == 0).select("idx", "w")
     return oh, w[0]
 
 
 def ctr_logistic_fit(spark, data_dir):
     oh, w = onehot_model(spark, data_dir)
-    weights = spark.createDataFrame(pd.DataFrame({"idx": np.arange(oh.size, dtype=np.int32), "weight": w[:-1]}))
+    if isinstance(w, DataFrame):
+        weights = w.select("idx", F.col("w").alias("weight"))
+    else:
+        weights = spark.createDataFrame(pd.DataFrame({"idx": np.arange(oh.size + 1, dtype=np.int32), "weight": w}))
     rows = oh.dictionary.join(weights, "idx").select("feature_id", "value", "weight")
-    intercept = spark.createDataFrame([(None, None, float(w[-1]))], "feature_id int, value string, weight double")
+    intercept = weights.where(F.col("idx") == oh.size).select(
+        F.lit(None).cast("int").alias("feature_id"), F.lit(None).cast("string").alias("value"), "weight"
+    )
     return rows.unionByName(intercept)
 
 

@@ -12,6 +12,8 @@ def spark():
         .appName("tessera-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", "4g")
+        .config("spark.sql.ui.retainedExecutions", "50")
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()

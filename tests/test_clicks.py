@@ -119,3 +119,29 @@ def test_distributed_descent_equals_single_task(spark, sf_medium, monkeypatch, p
     monkeypatch.setattr(ctr, "MAX_DRIVER_PARTIALS", partials)
     spread = ctr.logistic_descent(train, oh.size, params, 4)
     assert np.allclose(single, spread, rtol=1e-10, atol=1e-13)
+
+
+def test_join_descent_equals_broadcast_descent(spark, sf_small, monkeypatch):
+    oh = clicks.onehot(spark, sf_small)
+    train = clicks._onehot_training(oh).where("split = 'train'")
+    params = [(10.0, 1e-6), (1.0, 1e-3)]
+    small = ctr.logistic_descent(train, oh.size, params, 3)
+    monkeypatch.setattr(ctr, "MAX_BROADCAST_WEIGHTS", 10)
+    table = ctr.logistic_descent(train, oh.size, params, 3)
+    assert np.allclose(ctr.weights_matrix(table, len(params), oh.size), small, rtol=1e-10, atol=1e-13)
+
+
+def test_onehot_plans_beyond_broadcast_bound(spark, sf_small, monkeypatch):
+    # Both paths run the same few steps; the equality does not depend on their number.
+    monkeypatch.setattr(clicks, "ONEHOT_ITERS", 3)
+    clicks._FITTED.clear()
+    small_fit = {(r.feature_id, r.value): r.weight for r in clicks.ctr_logistic_fit(spark, sf_small).collect()}
+    small_p = {r.line_id: r.p for r in clicks.ctr_validation_scores(spark, sf_small).collect()}
+    clicks._FITTED.clear()
+    monkeypatch.setattr(ctr, "MAX_BROADCAST_WEIGHTS", 10)
+    big_fit = {(r.feature_id, r.value): r.weight for r in clicks.ctr_logistic_fit(spark, sf_small).collect()}
+    big_p = {r.line_id: r.p for r in clicks.ctr_validation_scores(spark, sf_small).collect()}
+    clicks._FITTED.clear()
+    assert big_fit.keys() == small_fit.keys()
+    assert all(abs(big_fit[k] - small_fit[k]) < 1e-9 for k in small_fit)
+    assert big_p.keys() == small_p.keys() and all(abs(big_p[k] - small_p[k]) < 1e-9 for k in small_p)

@@ -115,3 +115,12 @@ def test_dot_and_norm_literals(spark):
     r = score_pairs(pairs, left, right).first()
     assert r.dot == pytest.approx(102.0)
     assert norms(left, "left_id").first().norm == pytest.approx(6.16441400297)
+
+
+def test_large_stop_list_path_equals_inline(spark, sf_small, monkeypatch):
+    recs = matching.listing_records(spark, sf_small)
+    stop = spark.read.parquet(f"{sf_small}/stopwords.parquet")
+    inline = {r.record_id: r.tokens for r in text.tokenize(recs, "text", stop).collect()}
+    monkeypatch.setattr(text, "MAX_INLINE_STOPWORDS", 3)
+    joined = {r.record_id: r.tokens for r in text.tokenize(recs, "text", stop).collect()}
+    assert joined == inline
