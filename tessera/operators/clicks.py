@@ -245,34 +245,39 @@ def _descend_distributed(data, w, steps, regs, iters, n, blocks, schema, direct)
 
 
 def _descend_in_one_task(data, w, steps, regs, iters, n, blocks, schema):
-    """All steps inside the single task that holds the (small) training set.
+    """All steps of each candidate inside one task holding the (small) training set.
 
-    Used only when the whole training set is within one task's row bound;
-    the arithmetic is that of the distributed path without a job per step.
+    Used only when the whole training set is within one task's row bound.
+    The set is copied once per candidate and each copy is its own task, so
+    the candidates descend in parallel; the arithmetic is that of the
+    distributed path without a job per step.
     """
     spark = data.sparkSession
-    bc = spark.sparkContext.broadcast(w)
+    k = w.shape[0]
+    bc = spark.sparkContext.broadcast((w, steps, regs))
+    copies = data.withColumn("__c", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).repartitionByRange(k, "__c")
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        w0, st, rg = bc.value
+        c = int(pdf["__c"].iloc[0])
+        wt, st, rg = w0[c : c + 1].copy(), st[c : c + 1], rg[c : c + 1]
+        csr = _csr(pdf)
+        for t in range(1, iters + 1):
+            wt = _step(wt, _gradient(wt, csr), st, rg, t, n)
+        return pd.DataFrame([(c, b, wt[0, s:e].tolist()) for b, (s, e) in enumerate(blocks)], columns=["c", "b", "g"])
 
-    def fit(batches):
-        frames = [pdf for pdf in batches if not pdf.empty]
-        wt = bc.value.copy()
-        if frames:
-            csr = _csr(pd.concat(frames, ignore_index=True))
-            for t in range(1, iters + 1):
-                wt = _step(wt, _gradient(wt, csr), steps, regs, t, n)
-        out = [(c, b, wt[c, s:e].tolist()) for c in range(wt.shape[0]) for b, (s, e) in enumerate(blocks)]
-        yield pd.DataFrame(out, columns=["c", "b", "g"])
-
-    fitted = np.zeros_like(w)
-    rows = data.mapInPandas(fit, schema).collect()
+    rows = copies.groupBy("__c").applyInPandas(fit, schema).collect()
     bc.destroy()
-    if not rows:
-        for t in range(1, iters + 1):
-            w = _step(w, np.zeros_like(w), steps, regs, t, n)
-        return w
+    fitted = w.copy()
+    seen = set()
     for row in rows:
         s, e = blocks[row["b"]]
         fitted[row["c"], s:e] = np.asarray(row["g"])
+        seen.add(row["c"])
+    if not seen:
+        # No training rows: only the shrinkage applies.
+        for t in range(1, iters + 1):
+            fitted = _step(fitted, np.zeros_like(fitted), steps, regs, t, n)
     return fitted
 
 
