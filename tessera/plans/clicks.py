@@ -20,7 +20,7 @@ from tessera.functions.numeric import log_loss_term
 from tessera.operators import clicks as ctr
 from tessera.operators.relational import hash_split, ordered_prefix
 from tessera.sources.clicks import long_features, parse_click_lines
-from tessera.session import local_path
+from tessera.session import job_folder, local_path
 from tessera.sources.tables import Parsed, read_table, table_path
 
 SPLITS = ("train", "validation", "test")
@@ -42,8 +42,11 @@ def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return hash_split(good, F.concat(F.lit("42:"), F.col("line_id").cast("string")), (8, 1, 1), SPLITS)
 
 
-def ingest_click_log(spark, data_dir):
-    return long_features(parsed_clicks(spark, data_dir).good).select("line_id", "label", "feature_id", "value")
+def ingest_click_log(spark, data_dir, out_dir: str | None = None):
+    """Write the parsed lines and the quarantine, then return one row per
+    line and field from the written table."""
+    written = parsed_clicks(spark, data_dir).write(out_dir or job_folder(spark, "click_log"))
+    return long_features(written.good).select("line_id", "label", "feature_id", "value")
 
 
 def click_split(spark, data_dir):

@@ -32,8 +32,11 @@ def films(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_films(read_table(spark, data_dir, "films"))
 
 
-def ingest_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaned_ratings(spark, data_dir)
+def ingest_ratings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
+    """Write the current-ratings table (first version) and return it as written;
+    later batches are merged with :func:`upsert_ratings`."""
+    path = write_current_ratings(read_table(spark, data_dir, "ratings"), table_dir or job_folder(spark, "current_ratings"))
+    return spark.read.parquet(path)
 
 
 def write_current_ratings(raw: DataFrame, table_dir: str) -> str:

@@ -106,9 +106,13 @@ def _sides(weights: DataFrame) -> tuple[DataFrame, DataFrame]:
     return left, right
 
 
-def er_similarity_join(spark, data_dir):
+def er_similarity_join(spark, data_dir, out_dir: str | None = None):
+    """Score every cross-catalogue pair sharing a token, write the scored
+    pairs and return them as written."""
+    out_dir = out_dir or job_folder(spark, "scored_pairs")
     left, right = _sides(saved_weights(spark, data_dir))
-    return matching.similarity_join(left, right)
+    matching.similarity_join(left, right).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def er_shared_tokens(spark, data_dir):
@@ -134,16 +138,14 @@ def er_gold_separation(spark, data_dir):
     recs = listing_records(spark, data_dir)
     n_left = recs.where(F.col("source") == LEFT_SOURCE).agg(F.count(F.lit(1)).alias("n"))
     n_right = recs.where(F.col("source") == RIGHT_SOURCE).agg(F.count(F.lit(1)).alias("n"))
-    scores = er_similarity_join(spark, data_dir).checkpoint(eager=True)
+    scores = er_similarity_join(spark, data_dir)
     return matching.gold_separation(scores, gold_pairs(spark, data_dir), n_left, n_right)
 
 
 def listing_match_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Tokenize and weight both catalogues, score every pair sharing a token,
     write the scored pairs, and sweep thresholds 0.00..0.99 against the gold pairs."""
-    out_dir = out_dir or job_folder(spark, "scored_pairs")
-    er_similarity_join(spark, data_dir).write.mode("overwrite").parquet(out_dir)
-    scores = spark.read.parquet(out_dir)
+    scores = er_similarity_join(spark, data_dir, out_dir)
     return matching.threshold_curve(scores, gold_pairs(spark, data_dir), spark)
 
 

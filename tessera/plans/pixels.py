@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tessera.operators import pca
 from tessera.operators import series as ts
 from tessera.sources.pixels import parse_series
+from tessera.session import job_folder
 from tessera.sources.tables import Parsed, read_table
 
 LENGTH = 240
@@ -34,6 +35,11 @@ def ingest_pixel_series(spark, data_dir):
     return parsed_pixels(spark, data_dir).good
 
 
+def ingest_pixel_series_job(spark, data_dir, out_dir: str | None = None):
+    """Write the parsed series and the quarantine; return the written series."""
+    return parsed_pixels(spark, data_dir).write(out_dir or job_folder(spark, "pixel_series")).good
+
+
 def rescaled(spark, data_dir) -> DataFrame:
     return ingest_pixel_series(spark, data_dir).select("x", "y", ts.fractional_change(F.col("series")).alias("series"))
 

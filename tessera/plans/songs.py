@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import regression as lr
 from tessera.operators.relational import hash_split
 from tessera.sources.points import parse_points
+from tessera.session import job_folder
 from tessera.sources.tables import Parsed, read_table
 
 SPLITS = ("train", "validation", "test")
@@ -35,6 +36,16 @@ def ingest_song_points(spark, data_dir):
     return parsed_points(spark, data_dir).good
 
 
+def write_song_points(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Parsed:
+    """Write the parsed points and the quarantined lines; return both as written."""
+    return parsed_points(spark, data_dir).write(out_dir or job_folder(spark, "song_points"))
+
+
+def ingest_song_points_job(spark, data_dir):
+    """Parsed points, from the written table."""
+    return write_song_points(spark, data_dir).good
+
+
 def song_label_range(spark, data_dir):
     return ingest_song_points(spark, data_dir).agg(F.min("label").alias("min_label"), F.max("label").alias("max_label"))
 

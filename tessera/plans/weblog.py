@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tessera.operators import weblog as reports
 from tessera.operators.relational import hash_sample
 from tessera.sources.access_log import LOG_LINE_PATTERN, parse_access_log
+from tessera.session import job_folder
 from tessera.sources.tables import Parsed, read_table
 
 
@@ -25,19 +26,16 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed_log(spark, data_dir).good
 
 
+def ingest_access_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Parsed:
+    """Write the request table and the quarantine (line_id, raw line) under
+    ``out_dir`` (default: a fresh folder in the shared work folder) and return
+    both as written; ``counts()`` reports good and bad lines."""
+    return parsed_log(spark, data_dir).write(out_dir or job_folder(spark, "access_log"))
+
+
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed request rows of every good line."""
-    return requests(spark, data_dir)
-
-
-def write_access_log(parsed: Parsed, out_dir: str) -> DataFrame:
-    """Write the request table and the quarantine under ``out_dir`` and
-    return the good and bad line counts read back from what was written."""
-    spark = parsed.good.sparkSession
-    parsed.good.write.mode("overwrite").parquet(f"{out_dir}/requests")
-    parsed.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
-    written = Parsed(spark.read.parquet(f"{out_dir}/requests"), spark.read.parquet(f"{out_dir}/quarantine"))
-    return written.counts()
+    """Typed request rows of every good line, from the written request table."""
+    return ingest_access_log(spark, data_dir).good
 
 
 def sample_log_lines(spark: SparkSession, data_dir: str, n: int = 1000, seed: int = 42) -> DataFrame:

@@ -19,6 +19,14 @@ class Parsed:
     good: DataFrame
     bad: DataFrame
 
+    def write(self, out_dir: str) -> "Parsed":
+        """Write the typed rows to ``out_dir/good`` and the quarantine to
+        ``out_dir/quarantine``; return both as read back from the files."""
+        spark = self.good.sparkSession
+        self.good.write.mode("overwrite").parquet(f"{out_dir}/good")
+        self.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        return Parsed(spark.read.parquet(f"{out_dir}/good"), spark.read.parquet(f"{out_dir}/quarantine"))
+
     def counts(self) -> DataFrame:
         """Rows per outcome: ``status`` ('good' or 'bad'), ``n``."""
         good = self.good.agg(F.count(F.lit(1)).alias("n")).select(F.lit("good").alias("status"), "n")

@@ -73,3 +73,18 @@ def test_models_beat_mean(spark, data_root):
     assert recs.join(cleaned, ["user_id", "film_id"]).count() == 0
     assert recs.where(F.col("n_ratings") <= 75).count() == 0
     assert recs.groupBy("user_id").agg(F.max("rank").alias("m"), F.count("*").alias("c")).where("m != c").count() == 0
+
+
+def test_written_table_and_upserts(spark, sf_medium):
+    import tempfile
+
+    raw = spark.read.parquet(f"{sf_medium}/ratings.parquet")
+    first, later = raw.randomSplit([0.7, 0.3], seed=11)
+    table = tempfile.mkdtemp(prefix="tessera-ratings-")
+    v0 = films.write_current_ratings(first, table)
+    v1 = films.upsert_ratings(spark, v0, later, table, 1)
+    v2 = films.upsert_ratings(spark, v1, later, table, 2)
+    key = ["user_id", "film_id", "rating", "rated_at"]
+    want = sorted(clean_ratings(raw).select(*key).collect())
+    assert sorted(spark.read.parquet(v1).select(*key).collect()) == want
+    assert sorted(spark.read.parquet(v2).select(*key).collect()) == want

@@ -87,3 +87,16 @@ def test_full_report(spark, sf_small):
     assert "404_by_hour" in reports and "size_stats" in reports
     n = out.where(F.col("report") == "quarantine_counts").agg(F.sum("value")).first()[0]
     assert n == spark.read.parquet(f"{sf_small}/access_log.parquet").count()
+
+
+def test_ingest_writes_requests_and_quarantine(spark, odd_dir):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="tessera-log-")
+    written = weblog.ingest_access_log(spark, odd_dir, out)
+    lines = spark.read.parquet(f"{odd_dir}/access_log.parquet")
+    counts = {r.status: r.n for r in written.counts().collect()}
+    assert counts["good"] + counts["bad"] == lines.count()
+    assert spark.read.parquet(f"{out}/quarantine").columns == ["line_id", "line"]
+    ids = written.good.select("line_id").unionByName(written.bad.select("line_id"))
+    assert ids.distinct().count() == lines.count()
