@@ -199,45 +199,67 @@ def union_all(spark, data_dir):
     return recs.where(F.col("source") == "a").unionByName(recs.where(F.col("source") == "b"))
 
 
-def custom_function_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One pass of each kind of caller-supplied function, as a long table
-    ``(job, key, value)``:
-
-    * row: characters per prose line (vectorised pandas function),
-    * table: each prose line's distinct words, one row per word,
-    * aggregate: per host, [requests, largest response] merged pairwise,
-    * partition: lines and bytes per partition of the raw log.
-    """
+def udf_scalar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's vectorised row function: characters per prose line."""
     lines = read_table(spark, data_dir, "book_lines")
     n_chars = custom.row_function(lambda s: s.str.len().astype("int64"), T.LongType())
-    rows = lines.select(F.lit("row").alias("job"), F.col("line_id").cast("string").alias("key"), n_chars("line").cast("double").alias("value"))
+    return lines.select("line_id", n_chars("line").alias("n_chars"))
 
-    def distinct_words(rec):
-        for w in sorted(set(rec["line"].lower().split())):
-            yield (w,)
 
-    words = custom.table_function(lines.select("line"), distinct_words, "word string")
-    table = words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).select(
-        F.lit("table").alias("job"), F.col("word").alias("key"), F.col("n").cast("double").alias("value")
-    )
+def _distinct_words(rec):
+    for w in sorted(set(rec["line"].lower().split())):
+        yield (rec["line_id"], w)
+
+
+def udf_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's one-to-many function: each prose line's distinct lower-cased words."""
+    lines = read_table(spark, data_dir, "book_lines").select("line_id", "line")
+    return custom.table_function(lines, _distinct_words, "line_id long, word string")
+
+
+def _count_and_largest(a, b):
+    return [a[0] + b[0], max(a[1], b[1])]
+
 
+def udf_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's associative merge per host: [requests, largest response]."""
     log = weblog.requests(spark, data_dir).select("host", F.array(F.lit(1).cast("long"), "content_size").alias("v"))
+    folded = custom.merge_aggregate(log, ["host"], "v", _count_and_largest, "array<long>")
+    return folded.select("host", F.col("v")[0].alias("requests"), F.col("v")[1].alias("largest"))
 
-    def merge(a, b):
-        return [a[0] + b[0], max(a[1], b[1])]
 
-    folded = custom.merge_aggregate(log, ["host"], "v", merge, "array<long>")
-    agg = folded.select(F.lit("aggregate").alias("job"), F.col("host").alias("key"), F.col("v")[0].cast("double").alias("value"))
+def _lines_and_chars(batches, pid):
+    n = size = 0
+    for pdf in batches:
+        n += len(pdf)
+        size += int(pdf["line"].str.len().sum())
+    yield pd.DataFrame({"partition": [pid], "lines": [n], "chars": [size]})
 
-    def per_partition(batches, pid):
-        n = size = 0
-        for pdf in batches:
-            n += len(pdf)
-            size += int(pdf["line"].str.len().sum())
-        yield pd.DataFrame({"job": ["partition"], "key": [str(pid)], "value": [float(n)], "chars": [float(size)]})
 
+def udf_partitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A caller's per-partition function: lines and characters per partition of
+    the raw log. Totals do not depend on the partitioning."""
     raw = read_table(spark, data_dir, "access_log")
-    parts = custom.partition_function(raw, per_partition, "job string, key string, value double, chars double").drop("chars")
+    return custom.partition_function(raw, _lines_and_chars, "partition int, lines long, chars long")
+
+
+def custom_function_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One pass of each kind of caller-supplied function, as a long table
+    ``(job, key, value)``: characters per prose line (row), lines holding
+    each word (table), requests per host (aggregate) and lines per
+    partition of the raw log (partition)."""
+    rows = udf_scalar(spark, data_dir).select(
+        F.lit("row").alias("job"), F.col("line_id").cast("string").alias("key"), F.col("n_chars").cast("double").alias("value")
+    )
+    table = udf_table(spark, data_dir).groupBy("word").agg(F.count(F.lit(1)).alias("n")).select(
+        F.lit("table").alias("job"), F.col("word").alias("key"), F.col("n").cast("double").alias("value")
+    )
+    agg = udf_aggregate(spark, data_dir).select(
+        F.lit("aggregate").alias("job"), F.col("host").alias("key"), F.col("requests").cast("double").alias("value")
+    )
+    parts = udf_partitions(spark, data_dir).select(
+        F.lit("partition").alias("job"), F.col("partition").cast("string").alias("key"), F.col("lines").cast("double").alias("value")
+    )
     return rows.unionByName(table).unionByName(agg).unionByName(parts)
 
 
@@ -294,3 +316,6 @@ UNION_ALL_SQL = """
 SELECT record_id, any_value(source) AS source,
        any_value(coalesce(title, '') || ' ' || coalesce(description, '') || ' ' || coalesce(manufacturer, '')) AS text
 FROM listings GROUP BY record_id"""
+UDF_SCALAR_SQL = "SELECT line_id, length(line)::BIGINT AS n_chars FROM book_lines"
+UDF_AGGREGATE_SQL = weblog.PARSED_REQUESTS_SQL + """
+SELECT host, count(*)::BIGINT AS requests, max(content_size)::BIGINT AS largest FROM requests GROUP BY 1"""

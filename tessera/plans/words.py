@@ -23,6 +23,11 @@ def normalize_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.normalize_lines(_lines(spark, data_dir))
 
 
+def text_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One ``word`` row per occurrence in the cleaned prose lines."""
+    return text.words(_lines(spark, data_dir))
+
+
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.word_counts(_lines(spark, data_dir))
 
@@ -53,6 +58,10 @@ WORD_COUNTS_SQL = f"""
 WITH w AS (SELECT unnest(string_split({_CLEAN_SQL}, ' ')) AS word FROM book_lines)
 SELECT word, count(*)::BIGINT AS n FROM w WHERE word <> '' GROUP BY 1"""
 
+TEXT_WORDS_SQL = f"""
+WITH w AS (SELECT unnest(string_split({_CLEAN_SQL}, ' ')) AS word FROM book_lines)
+SELECT word FROM w WHERE word <> ''"""
+
 VOCABULARY_STATS_SQL = f"""
 WITH c AS ({WORD_COUNTS_SQL})
 SELECT count(*)::BIGINT AS unique_words, coalesce(sum(n), 0)::BIGINT AS total_words,

@@ -29,6 +29,8 @@ CASES = [
     ("top_k_hosts", rel.TOP_K_HOSTS_SQL),
     ("limit_rows", rel.LIMIT_ROWS_SQL),
     ("union_all", rel.UNION_ALL_SQL),
+    ("udf_scalar", rel.UDF_SCALAR_SQL),
+    ("udf_aggregate", rel.UDF_AGGREGATE_SQL),
 ]
 
 
@@ -89,3 +91,13 @@ def test_row_function_as_predicate(spark):
     df = spark.createDataFrame([("a",), ("bbb",)], "s string")
     longer = custom.row_function(lambda s: s.str.len() > 1, "boolean")
     assert [r.s for r in df.where(longer("s")).collect()] == ["bbb"]
+
+
+def test_partition_totals_do_not_depend_on_partitioning(spark, sf_small):
+    from tessera.operators import custom
+
+    raw = spark.read.parquet(f"{sf_small}/access_log.parquet")
+    a = rel.udf_partitions(spark, sf_small).agg(F.sum("lines"), F.sum("chars")).first()
+    b = custom.partition_function(raw.repartition(5), rel._lines_and_chars, "partition int, lines long, chars long")
+    b = b.agg(F.sum("lines"), F.sum("chars")).first()
+    assert tuple(a) == tuple(b)

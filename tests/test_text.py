@@ -8,6 +8,7 @@ from tests.oracle import assert_same
 
 WORD_CASES = [
     ("normalize_lines", words.NORMALIZE_LINES_SQL),
+    ("text_words", words.TEXT_WORDS_SQL),
     ("word_counts", words.WORD_COUNTS_SQL),
     ("vocabulary_stats", words.VOCABULARY_STATS_SQL),
     ("word_count_report", words.WORD_COUNT_REPORT_SQL),
