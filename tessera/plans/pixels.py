@@ -72,6 +72,20 @@ def series_sum_by_block(spark, data_dir):
     return rescaled(spark, data_dir).select("x", "y", ts.sum_by_block(F.col("series"), BLOCK).alias("folded"))
 
 
+def block_matrix(spark, length: int = LENGTH, block: int = BLOCK) -> DataFrame:
+    """The (length / block) x length 0/1 matrix summing consecutive blocks,
+    as an ``(i, j, coef)`` table generated by Spark from the rule j div block = i."""
+    return spark.range(length).select(
+        (F.col("id") / block).cast("int").alias("i"), F.col("id").cast("int").alias("j"), F.lit(1.0).alias("coef")
+    )
+
+
+def series_linear_map(spark, data_dir):
+    """Each rescaled series mapped by the block-summing matrix (a linear map
+    given as a table); equals the block fold."""
+    return ts.linear_map(rescaled(spark, data_dir), ["x", "y"], "series", block_matrix(spark))
+
+
 def folded(spark, data_dir) -> DataFrame:
     """``(x, y, fold, vec)``: each rescaled series once per fold."""
     s = F.col("series")
@@ -219,6 +233,8 @@ SERIES_SUM_BY_PHASE_SQL = PIXEL_SERIES_SQL + """
 SELECT x, y, list_transform(range(20), lambda j: list_sum(list_filter(s, lambda v, i: (i - 1) % 20 = j))) AS folded FROM scaled"""
 SERIES_SUM_BY_BLOCK_SQL = PIXEL_SERIES_SQL + """
 SELECT x, y, list_transform(range(12), lambda j: list_sum(s[j * 20 + 1 : j * 20 + 20])) AS folded FROM scaled"""
+SERIES_LINEAR_MAP_SQL = PIXEL_SERIES_SQL + """
+SELECT x, y, list_transform(range(12), lambda j: list_sum(s[j * 20 + 1 : j * 20 + 20])) AS mapped FROM scaled"""
 PCA_COLUMN_MEANS_SQL = PIXEL_SERIES_SQL + """
 , folds AS (
   SELECT 'none' AS fold, s AS vec FROM scaled

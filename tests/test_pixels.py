@@ -14,6 +14,7 @@ CASES = [
     ("series_range", pixels.SERIES_RANGE_SQL),
     ("series_sum_by_phase", pixels.SERIES_SUM_BY_PHASE_SQL),
     ("series_sum_by_block", pixels.SERIES_SUM_BY_BLOCK_SQL),
+    ("series_linear_map", pixels.SERIES_LINEAR_MAP_SQL),
     ("pca_center", pixels.PCA_CENTER_SQL),
     ("pca_column_means", pixels.PCA_COLUMN_MEANS_SQL),
     ("pca_covariance", pixels.PCA_COVARIANCE_SQL),
@@ -109,3 +110,13 @@ def test_pca_literal(spark):
 def test_zero_mean_series_is_null_not_error(spark):
     df = spark.createDataFrame([([1.0, -1.0],)], "s array<double>")
     assert df.select(ts.fractional_change(F.col("s")).alias("f")).first().f == [None, None]
+
+
+def test_linear_map_inline_and_joined_agree(spark, sf_small, monkeypatch):
+    base = {(r.x, r.y): r.folded for r in pixels.series_sum_by_block(spark, sf_small).collect()}
+    inline = {(r.x, r.y): r.mapped for r in pixels.series_linear_map(spark, sf_small).collect()}
+    monkeypatch.setattr(ts, "MAX_INLINE_MATRIX", 5)
+    joined = {(r.x, r.y): r.mapped for r in pixels.series_linear_map(spark, sf_small).collect()}
+    assert base.keys() == inline.keys() == joined.keys()
+    for k in base:
+        assert np.allclose(base[k], inline[k], atol=1e-12) and np.allclose(base[k], joined[k], atol=1e-12)
