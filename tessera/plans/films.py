@@ -32,6 +32,18 @@ def films(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_films(read_table(spark, data_dir, "films"))
 
 
+# The film catalogue is broadcast only up to this many rows.
+MAX_BROADCAST_FILMS = 1_000_000
+
+
+def film_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The film catalogue as a join side: broadcast after a size check,
+    otherwise an ordinary shuffled join."""
+    catalogue = films(spark, data_dir)
+    small = catalogue.limit(MAX_BROADCAST_FILMS + 1).count() <= MAX_BROADCAST_FILMS
+    return F.broadcast(catalogue) if small else catalogue
+
+
 def ingest_ratings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
     """Write the current-ratings table (first version) and return it as written;
     later batches are merged with :func:`upsert_ratings`."""
@@ -148,7 +160,7 @@ def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     qualifying = rec.qualifying_films(cleaned, MIN_SUPPORT)
     candidates = rec.unrated_candidates(cleaned, qualifying)
     ranked = rec.top_per_user(rec.predict(model, candidates), TOP_N)
-    return ranked.join(F.broadcast(films(spark, data_dir)), "film_id").join(qualifying, "film_id").select(
+    return ranked.join(film_lookup(spark, data_dir), "film_id").join(qualifying, "film_id").select(
         "user_id", "film_id", "title", "prediction", F.col("n_ratings").cast("bigint"), F.col("rank").cast("int")
     )
 
@@ -175,7 +187,7 @@ def rec_add_user(spark: SparkSession, data_dir: str) -> DataFrame:
     rated = copied.select(F.lit(new_id).cast("bigint").alias("user_id"), "film_id")
     candidates = rec.unrated_candidates(rated, qualifying, users=newcomer)
     ranked = rec.top_per_user(rec.predict(model, candidates), TOP_N)
-    return ranked.join(F.broadcast(films(spark, data_dir)), "film_id").select(
+    return ranked.join(film_lookup(spark, data_dir), "film_id").select(
         "user_id", "film_id", "title", "prediction", F.col("rank").cast("int")
     )
 
