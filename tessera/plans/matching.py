@@ -38,8 +38,10 @@ def listing_matches(spark: SparkSession, data_dir: str) -> Parsed:
     return ingest_matches(read_table(spark, data_dir, "listing_matches"), listing_records(spark, data_dir))
 
 
-def ingest_listing_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    return listing_matches(spark, data_dir).good
+def ingest_listing_matches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Known matches with both ids present in their catalogues; pairs with an
+    unknown id are written to the quarantine beside them."""
+    return listing_matches(spark, data_dir).write(out_dir or job_folder(spark, "listing_matches")).good
 
 
 def gold_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,3 +125,18 @@ def test_large_stop_list_path_equals_inline(spark, sf_small, monkeypatch):
     monkeypatch.setattr(text, "MAX_INLINE_STOPWORDS", 3)
     joined = {r.record_id: r.tokens for r in text.tokenize(recs, "text", stop).collect()}
     assert joined == inline
+
+
+def test_unknown_match_ids_are_quarantined(spark, sf_small):
+    import tempfile
+
+    # Made-up ids that exist in neither catalogue.
+    recs = matching.listing_records(spark, sf_small)
+    extra = spark.createDataFrame([("L-missing", "R-missing")], "left_id string, right_id string")
+    pairs = spark.read.parquet(f"{sf_small}/listing_matches.parquet").unionByName(extra)
+    from tessera.sources.catalog import ingest_matches
+
+    out = tempfile.mkdtemp(prefix="tessera-matches-")
+    written = ingest_matches(pairs, recs).write(out)
+    assert [tuple(r) for r in written.bad.collect()] == [("L-missing", "R-missing")]
+    assert written.good.count() == spark.read.parquet(f"{sf_small}/listing_matches.parquet").distinct().count()
