@@ -40,7 +40,7 @@ def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     out = job_folder(spark, "text_lines")
     lines = read_table(spark, data_dir, "book_lines").select(F.col("line").alias("value"))
     lines.write.mode("overwrite").option("compression", "gzip").option("lineSep", "\n").text(out)
-    return spark.read.option("lineSep", "\n").text(out)
+    return scan_text(spark, out, line_sep="\n")
 
 
 def scan_values(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,6 @@ single spaces; every line counts, repeated lines included.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tessera.operators import text
 from tessera.operators.relational import ordered_prefix

@@ -61,9 +61,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def scan_text(spark: SparkSession, path: str, partitions: int | None = None) -> DataFrame:
-    """Text files (plain or compressed) as one ``value`` row per line."""
-    df = spark.read.text(path)
+def scan_text(spark: SparkSession, path: str, partitions: int | None = None, line_sep: str | None = None) -> DataFrame:
+    """Text files (plain or compressed) as one ``value`` row per line.
+
+    By default any of \\n, \\r and \\r\\n ends a line; ``line_sep`` fixes one
+    separator so that other control characters stay inside lines."""
+    reader = spark.read.option("lineSep", line_sep) if line_sep else spark.read
+    df = reader.text(path)
     return df.repartition(partitions) if partitions else df
 
 
