@@ -127,13 +127,13 @@ def log_404_by_hour(spark, data_dir):
 def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every report over one parse of the log, as one long table.
 
-    The requests are checkpointed once to the shared work folder so the
-    reports do not re-parse the raw lines. Columns: ``report``, ``key``
-    (the grouping value as text, null for one-row reports), ``metric``,
-    ``value`` and ``rank`` (for top-k reports).
+    The requests and the quarantine are written once as Parquet tables and
+    every report reads the written requests, scanning only the columns it
+    uses. Columns: ``report``, ``key`` (the grouping value as text, null for
+    one-row reports), ``metric``, ``value`` and ``rank`` (for top-k reports).
     """
-    parsed = parsed_log(spark, data_dir)
-    log = parsed.good.checkpoint(eager=True)
+    parsed = ingest_access_log(spark, data_dir)
+    log = parsed.good
 
     def long(name: str, df: DataFrame, key: str | None, metrics: list[str]) -> DataFrame:
         rank = F.col("rank").cast("int") if "rank" in df.columns else F.lit(None).cast("int")
