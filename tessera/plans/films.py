@@ -7,6 +7,7 @@ cleaned to one current rating per user and film before anything else.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -120,10 +121,16 @@ def choose_rank(spark, data_dir, ranks=RANKS) -> RankChoice:
     split = _split_table(spark, data_dir)
     train = split.where(F.col("split") == "train")
     val = split.where(F.col("split") == "validation")
+    def fit_and_score(r):
+        model = rec.fit_als(train, r, ITERATIONS, REG)
+        return r, model, rec.rmse(rec.predict(model, val)).first()["rmse"]
+
+    # The candidate fits are independent Spark jobs, submitted from parallel
+    # threads (as model tuning does) so that they share the cluster.
     scores, models = {}, {}
-    for r in ranks:
-        models[r] = rec.fit_als(train, r, ITERATIONS, REG)
-        scores[r] = rec.rmse(rec.predict(models[r], val)).first()["rmse"]
+    with ThreadPoolExecutor(max_workers=len(ranks)) as pool:
+        for r, model, err in pool.map(fit_and_score, ranks):
+            models[r], scores[r] = model, err
     best = min(ranks, key=lambda r: (scores[r], r))
     train_mean = train.agg(F.avg("rating")).first()[0]
     return RankChoice(split, scores, best, train_mean, models)

@@ -88,3 +88,12 @@ def test_written_table_and_upserts(spark, sf_medium):
     want = sorted(clean_ratings(raw).select(*key).collect())
     assert sorted(spark.read.parquet(v1).select(*key).collect()) == want
     assert sorted(spark.read.parquet(v2).select(*key).collect()) == want
+
+
+def test_parallel_rank_fits_equal_sequential(spark, sf_medium):
+    c = films.choose_rank(spark, sf_medium)
+    train = c.split.where(F.col("split") == "train")
+    val = c.split.where(F.col("split") == "validation")
+    for r in films.RANKS:
+        alone = rec.rmse(rec.predict(rec.fit_als(train, r, films.ITERATIONS, films.REG), val)).first()["rmse"]
+        assert alone == pytest.approx(c.val_rmse[r], rel=1e-9)
