@@ -67,11 +67,20 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], table_size: int,
     return salted_rows.join(salted_table, keys + ["__salt"]).drop("__salt")
 
 
-def onehot_encode(features: DataFrame, dictionary: DataFrame, dictionary_size: int, line_cols: Sequence[str]) -> DataFrame:
+def onehot_encode(
+    features: DataFrame, dictionary: DataFrame, dictionary_size: int, line_cols: Sequence[str], strict: bool = False
+) -> DataFrame:
     """One row per line: ``(*line_cols, n_features, indices)`` with the sorted
     indices of the line's pairs found in the dictionary; unseen pairs are
-    dropped and lines without any known pair keep an empty list."""
-    hits = lookup(features, dictionary, ["feature_id", "value"], dictionary_size, "line_id")
+    dropped and lines without any known pair keep an empty list. With
+    ``strict`` an unseen pair fails the job instead."""
+    if strict:
+        known = dictionary.withColumn("__known", F.lit(True))
+        checked = features.join(known, ["feature_id", "value"], "left")
+        failing = F.raise_error(F.concat(F.lit("unseen feature value for feature "), F.col("feature_id").cast("string")))
+        hits = checked.withColumn("idx", F.when(F.col("__known").isNull(), failing).otherwise(F.col("idx"))).drop("__known")
+    else:
+        hits = lookup(features, dictionary, ["feature_id", "value"], dictionary_size, "line_id")
     per_line = hits.groupBy("line_id").agg(F.sort_array(F.collect_list("idx")).alias("indices"))
     lines = features.select(*line_cols).distinct()
     return lines.join(per_line, "line_id", "left").select(

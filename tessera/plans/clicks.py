@@ -94,6 +94,14 @@ def ctr_onehot_encode(spark, data_dir):
     return onehot(spark, data_dir).encoded
 
 
+def ctr_onehot_encode_train(spark, data_dir):
+    """Training lines encoded strictly: every value must be in the dictionary
+    (true by construction), so an unseen value would be an error."""
+    oh = onehot(spark, data_dir)
+    feats = long_features(oh.lines.where(F.col("split") == "train"), keep=("split",))
+    return ctr.onehot_encode(feats, oh.dictionary, oh.size, ["line_id", "label", "split"], strict=True)
+
+
 def ctr_frequency_buckets(spark, data_dir):
     lines = split_lines(spark, data_dir).where(F.col("split") == "train")
     return ctr.frequency_buckets(long_features(lines))

@@ -145,3 +145,15 @@ def test_onehot_plans_beyond_broadcast_bound(spark, sf_small, monkeypatch):
     assert big_fit.keys() == small_fit.keys()
     assert all(abs(big_fit[k] - small_fit[k]) < 1e-9 for k in small_fit)
     assert big_p.keys() == small_p.keys() and all(abs(big_p[k] - small_p[k]) < 1e-9 for k in small_p)
+
+
+def test_strict_encoding(spark, sf_medium):
+    strict = {r.line_id: r.indices for r in clicks.ctr_onehot_encode_train(spark, sf_medium).collect()}
+    loose = {r.line_id: r.indices for r in clicks.ctr_onehot_encode(spark, sf_medium).where("split = 'train'").collect()}
+    assert strict == loose
+    oh = clicks.onehot(spark, sf_medium)
+    from tessera.sources.clicks import long_features
+
+    feats = long_features(oh.lines.where("split = 'validation'"), keep=("split",))
+    with pytest.raises(Exception, match="unseen feature value"):
+        ctr.onehot_encode(feats, oh.dictionary, oh.size, ["line_id", "label", "split"], strict=True).collect()
