@@ -149,6 +149,15 @@ def rec_als_predict(spark, data_dir):
     return rec.predict(model, held).select("user_id", "film_id", "split", "rating", "prediction")
 
 
+def rec_rmse(spark, data_dir):
+    """RMSE of the rank-8 model per held-out split, over the pairs that have
+    both a prediction and an actual rating."""
+    scored = rec_als_predict(spark, data_dir)
+    return scored.groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"), F.sqrt(F.avg(F.pow(F.col("rating") - F.col("prediction"), 2))).alias("rmse")
+    )
+
+
 def rec_holdout_rmse(spark, data_dir):
     c = choose_rank(spark, data_dir)
     model = c.best_model

@@ -97,3 +97,14 @@ def test_parallel_rank_fits_equal_sequential(spark, sf_medium):
     for r in films.RANKS:
         alone = rec.rmse(rec.predict(rec.fit_als(train, r, films.ITERATIONS, films.REG), val)).first()["rmse"]
         assert alone == pytest.approx(c.val_rmse[r], rel=1e-9)
+
+
+def test_rec_rmse_matches_its_predictions(spark, sf_medium):
+    import math
+
+    preds = films.rec_als_predict(spark, sf_medium).toPandas()
+    got = {r.split: (r.n, r.rmse) for r in films.rec_rmse(spark, sf_medium).collect()}
+    for split, part in preds.groupby("split"):
+        want = math.sqrt(((part["rating"] - part["prediction"]) ** 2).mean())
+        assert got[split][0] == len(part)
+        assert got[split][1] == pytest.approx(want, rel=1e-9)
