@@ -36,9 +36,10 @@ BAND = 1.5
 EXTRA = 5
 #: Sets of a signature that all others of it are compared with in one round,
 #: in the first and in the later rounds.
-LEADERS = (1, 64)
-#: Bins of a profile.
-BINS = 64
+LEADERS = (1, 64, 128)
+#: Bins of a profile, and of the second, finer profile that larger sets have.
+#: Its counts stop at 127, which keeps the bound.
+BINS, FINE_BINS, FINE_FROM = 64, 1024, 600
 #: Candidate documents up to this many are looked up on every executor.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -132,7 +133,7 @@ def group_similar(docs: DataFrame, *, words: int, similarity: float, key: str =
     nodes = saved(
         described.where("signatures is not null")
         .groupBy("node")
-        .agg(F.first("n_shingles").alias("size"), F.first("profile").alias("profile"), F.min("text_hash").alias("text_hash"))
+        .agg(F.first("n_shingles").alias("size"), F.first("profile").alias("profile"), F.first("fine").alias("fine"), F.min("text_hash").alias("text_hash"))
         .join(shared.select("node").distinct(), "node", "left_semi")
     )
     links = _links(texts, shared, nodes, words, similarity)
@@ -153,7 +154,7 @@ def _describe(texts: DataFrame, kind: str, words: int, similarity: float) -> Dat
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int | None] = {None}
         for batch in batches:
-            nodes, sizes, profiles, found = [], [], [], []
+            nodes, sizes, profiles, fine, found = [], [], [], [], []
             for value in batch.column("text"):
                 shingles = shingle_set(value.as_py(), words)
                 node = _set_id(shingles) if len(shingles) else None
@@ -161,13 +162,16 @@ def _describe(texts: DataFrame, kind: str, words: int, similarity: float) -> Dat
                 seen.add(node)
                 nodes.append(node)
                 sizes.append(len(shingles))
-                profiles.append(np.bincount((shingles % np.uint64(BINS)).astype(np.int64), minlength=BINS) if new else None)
+                counts = np.bincount((shingles % np.uint64(FINE_BINS)).astype(np.int64), minlength=FINE_BINS) if new else None
+                profiles.append(counts.reshape(-1, BINS).sum(axis=0) if new else None)
+                fine.append(np.minimum(counts, 127).astype(np.int8) if new and len(shingles) >= FINE_FROM else None)
                 found.append(signatures(shingles, similarity).view(np.int64) if new else None)
-            columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(profiles, pa.list_(pa.int32())), pa.array(found, pa.list_(pa.int64()))]
-            names = ["key", "text_hash", "node", "n_shingles", "profile", "signatures"]
+            lists = [pa.array(v, pa.list_(kind)) for v, kind in ((profiles, pa.int32()), (fine, pa.int8()), (found, pa.int64()))]
+            columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), *lists]
+            names = ["key", "text_hash", "node", "n_shingles", "profile", "fine", "signatures"]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("text_hash"), *columns], names)
 
-    return texts.mapInArrow(describe, f"key {kind}, text_hash long, node long, n_shingles long, profile array<int>, signatures array<long>")
+    return texts.mapInArrow(describe, f"key {kind}, text_hash long, node long, n_shingles long, profile array<int>, fine array<tinyint>, signatures array<long>")
 
 
 def _shingles_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -200,11 +204,12 @@ def _links(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, si
     left = shared.withColumn("label", F.col("node"))
     links = texts.sparkSession.createDataFrame([], "a long, b long")
     percent, turn = round(similarity * 100), 0
-    side = lambda c: nodes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("profile").alias(f"p{c}"))
+    side = lambda c: nodes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("profile").alias(f"p{c}"), F.col("fine").alias(f"f{c}"))
     # Fewest common elements of a similar pair, and the largest difference that leaves.
     enough = F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent) - F.lit(1e-9))
-    apart = F.aggregate(F.zip_with("pa", "pb", lambda x, y: F.abs(x - y)), F.lit(0), lambda s, x: s + x)
-    near = apart <= F.col("na") + F.col("nb") - 2 * enough
+    most = F.col("na") + F.col("nb") - 2 * enough
+    apart = lambda p, q: F.aggregate(F.zip_with(p, q, lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0), lambda s, x: s + x)
+    near = (F.abs(F.col("na") - F.col("nb")) <= most) & (apart("pa", "pb") <= most) & F.coalesce(apart("fa", "fb") <= most, F.lit(True))
     while True:
         leaders = LEADERS[min(turn, len(LEADERS) - 1)]
         whole = Window.partitionBy("signature")
@@ -219,16 +224,19 @@ def _links(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, si
         heads = open_.where(F.col("place") <= leaders).select("signature", F.col("node").alias("a"), F.col("label").alias("la"), F.col("place").alias("first"))
         pairs = open_.join(heads, "signature").where("first < place and la <> label").select("a", F.col("node").alias("b")).distinct()
         pairs = saved(pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b"))
+        found = None
         if not pairs.isEmpty():
             asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
             sets = saved(_shingles_of(texts, saved(nodes.join(asked, "node", "left_semi").select("node", "text_hash")), words))
             one, two = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
             common = F.size(F.array_intersect("sa", "sb"))
             similar = 100 * common >= percent * (F.size("sa") + F.size("sb") - common)
-            links = saved(links.union(pairs.repartition(2 * default_parallelism(texts.sparkSession)).join(two, "b").join(one, "a").where(similar).select("a", "b")))
-        labels = components(links)
-        rest = open_.where(F.col("place") > leaders).select("signature", "node")
-        left = rest.join(labels, "node", "left").withColumn("label", F.coalesce("label", "node"))
+            spread = pairs.repartition(2 * default_parallelism(texts.sparkSession))
+            found = saved(spread.join(two, "b").join(one, "a").where(similar).select("a", "b"))
+        left = open_.where(F.col("place") > leaders).select("signature", "node", "label")
+        if found is not None and not found.isEmpty():
+            links = saved(links.union(found))
+            left = left.drop("label").join(components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
         turn += 1
 
 
