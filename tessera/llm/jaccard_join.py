@@ -36,7 +36,7 @@ BAND = 1.5
 EXTRA = 5
 #: Sets of a signature that all others of it are compared with in one round,
 #: in the first and in the later rounds.
-LEADERS = (1, 64, 128)
+LEADERS = (1, 64, 512)
 #: Bins of a profile, and of the second, finer profile that larger sets have.
 #: Its counts stop at 127, which keeps the bound.
 BINS, FINE_BINS, FINE_FROM = 64, 1024, 600
