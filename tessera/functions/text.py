@@ -26,7 +26,7 @@ def clean_line(col: Column) -> Column:
     behind ('a !' gives 'a '), and inner tabs survive.
     """
     stripped = F.regexp_replace(
-        F.lower(col), rf"^{ASCII_SPACE_CLASS}+|{ASCII_SPACE_CLASS}+$", ""
+        F.lower(col), rf"^{ASCII_SPACE_CLASS}+|{ASCII_SPACE_CLASS}+\z", ""
     )
     return F.regexp_replace(stripped, r"[^a-z0-9 \t\n\r\x0B\f]", "")
 

@@ -90,7 +90,7 @@ def sample_with_replacement(spark, data_dir, n: int = 100, seed: int = 7):
     ratings = _ratings(spark, data_dir)
     total = ratings.count()
     numbered = ordered_prefix(ratings, ["user_id", "film_id"], index_col="row")
-    draw_hex = md5_prefix_hex(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 8)
+    draw_hex = md5_prefix_hex(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")), 15)
     draws = spark.range(n).select(
         F.col("id").alias("draw"), F.pmod(F.conv(draw_hex, 16, 10).cast("bigint"), F.lit(max(total, 1))).alias("row")
     )

@@ -140,3 +140,12 @@ def test_unknown_match_ids_are_quarantined(spark, sf_small):
     written = ingest_matches(pairs, recs).write(out)
     assert [tuple(r) for r in written.bad.collect()] == [("L-missing", "R-missing")]
     assert written.good.count() == spark.read.parquet(f"{sf_small}/listing_matches.parquet").distinct().count()
+
+
+def test_only_ascii_space_is_stripped_at_the_very_end(spark):
+    from pyspark.sql import functions as F
+
+    from tessera.functions.text import clean_line
+
+    got = spark.createDataFrame([("\t ab \u0085",), ("ab \n",)], "line string").select(clean_line(F.col("line"))).collect()
+    assert [r[0] for r in got] == ["ab ", "ab"]
