@@ -15,9 +15,10 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tessera.llm.storage import saved
 from tessera.session import ship_package, work_root
 from tessera.sources.tables import read_table
 
@@ -31,6 +32,8 @@ MAX_LANGUAGES = 32
 POOLED = ""
 #: Trusted documents per language from which it gets its own model and threshold.
 MIN_TRUSTED = 30
+#: Parts of each count table, which has at most ``MAX_LANGUAGES + 1`` million rows.
+SHARDS = 48
 #: The threshold is this quantile of trusted perplexities, and the slack above it.
 QUANTILE, SLACK = 0.99, 1.5
 #: Shorter texts have no stable perplexity and are kept.
@@ -107,31 +110,35 @@ def estimate(counts: DataFrame) -> DataFrame:
     levels = [counts]
     for order in range(ORDER - 1, 0, -1):
         suffix = F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1))
-        levels.append(levels[-1].groupBy("lang", suffix.alias("gram")).agg(F.count(F.lit(1)).alias("n")))
+        levels.append(_sharded(levels[-1].groupBy("lang", suffix.alias("gram")).agg(F.count(F.lit(1)).alias("n"))))
     lower, out = None, None
     for order, level in enumerate(reversed(levels), 1):
         times = [F.greatest(F.sum((F.col("n") == i).cast("double")), F.lit(0.5)).alias(f"t{i}") for i in (1, 2, 3, 4)]
         y = F.col("t1") / (F.col("t1") + 2 * F.col("t2"))
         cut = [F.greatest(F.lit(0.05), F.least(i - (i + 1) * y * F.col(f"t{i + 1}") / F.col(f"t{i}"), F.lit(0.95 * i))).alias(f"d{i}") for i in (1, 2, 3)]
-        discounts = level.groupBy("lang").agg(*times).select("lang", *cut)
-        discounted = (
-            level.join(discounts, "lang")
-            .withColumn("d", F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3")))
-            .withColumn("context", F.shiftright("gram", BITS))
-        )
-        contexts = discounted.groupBy("lang", "context").agg(F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias("backoff"))
-        own = discounted.join(contexts, ["lang", "context"]).withColumn("suffix", F.col("gram").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1)))
+        # One row a language.
+        discounts = F.broadcast(level.groupBy("lang").agg(*times).select("lang", *cut))
+        d = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
+        context = Window.partitionBy("lang", F.shiftright("gram", BITS))
+        own = level.join(discounts, "lang").select("lang", "gram", "n", d.alias("d")).select("*", F.sum("n").over(context).alias("total"), F.sum("d").over(context).alias("cut"))
+        backoff = F.col("cut") / F.col("total")
         if lower is None:
             shorter = F.lit(1 / (1 << BITS))
         else:
+            own = own.withColumn("suffix", F.col("gram").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1)))
             own = own.join(lower.select("lang", F.col("gram").alias("suffix"), F.col("p").alias("shorter")), ["lang", "suffix"])
             shorter = F.col("shorter")
-        p = (F.col("n") - F.col("d")) / F.col("total") + F.col("backoff") * shorter
-        lower = own.select("lang", F.lit(order).alias("order"), "gram", p.alias("p"), "backoff").checkpoint()
+        p = (F.col("n") - F.col("d")) / F.col("total") + backoff * shorter
+        lower = _sharded(own.select("lang", F.lit(order).alias("order"), "gram", p.alias("p"), backoff.alias("backoff")))
         out = lower if out is None else out.unionByName(lower)
     return out
 
 
+def _sharded(table: DataFrame) -> DataFrame:
+    """Save a count table. Its size is bounded, and so is its number of files."""
+    return saved(table.coalesce(SHARDS))
+
+
 def _dense(model: pd.DataFrame) -> np.ndarray:
     """Log probability of every possible n-gram: those never seen take the
     lower order's probability times what their context leaves to it."""
@@ -171,9 +178,9 @@ def score(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str
     model_of = F.when(F.col("lang").isin(own), F.col("lang")).otherwise(F.lit(POOLED)) if own else F.lit(POOLED)
 
     per_task = learned.select("text", model_of.alias("lang")).mapInArrow(_count_batches, "lang string, gram long, n long")
-    counts = per_task.groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
+    counts = _sharded(per_task.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     every = counts.groupBy("gram").agg(F.sum("n").alias("n")).select(F.lit(POOLED).alias("lang"), "gram", "n")
-    table = estimate(counts.where(F.col("lang") != POOLED).unionByName(every)).toPandas()
+    table = estimate(_sharded(counts.where(F.col("lang") != POOLED).unionByName(every))).toPandas()
     models = spark.sparkContext.broadcast({name: _dense(rows) for name, rows in table.groupby("lang")})
 
     def perplexity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
