@@ -7,9 +7,10 @@ agree on one of its enumerated subsets of parts. Each subset's content is a
 signature, so every similar pair shares one.
 
 Sets that share a signature are compared exactly. Before that, their profiles
-are: how many elements fall into each of a few bins. The differences of two
+are: how many elements fall into each of many bins. The differences of two
 profiles add up to no more than the sets' symmetric difference, so most pairs
-are ruled out without reading the sets.
+are ruled out without reading the sets. Large groups are compared in blocks of
+bounded size, which return only the pairs that may be similar.
 """
 
 from __future__ import annotations
@@ -34,12 +35,15 @@ BAND = 1.5
 #: Partitions beyond those needed, so that a set may leave out signatures without
 #: content. A set with more such signatures keeps them all.
 EXTRA = 5
-#: Sets of a signature that all others of it are compared with in one round,
-#: in the first and in the later rounds.
-LEADERS = (1, 64, 512)
-#: Bins of a profile, and of the second, finer profile that larger sets have.
-#: Its counts stop at 127, which keeps the bound.
-BINS, FINE_BINS, FINE_FROM = 64, 1024, 600
+#: Bins of a profile. Counts stop at 127, which keeps the bound.
+BINS = 1024
+#: Sets up to this size are compared in blocks by their elements, cut to 32 bits.
+SMALL = 256
+#: Sets of a signature are compared in blocks of this many.
+BLOCK = 512
+#: Possible partners that a set is compared with exactly in one block, in the first
+#: round; each further round takes ``GROWTH`` times as many, until none is left.
+PARTNERS, GROWTH = 8, 8
 #: Candidate documents up to this many are looked up on every executor.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -126,19 +130,17 @@ def group_similar(docs: DataFrame, *, words: int, similarity: float, key: str =
         described.select(F.explode("signatures").alias("signature"), "node")
         .select("*", F.min("node").over(whole).alias("lo"), F.max("node").over(whole).alias("hi"))
         .where("lo < hi")
-        .select("signature", "node")
+        .select("signature", "node", "lo")
         .distinct()
     )
     placed = described.select("key", "text_hash", "node", "n_shingles")
     nodes = saved(
         described.where("signatures is not null")
         .groupBy("node")
-        .agg(F.first("n_shingles").alias("size"), F.first("profile").alias("profile"), F.first("fine").alias("fine"), F.min("text_hash").alias("text_hash"))
+        .agg(F.first("n_shingles").alias("size"), F.first("profile").alias("profile"), F.first("small").alias("small"), F.min("text_hash").alias("text_hash"))
         .join(shared.select("node").distinct(), "node", "left_semi")
     )
-    links = _links(texts, shared, nodes, words, similarity)
-
-    linked = components(links)
+    linked = _linked(texts, shared, nodes, words, round(similarity * 100))
     smallest = placed.where("node is not null").groupBy("node").agg(F.min("key").alias("first"))
     grouped = smallest.join(linked, "node", "left").withColumn("label", F.coalesce("label", "node"))
     least = grouped.groupBy("label").agg(F.min("first").alias("component_id"))
@@ -154,7 +156,7 @@ def _describe(texts: DataFrame, kind: str, words: int, similarity: float) -> Dat
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int | None] = {None}
         for batch in batches:
-            nodes, sizes, profiles, fine, found = [], [], [], [], []
+            nodes, sizes, profiles, small, found = [], [], [], [], []
             for value in batch.column("text"):
                 shingles = shingle_set(value.as_py(), words)
                 node = _set_id(shingles) if len(shingles) else None
@@ -162,16 +164,15 @@ def _describe(texts: DataFrame, kind: str, words: int, similarity: float) -> Dat
                 seen.add(node)
                 nodes.append(node)
                 sizes.append(len(shingles))
-                counts = np.bincount((shingles % np.uint64(FINE_BINS)).astype(np.int64), minlength=FINE_BINS) if new else None
-                profiles.append(counts.reshape(-1, BINS).sum(axis=0) if new else None)
-                fine.append(np.minimum(counts, 127).astype(np.int8) if new and len(shingles) >= FINE_FROM else None)
+                counts = np.bincount((shingles % np.uint64(BINS)).astype(np.int64), minlength=BINS)
+                profiles.append(np.minimum(counts, 127).astype(np.uint8).tobytes() if new else None)
+                small.append(np.sort(shingles.astype(np.uint32)).tobytes() if new and len(shingles) <= SMALL else None)
                 found.append(signatures(shingles, similarity).view(np.int64) if new else None)
-            lists = [pa.array(v, pa.list_(kind)) for v, kind in ((profiles, pa.int32()), (fine, pa.int8()), (found, pa.int64()))]
-            columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), *lists]
-            names = ["key", "text_hash", "node", "n_shingles", "profile", "fine", "signatures"]
+            columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(profiles, pa.binary()), pa.array(small, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
+            names = ["key", "text_hash", "node", "n_shingles", "profile", "small", "signatures"]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("text_hash"), *columns], names)
 
-    return texts.mapInArrow(describe, f"key {kind}, text_hash long, node long, n_shingles long, profile array<int>, fine array<tinyint>, signatures array<long>")
+    return texts.mapInArrow(describe, f"key {kind}, text_hash long, node long, n_shingles long, profile binary, small binary, signatures array<long>")
 
 
 def _shingles_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
@@ -194,50 +195,141 @@ def _shingles_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:
     return filled.groupBy("node").agg(F.first("shingles").alias("shingles"))
 
 
-def _links(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, similarity: float) -> DataFrame:
-    """Links between similar nodes, enough to connect every group of them.
-
-    In each round the first sets of every signature are compared with its
-    others and leave it. Sets already connected need no comparison, so large
-    groups of near copies end after a round or two.
+def _may_link(sizes: np.ndarray, size: np.ndarray, profiles: np.ndarray, profile: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sizes and profiles leave room for the similarity."""
+    total = sizes + size
+    most = total - 2 * -(-percent * total // (100 + percent))
+    apart = (np.maximum(profiles, profile) - np.minimum(profiles, profile)).sum(axis=1, dtype=np.int64)
+    return (np.abs(sizes - size) <= most) & (apart <= most)
+
+
+def _stacked(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The rows of each block; they lie together, but may go over several batches."""
+    held: list[pa.RecordBatch] = []
+    last = None
+    for batch in batches:
+        keys = batch.column("block").to_numpy()
+        ends = [*(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)] if len(keys) else []
+        start = 0
+        for end in ends:
+            if held and keys[start] != last:
+                yield pa.Table.from_batches(held)
+                held = []
+            held.append(batch.slice(start, end - start))
+            last, start = keys[start], end
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _common(sets: list[np.ndarray], one: np.ndarray) -> np.ndarray:
+    """How many elements of each of some sets are in one sorted set."""
+    every = np.concatenate(sets)
+    same = one[np.minimum(np.searchsorted(one, every), len(one) - 1)] == every
+    return np.bincount(np.repeat(np.arange(len(sets)), [len(x) for x in sets]), same, len(sets))
+
+
+def _partners(block: pa.Table, percent: int, limit: int) -> tuple[np.ndarray, np.ndarray, bool]:
+    """Pairs of a block that may be similar and aren't connected yet, up to
+    ``limit`` for each set, and whether there are more."""
+    node, label, size, upper = (block.column(c).to_numpy() for c in ("node", "label", "size", "upper"))
+    profile = _stacked(block.column("profile").combine_chunks())
+    small = [None if x is None else np.frombuffer(x, np.uint32) for x in block.column("small").to_pylist()]
+    a, b, more = [], [], False
+    # Either the upper rows are compared with the lower, or each row with those before it.
+    lower = np.flatnonzero(~upper)
+    for i in np.flatnonzero(upper) if upper.any() else range(1, len(node)):
+        others = lower if upper[i] else lower[:i]
+        others = others[label[others] != label[i]]
+        hits = others[_may_link(size[others], size[i], profile[others], profile[i], percent)]
+        if small[i] is not None and len(hits):
+            # Cut elements can only seem more alike, so no similar pair is lost.
+            known = np.array([small[j] is not None for j in hits])
+            common = np.where(known, 0.0, np.inf)
+            if known.any():
+                common[known] = _common([small[j] for j in hits[known]], small[i])
+            hits = hits[(100 + percent) * common >= percent * (size[hits] + size[i])]
+        more |= len(hits) > limit
+        a.append(node[hits[:limit]])
+        b.append(np.full(len(a[-1]), node[i]))
+    empty = np.zeros(0, np.int64)
+    return np.concatenate([empty, *a]), np.concatenate([empty, *b]), more
+
+
+def _similar(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
+    """Those of the saved ``pairs`` whose sets are similar, by exact comparison."""
+    asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = saved(_shingles_of(texts, saved(nodes.join(asked, "node", "left_semi").select("node", "text_hash")), words))
+    one, two = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
+    common = F.size(F.array_intersect("sa", "sb"))
+    similar = 100 * common >= percent * (F.size("sa") + F.size("sb") - common)
+    spread = pairs.repartition(2 * default_parallelism(texts.sparkSession))
+    return saved(spread.join(two, "b").join(one, "a").where(similar).select("a", "b"))
+
+
+def _linked(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
+    """Label of every node that is linked with another: the smallest node of its group.
+
+    First each set is compared with the first one of its signatures, which
+    connects most groups of near copies. What is not connected then is compared
+    in blocks. Only pairs across groups matter, so links found in one round
+    spare comparisons in the next.
     """
-    left = shared.withColumn("label", F.col("node"))
-    links = texts.sparkSession.createDataFrame([], "a long, b long")
-    percent, turn = round(similarity * 100), 0
-    side = lambda c: nodes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("profile").alias(f"p{c}"), F.col("fine").alias(f"f{c}"))
-    # Fewest common elements of a similar pair, and the largest difference that leaves.
-    enough = F.ceil(percent * (F.col("na") + F.col("nb")) / (100 + percent) - F.lit(1e-9))
-    most = F.col("na") + F.col("nb") - 2 * enough
-    apart = lambda p, q: F.aggregate(F.zip_with(p, q, lambda x, y: F.abs(x.cast("int") - y.cast("int"))), F.lit(0), lambda s, x: s + x)
-    near = (F.abs(F.col("na") - F.col("nb")) <= most) & (apart("pa", "pb") <= most) & F.coalesce(apart("fa", "fb") <= most, F.lit(True))
+    side = lambda c: nodes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("profile").alias(f"p{c}"))
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = (batch.column(c).to_numpy() for c in ("na", "nb"))
+            fits = _may_link(*sizes, *(_stacked(batch.column(c)) for c in ("pa", "pb")), percent)
+            yield batch.select(["a", "b"]).filter(pa.array(fits))
+
+    firsts = shared.where("lo < node").select(F.col("lo").alias("a"), F.col("node").alias("b")).distinct()
+    pairs = saved(firsts.join(side("a"), "a").join(side("b"), "b").mapInArrow(near, "a long, b long"))
+    links = _similar(texts, nodes, pairs, words, percent)
+    labels = components(links)
+    limit = PARTNERS
     while True:
-        leaders = LEADERS[min(turn, len(LEADERS) - 1)]
+
+        def compare(batches: Iterator[pa.RecordBatch], limit: int = limit) -> Iterator[pa.RecordBatch]:
+            for block in _blocks(batches):
+                a, b, more = _partners(block, percent, limit)
+                if len(a):
+                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), more))], ["a", "b", "more"])
+
         whole = Window.partitionBy("signature")
-        open_ = saved(
-            left.select("*", F.min("label").over(whole).alias("lo"), F.max("label").over(whole).alias("hi"))
+        # Signatures shared by the same sets are one group.
+        members = F.xxhash64(F.bit_xor(F.xxhash64("node")).over(whole), F.count("node").over(whole))
+        groups = (
+            shared.join(labels, "node", "left")
+            .select("signature", "node", F.coalesce("label", "node").alias("label"))
+            .select("node", "label", members.alias("group"), F.min("label").over(whole).alias("lo"), F.max("label").over(whole).alias("hi"))
             .where("lo < hi")
-            .withColumn("place", F.row_number().over(whole.orderBy("node")))
-            .select("signature", "node", "label", "place")
+            .select("group", "node", "label")
+            .distinct()
+        )
+        group = Window.partitionBy("group")
+        own, other = F.floor((F.col("place") - 1) / BLOCK), F.col("other")
+        blocks = (
+            groups.select("*", F.row_number().over(group.orderBy("node")).alias("place"), F.count("node").over(group).alias("n"))
+            .select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / BLOCK))).alias("other"))
+            .select("node", "label", F.xxhash64("group", F.least(own, other), F.greatest(own, other)).alias("block"), (own > other).alias("upper"))
+            .join(nodes.select("node", "size", "profile", "small"), "node")
+            .repartition("block")
+            .sortWithinPartitions("block")
         )
-        if open_.isEmpty():
-            return links
-        heads = open_.where(F.col("place") <= leaders).select("signature", F.col("node").alias("a"), F.col("label").alias("la"), F.col("place").alias("first"))
-        pairs = open_.join(heads, "signature").where("first < place and la <> label").select("a", F.col("node").alias("b")).distinct()
-        pairs = saved(pairs.join(side("a"), "a").join(side("b"), "b").where(near).select("a", "b"))
-        found = None
-        if not pairs.isEmpty():
-            asked = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-            sets = saved(_shingles_of(texts, saved(nodes.join(asked, "node", "left_semi").select("node", "text_hash")), words))
-            one, two = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"s{c}")) for c in "ab")
-            common = F.size(F.array_intersect("sa", "sb"))
-            similar = 100 * common >= percent * (F.size("sa") + F.size("sb") - common)
-            spread = pairs.repartition(2 * default_parallelism(texts.sparkSession))
-            found = saved(spread.join(two, "b").join(one, "a").where(similar).select("a", "b"))
-        left = open_.where(F.col("place") > leaders).select("signature", "node", "label")
-        if found is not None and not found.isEmpty():
-            links = saved(links.union(found))
-            left = left.drop("label").join(components(links), "node", "left").withColumn("label", F.coalesce("label", "node"))
-        turn += 1
+        found = saved(blocks.mapInArrow(compare, "a long, b long, more boolean"))
+        if found.isEmpty():
+            return labels
+        new = _similar(texts, nodes, saved(found.select("a", "b").distinct()), words, percent)
+        if not new.isEmpty():
+            links = saved(links.union(new))
+            labels = components(links)
+        if found.where("more").isEmpty():
+            return labels
+        limit *= GROWTH
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

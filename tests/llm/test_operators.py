@@ -96,7 +96,10 @@ def test_model_probabilities_add_up_to_one(spark):
     assert np.allclose(dense, 1, atol=1e-4)
 
 
-def test_near_duplicates_match_brute_force(spark):
+@pytest.mark.parametrize("block,partners,growth", [(512, 8, 8), (3, 1, 2)], ids=["usual", "many small blocks"])
+def test_near_duplicates_match_brute_force(spark, monkeypatch, block, partners, growth):
+    for name, value in (("BLOCK", block), ("PARTNERS", partners), ("GROWTH", growth)):
+        monkeypatch.setattr(jaccard_join, name, value)
     texts = []
     for i in range(12):
         words = prose(40 + 25 * i, i).split()
