@@ -109,16 +109,13 @@ def test_unseen_values_are_dropped(spark, sf_medium):
     assert enc.count() == clicks.click_split(spark, sf_medium).count()
 
 
-@pytest.mark.parametrize("partials", [10**9, 0], ids=["collected", "shuffled"])
-def test_distributed_descent_equals_single_task(spark, sf_medium, monkeypatch, partials):
-    oh = clicks.onehot(spark, sf_medium)
-    train = clicks._onehot_training(oh).where("split = 'train'")
-    params = [(10.0, 1e-6), (1.0, 1e-3)]
-    single = ctr.logistic_descent(train, oh.size, params, 4)
-    monkeypatch.setattr(ctr, "ROWS_PER_TASK", 300)
-    monkeypatch.setattr(ctr, "MAX_DRIVER_PARTIALS", partials)
-    spread = ctr.logistic_descent(train, oh.size, params, 4)
-    assert np.allclose(single, spread, rtol=1e-10, atol=1e-13)
+def test_descent_does_not_depend_on_partitions(spark, sf_small):
+    train = clicks.hashed(spark, sf_small).where("split = 'train'").select("label", "idx", "val")
+    one, many = (ctr.logistic_descent(train.repartition(n), clicks.BUCKETS, clicks.GRID, 3) for n in (1, 7))
+    assert np.allclose(one, many, rtol=1e-10, atol=1e-13)
+    # Without lines only the shrinkage applies.
+    none = ctr.logistic_descent(train.limit(0), clicks.BUCKETS, [(1.0, 1e-3)], 1)
+    assert none[0, -1] == pytest.approx(0.999) and not none[0, :-1].any()
 
 
 def test_join_descent_equals_broadcast_descent(spark, sf_small, monkeypatch):
@@ -134,14 +131,11 @@ def test_join_descent_equals_broadcast_descent(spark, sf_small, monkeypatch):
 def test_onehot_plans_beyond_broadcast_bound(spark, sf_small, monkeypatch):
     # Both paths run the same few steps; the equality does not depend on their number.
     monkeypatch.setattr(clicks, "ONEHOT_ITERS", 3)
-    clicks._FITTED.clear()
     small_fit = {(r.feature_id, r.value): r.weight for r in clicks.ctr_logistic_fit(spark, sf_small).collect()}
     small_p = {r.line_id: r.p for r in clicks.ctr_validation_scores(spark, sf_small).collect()}
-    clicks._FITTED.clear()
     monkeypatch.setattr(ctr, "MAX_BROADCAST_WEIGHTS", 10)
     big_fit = {(r.feature_id, r.value): r.weight for r in clicks.ctr_logistic_fit(spark, sf_small).collect()}
     big_p = {r.line_id: r.p for r in clicks.ctr_validation_scores(spark, sf_small).collect()}
-    clicks._FITTED.clear()
     assert big_fit.keys() == small_fit.keys()
     assert all(abs(big_fit[k] - small_fit[k]) < 1e-9 for k in small_fit)
     assert big_p.keys() == small_p.keys() and all(abs(big_p[k] - small_p[k]) < 1e-9 for k in small_p)
