@@ -12,6 +12,7 @@ model-sized arrays reach the driver.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 import numpy as np
@@ -32,6 +33,12 @@ from tessera.session import ship_package
 MAX_BROADCAST_WEIGHTS = 64_000_000
 # Gradient entries per summed block.
 GRADIENT_BLOCK = 8192
+# Training lines per task during descent; small training sets run as one task.
+ROWS_PER_TASK = 200_000
+# Per-task gradients are collected straight to the driver when tasks x
+# candidates x features stays below this; otherwise they are summed by a
+# shuffled aggregate first.
+MAX_DRIVER_PARTIALS = 8_000_000
 # A dictionary with at most this many entries is joined by broadcast.
 MAX_BROADCAST_DICTIONARY = 2_000_000
 # Salt values used to spread each dictionary key when the dictionary is large.
@@ -165,55 +172,34 @@ def logistic_descent(
     k = len(params)
     if k * (d + 1) > MAX_BROADCAST_WEIGHTS:
         return descend_by_join(train, d, params, iters)
-    packed = train.select("label", "idx", "val").mapInPandas(_pack, PACKED).persist(StorageLevel.MEMORY_AND_DISK)
+    staged = train.select("label", "idx", "val")
+    n = staged.count()
+    tasks = max(1, math.ceil(n / ROWS_PER_TASK))
+    data = staged.repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK)
+    data.count()
+    direct = tasks * k * (d + 1) <= MAX_DRIVER_PARTIALS
+    w = np.zeros((k, d + 1))
+    w[:, d] = 1.0
+    steps = np.array([p[0] for p in params])[:, None]
+    regs = np.array([p[1] for p in params])[:, None]
+    blocks = _blocks(d + 1)
+    schema = T.StructType(
+        [
+            T.StructField("c", T.IntegerType()),
+            T.StructField("b", T.IntegerType()),
+            T.StructField("g", T.ArrayType(T.DoubleType())),
+        ]
+    )
     try:
-        n = packed.agg(F.sum(F.size("label"))).first()[0] or 0
-        w = np.zeros((k, d + 1))
-        w[:, d] = 1.0
-        steps = np.array([p[0] for p in params])[:, None]
-        regs = np.array([p[1] for p in params])[:, None]
-        for t in range(1, iters + 1):
-            w = _step(w, _summed_gradient(packed, w), steps, regs, t, n)
+        if tasks == 1:
+            w = _descend_in_one_task(data, w, steps, regs, iters, n, blocks, schema)
+        else:
+            w = _descend_distributed(data, w, steps, regs, iters, n, blocks, schema, direct)
     finally:
-        packed.unpersist()
+        data.unpersist()
     return w
 
 
-PACKED = "row array<int>, idx array<int>, val array<double>, label array<double>"
-
-
-def _pack(batches):
-    """Each batch of lines as one sparse block, so that steps need not build it again."""
-    for pdf in batches:
-        if not pdf.empty:
-            rows, idx, val, label = _csr(pdf)
-            yield pd.DataFrame({"row": [rows.astype(np.int32)], "idx": [idx.astype(np.int32)], "val": [val], "label": [label]})
-
-
-def _summed_gradient(packed: DataFrame, w: np.ndarray) -> np.ndarray:
-    """One pass over all blocks: per-task gradients are summed by a shuffle."""
-    blocks = _blocks(w.shape[1])
-    weights = packed.sparkSession.sparkContext.broadcast(w)
-
-    def grad(batches):
-        acc = None
-        for pdf in batches:
-            for block in zip(pdf["row"], pdf["idx"], pdf["val"], pdf["label"]):
-                part = _gradient(weights.value, block)
-                acc = part if acc is None else acc + part
-        if acc is not None:
-            out = [(c, b, acc[c, s:e].tolist()) for c in range(acc.shape[0]) for b, (s, e) in enumerate(blocks)]
-            yield pd.DataFrame(out, columns=["c", "b", "g"])
-
-    partial = packed.mapInPandas(grad, "c int, b int, g array<double>")
-    g = np.zeros_like(w)
-    for row in partial.groupBy("c", "b").agg(Summarizer.sum(array_to_vector("g")).alias("s")).collect():
-        s, e = blocks[row["b"]]
-        g[row["c"], s:e] = row["s"].toArray()
-    weights.destroy()
-    return g
-
-
 def _gradient(wt: np.ndarray, csr: tuple) -> np.ndarray:
     """Summed logistic gradient of every candidate over one batch of rows,
     given the batch as ``_csr`` arrays."""
@@ -234,6 +220,76 @@ def _step(w, g, steps, regs, t, n):
         return w * (1.0 - eta * regs) - eta * g / max(n, 1)
 
 
+def _descend_distributed(data, w, steps, regs, iters, n, blocks, schema, direct):
+    """One Spark job per step: broadcast the weights, sum per-task gradients."""
+    spark = data.sparkSession
+    for t in range(1, iters + 1):
+        bc = spark.sparkContext.broadcast(w)
+
+        def grad(batches, bc=bc):
+            wt = bc.value
+            acc = None
+            for pdf in batches:
+                if not pdf.empty:
+                    part = _gradient(wt, _csr(pdf))
+                    acc = part if acc is None else acc + part
+            if acc is not None:
+                out = [(c, b, acc[c, s:e].tolist()) for c in range(acc.shape[0]) for b, (s, e) in enumerate(blocks)]
+                yield pd.DataFrame(out, columns=["c", "b", "g"])
+
+        partial = data.mapInPandas(grad, schema)
+        g = np.zeros_like(w)
+        if direct:
+            for row in partial.collect():
+                s, e = blocks[row["b"]]
+                g[row["c"], s:e] += np.asarray(row["g"])
+        else:
+            summed = partial.groupBy("c", "b").agg(Summarizer.sum(array_to_vector("g")).alias("s")).collect()
+            for row in summed:
+                s, e = blocks[row["b"]]
+                g[row["c"], s:e] = row["s"].toArray()
+        bc.destroy()
+        w = _step(w, g, steps, regs, t, n)
+    return w
+
+
+def _descend_in_one_task(data, w, steps, regs, iters, n, blocks, schema):
+    """All steps of each candidate inside one task holding the (small) training set.
+
+    Used only when the whole training set is within one task's row bound.
+    The set is copied once per candidate and each copy is its own task, so
+    the candidates descend in parallel; the arithmetic is that of the
+    distributed path without a job per step.
+    """
+    spark = data.sparkSession
+    k = w.shape[0]
+    bc = spark.sparkContext.broadcast((w, steps, regs))
+    copies = data.withColumn("__c", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).repartitionByRange(k, "__c")
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        w0, st, rg = bc.value
+        c = int(pdf["__c"].iloc[0])
+        wt, st, rg = w0[c : c + 1].copy(), st[c : c + 1], rg[c : c + 1]
+        csr = _csr(pdf)
+        for t in range(1, iters + 1):
+            wt = _step(wt, _gradient(wt, csr), st, rg, t, n)
+        return pd.DataFrame([(c, b, wt[0, s:e].tolist()) for b, (s, e) in enumerate(blocks)], columns=["c", "b", "g"])
+
+    rows = copies.groupBy("__c").applyInPandas(fit, schema).collect()
+    bc.destroy()
+    fitted = w.copy()
+    seen = set()
+    for row in rows:
+        s, e = blocks[row["b"]]
+        fitted[row["c"], s:e] = np.asarray(row["g"])
+        seen.add(row["c"])
+    if not seen:
+        # No training rows: only the shrinkage applies.
+        for t in range(1, iters + 1):
+            fitted = _step(fitted, np.zeros_like(fitted), steps, regs, t, n)
+    return fitted
+
+
 def descend_by_join(train: DataFrame, d: int, params: Sequence[tuple[float, float]], iters: int) -> np.ndarray | DataFrame:
     """Logistic descent for weight vectors too large to broadcast.
 

@@ -8,6 +8,7 @@ full-batch descent (:func:`tessera.operators.clicks.logistic_descent`).
 
 from __future__ import annotations
 
+import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,8 +20,8 @@ from tessera.functions.numeric import log_loss_term
 from tessera.operators import clicks as ctr
 from tessera.operators.relational import hash_split, ordered_prefix
 from tessera.sources.clicks import long_features, parse_click_lines
-from tessera.session import job_folder
-from tessera.sources.tables import Parsed, read_table
+from tessera.session import job_folder, local_path
+from tessera.sources.tables import Parsed, read_table, table_path
 
 SPLITS = ("train", "validation", "test")
 BUCKETS = 2**15
@@ -129,6 +130,15 @@ def _onehot_training(oh: OneHot) -> DataFrame:
 
 
 def onehot_model(spark, data_dir) -> tuple[OneHot, np.ndarray]:
+    key = _fit_key(spark, data_dir, "onehot_model")
+    if key[-1] is not None and key in _FITTED:
+        return _FITTED[key]
+    fitted = _onehot_model(spark, data_dir)
+    _FITTED[key] = fitted
+    return fitted
+
+
+def _onehot_model(spark, data_dir) -> tuple[OneHot, np.ndarray]:
     oh = onehot(spark, data_dir)
     data = _onehot_training(oh)
     w = ctr.logistic_descent(data.where(F.col("split") == "train"), oh.size, [(ONEHOT_STEP, ONEHOT_REG)], ONEHOT_ITERS)
@@ -188,8 +198,32 @@ class HashedGrid:
     best: int
 
 
+_FITTED: dict = {}
+
+
+def _fit_key(spark, data_dir, what: str) -> tuple:
+    """Identity of a fit: the application, the job and the click table's
+    path, size and modification time, so a changed table is refitted."""
+    path = table_path(data_dir, "click_log")
+    try:
+        st = os.stat(local_path(path))
+        stamp = (st.st_size, st.st_mtime_ns)
+    except OSError:
+        stamp = None
+    return (spark.sparkContext.applicationId, what, path, stamp)
+
+
 def hashed_grid(spark, data_dir) -> HashedGrid:
-    """All grid candidates fit together, with their validation losses."""
+    """All grid candidates fit together; memoised per application and input."""
+    key = _fit_key(spark, data_dir, "hashed_grid")
+    if key[-1] is not None and key in _FITTED:
+        return _FITTED[key]
+    grid = _hashed_grid(spark, data_dir)
+    _FITTED[key] = grid
+    return grid
+
+
+def _hashed_grid(spark, data_dir) -> HashedGrid:
     data = hashed(spark, data_dir).checkpoint(eager=True)
     w = ctr.logistic_descent(data.where(F.col("split") == "train"), BUCKETS, GRID, HASHED_ITERS)
     val = data.where(F.col("split") == "validation")
