@@ -15,7 +15,7 @@ bounded size, which return only the pairs that may be similar.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from math import ceil, floor
 
 import numpy as np
@@ -41,7 +41,10 @@ BINS = 1024
 SMALL = 256
 #: Sets of a signature are compared in blocks of this many.
 BLOCK = 512
-#: Possible partners that a set is compared with exactly in one block, in the first
+#: The first round compares a set with this many others of a block at first, then with
+#: four times as many, and leaves out those that are connected with it by then.
+FIRST_STEP = 16
+#: Possible partners that a set is compared with exactly in one block, in the second
 #: round; each further round takes ``GROWTH`` times as many, until none is left.
 PARTNERS, GROWTH = 8, 8
 #: Candidate documents up to this many are looked up on every executor.
@@ -232,31 +235,62 @@ def _common(sets: list[np.ndarray], one: np.ndarray) -> np.ndarray:
     return np.bincount(np.repeat(np.arange(len(sets)), [len(x) for x in sets]), same, len(sets))
 
 
-def _partners(block: pa.Table, percent: int, limit: int) -> tuple[np.ndarray, np.ndarray, bool]:
-    """Pairs of a block that may be similar and aren't connected yet, up to
-    ``limit`` for each set, and whether there are more."""
-    node, label, size, upper = (block.column(c).to_numpy() for c in ("node", "label", "size", "upper"))
+def _comparison(block: pa.Table, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
+    """A function that returns those of some rows of a block that may be similar to one row."""
+    size = block.column("size").to_numpy()
     profile = _stacked(block.column("profile").combine_chunks())
     small = [None if x is None else np.frombuffer(x, np.uint32) for x in block.column("small").to_pylist()]
-    a, b, more = [], [], False
-    # Either the upper rows are compared with the lower, or each row with those before it.
+
+    def hits(i: int, others: np.ndarray) -> np.ndarray:
+        found = others[_may_link(size[others], size[i], profile[others], profile[i], percent)]
+        if small[i] is None or not len(found):
+            return found
+        # Cut elements can only seem more alike, so no similar pair is lost.
+        known = np.array([small[j] is not None for j in found])
+        common = np.where(known, 0.0, np.inf)
+        if known.any():
+            common[known] = _common([small[j] for j in found[known]], small[i])
+        return found[(100 + percent) * common >= percent * (size[found] + size[i])]
+
+    return hits
+
+
+def _rows(block: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
+    """Each row of a block with those it is compared with: the upper rows with the
+    lower, or, where there are no upper ones, each row with those before it."""
+    upper = block.column("upper").to_numpy()
     lower = np.flatnonzero(~upper)
-    for i in np.flatnonzero(upper) if upper.any() else range(1, len(node)):
-        others = lower if upper[i] else lower[:i]
-        others = others[label[others] != label[i]]
-        hits = others[_may_link(size[others], size[i], profile[others], profile[i], percent)]
-        if small[i] is not None and len(hits):
-            # Cut elements can only seem more alike, so no similar pair is lost.
-            known = np.array([small[j] is not None for j in hits])
-            common = np.where(known, 0.0, np.inf)
-            if known.any():
-                common[known] = _common([small[j] for j in hits[known]], small[i])
-            hits = hits[(100 + percent) * common >= percent * (size[hits] + size[i])]
-        more |= len(hits) > limit
-        a.append(node[hits[:limit]])
-        b.append(np.full(len(a[-1]), node[i]))
-    empty = np.zeros(0, np.int64)
-    return np.concatenate([empty, *a]), np.concatenate([empty, *b]), more
+    for i in np.flatnonzero(upper) if upper.any() else range(1, len(upper)):
+        yield i, lower if upper[i] else lower[:i]
+
+
+def _connecting(block: pa.Table, percent: int) -> list[tuple[int, int]]:
+    """Pairs of a block that may be similar, without those between sets that are
+    connected by labels or by earlier pairs. None means that there are no such pairs."""
+    node, hits = block.column("node").to_numpy(), _comparison(block, percent)
+    group = block.column("label").to_numpy().copy()
+    pairs = []
+    for i, rest in _rows(block):
+        step = FIRST_STEP
+        while len(rest := rest[group[rest] != group[i]]):
+            for j in hits(i, rest[:step]):
+                if group[j] != group[i]:
+                    pairs.append((node[j], node[i]))
+                    group[group == group[j]] = group[i]
+            rest, step = rest[step:], 4 * step
+    return pairs
+
+
+def _partners(block: pa.Table, percent: int, limit: int) -> tuple[list[tuple[int, int]], bool]:
+    """Pairs of a block that may be similar and have different labels, up to
+    ``limit`` for each set, and whether there are more."""
+    node, label, hits = block.column("node").to_numpy(), block.column("label").to_numpy(), _comparison(block, percent)
+    pairs, more = [], False
+    for i, others in _rows(block):
+        found = hits(i, others[label[others] != label[i]])
+        more |= len(found) > limit
+        pairs += [(node[j], node[i]) for j in found[:limit]]
+    return pairs, more
 
 
 def _similar(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -276,7 +310,9 @@ def _linked(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, p
     First each set is compared with the first one of its signatures, which
     connects most groups of near copies. What is not connected then is compared
     in blocks. Only pairs across groups matter, so links found in one round
-    spare comparisons in the next.
+    spare comparisons in the next. The first round takes each possible pair as a
+    link, so that a group of near copies needs few comparisons; the rounds after
+    it find what such a pair hid that wasn't one.
     """
     side = lambda c: nodes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("profile").alias(f"p{c}"))
 
@@ -290,13 +326,14 @@ def _linked(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, p
     pairs = saved(firsts.join(side("a"), "a").join(side("b"), "b").mapInArrow(near, "a long, b long"))
     links = _similar(texts, nodes, pairs, words, percent)
     labels = components(links)
-    limit = PARTNERS
+    limit = 0
     while True:
 
         def compare(batches: Iterator[pa.RecordBatch], limit: int = limit) -> Iterator[pa.RecordBatch]:
             for block in _blocks(batches):
-                a, b, more = _partners(block, percent, limit)
-                if len(a):
+                found, more = _partners(block, percent, limit) if limit else (_connecting(block, percent), True)
+                if found:
+                    a, b = np.array(found, np.int64).T
                     yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), more))], ["a", "b", "more"])
 
         whole = Window.partitionBy("signature")
@@ -329,7 +366,7 @@ def _linked(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, p
             labels = components(links)
         if found.where("more").isEmpty():
             return labels
-        limit *= GROWTH
+        limit = limit * GROWTH or PARTNERS
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
