@@ -11,14 +11,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tessera.functions.hashing import md5_prefix_hex, md5_unit
-from tessera.session import default_parallelism, ship_package, work_root
+from tessera.session import work_root
 
 
 def _as_cols(order: Sequence[Column | str]) -> list[Column]:
@@ -85,64 +82,31 @@ def ordered_prefix(
     """Add the 0-based position of each row under ``order`` and, for each
     column in ``sum_cols``, its inclusive running sum ``<col>_running``.
 
-    The order must be total (unique keys); rows are range-partitioned on it,
-    numbered inside each partition by an Arrow-batched pass, and shifted by
-    the counts and sums of all earlier partitions.
+    The order must be total (unique keys). Rows are range-partitioned on it,
+    into ``partitions`` ranges or the session's number of shuffle partitions,
+    numbered inside each, and shifted by the counts and sums of all earlier
+    ranges. Sums of whole numbers are whole and exact; a null adds nothing.
     """
-    spark = df.sparkSession
-    work_root(spark)
-    ship_package(spark)
-    # At least as many ranges as the input has splits, so a range stays
-    # about the size of an input split however large the table grows.
-    n = partitions or max(default_parallelism(spark), df.rdd.getNumPartitions())
-    ranged = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("__pid", F.spark_partition_id())
-    )
-    local_fields = [T.StructField("__local", T.LongType())] + [
-        T.StructField(f"__cum_{c}", T.DoubleType()) for c in sum_cols
-    ]
-    schema = T.StructType(ranged.schema.fields + local_fields)
-    cols = list(sum_cols)
-
-    def number(batches):
-        seen = 0
-        acc = {c: 0.0 for c in cols}
-        for pdf in batches:
-            m = len(pdf)
-            pdf["__local"] = np.arange(seen, seen + m, dtype=np.int64)
-            seen += m
-            for c in cols:
-                run = pdf[c].astype("float64").fillna(0.0).cumsum() + acc[c]
-                pdf[f"__cum_{c}"] = run
-                if m:
-                    acc[c] = float(run.iloc[-1])
-            yield pdf
-
+    work_root(df.sparkSession)
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    # Row ids count up within a partition and hold its number above their lower 33 bits.
+    numbered = ranged.sortWithinPartitions(*order).withColumn("__id", F.monotonically_increasing_id())
     # Range bounds come from sampling, so two evaluations of the exchange may
-    # cut the data differently. The numbered partitions are saved once to the
-    # shared checkpoint folder and both the offsets and the output read them.
-    numbered = ranged.mapInPandas(number, schema).checkpoint(eager=True)
+    # cut the data differently. The numbered rows are saved once to the shared
+    # checkpoint folder and both the offsets and the output read them.
+    numbered = numbered.select("*", F.shiftright("__id", 33).alias("__pid")).checkpoint(eager=True)
 
     totals = numbered.groupBy("__pid").agg(
-        F.count(F.lit(1)).alias("__n"), *[F.sum(F.col(c).cast("double")).alias(f"__s_{c}") for c in cols]
+        F.count(F.lit(1)).alias("__n"), *[F.coalesce(F.sum(c), F.lit(0)).alias(f"__s_{c}") for c in sum_cols]
     )
+    # One row per range, so neither this window nor the broadcast grows with the rows.
     before = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "__pid",
-        F.coalesce(F.sum("__n").over(before), F.lit(0)).cast("bigint").alias("__off_n"),
-        *[F.coalesce(F.sum(f"__s_{c}").over(before), F.lit(0.0)).alias(f"__off_{c}") for c in cols],
-    )
-    # One row per partition: the broadcast is bounded by the partition count.
+    earlier = lambda c: F.coalesce(F.sum(c).over(before), F.lit(0))
+    offsets = totals.select("__pid", earlier("__n").alias("__off_n"), *[earlier(f"__s_{c}").alias(f"__off_{c}") for c in sum_cols])
     joined = numbered.join(F.broadcast(offsets), "__pid")
     out = [F.col(c) for c in df.columns]
     if index_col:
-        out.append((F.col("__off_n") + F.col("__local")).alias(index_col))
-    out += [(F.col(f"__off_{c}") + F.col(f"__cum_{c}")).alias(f"{c}_running") for c in cols]
+        out.append((F.col("__off_n") + F.col("__id").bitwiseAND(F.lit((1 << 33) - 1))).alias(index_col))
+    within = Window.partitionBy("__pid").orderBy("__id").rowsBetween(Window.unboundedPreceding, 0)
+    out += [(F.col(f"__off_{c}") + F.coalesce(F.sum(c).over(within), F.lit(0))).alias(f"{c}_running") for c in sum_cols]
     return joined.select(*out)
-
-
-def range_frame(spark, values: Sequence, name: str, dtype: str) -> DataFrame:
-    """A small literal table of parameter values, in the given order."""
-    return spark.createDataFrame(pd.DataFrame({name: list(values)})).select(F.col(name).cast(dtype))

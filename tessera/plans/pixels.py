@@ -182,15 +182,9 @@ def pca_reconstruct(spark, data_dir):
     mu = [float(x) for x in f.mean]
     centred = F.zip_with(F.col("vec"), F.array(*[F.lit(m) for m in mu]), lambda a, b: a - b)
     score = F.aggregate(F.zip_with(centred, F.array(*[F.lit(c) for c in c1]), lambda a, b: a * b), F.lit(0.0), lambda a, v: a + v)
-    rebuilt = F.zip_with(
-        F.array(*[F.lit(m) for m in mu]), F.array(*[F.lit(c) for c in c1]), lambda m, c: m + F.col("score") * c
-    )
-    return (
-        data.where(F.col("fold") == "phase")
-        .select("x", "y", score.alias("score"))
-        .join(data.where(F.col("fold") == "phase").select("x", "y"), ["x", "y"])
-        .select("x", "y", "score", rebuilt.alias("rebuilt"))
-    )
+    rebuild = lambda score: F.zip_with(F.array(*[F.lit(m) for m in mu]), F.array(*[F.lit(c) for c in c1]), lambda m, c: m + score * c)
+    both = ts.once(score, lambda s: F.struct(s.alias("score"), rebuild(s).alias("rebuilt")))
+    return data.where(F.col("fold") == "phase").select("x", "y", both.alias("both")).select("x", "y", "both.score", "both.rebuilt")
 
 
 def series_polar_encoding(spark, data_dir):

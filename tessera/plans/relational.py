@@ -172,7 +172,7 @@ def window_row_index(spark, data_dir):
 def window_running_sum(spark, data_dir):
     log = weblog.requests(spark, data_dir).select("line_id", "content_size")
     run = ordered_prefix(log, ["line_id"], index_col=None, sum_cols=["content_size"])
-    return run.select("line_id", "content_size", F.col("content_size_running").cast("bigint").alias("bytes_so_far"))
+    return run.select("line_id", "content_size", F.col("content_size_running").alias("bytes_so_far"))
 
 
 def sort_rows(spark, data_dir):

@@ -120,3 +120,15 @@ def test_linear_map_inline_and_joined_agree(spark, sf_small, monkeypatch):
     assert base.keys() == inline.keys() == joined.keys()
     for k in base:
         assert np.allclose(base[k], inline[k], atol=1e-12) and np.allclose(base[k], joined[k], atol=1e-12)
+
+
+def test_phases_beyond_a_short_series_are_zero(spark):
+    df = spark.createDataFrame([([1.0, 2.0],), (None,)], "s array<double>")
+    assert [r.p for r in df.select(ts.sum_by_phase(F.col("s"), 3).alias("p")).collect()] == [[1.0, 2.0, 0.0], [None] * 3]
+
+
+def test_series_mean_is_outside_the_per_sample_function(spark):
+    df = spark.createDataFrame([([1.0, 2.0],)], "s array<double>")
+    plan = df.select(ts.fractional_change(F.col("s")).alias("f"))._jdf.queryExecution().optimizedPlan().toString()
+    # The mean appears once, as the value that the outer function is given.
+    assert plan.count("aggregate(") == 1 and plan.index("array((aggregate(") < plan.index("try_divide" if "try_divide" in plan else "lambda")

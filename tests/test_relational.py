@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import custom
+from tessera.operators.relational import ordered_prefix
 from tessera.plans import relational as rel
 from tessera.plans import weblog
 from tests.oracle import assert_same
@@ -101,3 +102,12 @@ def test_partition_totals_do_not_depend_on_partitioning(spark, sf_small):
     b = custom.partition_function(raw.repartition(5), rel._lines_and_chars, "partition int, lines long, chars long")
     b = b.agg(F.sum("lines"), F.sum("chars")).first()
     assert tuple(a) == tuple(b)
+
+
+def test_running_sums_are_exact_and_stay_in_the_jvm(spark):
+    big = 2**53
+    df = spark.createDataFrame([(i, None if i == 2 else big + 1) for i in range(6)], "k long, v long").repartition(3)
+    out = ordered_prefix(df, ["k"], sum_cols=["v"], partitions=3)
+    assert "Python" not in out._jdf.queryExecution().executedPlan().toString()
+    got = [(r.idx, r.v_running) for r in out.orderBy("k").collect()]
+    assert got == [(i, (i + 1 - (i >= 2)) * (big + 1)) for i in range(6)]
