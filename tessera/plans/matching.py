@@ -129,7 +129,8 @@ def er_score_pairs(spark, data_dir):
 
 
 def er_gold_scores(spark, data_dir):
-    return matching.gold_scores(gold_pairs(spark, data_dir), er_similarity_join(spark, data_dir))
+    """Cosine of each known pair; 0 where the records share no token."""
+    return er_score_pairs(spark, data_dir).select("left_id", "right_id", "score")
 
 
 def er_score_histogram(spark, data_dir):
@@ -140,8 +141,9 @@ def er_gold_separation(spark, data_dir):
     recs = listing_records(spark, data_dir)
     n_left = recs.where(F.col("source") == LEFT_SOURCE).agg(F.count(F.lit(1)).alias("n"))
     n_right = recs.where(F.col("source") == RIGHT_SOURCE).agg(F.count(F.lit(1)).alias("n"))
-    scores = er_similarity_join(spark, data_dir)
-    return matching.gold_separation(scores, gold_pairs(spark, data_dir), n_left, n_right)
+    left, right = _sides(saved_weights(spark, data_dir))
+    gold = matching.score_pairs(gold_pairs(spark, data_dir), left, right)
+    return matching.gold_separation(gold, matching.score_total(left, right), n_left, n_right)
 
 
 def listing_match_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -234,7 +236,7 @@ LEFT JOIN (SELECT l.record_id AS left_id, r.record_id AS right_id, sum(l.weight
   USING (left_id, right_id)
 LEFT JOIN sim s USING (left_id, right_id)"""
 ER_SCORE_HISTOGRAM_SQL = LISTING_WEIGHTS_SQL + """
-SELECT floor(round(score, 9) * 100)::INTEGER AS bin, count(*)::BIGINT AS n FROM sim GROUP BY 1"""
+SELECT (round(score * 1000000000)::BIGINT // 10000000)::INTEGER AS bin, count(*)::BIGINT AS n FROM sim GROUP BY 1"""
 ER_GOLD_SEPARATION_SQL = LISTING_WEIGHTS_SQL + """
 , gs AS (SELECT coalesce(s.score, 0.0) AS score FROM gold g LEFT JOIN sim s USING (left_id, right_id))
 , sizes AS (SELECT (SELECT count(*) FROM recs WHERE source = 'a') * (SELECT count(*) FROM recs WHERE source = 'b') AS total)
@@ -245,8 +247,8 @@ SELECT false, (total - (SELECT count(*) FROM gs))::BIGINT,
          / nullif(total - (SELECT count(*) FROM gs), 0)
 FROM sizes"""
 LISTING_MATCH_CURVE_SQL = LISTING_WEIGHTS_SQL + """
-, cb AS (SELECT floor(round(score, 9) * 100)::INTEGER AS bin FROM sim)
-, gb AS (SELECT floor(round(coalesce(s.score, 0.0), 9) * 100)::INTEGER AS bin
+, cb AS (SELECT (round(score * 1000000000)::BIGINT // 10000000)::INTEGER AS bin FROM sim)
+, gb AS (SELECT (round(coalesce(s.score, 0.0) * 1000000000)::BIGINT // 10000000)::INTEGER AS bin
          FROM gold g LEFT JOIN sim s USING (left_id, right_id))
 , counts AS (
   SELECT range::INTEGER AS k,

@@ -27,10 +27,13 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Parsed:
-    """Write the request table and the quarantine (line_id, raw line) under
-    ``out_dir`` (default: a fresh folder in the shared work folder) and return
-    both as written; ``counts()`` reports good and bad lines."""
-    return parsed_log(spark, data_dir).write(out_dir or job_folder(spark, "access_log"))
+    """Write the request table, the quarantine (line_id, raw line) and the counts
+    of good and bad lines under ``out_dir`` (default: a fresh folder in the
+    shared work folder); return the first two as written."""
+    out_dir = out_dir or job_folder(spark, "access_log")
+    written = parsed_log(spark, data_dir).write(out_dir)
+    written.counts().write.parquet(f"{out_dir}/counts")
+    return written
 
 
 def access_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,12 +162,14 @@ def access_log_report(spark: SparkSession, data_dir: str) -> DataFrame:
         long("status_counts", reports.status_counts(log), "response_code", ["n"]),
         long("status_share", reports.status_share(log), "response_code", ["share"]),
         long("frequent_hosts", reports.frequent_hosts(log), "host", ["n"]),
+        long("endpoint_hits", reports.endpoint_hits(log), "endpoint", ["n"]),
         long("top_endpoints", reports.top_endpoints(log), "endpoint", ["n"]),
         long("top_error_endpoints", reports.top_error_endpoints(log), "endpoint", ["n"]),
         long("unique_hosts", reports.unique_hosts(log), None, ["n"]),
         long("daily_hosts", reports.daily_hosts(log), "day", ["hosts"]),
         long("daily_requests_per_host", reports.daily_requests_per_host(log), "day", ["avg_requests"]),
         long("404_count", reports.not_found_count(log), None, ["n"]),
+        long("404_endpoints", reports.endpoint_hits(log.where(F.col("response_code") == 404)), "endpoint", ["n"]),
         long("404_top_endpoints", reports.not_found_top_endpoints(log), "endpoint", ["n"]),
         long("404_top_hosts", reports.not_found_top_hosts(log), "host", ["n"]),
         long("404_by_day", reports.not_found_by_day(log), "day", ["n"]),

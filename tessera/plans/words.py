@@ -27,19 +27,20 @@ def text_words(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.words(_lines(spark, data_dir))
 
 
-def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.word_counts(_lines(spark, data_dir))
+def word_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Occurrences of every word, from the written word-count table."""
+    out_dir = out_dir or job_folder(spark, "word_counts")
+    text.word_counts(_lines(spark, data_dir)).write.parquet(out_dir)
+    return spark.read.parquet(out_dir)
 
 
 def vocabulary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return text.vocabulary_stats(word_counts(spark, data_dir))
+    return text.vocabulary_stats(text.word_counts(_lines(spark, data_dir)))
 
 
 def word_count_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the full word-count table, then rank its fifteen most frequent words."""
-    out_dir = out_dir or job_folder(spark, "word_counts")
-    text.word_counts(_lines(spark, data_dir)).write.mode("overwrite").parquet(out_dir)
-    return text.top_words(spark.read.parquet(out_dir), k=15)
+    return text.top_words(word_counts(spark, data_dir, out_dir), k=15)
 
 
 def book_line_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

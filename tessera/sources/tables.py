@@ -21,10 +21,11 @@ class Parsed:
 
     def write(self, out_dir: str) -> "Parsed":
         """Write the typed rows to ``out_dir/good`` and the quarantine to
-        ``out_dir/quarantine``; return both as read back from the files."""
+        ``out_dir/quarantine``, which must not exist yet; return both as read
+        back from the files."""
         spark = self.good.sparkSession
-        self.good.write.mode("overwrite").parquet(f"{out_dir}/good")
-        self.bad.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        self.good.write.parquet(f"{out_dir}/good")
+        self.bad.write.parquet(f"{out_dir}/quarantine")
         return Parsed(spark.read.parquet(f"{out_dir}/good"), spark.read.parquet(f"{out_dir}/quarantine"))
 
     def counts(self) -> DataFrame:

@@ -149,3 +149,15 @@ def test_only_ascii_space_is_stripped_at_the_very_end(spark):
 
     got = spark.createDataFrame([("\t ab \u0085",), ("ab \n",)], "line string").select(clean_line(F.col("line"))).collect()
     assert [r[0] for r in got] == ["ab ", "ab"]
+
+
+def test_scores_on_a_bin_edge_fall_into_the_upper_bin(spark):
+    from tessera.operators.matching import score_bin
+
+    df = spark.createDataFrame([(k / 100, k) for k in range(101)], "score double, bin int")
+    assert df.where(score_bin(df["score"]) != df["bin"]).isEmpty()
+
+
+def test_word_counts_are_written(spark, sf_small, tmp_path):
+    out = words.word_counts(spark, sf_small, str(tmp_path / "counts"))
+    assert out.count() == spark.read.parquet(str(tmp_path / "counts")).count() > 0

@@ -100,3 +100,9 @@ def test_ingest_writes_requests_and_quarantine(spark, odd_dir):
     assert spark.read.parquet(f"{out}/quarantine").columns == ["line_id", "line"]
     ids = written.good.select("line_id").unionByName(written.bad.select("line_id"))
     assert ids.distinct().count() == lines.count()
+
+
+def test_ingest_writes_line_counts(spark, sf_medium, tmp_path):
+    written = weblog.ingest_access_log(spark, sf_medium, str(tmp_path / "log"))
+    counts = {r.status: r.n for r in spark.read.parquet(str(tmp_path / "log" / "counts")).collect()}
+    assert counts == {"good": written.good.count(), "bad": written.bad.count()}
