@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.session import work_root
+from tessera.llm.storage import saved
 from tessera.sources.tables import read_table
 
 #: Bytes that every record costs beside its text.
@@ -91,17 +91,16 @@ def shard_by_bytes(docs: DataFrame, shards: int, *, key: str = "doc_id", text: s
     input gives an empty result. Columns of the input beyond those named are
     ignored, so their names cannot clash.
     """
-    spark = docs.sparkSession
-    work_root(spark)
     body = F.col(text)
-    records = docs.select(
+    # Saved by column: only the last pass below reads what is carried.
+    records = saved(docs.select(
         F.col(key).alias("__key"),
         record_size(body).alias("size"),
         F.crc32(F.coalesce(body, F.lit("")).cast("binary")).alias("text_crc32"),
         F.xxhash64(body.isNull(), body).alias("group"),
         F.xxhash64(F.col(key), body.isNull()).alias("tie"),
         F.struct(*[F.col(c) for c in carry]).alias("__carried") if carry else F.lit(None).cast("int").alias("__carried"),
-    ).checkpoint()
+    ))
     rows, total = records.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     ranges = shards * max(RANGES_PER_SHARD, -(-rows // (shards * ROWS_PER_RANGE)))
     ranged = records.withColumn("range", _range_of(_splitters(records, total, ranges) if rows else []))

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tessera.llm import decontaminate, html_blocks, jaccard_join, kneser_ney, mixing, quality_rules, sharding, surrogates, url_filter, warc
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size string, node string"
@@ -44,6 +45,13 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(docs):
     assert sharding.shard_by_bytes(docs.limit(0), 5).count() == 0
 
 
+def test_shards_hold_the_documents(spark, docs):
+    rows = corpus_pipeline.sharding_stage(spark, docs.drop("size"), "")
+    assert {"shard", "slot"} < set(rows.columns)
+    own = ["doc_id", "text", "lang", "source", "n_chars", "node"]
+    assert Counter(map(tuple, rows.select(own).collect())) == Counter(map(tuple, docs.select(own).collect()))
+
+
 def test_longest_url_rule_wins(spark):
     urls = ["http://WWW.Example.com/en/1?q#f", "https://a.example.com/en/", "http://example.com/EN/", "http://x.net/es/a", "http://x.net/es", "http://com", None, "no scheme/en/", "http://notexample.com/en/"]
     pages = spark.createDataFrame([(i, u, "extra") for i, u in enumerate(urls + urls[:1])], "page_id long, url string, host string")
