@@ -4,18 +4,19 @@ The model predicts each character from the three before it. Counts over all
 trusted text are kept in tables sharded by language and context; joins between
 the tables of neighbouring orders give every n-gram its interpolated
 probability. A document is rejected when its perplexity is above a quantile of
-the trusted documents of its language.
+trusted documents of its language that the model has not seen.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterator
+from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.storage import saved
@@ -34,8 +35,10 @@ POOLED = ""
 MIN_TRUSTED = 30
 #: Parts of each count table, which has at most ``MAX_LANGUAGES + 1`` million rows.
 SHARDS = 48
-#: The threshold is this quantile of trusted perplexities, and the slack above it.
-QUANTILE, SLACK = 0.99, 1.5
+#: The threshold is this quantile of the perplexities of held-out trusted documents.
+QUANTILE = 0.99
+#: One in so many trusted documents is held out.
+HELD_OUT = 5
 #: Shorter texts have no stable perplexity and are kept.
 MIN_SYMBOLS = 30
 #: Trusted ids up to this many are sent to every executor, more are shuffled.
@@ -153,6 +156,20 @@ def _dense(model: pd.DataFrame) -> np.ndarray:
     return np.log(p).astype(np.float32)
 
 
+def _held_out(key: str) -> Column:
+    return F.pmod(F.xxhash64(key, F.lit("held out")), F.lit(HELD_OUT)) == 0
+
+
+def _threshold() -> Column:
+    """The quantile of the perplexities. Too few documents to hold it in their
+    midst give that of a log-normal distribution fitted to them."""
+    logs = F.log("perplexity")
+    spread = F.coalesce(F.stddev(logs), F.lit(0.0)) * F.sqrt(1 + 1 / F.count(logs))
+    fitted = F.exp(F.avg(logs) + NormalDist().inv_cdf(QUANTILE) * spread)
+    enough = F.count(logs) * (1 - QUANTILE) >= 1
+    return F.when(enough, F.percentile_approx("perplexity", QUANTILE, 10_000)).otherwise(fitted).alias("threshold")
+
+
 def score(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Perplexity of every document and whether it is kept.
 
@@ -177,7 +194,7 @@ def score(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str
     own = [r.lang for r in known.limit(MAX_LANGUAGES).collect()]
     model_of = F.when(F.col("lang").isin(own), F.col("lang")).otherwise(F.lit(POOLED)) if own else F.lit(POOLED)
 
-    per_task = learned.select("text", model_of.alias("lang")).mapInArrow(_count_batches, "lang string, gram long, n long")
+    per_task = learned.where(~_held_out("key")).select("text", model_of.alias("lang")).mapInArrow(_count_batches, "lang string, gram long, n long")
     counts = _sharded(per_task.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
     every = counts.groupBy("gram").agg(F.sum("n").alias("n")).select(F.lit(POOLED).alias("lang"), "gram", "n")
     table = estimate(_sharded(counts.where(F.col("lang") != POOLED).unionByName(every))).toPandas()
@@ -200,10 +217,9 @@ def score(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str
         .mapInArrow(perplexity, f"key {kind}, lang string, model string, text_hash long, n_symbols long, perplexity double")
         .checkpoint()
     )
-    usual = scored.join(ids, "key", "left_semi").where("perplexity is not null")
-    quantile = (F.percentile_approx("perplexity", QUANTILE, 10_000) * SLACK).alias("threshold")
-    limits = {r.model: r.threshold for r in usual.groupBy("model").agg(quantile).collect()}
-    pooled = usual.agg(quantile).first().threshold
+    usual = scored.join(ids, "key", "left_semi").where(_held_out("key") & F.col("perplexity").isNotNull())
+    limits = {r.model: r.threshold for r in usual.groupBy("model").agg(_threshold()).collect()}
+    pooled = usual.agg(_threshold()).first().threshold
     threshold = F.lit(pooled).cast("double")
     for name in own:
         threshold = F.when(F.col("model") == name, F.lit(limits.get(name, pooled))).otherwise(threshold)

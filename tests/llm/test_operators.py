@@ -97,6 +97,17 @@ def test_perplexity_rejects_shouting_and_keeps_prose(spark):
     assert all(r.kept for r in kneser_ney.score(made, made.limit(0).select("doc_id")).collect())
 
 
+def test_repeated_words_are_unlike_prose(spark):
+    # Made-up sentences, and junk that says one word again and again.
+    rng = random.Random(3)
+    sentence = lambda: " ".join([rng.choice(["The", "A"]), *(f"{rng.choice('bdfglmnprst')}{rng.choice('aeiou')}{rng.choice('lmnrst')}" for _ in range(8))]) + "."
+    made = documents(spark, [" ".join(sentence() for _ in range(12)) for _ in range(600)] + ["The " * 100, "A The " * 60])
+    got = kneser_ney.score(made, made.where("doc_id < 500").select("doc_id")).orderBy("doc_id").collect()
+    assert [r.kept for r in got[600:]] == [False, False]
+    assert sum(r.kept for r in got[:600]) >= 580
+    assert got[0].threshold <= max(r.perplexity for r in got[:500])
+
+
 def test_model_probabilities_add_up_to_one(spark):
     grams, n = np.unique(np.concatenate([kneser_ney.text_grams(prose(50, i)) for i in range(5)]), return_counts=True)
     counts = spark.createDataFrame([("en", int(g), int(c)) for g, c in zip(grams, n)], "lang string, gram long, n long")
