@@ -11,6 +11,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -35,13 +36,19 @@ PATTERNS = re.compile(
 TITLES = {"m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н"], "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа"]}
 _NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
 PERSON = re.compile(rf"\b(?P<title>{'|'.join(t for own in TITLES.values() for t in own)})\.?[ ](?P<name>{_NAME}(?:[ ]{_NAME})?)")
-#: Surrogate names by script and gender: given names, then family names.
-NAMES = {
-    ("latin", "m"): (["Adam", "Bruno", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Victor"], ["Adler", "Brandt", "Costa", "Duval", "Ellis", "Fischer", "Garner", "Hale", "Keller", "Lorenz", "Moreau", "Navarro"]),
-    ("latin", "f"): (["Alma", "Clara", "Elena", "Greta", "Irene", "Laura", "Nora", "Vera"], ["Adler", "Brandt", "Costa", "Duval", "Ellis", "Fischer", "Garner", "Hale", "Keller", "Lorenz", "Moreau", "Navarro"]),
-    ("cyrillic", "m"): (["Антон", "Борис", "Виктор", "Олег"], ["Беляев", "Громов", "Зайцев", "Лебедев", "Морозов", "Орлов"]),
-    ("cyrillic", "f"): (["Анна", "Вера", "Ирина", "Ольга"], ["Беляева", "Громова", "Зайцева", "Лебедева", "Морозова", "Орлова"]),
+#: By script: letters that stand for themselves, then an escape sign for others.
+LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz*", "cyrillic": "абвгдежзийклмнопрстуфхцчшщъыьэюя*"}
+#: Surrogate names are built from these consonants and vowels in turn.
+SYLLABLES = {
+    "latin": [c + v for c in "bcdfghjklmnprstvwyz" for v in "aeiou"],
+    "cyrillic": [c + v for c in "бвгдзклмнпрстфхш" for v in "аеиоу"],
 }
+#: Endings by script and gender: of given names, then of family names.
+ENDINGS = {("latin", "m"): ("n", ""), ("latin", "f"): ("na", ""), ("cyrillic", "m"): ("н", "в"), ("cyrillic", "f"): ("на", "ва")}
+
+
+#: Attempts after which a surrogate may be longer than the value.
+ROOM = 100
 
 
 def _number(key: bytes, *parts: object) -> int:
@@ -87,12 +94,16 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     tweak = f"{kind}:{attempt}"
     if kind == "email":
         local, _, domain = value.rpartition("@")
+        # Short names at many domains need more room than their own length gives.
+        local += "a" * (attempt // ROOM)
         place = "EXAMPLE.ORG" if domain.isupper() else "example.org"
         return f"{permute(local, key, tweak + domain.lower())}@{place}"
     if kind == "secret":
         return permute(value, key, tweak, [HEX[value.upper() == value]])
     if kind == "ip":
         octets = lambda s: all(int(x) < 256 for x in s.split("."))
+        if attempt >= ROOM:
+            value = ".".join(str(100 + _number(key, tweak, value, i) % 156) for i in range(4))
         return _walk(value, lambda s: permute(s, key, tweak), octets)
     if kind == "card":
         return _walk(value, lambda s: permute(s, key, tweak), lambda s: (luhn(s) == 0) == (luhn(value) == 0))
@@ -102,15 +113,40 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
     return permute(value, key, tweak)
 
 
+def _name_part(part: str, script: str, key: bytes, tweak: str, attempt: int) -> str:
+    """A keyed one-to-one mapping of all names of a script to rows of syllables.
+
+    Each further attempt lengthens the name, so that there is always another.
+    """
+    letters, syllables = LETTERS[script], SYLLABLES[script]
+    base, codes = len(letters), []
+    for c in part.lower():
+        if c in letters[:-1]:
+            codes.append(letters.index(c))
+        elif ord(c) < (base - 1) * base:
+            codes += [base - 1, *divmod(ord(c), base)]
+        else:
+            codes += [base - 1, base - 1, *(ord(c) // base**i % base for i in range(5))]
+    codes += [base - 1] * attempt
+    mixed = permute("".join(letters[c] for c in codes), key, f"{tweak}:{attempt}", [letters])
+    # Shorter rows of letters come first, then shorter rows of syllables.
+    number = 0
+    for c in mixed:
+        number = number * base + letters.index(c) + 1
+    out = []
+    while number:
+        number, last = divmod(number - 1, len(syllables))
+        out.append(syllables[last])
+    return "".join(reversed(out))
+
+
 def _person(name: str, gender: str, key: bytes, attempt: int) -> str:
     """A name of the same gender, script, number of parts and case."""
     script = "cyrillic" if re.search("[Ѐ-ӿ]", name) else "latin"
-    given, family = NAMES[script, gender]
-    parts = name.split(" ")
-    last = family[(_number(key, "family", parts[-1].lower()) + attempt) % len(family)]
-    first = given[(_number(key, "given", parts[0].lower()) + attempt // len(family)) % len(given)]
-    new = " ".join([first, last][-len(parts) :])
-    return new.upper() if name.isupper() else new
+    given, family = ENDINGS[script, gender]
+    *first, last = name.split(" ")
+    new = [_name_part(p, script, key, "given", attempt) + given for p in first] + [_name_part(last, script, key, "family", 0 if first else attempt) + family]
+    return " ".join(p.upper() if name.isupper() else p.capitalize() for p in new)
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
@@ -138,19 +174,21 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
     found.sort()
     originals = {value for *_, value in found}
     given: dict[str, str] = {}
-    used: set[str] = set()
+    used: dict[str, str] = {}
     for _, _, kind, value in sorted(found, key=lambda f: (f[2], f[3].count(" "), f[3])):
         if value in given:
             continue
+        # One name in capitals and small letters is one value.
+        same = value.lower() if kind == "person" else value
         family = given.get(value.split(" ")[-1]) if kind == "person" and " " in value else None
-        for attempt in range(10_000):
+        for attempt in count():
             new = _person(value, people[value], key, attempt) if kind == "person" else surrogate(kind, value, key, attempt)
             if family:
-                new = f"{_person(value, people[value], key, attempt * len(NAMES['latin', 'm'][1])).split(' ')[0]} {family}"
-            if new not in used and new not in originals:
+                new = f"{new.rpartition(' ')[0]} {family}"
+            if used.get(new, same) == same and new not in originals:
                 break
         given[value] = new
-        used.add(new)
+        used[new] = same
     out, at = [], 0
     for start, end, _, value in found:
         out += [text[at:start], given[value]]
@@ -164,8 +202,8 @@ def pseudonymize(docs: DataFrame, secret: str, *, text: str = "text") -> DataFra
 
     Null and empty texts stay as they are, as do texts without such data. All
     other columns and repeated rows are kept. Telephone, card and id numbers,
-    secrets and addresses stay distinct across the whole corpus; names are drawn
-    from short lists and stay distinct within a document.
+    secrets and addresses stay distinct across the whole corpus, and so do names
+    unless a surrogate equals another name in the same text.
     """
     ship_package(docs.sparkSession)
     key = hashlib.sha256(secret.encode()).digest()

@@ -210,6 +210,17 @@ def test_surrogates_are_consistent_and_distinct():
     assert len(numbers) == 10_000
 
 
+def test_many_people_in_one_text_stay_distinct():
+    # Made-up names and addresses.
+    names = [f"{a}{b}{c}" for a in ("Ab", "Öst", "Mc") for b in "aeiou" for c in ("r", "ß", "ll", "-Li")]
+    mails = [f"{c}@{d}.com" for c in "abcdefgh" for d in ("one", "two", "three", "four", "five")]
+    text = " ; ".join([*(f"Mr {n}" for n in names), *(f"Mrs Eva {n}" for n in names), *(f"г-н {n}" for n in ("Петров", "Иванов", "Ёлкин")), *mails])
+    new = surrogates.replace_entities(text, b"key")[0].split(" ; ")
+    assert len(set(new)) == len(new) == 2 * len(names) + 3 + len(mails)
+    assert not set(new) & set(text.split(" ; "))
+    assert all(b.endswith(a.removeprefix("Mr")) for a, b in zip(new[: len(names)], new[len(names) :]))
+
+
 def test_surrogates_leave_other_texts_alone(spark):
     texts = [None, "", "plain text, version 2.0 of 1999", "call 212-555-0188"]
     got = [(r.text, r.replaced) for r in surrogates.pseudonymize(documents(spark, texts), "secret").orderBy("doc_id").collect()]
