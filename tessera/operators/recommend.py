@@ -11,6 +11,7 @@ cross product of tables.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
@@ -53,10 +54,17 @@ def rmse(scored: DataFrame, label: str = "rating", prediction: str = "prediction
     return scored.agg(F.sqrt(F.avg(F.pow(F.col(label) - F.col(prediction), 2))).alias("rmse"))
 
 
-def _check_int_ids(ratings: DataFrame) -> None:
+@dataclass
+class FactorModel:
+    """A fitted model and, where user ids exceed its 32-bit range, their numbers."""
+
+    als: ALSModel
+    users: DataFrame | None
+
+
+def _exceeds_int(ratings: DataFrame) -> bool:
     r = ratings.agg(F.min("user_id"), F.max("user_id")).first()
-    if r[0] is not None and (r[0] < -INT_MAX - 1 or r[1] > INT_MAX):
-        raise ValueError("user ids exceed the 32-bit range of the factor model; map them first with dense_user_ids")
+    return r[0] is not None and (r[0] < -INT_MAX - 1 or r[1] > INT_MAX)
 
 
 def dense_user_ids(ratings: DataFrame) -> DataFrame:
@@ -69,9 +77,9 @@ def dense_user_ids(ratings: DataFrame) -> DataFrame:
     )
 
 
-def fit_als(train: DataFrame, rank: int, iters: int = 5, reg: float = 0.1, seed: int = 42) -> ALSModel:
+def fit_als(train: DataFrame, rank: int, iters: int = 5, reg: float = 0.1, seed: int = 42) -> FactorModel:
     """Explicit-feedback ALS; unseen users or films get no prediction."""
-    _check_int_ids(train)
+    users = dense_user_ids(train) if _exceeds_int(train) else None
     als = ALS(
         rank=rank,
         maxIter=iters,
@@ -84,14 +92,21 @@ def fit_als(train: DataFrame, rank: int, iters: int = 5, reg: float = 0.1, seed:
         nonnegative=False,
         implicitPrefs=False,
     )
-    data = train.select(F.col("user_id").cast("int"), F.col("film_id").cast("int"), F.col("rating").cast("float"))
-    return als.fit(data)
+    numbered = train.withColumn("user_idx", F.col("user_id")) if users is None else train.join(users, "user_id")
+    data = numbered.select(F.col("user_idx").cast("int").alias("user_id"), F.col("film_id").cast("int"), F.col("rating").cast("float"))
+    return FactorModel(als.fit(data), users)
 
 
-def predict(model: ALSModel, pairs: DataFrame) -> DataFrame:
+def predict(model: FactorModel, pairs: DataFrame) -> DataFrame:
     """Raw (unclipped) predictions for pairs whose user and film were trained."""
-    keyed = pairs.withColumn("__u", F.col("user_id").cast("int")).withColumn("__f", F.col("film_id").cast("int"))
-    scorer = model.copy().setUserCol("__u").setItemCol("__f").setPredictionCol("__p")
+    if model.users is None:
+        # Ids outside the range were not trained.
+        inside = pairs.where(F.col("user_id").between(-INT_MAX - 1, INT_MAX))
+        numbered = inside.withColumn("__u", F.col("user_id").cast("int"))
+    else:
+        numbered = pairs.join(model.users.withColumnRenamed("user_idx", "__u"), "user_id").select(*[pairs[c] for c in pairs.columns], "__u")
+    keyed = numbered.withColumn("__f", F.col("film_id").cast("int"))
+    scorer = model.als.copy().setUserCol("__u").setItemCol("__f").setPredictionCol("__p")
     out = scorer.transform(keyed)
     return out.withColumn("prediction", F.col("__p").cast("double")).drop("__u", "__f", "__p")
 

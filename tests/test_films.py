@@ -42,6 +42,14 @@ def test_rmse_literals(spark):
     assert rec.rmse(actual.join(pred2, ["user_id", "film_id"])).first()["rmse"] == pytest.approx(3.16227766017)
 
 
+def test_user_ids_beyond_32_bits_get_predictions(spark):
+    first = 2**31 - 3
+    r = spark.createDataFrame([(first + u, f, float(1 + (u * f) % 5)) for u in range(6) for f in range(1, 7)], "user_id long, film_id int, rating double")
+    got = rec.predict(rec.fit_als(r, 2), r.union(r.limit(1).withColumn("user_id", F.lit(5).cast("long"))))
+    assert got.columns == ["user_id", "film_id", "rating", "prediction"]
+    assert {x.user_id for x in got.collect()} == {first + u for u in range(6)} and got.count() == 36
+
+
 def test_film_stats_literals(spark):
     r = spark.createDataFrame([(u, 7, float(v)) for u, v in enumerate([1, 2, 3, 4])], "user_id long, film_id int, rating double")
     f = spark.createDataFrame([(7, "Seven")], "film_id int, title string")
