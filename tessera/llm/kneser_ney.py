@@ -1,232 +1,229 @@
 """Quality by perplexity under a modified Kneser-Ney model of trusted text.
 
-The model predicts each character from the three before it. Counts over all
-trusted text are kept in tables sharded by language and context; joins between
-the tables of neighbouring orders give every n-gram its interpolated
-probability. A document is rejected when its perplexity is above a quantile of
-trusted documents of its language that the model has not seen.
+The model predicts each word from the two before it. Counts over trusted text
+are kept in tables that grow with it; joins between the tables of neighbouring
+orders give every n-gram its interpolated probability. The log probability of a
+text is a sum of weights of its n-grams, so one join with the n-grams counted
+per document scores all documents. A document is rejected when its perplexity is
+above a quantile of trusted documents of its language that the model has not seen.
 """
 
 from __future__ import annotations
 
-import unicodedata
+import re
 from collections.abc import Iterator
+from itertools import chain
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import saved
-from tessera.session import ship_package, work_root
+from tessera.llm.storage import keys_beside, saved
+from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
-ORDER = 4
-#: Characters are folded to 32 symbols, so a language has at most 32**4 n-grams:
-#: 4 MB of probabilities, whatever the size of the corpus.
-BITS = 5
-#: The languages with most trusted text get models of their own; the others
-#: share one over all trusted text. This bounds the model at 132 MB.
-MAX_LANGUAGES = 32
+ORDER = 3
+#: The model of all trusted text, for languages with too little of their own.
 POOLED = ""
 #: Trusted documents per language from which it gets its own model and threshold.
 MIN_TRUSTED = 30
-#: Parts of each count table, which has at most ``MAX_LANGUAGES + 1`` million rows.
-SHARDS = 48
 #: The threshold is this quantile of the perplexities of held-out trusted documents.
 QUANTILE = 0.99
 #: One in so many trusted documents is held out.
 HELD_OUT = 5
 #: Shorter texts have no stable perplexity and are kept.
-MIN_SYMBOLS = 30
-#: Trusted ids up to this many are sent to every executor, more are shuffled.
-MAX_BROADCAST_IDS = 2_000_000
-
-_SHIFT, _SPACE, _BREAK, _DIGIT, _STOP, _SYMBOL = range(26, 32)
-
-
-def _fold_table() -> np.ndarray:
-    """Symbol of each character up to U+024F: letters without accents, then
-    space, breaks, digits, punctuation and other signs. Capitals add 32."""
-    table = np.full(0x250, _SYMBOL, dtype=np.uint8)
-    for code in range(0x250):
-        char = chr(code)
-        base = unicodedata.normalize("NFD", char)[0]
-        if "a" <= base.lower() <= "z":
-            table[code] = ord(base.lower()) - ord("a") + 32 * char.isupper()
-        elif char.isalpha():
-            table[code] = code % 26
-        elif char in "\n\r\v\f":
-            table[code] = _BREAK
-        elif char.isspace():
-            table[code] = _SPACE
-        elif char.isdigit():
-            table[code] = _DIGIT
-        elif char in ".,;:!?'\"()-":
-            table[code] = _STOP
-    return table
-
-
-_FOLD = _fold_table()
-
-
-def text_grams(text: str | None) -> np.ndarray:
-    """The n-gram that ends at each symbol of the text, as one number. Capitals
-    are a shift sign and the letter; letters of other scripts share 26 symbols."""
-    codes = np.frombuffer((text or "").encode("utf-32-le", "replace"), "<u4")
-    folded = _FOLD[np.minimum(codes, len(_FOLD) - 1)]
-    other = codes >= len(_FOLD)
-    if other.any():
-        folded = np.where(other, codes % 26, folded).astype(np.uint8)
-    capital = folded >= 32
-    symbols = np.repeat(folded & 31, 1 + capital)
-    symbols[(np.cumsum(1 + capital) - 2)[capital]] = _SHIFT
-    padded = np.concatenate((np.full(ORDER - 1, _BREAK, np.int32), symbols))
-    grams = padded[: len(symbols)]
-    for i in range(1, ORDER):
-        grams = grams << BITS | padded[i : i + len(symbols)]
-    return grams
+MIN_WORDS = 6
+#: Texts below this length vary more and have thresholds of their own.
+SHORT_WORDS = 64
+#: N-grams that a Python worker hands over at a time.
+BATCH_GRAMS = 500_000
+
+#: Characters of scripts that don't put spaces between words stand alone.
+_ALONE = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
+_WORD = re.compile(rf"[{_ALONE}]|[^\W{_ALONE}]+|\n+|[^\w\s]+")
+_START, _END = np.uint64(1), np.uint64(2)
+
+
+def text_words(text: str | None) -> list[str]:
+    """Words, runs of signs and line breaks."""
+    return _WORD.findall(text or "")
+
+
+def _mixed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """64-bit id of a context followed by a word."""
+    x = (context ^ (context >> np.uint64(29))) * np.uint64(0xBF58476D1CE4E5B9) + word
+    x = (x ^ (x >> np.uint64(32))) * np.uint64(0x94D049BB133111EB)
+    return x ^ (x >> np.uint64(31))
+
+
+def text_grams(texts: list[str | None], models: list[str]) -> Iterator[np.ndarray]:
+    """For each text the ids of its n-grams under its model: row k has the k-grams
+    that end at the start sign, at each word and at the end sign. Row 0 is the
+    empty context."""
+    found = [text_words(t) for t in texts]
+    flat = np.array([*chain.from_iterable(found), *models], dtype=object)
+    hashes = pd.util.hash_array(flat)
+    seeds, at = hashes[len(hashes) - len(models) :], 0
+    for words, seed in zip(found, seeds):
+        padded = np.concatenate((np.full(ORDER, _START), hashes[at : at + len(words)], [_END])).astype(np.uint64)
+        at += len(words)
+        rows = [np.full(len(padded), seed, np.uint64)]
+        for _ in range(ORDER):
+            rows.append(_mixed(np.concatenate((rows[0][:1], rows[-1][:-1])), padded))
+        yield np.stack(rows)[:, ORDER - 1 :].view(np.int64)
+
+
+def _levels(order: int) -> list[str]:
+    """Columns that name an n-gram, its context and those of its shorter endings."""
+    return [f"{kind}{k}" for k in range(order, 0, -1) for kind in ("gram", "context")]
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    totals: dict[str, np.ndarray] = {}
+    names = _levels(ORDER)
+
+    def counted(model: str, parts: list[np.ndarray]) -> pa.RecordBatch:
+        table = np.concatenate(parts, axis=1)
+        _, first, n = np.unique(table[0], return_index=True, return_counts=True)
+        return pa.RecordBatch.from_arrays([pa.array([model] * len(n), pa.string()), *map(pa.array, table[:, first]), pa.array(n)], ["model", *names, "n"])
+
+    waiting: dict[str, list[np.ndarray]] = {}
+    sizes: dict[str, int] = {}
+    for batch in batches:
+        models = batch.column("model").to_pylist()
+        for model, grams in zip(models, text_grams(batch.column("text").to_pylist(), models)):
+            waiting.setdefault(model, []).append(np.stack([row for k in range(ORDER, 0, -1) for row in (grams[k, 1:], grams[k - 1, :-1])]))
+            sizes[model] = sizes.get(model, 0) + grams.shape[1]
+            if sizes[model] >= BATCH_GRAMS:
+                yield counted(model, waiting.pop(model))
+                sizes[model] = 0
+    for model, parts in waiting.items():
+        yield counted(model, parts)
+
+
+def _document_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counted(parts: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
+        doc = np.repeat([p[0] for p in parts], [len(p[1]) for p in parts])
+        return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), *(pa.array(np.concatenate([p[i] for p in parts])) for i in (1, 2, 3))], ["doc", "gram", "n", "words"])
+
+    waiting, size = [], 0
     for batch in batches:
-        for text, lang in zip(batch.column("text"), batch.column("lang")):
-            found, n = np.unique(text_grams(text.as_py()), return_counts=True)
-            total = totals.setdefault(lang.as_py(), np.zeros(1 << BITS * ORDER, np.int64))
-            total[found] += n
-    for lang, total in totals.items():
-        grams = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(total[grams])], ["lang", "gram", "n"])
+        texts, models = batch.column("text").to_pylist(), batch.column("model").to_pylist()
+        for doc, grams in zip(batch.column("doc").to_pylist(), text_grams(texts, models)):
+            words = grams.shape[1] - 1
+            ids, n = np.unique(np.concatenate((grams[0, 1:], grams[1:].ravel())), return_counts=True)
+            waiting.append((doc, ids, n.astype(np.int32), np.where(ids == grams[0, 0], words, 0).astype(np.int32)))
+            size += len(ids)
+            if size >= BATCH_GRAMS:
+                yield counted(waiting)
+                waiting, size = [], 0
+    if waiting:
+        yield counted(waiting)
 
 
 def estimate(counts: DataFrame) -> DataFrame:
-    """Interpolated modified Kneser-Ney probabilities from n-gram counts.
+    """Weights of n-grams under interpolated modified Kneser-Ney smoothing.
 
-    ``counts`` has ``lang``, ``gram`` and ``n``. Returns for each order and n-gram
-    ``p``, its probability after its context, and ``backoff``, the weight that the
-    context leaves to the lower order. Lower orders count the distinct
-    characters before an n-gram in place of its occurrences.
+    ``counts`` has ``model``, the columns of ``_levels`` and ``n``. Returns ``gram``,
+    ``likelier`` and ``left``. A text's log probability is their sum over all its
+    n-grams: each order adds what the context leaves to the lower order and, for
+    an n-gram that was seen, how much likelier it is than that alone. Lower orders
+    count the distinct words before an n-gram in place of its occurrences.
     """
     levels = [counts]
     for order in range(ORDER - 1, 0, -1):
-        suffix = F.col("gram").bitwiseAND(F.lit((1 << BITS * order) - 1))
-        levels.append(_sharded(levels[-1].groupBy("lang", suffix.alias("gram")).agg(F.count(F.lit(1)).alias("n"))))
+        levels.append(saved(levels[-1].groupBy("model", *_levels(order)).agg(F.count(F.lit(1)).alias("n"))))
     lower, out = None, None
     for order, level in enumerate(reversed(levels), 1):
+        gram, context = f"gram{order}", f"context{order}"
         times = [F.greatest(F.sum((F.col("n") == i).cast("double")), F.lit(0.5)).alias(f"t{i}") for i in (1, 2, 3, 4)]
         y = F.col("t1") / (F.col("t1") + 2 * F.col("t2"))
         cut = [F.greatest(F.lit(0.05), F.least(i - (i + 1) * y * F.col(f"t{i + 1}") / F.col(f"t{i}"), F.lit(0.95 * i))).alias(f"d{i}") for i in (1, 2, 3)]
-        # One row a language.
-        discounts = F.broadcast(level.groupBy("lang").agg(*times).select("lang", *cut))
+        # One row a language. All words that were never seen count as one more.
+        discounts = saved(level.groupBy("model").agg(*times, (1 / (F.count(F.lit(1)) + 1)).alias("even")).select("model", "even", *cut))
         d = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
-        context = Window.partitionBy("lang", F.shiftright("gram", BITS))
-        own = level.join(discounts, "lang").select("lang", "gram", "n", d.alias("d")).select("*", F.sum("n").over(context).alias("total"), F.sum("d").over(context).alias("cut"))
-        backoff = F.col("cut") / F.col("total")
+        own = level.join(discounts, "model").withColumn("d", d)
+        left = saved(own.groupBy(context).agg(F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias("backoff"), F.first("even").alias("even")))
+        own = own.drop("even").join(left, context)
         if lower is None:
-            shorter = F.lit(1 / (1 << BITS))
+            own = own.withColumn("shorter", F.col("even"))
         else:
-            own = own.withColumn("suffix", F.col("gram").bitwiseAND(F.lit((1 << BITS * (order - 1)) - 1)))
-            own = own.join(lower.select("lang", F.col("gram").alias("suffix"), F.col("p").alias("shorter")), ["lang", "suffix"])
-            shorter = F.col("shorter")
-        p = (F.col("n") - F.col("d")) / F.col("total") + backoff * shorter
-        lower = _sharded(own.select("lang", F.lit(order).alias("order"), "gram", p.alias("p"), backoff.alias("backoff")))
-        out = lower if out is None else out.unionByName(lower)
-    return out
-
-
-def _sharded(table: DataFrame) -> DataFrame:
-    """Save a count table. Its size is bounded, and so is its number of files."""
-    return saved(table.coalesce(SHARDS))
-
-
-def _dense(model: pd.DataFrame) -> np.ndarray:
-    """Log probability of every possible n-gram: those never seen take the
-    lower order's probability times what their context leaves to it."""
-    p = np.full(1, 1 / (1 << BITS))
-    for order in range(1, ORDER + 1):
-        seen = model[model["order"] == order]
-        left = np.ones(1 << BITS * (order - 1))
-        left[seen["gram"].to_numpy() >> BITS] = seen["backoff"]
-        longer = np.resize(p, 1 << BITS * order) * np.repeat(left, 1 << BITS)
-        longer[seen["gram"].to_numpy()] = seen["p"]
-        p = longer
-    return np.log(p).astype(np.float32)
+            own = own.join(lower.select(F.col("gram").alias(f"gram{order - 1}"), F.col("p").alias("shorter")), f"gram{order - 1}")
+        rest = F.col("backoff") * F.col("shorter")
+        lower = saved(own.select(F.col(gram).alias("gram"), ((F.col("n") - F.col("d")) / F.col("total") + rest).alias("p"), rest.alias("rest")))
+        base = F.col("backoff") * F.col("even") if order == 1 else F.col("backoff")
+        for part in (lower.select("gram", F.log(F.col("p") / F.col("rest")).alias("likelier"), F.lit(0.0).alias("left")), left.select(F.col(context).alias("gram"), F.lit(0.0).alias("likelier"), F.log(base).alias("left"))):
+            out = part if out is None else out.unionByName(part)
+    return out.groupBy("gram").agg(F.sum("likelier").alias("likelier"), F.sum("left").alias("left"))
 
 
 def _held_out(key: str) -> Column:
     return F.pmod(F.xxhash64(key, F.lit("held out")), F.lit(HELD_OUT)) == 0
 
 
-def _threshold() -> Column:
+def _thresholds(usual: DataFrame, by: list[str], name: str) -> DataFrame:
     """The quantile of the perplexities. Too few documents to hold it in their
-    midst give that of a log-normal distribution fitted to them."""
-    logs = F.log("perplexity")
-    spread = F.coalesce(F.stddev(logs), F.lit(0.0)) * F.sqrt(1 + 1 / F.count(logs))
-    fitted = F.exp(F.avg(logs) + NormalDist().inv_cdf(QUANTILE) * spread)
-    enough = F.count(logs) * (1 - QUANTILE) >= 1
-    return F.when(enough, F.percentile_approx("perplexity", QUANTILE, 10_000)).otherwise(fitted).alias("threshold")
+    midst give that of a log-normal distribution with their median and the
+    spread above it; near copies of what was learned lie far below."""
+    logs, n = F.log("perplexity"), F.count(F.lit(1))
+    middle = saved(usual.groupBy(*by).agg(F.percentile_approx(logs, 0.5, 10_000).alias("middle")))
+    above = F.greatest(logs - F.col("middle"), F.lit(0.0))
+    fitted = F.exp(F.first("middle") + NormalDist().inv_cdf(QUANTILE) * F.sqrt(2 * F.avg(above * above) * (1 + 1 / n)))
+    limit = F.when(n * (1 - QUANTILE) >= 1, F.percentile_approx("perplexity", QUANTILE, 10_000)).otherwise(fitted)
+    return keys_beside(usual.join(middle, by).groupBy(*by).agg(limit.alias(name)))
 
 
 def score(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str = "text", lang: str = "lang") -> DataFrame:
     """Perplexity of every document and whether it is kept.
 
     ``trusted`` lists keys of trusted documents. Returns ``key``, ``lang``,
-    ``n_symbols``, ``perplexity``, ``threshold``, ``kept`` and ``text_hash``, one
+    ``n_words``, ``perplexity``, ``threshold``, ``kept`` and ``text_hash``, one
     row for each input row.
 
     Null or very short texts have no perplexity and are kept, as is everything
     where nothing is trusted. Documents with a null or rare language use the
-    model of all trusted text. Repeated rows, keys and entries of ``trusted``
-    change nothing; other columns are ignored.
+    model of all trusted text. Repeated entries of ``trusted`` change nothing;
+    other columns are ignored.
     """
-    spark = docs.sparkSession
-    ship_package(spark)
-    work_root(spark)
-    ids = trusted.select(F.col(key).alias("key")).where("key is not null").distinct().checkpoint()
-    if ids.count() <= MAX_BROADCAST_IDS:
-        ids = F.broadcast(ids)
+    ship_package(docs.sparkSession)
+    ids = keys_beside(trusted.select(F.col(key).alias("key")).where("key is not null").distinct())
     texts = docs.select(F.col(key).alias("key"), F.coalesce(F.col(lang), F.lit(POOLED)).alias("lang"), F.col(text).alias("text"))
-    learned = texts.join(ids, "key", "left_semi")
-    known = learned.groupBy("lang").count().where((F.col("count") >= MIN_TRUSTED) & (F.col("lang") != POOLED)).orderBy(F.desc("count"), "lang")
-    own = [r.lang for r in known.limit(MAX_LANGUAGES).collect()]
-    model_of = F.when(F.col("lang").isin(own), F.col("lang")).otherwise(F.lit(POOLED)) if own else F.lit(POOLED)
-
-    per_task = learned.where(~_held_out("key")).select("text", model_of.alias("lang")).mapInArrow(_count_batches, "lang string, gram long, n long")
-    counts = _sharded(per_task.groupBy("lang", "gram").agg(F.sum("n").alias("n")))
-    every = counts.groupBy("gram").agg(F.sum("n").alias("n")).select(F.lit(POOLED).alias("lang"), "gram", "n")
-    table = estimate(_sharded(counts.where(F.col("lang") != POOLED).unionByName(every))).toPandas()
-    models = spark.sparkContext.broadcast({name: _dense(rows) for name, rows in table.groupby("lang")})
-
-    def perplexity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sizes, values = [], []
-            for value, name in zip(batch.column("text"), batch.column("model")):
-                grams, model = text_grams(value.as_py()), models.value.get(name.as_py())
-                sizes.append(len(grams))
-                enough = model is not None and len(grams) >= MIN_SYMBOLS
-                values.append(float(np.exp(-model[grams].mean(dtype=np.float64))) if enough else None)
-            kept = [batch.column(c) for c in ("key", "lang", "model", "text_hash")]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(sizes, pa.int64()), pa.array(values, pa.float64())], ["key", "lang", "model", "text_hash", "n_symbols", "perplexity"])
-
-    kind = docs.schema[key].dataType.simpleString()
-    scored = (
-        texts.select("*", model_of.alias("model"), F.xxhash64(F.col("text").isNull(), "text").alias("text_hash"))
-        .mapInArrow(perplexity, f"key {kind}, lang string, model string, text_hash long, n_symbols long, perplexity double")
-        .checkpoint()
+    known = texts.join(ids, "key", "left_semi").groupBy("lang").count().where((F.col("count") >= MIN_TRUSTED) & (F.col("lang") != POOLED))
+    known = keys_beside(known.select("lang", F.col("lang").alias("own")))
+    texts = texts.join(known, "lang", "left").withColumn("model", F.coalesce("own", F.lit(POOLED))).drop("own")
+    learned = texts.join(ids, "key", "left_semi").where(F.col("model") != POOLED)
+    asked = texts.withColumn("asked", F.lit(True))
+    if not texts.where(F.col("model") == POOLED).select("model").isEmpty():
+        every = texts.join(ids, "key", "left_semi").withColumn("model", F.lit(POOLED))
+        extra = learned.where(_held_out("key")).withColumn("model", F.lit(POOLED)).withColumn("asked", F.lit(False))
+        learned, asked = learned.unionByName(every), asked.unionByName(extra)
+
+    per_task = learned.where(~_held_out("key")).select("text", "model").mapInArrow(_count_batches, ", ".join(["model string", *(f"{c} long" for c in _levels(ORDER)), "n long"]))
+    weights = estimate(saved(per_task.groupBy("model", *_levels(ORDER)).agg(F.sum("n").alias("n"))))
+
+    weights = weights.select("gram", (F.col("likelier") + F.col("left")).alias("weight"))
+    asked = asked.withColumn("text_hash", F.xxhash64(F.col("text").isNull(), "text")).withColumn("doc", F.xxhash64("key", "text_hash", "model"))
+    grams = asked.select("doc", "text", "model").mapInArrow(_document_batches, "doc long, gram long, n int, words int")
+    # Rows that were repeated whole add to the same sums.
+    sums = grams.join(weights, "gram", "left").groupBy("doc").agg(F.sum(F.col("n") * F.col("weight")).alias("log_p"), F.sum("words").alias("all_words"))
+    rows = asked.drop("text")
+    sums = sums.join(rows.groupBy("doc").agg(F.count(F.lit(1)).alias("copies")), "doc")
+    long_enough = F.col("n_words") >= MIN_WORDS
+    scored = saved(
+        rows.join(sums, "doc")
+        .withColumn("n_words", (F.col("all_words") / F.col("copies")).cast("long") - 1)
+        .withColumn("perplexity", F.when(long_enough, F.exp(-F.col("log_p") / F.col("all_words"))))
+        .withColumn("short", F.col("n_words") < SHORT_WORDS)
+        .drop("doc", "log_p", "all_words", "copies")
     )
     usual = scored.join(ids, "key", "left_semi").where(_held_out("key") & F.col("perplexity").isNotNull())
-    limits = {r.model: r.threshold for r in usual.groupBy("model").agg(_threshold()).collect()}
-    pooled = usual.agg(_threshold()).first().threshold
-    threshold = F.lit(pooled).cast("double")
-    for name in own:
-        threshold = F.when(F.col("model") == name, F.lit(limits.get(name, pooled))).otherwise(threshold)
-    return scored.withColumn("threshold", threshold).select(
+    limits = _thresholds(usual, ["model", "short"], "threshold")
+    return scored.where("asked").join(limits, ["model", "short"], "left").join(_thresholds(usual, ["model"], "any_length"), "model", "left").withColumn("threshold", F.coalesce("threshold", "any_length")).select(
         F.col("key").alias(key),
         F.when(F.col("lang") != POOLED, F.col("lang")).alias("lang"),
-        "n_symbols",
+        "n_words",
         "perplexity",
         "threshold",
         F.coalesce(F.col("perplexity") <= F.col("threshold"), F.lit(True)).alias("kept"),

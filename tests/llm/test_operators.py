@@ -109,10 +109,27 @@ def test_repeated_words_are_unlike_prose(spark):
 
 
 def test_model_probabilities_add_up_to_one(spark):
-    grams, n = np.unique(np.concatenate([kneser_ney.text_grams(prose(50, i)) for i in range(5)]), return_counts=True)
-    counts = spark.createDataFrame([("en", int(g), int(c)) for g, c in zip(grams, n)], "lang string, gram long, n long")
-    dense = np.exp(kneser_ney._dense(kneser_ney.estimate(counts).toPandas()).astype(float)).reshape(-1, 32).sum(axis=1)
-    assert np.allclose(dense, 1, atol=1e-4)
+    texts = [prose(50, i, 40) for i in range(5)]
+    names = kneser_ney._levels(kneser_ney.ORDER)
+    rows = Counter()
+    for grams in kneser_ney.text_grams(texts, ["en"] * 5):
+        rows.update(zip(*(row.tolist() for k in range(kneser_ney.ORDER, 0, -1) for row in (grams[k, 1:], grams[k - 1, :-1]))))
+    counts = spark.createDataFrame([("en", *ids, n) for ids, n in rows.items()], ["model", *names, "n"])
+    weights = {r.gram: (r.likelier, r.left) for r in kneser_ney.estimate(counts).collect()}
+    words = sorted({w for t in texts for w in t.split()})
+    for context in (" ".join(texts[0].split()[:2]), f"{words[0]} {words[0]}", f"never {words[1]}", "never seen"):
+        total = 0
+        # The word never seen stands for all others; the last column is the end sign.
+        for word, at in [*((w, -2) for w in words), ("new", -2), ("new", -1)]:
+            grams = next(kneser_ney.text_grams([f"{context} {word}" if at == -2 else context], ["en"]))
+            seen = [weights.get(int(grams[k, at]), (0, 0))[0] for k in range(1, 4)]
+            total += np.exp(sum(seen) + sum(weights.get(int(grams[k, at - 1]), (0, 0))[1] for k in range(3)))
+        assert np.isclose(total, 1, atol=1e-6)
+
+
+def test_letters_of_all_scripts_differ():
+    one, other = kneser_ney.text_grams(["中国 Привет", "亐囗 Срйгжф"], ["zh", "zh"])
+    assert not set(one[1, 1:-1]) & set(other[1, 1:-1]) and one.shape[1] == 5
 
 
 @pytest.mark.parametrize("block,partners,growth", [(512, 8, 8), (3, 1, 2)], ids=["usual", "many small blocks"])
