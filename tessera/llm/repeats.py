@@ -4,9 +4,10 @@ Every run of ``window`` words that starts anywhere else too is removed, whole
 texts included. To find them without shuffling a hash of each run, every window
 is represented by its rarest-looking phrase (the one with the smallest hash):
 equal windows choose the same phrase, and neighbouring windows mostly share
-theirs. Only where a phrase recurs are the windows around it compared. What is
-confirmed becomes the phrases of Aho-Corasick automata, one for each batch of
-documents, which find every occurrence word by word.
+theirs. Only where a phrase recurs with different words around it are single
+windows compared. The recurring passages confirmed in a batch of documents are
+compiled into Aho-Corasick automata of bounded size, and all its documents are
+streamed through them to find every occurrence word by word.
 """
 
 from __future__ import annotations
@@ -83,46 +84,61 @@ def _mark(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(mark, "phrase long, span long, doc long, n long")
 
 
-def _quote(texts: DataFrame, asked: DataFrame, window: int) -> DataFrame:
-    """The words of the spans asked for, and, where other spans have the same phrase,
-    the ids of their windows."""
+def _windows(texts: DataFrame, asked: DataFrame, window: int) -> DataFrame:
+    """Ids of the windows of the spans asked for, from one document that has them."""
 
-    def quote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            rows = []
             for text, wanted in zip(batch.column("text"), batch.column("wanted")):
-                words = _WORD.findall(text.as_py())
-                runs = Runs(words)
+                runs = Runs(_WORD.findall(text.as_py()))
                 phrase, span, first, n = spans(runs, window)
-                varied = {w["span"]: w["varied"] for w in wanted.as_py()}
                 _, once = np.unique(span, return_index=True)
-                rows = [(int(p), int(s), words[i : i + k + window - 1], runs.ids(np.arange(i, i + k), window).view(np.int64) if varied[s] else None) for p, s, i, k in zip(phrase[once].view(np.int64), span[once].view(np.int64), first[once], n[once]) if s in varied]
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.string()), pa.list_(pa.int64())))], ["phrase", "span", "words", "windows"])
+                for i in once[np.isin(span[once].view(np.int64), wanted.as_py())]:
+                    rows.append((phrase[i].view(np.int64), span[i].view(np.int64), runs.ids(np.arange(first[i], first[i] + n[i]), window).view(np.int64)))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], ["phrase", "span", "windows"])
 
-    homes = asked.groupBy("doc").agg(F.collect_set(F.struct("span", "varied")).alias("wanted"))
-    quoted = texts.join(homes, "doc").select("text", "wanted").mapInArrow(quote, "phrase long, span long, words array<string>, windows array<long>")
-    # Rows that were repeated whole are quoted more than once.
-    return quoted.dropDuplicates(["phrase", "span"])
+    homes = asked.groupBy("doc").agg(F.collect_list("span").alias("wanted"))
+    listed = texts.join(homes, "doc").select("text", "wanted").mapInArrow(list_windows, "phrase long, span long, windows array<long>")
+    # Rows that were repeated whole are listed more than once.
+    return listed.dropDuplicates(["phrase", "span"])
 
 
-def recurring_passages(texts: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """Passages of at least ``window`` words whose windows all occur more than once, as
-    ``phrase``, ``span`` and ``passages``, and the documents with each such span."""
+def recurring_spans(texts: DataFrame, window: int) -> DataFrame:
+    """For every document with windows that occur more than once their ``spans``: the id of
+    each and the ``parts``, those of its windows that recur, or null for all."""
     marked = saved(_mark(texts, window))
     recurring = marked.groupBy("phrase").agg(F.sum("n").alias("all")).where(F.col("all") > 1).select("phrase")
     places = saved(marked.join(recurring, "phrase"))
     discard(marked)
     known = saved(places.groupBy("phrase", "span").agg(F.sum("n").alias("n"), F.min("doc").alias("doc")))
-    varied = known.groupBy("phrase").agg((F.count(F.lit(1)) > 1).alias("varied"))
-    quoted = saved(_quote(texts, known.join(varied, "phrase").select("doc", "span", "varied"), window))
+    # A phrase with one span only has it more than once, with all its windows.
+    varied = known.groupBy("phrase").agg(F.count(F.lit(1)).alias("spans")).where(F.col("spans") > 1).select("phrase")
+    listed = saved(_windows(texts, known.join(varied, "phrase"), window))
 
-    windows = known.select("phrase", "span", "n").join(quoted.where("windows is not null"), ["phrase", "span"]).select("phrase", "span", "n", F.posexplode("windows").alias("at", "id"))
+    windows = known.drop("doc").join(listed, ["phrase", "span"]).select("phrase", "span", "n", F.posexplode("windows").alias("at", "id"))
     again = windows.groupBy("phrase", "id").agg(F.sum("n").alias("all")).where(F.col("all") > 1).select("phrase", "id")
     parts = windows.where("n = 1").join(again, ["phrase", "id"]).groupBy("phrase", "span").agg(F.collect_list("at").alias("parts"))
     whole = known.where("n > 1").select("phrase", "span", F.lit(None).cast("array<int>").alias("parts"))
-    passages = F.when(F.col("parts").isNull(), F.array("words")).otherwise(F.transform("parts", lambda at: F.slice("words", at + 1, window)))
-    confirmed = saved(parts.unionByName(whole).join(quoted, ["phrase", "span"]).select("phrase", "span", passages.alias("passages")))
-    discard(known, quoted)
-    return confirmed, places
+    found = places.select("phrase", "span", "doc").join(parts.unionByName(whole), ["phrase", "span"])
+    result = saved(found.groupBy("doc").agg(F.collect_set(F.struct("span", "parts")).alias("spans")))
+    discard(places, known, listed)
+    return result
+
+
+def passages(words: list[str], found: list[dict], window: int) -> list[list[str]]:
+    """The longest runs of words of a text all of whose windows recur."""
+    if not found:
+        return []
+    parts = {f["span"]: f["parts"] for f in found}
+    _, span, first, n = spans(Runs(words), window)
+    recurs = np.zeros(len(words) - window + 3, bool)
+    for s, i, k in zip(span.view(np.int64).tolist(), first, n):
+        if s in parts:
+            recurs[1 + i + (np.arange(k) if parts[s] is None else np.array(parts[s]))] = True
+    start, end = np.flatnonzero(recurs[1:] != recurs[:-1]).reshape(-1, 2).T
+    return [words[i : j + window - 1] for i, j in zip(start, end)]
 
 
 def _covered(words: list[int], automata: list[ahocorasick.Automaton]) -> np.ndarray:
@@ -167,14 +183,6 @@ def cut_texts(texts: list[list[str]], phrases: list[list[list[str]]], largest: i
         start = end
 
 
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = [_WORD.findall(t.as_py() or "") for t in batch.column("text")]
-        kept, removed = zip(*cut_texts(texts, [p or [] for p in batch.column("passages").to_pylist()])) if texts else ((), ())
-        columns = [pa.array(kept, pa.string()), pa.array(map(len, texts), pa.int64()), pa.array(removed, pa.int64())]
-        yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], ["key", "text", "n_words", "n_removed"])
-
-
 def cut_repeats(docs: DataFrame, *, window: int, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Texts without the words of any window that starts at another place too.
 
@@ -187,14 +195,18 @@ def cut_repeats(docs: DataFrame, *, window: int, key: str = "doc_id", text: str
     """
     ship_package(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
-    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    texts = texts.withColumn("doc", F.xxhash64("key", "text"))
-    confirmed, places = recurring_passages(texts, window)
-    found = places.select("phrase", "span", "doc").distinct().join(confirmed, ["phrase", "span"])
-    lists = found.groupBy("doc").agg(F.flatten(F.collect_list("passages")).alias("passages"))
-    cut = saved(texts.join(lists, "doc", "left").select("key", "text", "passages").mapInArrow(_cut, f"key {kind}, text string, n_words long, n_removed long"))
-    discard(confirmed, places)
-    return cut.withColumnRenamed("key", key)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).alias("text"), F.xxhash64(key, text).alias("doc"))
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [_WORD.findall(t.as_py() or "") for t in batch.column("text")]
+            phrases = [passages(w, s, window) for w, s in zip(words, batch.column("spans").to_pylist())]
+            kept = [*cut_texts(words, phrases)]
+            columns = [pa.array([k[0] for k in kept], pa.string()), pa.array(map(len, words), pa.int64()), pa.array([k[1] for k in kept], pa.int64())]
+            yield pa.RecordBatch.from_arrays([batch.column("key"), *columns], ["key", "text", "n_words", "n_removed"])
+
+    listed = texts.join(recurring_spans(texts, window), "doc", "left").select("key", "text", "spans")
+    return listed.mapInArrow(cut, f"key {kind}, text string, n_words long, n_removed long").withColumnRenamed("key", key)
 
 
 def cut_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
