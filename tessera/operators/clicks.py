@@ -3,23 +3,21 @@
 Encoded examples are one row per line with parallel arrays ``idx`` (feature
 indices) and ``val`` (their values), i.e. a sparse vector per row.
 
-Descent keeps the weights of every candidate model in one matrix on the
-driver; each step broadcasts it (its size is checked), computes all
-candidates' gradients in one pass with NumPy over Arrow batches, and sums
-the per-task gradients block by block with a JVM aggregate. Only
-model-sized arrays reach the driver.
+Descent packs the training rows once into sparse NumPy blocks that stay with
+the executors. Each step broadcasts the weights of all candidate models (their
+size is checked), computes all gradients in one pass over the blocks and adds
+them up in a tree, so that only a few model-sized arrays reach the driver.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,18 +25,14 @@ from pyspark.sql import types as T
 from tessera.functions.hashing import md5_mod
 from tessera.functions.numeric import clamp, log_loss_term, sigmoid
 from tessera.operators.relational import ordered_prefix
-from tessera.session import ship_package
+from tessera.session import default_parallelism, ship_package
 
 # Largest weight matrix (candidates x features) shipped to every task.
 MAX_BROADCAST_WEIGHTS = 64_000_000
-# Gradient entries per summed block.
-GRADIENT_BLOCK = 8192
-# Training lines per task during descent; small training sets run as one task.
-ROWS_PER_TASK = 200_000
-# Per-task gradients are collected straight to the driver when tasks x
-# candidates x features stays below this; otherwise they are summed by a
-# shuffled aggregate first.
-MAX_DRIVER_PARTIALS = 8_000_000
+# Training lines of one sparse block.
+BLOCK_ROWS = 20_000
+# Lines below which a further task is not worth its start.
+TASK_ROWS = 5_000
 # A dictionary with at most this many entries is joined by broadcast.
 MAX_BROADCAST_DICTIONARY = 2_000_000
 # Salt values used to spread each dictionary key when the dictionary is large.
@@ -128,10 +122,6 @@ def hashed_features(wide: DataFrame, buckets: int = 2**15) -> DataFrame:
     return staged.withColumn("idx", distinct).withColumn("val", counts).drop("__h", "__r")
 
 
-def _blocks(d: int) -> list[tuple[int, int]]:
-    return [(s, min(s + GRADIENT_BLOCK, d)) for s in range(0, d, GRADIENT_BLOCK)]
-
-
 def _check_weights(k: int, d: int) -> None:
     if k * (d + 1) > MAX_BROADCAST_WEIGHTS:
         raise ValueError(f"{k} x {d + 1} weights exceed the broadcast bound {MAX_BROADCAST_WEIGHTS}")
@@ -172,37 +162,54 @@ def logistic_descent(
     k = len(params)
     if k * (d + 1) > MAX_BROADCAST_WEIGHTS:
         return descend_by_join(train, d, params, iters)
-    staged = train.select("label", "idx", "val")
-    n = staged.count()
-    tasks = max(1, math.ceil(n / ROWS_PER_TASK))
-    data = staged.repartition(tasks).persist(StorageLevel.MEMORY_AND_DISK)
-    data.count()
-    direct = tasks * k * (d + 1) <= MAX_DRIVER_PARTIALS
     w = np.zeros((k, d + 1))
     w[:, d] = 1.0
-    steps = np.array([p[0] for p in params])[:, None]
-    regs = np.array([p[1] for p in params])[:, None]
-    blocks = _blocks(d + 1)
-    schema = T.StructType(
-        [
-            T.StructField("c", T.IntegerType()),
-            T.StructField("b", T.IntegerType()),
-            T.StructField("g", T.ArrayType(T.DoubleType())),
-        ]
-    )
+    steps, regs = (np.array(p, np.float64)[:, None] for p in zip(*params))
+    blocks = _sparse_blocks(train)
     try:
-        if tasks == 1:
-            w = _descend_in_one_task(data, w, steps, regs, iters, n, blocks, schema)
-        else:
-            w = _descend_distributed(data, w, steps, regs, iters, n, blocks, schema, direct)
+        n = blocks.map(lambda b: len(b[3])).sum()
+        for t in range(1, iters + 1):
+            bc = spark.sparkContext.broadcast(w)
+            g = blocks.treeAggregate(None, lambda acc, block, bc=bc: _sum(acc, _gradient(bc.value, block)), _sum)
+            bc.destroy()
+            eta = steps / np.sqrt(t)
+            with np.errstate(all="ignore"):
+                w = w * (1.0 - eta * regs) - (0.0 if g is None else eta * g / n)
     finally:
-        data.unpersist()
+        blocks.unpersist()
     return w
 
 
+def _sparse_blocks(train: DataFrame):
+    """The rows as an RDD of ``_csr`` arrays, kept for many passes."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), BLOCK_ROWS):
+                part = batch.slice(start, BLOCK_ROWS)
+                idx, val = part.column("idx"), part.column("val")
+                lengths = idx.value_lengths().to_numpy(zero_copy_only=False)
+                rows = np.repeat(np.arange(len(part), dtype=np.int32), lengths)
+                arrays = rows, idx.flatten().to_numpy().astype(np.int32), val.flatten().to_numpy(), part.column("label").to_numpy().astype(np.float64)
+                yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in arrays], ["rows", "idx", "val", "label"])
+
+    def unpack(row) -> tuple[np.ndarray, ...]:
+        return tuple(np.frombuffer(x, t) for x, t in zip(row, (np.int32, np.int32, np.float64, np.float64)))
+
+    rows = train.select("label", "idx", "val")
+    tasks = min(default_parallelism(train.sparkSession), math.ceil(rows.count() / TASK_ROWS))
+    packed = rows.repartition(max(tasks, 1)).mapInArrow(pack, "rows binary, idx binary, val binary, label binary")
+    return packed.rdd.map(unpack).persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def _sum(a: np.ndarray | None, b: np.ndarray | None) -> np.ndarray | None:
+    if a is None or b is None:
+        return b if a is None else a
+    return a + b
+
+
 def _gradient(wt: np.ndarray, csr: tuple) -> np.ndarray:
-    """Summed logistic gradient of every candidate over one batch of rows,
-    given the batch as ``_csr`` arrays."""
+    """Summed logistic gradient of every candidate over one block of rows."""
     rows, fi, fv, y = csr
     k, d1 = wt.shape
     with np.errstate(over="ignore"):
@@ -214,82 +221,6 @@ def _gradient(wt: np.ndarray, csr: tuple) -> np.ndarray:
     return acc
 
 
-def _step(w, g, steps, regs, t, n):
-    eta = steps / np.sqrt(t)
-    with np.errstate(all="ignore"):
-        return w * (1.0 - eta * regs) - eta * g / max(n, 1)
-
-
-def _descend_distributed(data, w, steps, regs, iters, n, blocks, schema, direct):
-    """One Spark job per step: broadcast the weights, sum per-task gradients."""
-    spark = data.sparkSession
-    for t in range(1, iters + 1):
-        bc = spark.sparkContext.broadcast(w)
-
-        def grad(batches, bc=bc):
-            wt = bc.value
-            acc = None
-            for pdf in batches:
-                if not pdf.empty:
-                    part = _gradient(wt, _csr(pdf))
-                    acc = part if acc is None else acc + part
-            if acc is not None:
-                out = [(c, b, acc[c, s:e].tolist()) for c in range(acc.shape[0]) for b, (s, e) in enumerate(blocks)]
-                yield pd.DataFrame(out, columns=["c", "b", "g"])
-
-        partial = data.mapInPandas(grad, schema)
-        g = np.zeros_like(w)
-        if direct:
-            for row in partial.collect():
-                s, e = blocks[row["b"]]
-                g[row["c"], s:e] += np.asarray(row["g"])
-        else:
-            summed = partial.groupBy("c", "b").agg(Summarizer.sum(array_to_vector("g")).alias("s")).collect()
-            for row in summed:
-                s, e = blocks[row["b"]]
-                g[row["c"], s:e] = row["s"].toArray()
-        bc.destroy()
-        w = _step(w, g, steps, regs, t, n)
-    return w
-
-
-def _descend_in_one_task(data, w, steps, regs, iters, n, blocks, schema):
-    """All steps of each candidate inside one task holding the (small) training set.
-
-    Used only when the whole training set is within one task's row bound.
-    The set is copied once per candidate and each copy is its own task, so
-    the candidates descend in parallel; the arithmetic is that of the
-    distributed path without a job per step.
-    """
-    spark = data.sparkSession
-    k = w.shape[0]
-    bc = spark.sparkContext.broadcast((w, steps, regs))
-    copies = data.withColumn("__c", F.explode(F.sequence(F.lit(0), F.lit(k - 1)))).repartitionByRange(k, "__c")
-
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        w0, st, rg = bc.value
-        c = int(pdf["__c"].iloc[0])
-        wt, st, rg = w0[c : c + 1].copy(), st[c : c + 1], rg[c : c + 1]
-        csr = _csr(pdf)
-        for t in range(1, iters + 1):
-            wt = _step(wt, _gradient(wt, csr), st, rg, t, n)
-        return pd.DataFrame([(c, b, wt[0, s:e].tolist()) for b, (s, e) in enumerate(blocks)], columns=["c", "b", "g"])
-
-    rows = copies.groupBy("__c").applyInPandas(fit, schema).collect()
-    bc.destroy()
-    fitted = w.copy()
-    seen = set()
-    for row in rows:
-        s, e = blocks[row["b"]]
-        fitted[row["c"], s:e] = np.asarray(row["g"])
-        seen.add(row["c"])
-    if not seen:
-        # No training rows: only the shrinkage applies.
-        for t in range(1, iters + 1):
-            fitted = _step(fitted, np.zeros_like(fitted), steps, regs, t, n)
-    return fitted
-
-
 def descend_by_join(train: DataFrame, d: int, params: Sequence[tuple[float, float]], iters: int) -> np.ndarray | DataFrame:
     """Logistic descent for weight vectors too large to broadcast.
 

@@ -2,17 +2,20 @@
 
 The factor model is ``pyspark.ml.recommendation.ALS`` on explicit ratings.
 Candidate films for a user are the films with enough ratings that the user
-has not rated. Films are a fixed-size catalogue, so the qualifying list is a
-bounded array; each user's rated films are bounded by it too. Candidates are
-therefore produced per user by ``array_except`` and ``explode``, with no
-cross product of tables.
+has not rated. Recommendations come from products of blocks of factors
+(:func:`recommend`). Where the candidates themselves are wanted, they are built
+per user by ``array_except`` and ``explode``, with no cross product of tables.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,6 +26,9 @@ from tessera.operators.relational import top_k
 INT_MAX = 2**31 - 1
 # The qualifying-film array is built only when at most this many films qualify.
 MAX_CANDIDATE_FILMS = 1_000_000
+# Films whose factors are sent to the tasks together, and users scored together.
+FILM_BLOCK, USER_BLOCK = 100_000, 256
+SCORED = "user_id long, film_id int, prediction double"
 
 
 def rating_split(cleaned: DataFrame, seed: int = 0, weights: Sequence[float] = (6, 2, 2)) -> DataFrame:
@@ -135,6 +141,58 @@ def unrated_candidates(cleaned: DataFrame, qualifying: DataFrame, users: DataFra
     )
 
 
+def user_factors(model: FactorModel) -> DataFrame:
+    """``(user_id, features)`` of every trained user."""
+    factors = model.als.userFactors
+    if model.users is None:
+        return factors.select(F.col("id").cast("bigint").alias("user_id"), "features")
+    return factors.join(model.users, F.col("id") == F.col("user_idx")).select("user_id", "features")
+
+
+def recommend(model: FactorModel, users: DataFrame, rated: DataFrame, films: DataFrame, k: int = 20) -> DataFrame:
+    """The ``k`` best ``films`` for each of ``users`` that the user has not ``rated``:
+    ``(user_id, film_id, prediction, rank)``, ties by film id.
+
+    Only users and films with training ratings are considered. The factors of the
+    films go to all tasks, in blocks of ``FILM_BLOCK``, and each task multiplies them
+    with its users' factors, so no row is built for a pair that is not recommended.
+    """
+    seen = rated.groupBy("user_id").agg(F.collect_set(F.col("film_id").cast("int")).alias("seen"))
+    rows = user_factors(model).join(users.select("user_id").distinct(), "user_id", "left_semi").join(seen, "user_id", "left")
+    wanted = films.select(F.col("film_id").cast("int").alias("id")).distinct()
+    items = model.als.itemFactors.join(wanted, "id").select("id", "features").checkpoint(eager=True)
+    blocks = max(1, math.ceil(items.count() / FILM_BLOCK))
+    found = []
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("id"), F.lit(blocks)) == block).orderBy("id").toPandas()
+        if len(part):
+            found.append(rows.mapInArrow(_best_films(part["id"].to_numpy(), np.stack(part["features"]).astype(np.float32), k), SCORED))
+    scored = reduce(DataFrame.unionByName, found) if found else rows.sparkSession.createDataFrame([], SCORED)
+    return top_per_user(scored, k)
+
+
+def _best_films(ids: np.ndarray, factors: np.ndarray, k: int) -> Callable:
+    """Score a block of films, in order of their ids, for batches of users."""
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, len(batch), USER_BLOCK):
+                part = batch.slice(start, USER_BLOCK)
+                own = part.column("features").flatten().to_numpy().reshape(len(part), -1)
+                scores = own @ factors.T
+                for row, seen in enumerate(part.column("seen")):
+                    if seen.is_valid:
+                        scores[row, np.isin(ids, seen.values.to_numpy())] = -np.inf
+                best = np.argsort(-scores, axis=1, kind="stable")[:, :k]
+                row = np.repeat(np.arange(len(part)), best.shape[1])
+                prediction = scores[row, best.ravel()].astype(np.float64)
+                new = np.isfinite(prediction)
+                user = part.column("user_id").to_numpy()[row[new]]
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in (user, ids[best.ravel()[new]].astype(np.int32), prediction[new])], ["user_id", "film_id", "prediction"])
+
+    return score
+
+
 def top_per_user(scored: DataFrame, k: int = 20) -> DataFrame:
     """Rank 1..k per user by prediction descending, then film id. The filter
     on ``row_number`` lets Spark keep only k rows per user before the shuffle."""

@@ -133,3 +133,30 @@ def not_found_by_hour(log: DataFrame) -> DataFrame:
         .groupBy(F.hour("date_time").cast("int").alias("hour"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
+
+
+def hourly_requests(log: DataFrame) -> DataFrame:
+    return log.groupBy(F.hour("date_time").cast("int").alias("hour")).agg(F.count(F.lit(1)).alias("n"))
+
+
+def host_visits(log: DataFrame) -> DataFrame:
+    """Runs of a host's requests in which each comes at most 30 minutes after the one before.
+
+    A host's requests of one half hour always belong to one visit. They are summed up
+    first, so a host has no more rows than half hours, however busy it is, and only
+    these are put in order.
+    """
+    half_hour = F.date_diff(F.to_date("date_time"), F.lit("1970-01-01")) * 48 + F.hour("date_time") * 2 + F.floor(F.minute("date_time") / 30)
+    parts = (
+        log.groupBy("host", half_hour.alias("slot"), "endpoint")
+        .agg(F.min("date_time").alias("first"), F.max("date_time").alias("last"), F.count(F.lit(1)).alias("n"), F.sum("content_size").alias("bytes"))
+        .checkpoint(eager=True)
+    )
+    slots = parts.groupBy("host", "slot").agg(F.min("first").alias("first"), F.max("last").alias("last"))
+    in_order = Window.partitionBy("host").orderBy("slot")
+    pause = F.col("first") - F.lag("last").over(in_order)
+    starts = slots.withColumn("start", F.when(pause.isNull() | (pause > F.expr("INTERVAL 30 MINUTES")), F.col("first")))
+    visits = starts.select("host", "slot", F.last("start", ignorenulls=True).over(in_order).alias("started_at"))
+    return parts.join(visits, ["host", "slot"]).groupBy("host", "started_at").agg(
+        F.max("last").alias("ended_at"), F.sum("n").alias("n_requests"), F.count_distinct("endpoint").alias("n_endpoints"), F.sum("bytes").alias("bytes")
+    )

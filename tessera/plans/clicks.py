@@ -8,7 +8,6 @@ full-batch descent (:func:`tessera.operators.clicks.logistic_descent`).
 
 from __future__ import annotations
 
-import os
 from dataclasses import dataclass
 
 import numpy as np
@@ -20,8 +19,8 @@ from tessera.functions.numeric import log_loss_term
 from tessera.operators import clicks as ctr
 from tessera.operators.relational import hash_split, ordered_prefix
 from tessera.sources.clicks import long_features, parse_click_lines
-from tessera.session import job_folder, local_path
-from tessera.sources.tables import Parsed, read_table, table_path
+from tessera.session import job_folder
+from tessera.sources.tables import Parsed, read_table
 
 SPLITS = ("train", "validation", "test")
 BUCKETS = 2**15
@@ -38,14 +37,21 @@ def parsed_clicks(spark: SparkSession, data_dir: str) -> Parsed:
 
 def split_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good lines with ``split``, wide form ``(line_id, label, fields, split)``."""
-    good = parsed_clicks(spark, data_dir).good
+    return _split(parsed_clicks(spark, data_dir).good)
+
+
+def _split(good: DataFrame) -> DataFrame:
     return hash_split(good, F.concat(F.lit("42:"), F.col("line_id").cast("string")), (8, 1, 1), SPLITS)
 
 
+def write_clicks(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Parsed:
+    """Write the parsed lines and the quarantined ones; return both as written."""
+    return parsed_clicks(spark, data_dir).write(out_dir or job_folder(spark, "click_log"))
+
+
 def ingest_click_log(spark, data_dir, out_dir: str | None = None):
-    """Write the parsed lines and the quarantine, then return one row per
-    line and field from the written table."""
-    written = parsed_clicks(spark, data_dir).write(out_dir or job_folder(spark, "click_log"))
+    """One row per line and field, from the written lines."""
+    written = write_clicks(spark, data_dir, out_dir)
     return long_features(written.good).select("line_id", "label", "feature_id", "value")
 
 
@@ -130,15 +136,6 @@ def _onehot_training(oh: OneHot) -> DataFrame:
 
 
 def onehot_model(spark, data_dir) -> tuple[OneHot, np.ndarray]:
-    key = _fit_key(spark, data_dir, "onehot_model")
-    if key[-1] is not None and key in _FITTED:
-        return _FITTED[key]
-    fitted = _onehot_model(spark, data_dir)
-    _FITTED[key] = fitted
-    return fitted
-
-
-def _onehot_model(spark, data_dir) -> tuple[OneHot, np.ndarray]:
     oh = onehot(spark, data_dir)
     data = _onehot_training(oh)
     w = ctr.logistic_descent(data.where(F.col("split") == "train"), oh.size, [(ONEHOT_STEP, ONEHOT_REG)], ONEHOT_ITERS)
@@ -198,44 +195,18 @@ class HashedGrid:
     best: int
 
 
-_FITTED: dict = {}
-
-
-def _fit_key(spark, data_dir, what: str) -> tuple:
-    """Identity of a fit: the application, the job and the click table's
-    path, size and modification time, so a changed table is refitted."""
-    path = table_path(data_dir, "click_log")
-    try:
-        st = os.stat(local_path(path))
-        stamp = (st.st_size, st.st_mtime_ns)
-    except OSError:
-        stamp = None
-    return (spark.sparkContext.applicationId, what, path, stamp)
-
-
-def hashed_grid(spark, data_dir) -> HashedGrid:
-    """All grid candidates fit together; memoised per application and input."""
-    key = _fit_key(spark, data_dir, "hashed_grid")
-    if key[-1] is not None and key in _FITTED:
-        return _FITTED[key]
-    grid = _hashed_grid(spark, data_dir)
-    _FITTED[key] = grid
-    return grid
-
-
-def _hashed_grid(spark, data_dir) -> HashedGrid:
-    data = hashed(spark, data_dir).checkpoint(eager=True)
-    w = ctr.logistic_descent(data.where(F.col("split") == "train"), BUCKETS, GRID, HASHED_ITERS)
+def hashed_grid(good: DataFrame, grid=GRID, iters: int = HASHED_ITERS) -> HashedGrid:
+    """Fit all candidates together and choose by validation log loss."""
+    data = ctr.hashed_features(_split(good), BUCKETS).select("line_id", "label", "split", "idx", "val").checkpoint(eager=True)
+    w = ctr.logistic_descent(data.where(F.col("split") == "train"), BUCKETS, grid, iters)
     val = data.where(F.col("split") == "validation")
-    losses = []
-    for c in range(len(GRID)):
-        losses.append(ctr.mean_log_loss(ctr.score(val, w[c], ["line_id", "label"])).first()["log_loss"])
-    best = min(range(len(GRID)), key=lambda i: (np.nan_to_num(losses[i], nan=np.inf), i))
+    losses = [ctr.mean_log_loss(ctr.score(val, v, ["line_id", "label"])).first()["log_loss"] for v in w]
+    best = min(range(len(grid)), key=lambda i: (np.nan_to_num(losses[i], nan=np.inf), i))
     return HashedGrid(data, w, losses, best)
 
 
 def ctr_grid_search(spark, data_dir):
-    g = hashed_grid(spark, data_dir)
+    g = hashed_grid(parsed_clicks(spark, data_dir).good)
     rows = [(s, r, float(g.losses[i]), i == g.best) for i, (s, r) in enumerate(GRID)]
     return spark.createDataFrame(rows, "step double, reg double, val_log_loss double, is_best boolean")
 
@@ -249,15 +220,16 @@ def _split_losses(g: HashedGrid, split: str) -> tuple[float, float]:
 
 
 def ctr_holdout_loss(spark, data_dir):
-    g = hashed_grid(spark, data_dir)
+    g = hashed_grid(parsed_clicks(spark, data_dir).good)
     model, base = _split_losses(g, "test")
     return spark.createDataFrame([(model, base)], "model_loss double, baseline_loss double")
 
 
 def click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select step and regularisation on validation, then report the hashed
-    model and the click-rate baseline on validation and test."""
-    g = hashed_grid(spark, data_dir)
+    model and the click-rate baseline on validation and test. The parsed lines
+    and the quarantine are written first, and the model reads them."""
+    g = hashed_grid(write_clicks(spark, data_dir).good)
     rows = []
     for split in ("validation", "test"):
         model, base = _split_losses(g, split)
@@ -265,6 +237,20 @@ def click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, split string, log_loss double")
 
 
+def save_model(spark: SparkSession, weights: np.ndarray, path: str) -> None:
+    """Write the weights of a hashed model, the intercept last, as a table."""
+    spark.createDataFrame(pd.DataFrame({"idx": np.arange(len(weights)), "weight": weights})).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> np.ndarray:
+    return spark.read.parquet(path).orderBy("idx").toPandas()["weight"].to_numpy()
+
+
+def score_lines(good: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Click probability of parsed lines from their own values: ``(line_id, label, split, probability)``."""
+    return ctr.score(ctr.hashed_features(_split(good), len(weights) - 1), weights, ["line_id", "label", "split"]).withColumnRenamed("p", "probability")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 # ---------------------------------------------------------------------------

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from tessera.operators import recommend as rec
 from tessera.session import job_folder
-from tessera.sources.ratings import clean_ratings, ingest_films, merge_ratings
+from tessera.sources.ratings import clean_ratings, ingest_films, parse_film_lines, parse_rating_lines
+from tessera.sources.ratings_table import RatingsTable
 from tessera.sources.tables import read_table
 
 RANKS = (4, 8, 12)
@@ -46,27 +47,22 @@ def film_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_ratings(spark: SparkSession, data_dir: str, table_dir: str | None = None) -> DataFrame:
-    """Write the current-ratings table (first version) and return it as written;
-    later batches are merged with :func:`upsert_ratings`."""
-    path = write_current_ratings(read_table(spark, data_dir, "ratings"), table_dir or job_folder(spark, "current_ratings"))
-    return spark.read.parquet(path)
+    """The table of current ratings, into which each year's ratings are merged as they
+    would have arrived."""
+    raw = read_table(spark, data_dir, "ratings")
+    table = RatingsTable(spark, table_dir or job_folder(spark, "current_ratings"))
+    year = F.year("rated_at")
+    for (one,) in raw.select(year).distinct().orderBy(year).collect():
+        table.merge(raw.where(year == one))
+    return table.read()
 
 
-def write_current_ratings(raw: DataFrame, table_dir: str) -> str:
-    """Create the current-ratings table from a first batch of raw ratings;
-    returns the folder of its first version."""
-    path = f"{table_dir}/v=0"
-    clean_ratings(raw).write.mode("overwrite").parquet(path)
-    return path
-
-
-def upsert_ratings(spark: SparkSession, current_path: str, batch: DataFrame, table_dir: str, version: int) -> str:
-    """Merge a batch of raw ratings into the table at ``current_path`` and
-    write the result as version ``version`` (a new folder, so a failed write
-    never damages the current version). Returns the new folder."""
-    path = f"{table_dir}/v={version}"
-    merge_ratings(spark.read.parquet(current_path), batch).write.mode("overwrite").parquet(path)
-    return path
+def rated_titles(spark: SparkSession, ratings: str, films: str, out_dir: str | None = None) -> DataFrame:
+    """Every rating with its film's title, from two texts at the given paths whose fields are
+    separated by double colons. Good and quarantined rating lines are written first."""
+    written = parse_rating_lines(spark.read.text(ratings)).write(out_dir or job_folder(spark, "rating_lines"))
+    titles = parse_film_lines(spark.read.text(films))
+    return written.good.join(titles, "film_id", "left").select("user_id", "film_id", "rating", "title")
 
 
 def ingest_films_job(spark, data_dir):
@@ -118,7 +114,11 @@ def _split_table(spark, data_dir) -> DataFrame:
 
 
 def choose_rank(spark, data_dir, ranks=RANKS) -> RankChoice:
-    split = _split_table(spark, data_dir)
+    return choose_rank_on(_split_table(spark, data_dir), ranks)
+
+
+def choose_rank_on(split: DataFrame, ranks=RANKS) -> RankChoice:
+    """Fit every rank on the training part and choose by validation error."""
     train = split.where(F.col("split") == "train")
     val = split.where(F.col("split") == "validation")
     def fit_and_score(r):
@@ -158,54 +158,80 @@ def rec_rmse(spark, data_dir):
     )
 
 
-def rec_holdout_rmse(spark, data_dir):
-    c = choose_rank(spark, data_dir)
-    model = c.best_model
+def holdout_errors(c: RankChoice, model: rec.FactorModel) -> DataFrame:
+    """Test RMSE of a model with the chosen rank and of the training mean."""
     test = c.split.where(F.col("split") == "test")
-    test_rmse = rec.rmse(rec.predict(model, test)).first()["rmse"]
+    model_error = rec.rmse(rec.predict(model, test)).first()["rmse"]
     base = test.agg(F.sqrt(F.avg(F.pow(F.col("rating") - F.lit(c.train_mean), 2)))).first()[0]
-    return spark.createDataFrame([(c.best_rank, test_rmse, base)], "best_rank int, test_rmse double, baseline_rmse double")
+    return c.split.sparkSession.createDataFrame([(c.best_rank, model_error, base)], "best_rank int, test_rmse double, baseline_rmse double")
 
 
-def film_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Choose the rank on validation, report its test error next to the mean
-    baseline, then rank up to 20 unrated well-supported films per user."""
+def rec_holdout_rmse(spark, data_dir):
     c = choose_rank(spark, data_dir)
-    model = c.best_model
-    cleaned = c.split.select("user_id", "film_id", "rating")
-    qualifying = rec.qualifying_films(cleaned, MIN_SUPPORT)
-    candidates = rec.unrated_candidates(cleaned, qualifying)
-    ranked = rec.top_per_user(rec.predict(model, candidates), TOP_N)
-    return ranked.join(film_lookup(spark, data_dir), "film_id").join(qualifying, "film_id").select(
+    return holdout_errors(c, c.best_model)
+
+
+def _with_titles(ranked: DataFrame, titles: DataFrame, qualifying: DataFrame) -> DataFrame:
+    return ranked.join(titles, "film_id").join(qualifying, "film_id").select(
         "user_id", "film_id", "title", "prediction", F.col("n_ratings").cast("bigint"), F.col("rank").cast("int")
     )
 
 
-def film_recommendation_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test RMSE of the chosen model and of the training-mean baseline."""
-    return rec_holdout_rmse(spark, data_dir)
+def _write_beside_errors(recommended: DataFrame, errors: DataFrame, out_dir: str) -> DataFrame:
+    """Write recommendations and the model's test errors; return the former as written."""
+    errors.write.parquet(f"{out_dir}/errors")
+    recommended.write.parquet(f"{out_dir}/films")
+    return recommended.sparkSession.read.parquet(f"{out_dir}/films")
+
+
+def film_recommendations(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Up to 20 unrated well-supported films per user, by the model whose rank is best on
+    validation. Its test error and that of the mean are written to ``errors`` beside them."""
+    c = choose_rank(spark, data_dir)
+    qualifying = rec.qualifying_films(c.split, MIN_SUPPORT)
+    ranked = rec.recommend(c.best_model, c.split, c.split, qualifying, TOP_N)
+    recommended = _with_titles(ranked, film_lookup(spark, data_dir), qualifying)
+    return _write_beside_errors(recommended, holdout_errors(c, c.best_model), out_dir or job_folder(spark, "film_recommendations"))
+
+
+def rec_top_n_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommendations for the users of ``requested_users`` only. Users without a
+    training rating get none; repeated requests count once."""
+    c = choose_rank(spark, data_dir)
+    qualifying = rec.qualifying_films(c.split, MIN_SUPPORT)
+    asked = read_table(spark, data_dir, "requested_users")
+    return _with_titles(rec.recommend(c.best_model, asked, c.split, qualifying, TOP_N), film_lookup(spark, data_dir), qualifying)
+
+
+def recommend_to_new_users(known: DataFrame, new: DataFrame, titles: DataFrame, out_dir: str | None = None) -> DataFrame:
+    """Recommend well-supported films to users who bring their own ratings.
+
+    ``known`` and ``new`` are raw ratings and ``titles`` the film catalogue. The rank is chosen
+    on known ratings; the model is then refitted with all new ones added to its training part.
+    Its error on known test ratings is written to ``errors`` beside the recommendations.
+    """
+    spark = known.sparkSession
+    c = choose_rank_on(rec.rating_split(clean_ratings(known)).select("user_id", "film_id", "rating", "split").checkpoint(eager=True))
+    added = clean_ratings(new).select("user_id", "film_id", "rating").checkpoint(eager=True)
+    train = c.split.where(F.col("split") == "train").select("user_id", "film_id", "rating")
+    model = rec.fit_als(train.unionByName(added), c.best_rank, ITERATIONS, REG)
+    qualifying = rec.qualifying_films(c.split, MIN_SUPPORT)
+    recommended = _with_titles(rec.recommend(model, added, added, qualifying, TOP_N), ingest_films(titles), qualifying)
+    return _write_beside_errors(recommended, holdout_errors(c, model), out_dir or job_folder(spark, "new_user_films"))
 
 
 def rec_add_user(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit with a stand-in new user copying the heaviest rater, and
     recommend twenty unrated well-supported films to the new user."""
     c = choose_rank(spark, data_dir)
-    cleaned = c.split.select("user_id", "film_id", "rating", "split")
-    stats = cleaned.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
+    stats = c.split.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
     heavy = stats.orderBy(F.col("n").desc(), F.col("user_id").asc()).limit(1).first()["user_id"]
-    new_id = cleaned.agg(F.max("user_id")).first()[0] + 1
-    copied = cleaned.where(F.col("user_id") == heavy)
-    added = copied.select(F.lit(new_id).cast("bigint").alias("user_id"), "film_id", "rating")
+    new_id = c.split.agg(F.max("user_id")).first()[0] + 1
+    added = c.split.where(F.col("user_id") == heavy).select(F.lit(new_id).cast("bigint").alias("user_id"), "film_id", "rating")
     train = c.split.where(F.col("split") == "train").select("user_id", "film_id", "rating").unionByName(added)
     model = rec.fit_als(train, c.best_rank, ITERATIONS, REG)
-    qualifying = rec.qualifying_films(cleaned, MIN_SUPPORT)
-    newcomer = spark.createDataFrame([(new_id,)], "user_id bigint")
-    rated = copied.select(F.lit(new_id).cast("bigint").alias("user_id"), "film_id")
-    candidates = rec.unrated_candidates(rated, qualifying, users=newcomer)
-    ranked = rec.top_per_user(rec.predict(model, candidates), TOP_N)
-    return ranked.join(film_lookup(spark, data_dir), "film_id").select(
-        "user_id", "film_id", "title", "prediction", F.col("rank").cast("int")
-    )
+    qualifying = rec.qualifying_films(c.split, MIN_SUPPORT)
+    return _with_titles(rec.recommend(model, added, added, qualifying, TOP_N), film_lookup(spark, data_dir), qualifying).drop("n_ratings")
 
 
 # ---------------------------------------------------------------------------

@@ -9,13 +9,16 @@ are long tables; candidates are the pairs sharing a token (see
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import matching, text
 from tessera.operators.relational import top_k
 from tessera.session import job_folder
-from tessera.sources.catalog import LEFT_SOURCE, RIGHT_SOURCE, ingest_listings, ingest_matches
+from tessera.sources.catalog import LEFT_SOURCE, RIGHT_SOURCE, ingest_listings, ingest_matches, read_catalogue_csv
 from tessera.sources.tables import Parsed, read_table
 
 
@@ -28,6 +31,21 @@ def ingest_listings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return listing_records(spark, data_dir)
 
 
+def ingest_catalogue_csv(spark: SparkSession, texts: Mapping[str, str], out_dir: str | None = None) -> DataFrame:
+    """One text record per product of several catalogues, each a CSV text at a path.
+
+    For every catalogue its products and malformed lines are written to
+    ``<out_dir>/<source>/lines`` and the counts of good and bad lines to ``<source>/counts``.
+    """
+    out_dir = out_dir or job_folder(spark, "catalogue_csv")
+    products = []
+    for source, path in texts.items():
+        written = read_catalogue_csv(spark, path, source).write(f"{out_dir}/{source}/lines")
+        written.counts().write.parquet(f"{out_dir}/{source}/counts")
+        products.append(written.good)
+    return ingest_listings(reduce(DataFrame.unionByName, products))
+
+
 def listing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     recs = listing_records(spark, data_dir)
     stop = read_table(spark, data_dir, "stopwords")
@@ -153,6 +171,32 @@ def listing_match_curve(spark: SparkSession, data_dir: str, out_dir: str | None
     return matching.threshold_curve(scores, gold_pairs(spark, data_dir), spark)
 
 
+def listing_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, false matches and missed matches at the threshold with the best F-measure.
+
+    Pairs are scored from high thresholds down, each time halved, until no lower threshold
+    can be better, so pairs with low scores are not built."""
+    left, right = _sides(saved_weights(spark, data_dir))
+    binned = lambda scored: scored.select("left_id", "right_id", "score", matching.score_bin(F.col("score")).alias("bin")).checkpoint(eager=True)
+    per_bin = lambda scored: {r["bin"]: r["count"] for r in scored.groupBy("bin").count().collect()}
+    gold = binned(matching.score_pairs(gold_pairs(spark, data_dir), left, right))
+    least, bound, measure = 50, 1, 0
+    while bound > measure:
+        candidates = matching.similar_pairs(left, right, least / 100)
+        scored = binned(matching.score_pairs(candidates, left, right)).where(F.col("bin") >= least)
+        threshold, measure, bound = matching.best_threshold(per_bin(scored), per_bin(gold), least)
+        least //= 2
+
+    known = gold.select("left_id", "right_id", F.lit(True).alias("gold"))
+    false = scored.where(F.col("bin") >= threshold).join(known, ["left_id", "right_id"], "left_anti")
+    outcome = F.when(F.col("bin") >= threshold, "match").otherwise("missed")
+    pairs = false.withColumn("outcome", F.lit("false match")).unionByName(gold.withColumn("outcome", outcome))
+    records = listing_records(spark, data_dir)
+    texts = lambda side: records.select(F.col("record_id").alias(f"{side}_id"), F.col("text").alias(f"{side}_text"))
+    joined = pairs.join(texts("left"), "left_id", "left").join(texts("right"), "right_id", "left")
+    return joined.select("left_id", "right_id", "score", F.lit(threshold / 100).alias("threshold"), "outcome", "left_text", "right_text")
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 # ---------------------------------------------------------------------------

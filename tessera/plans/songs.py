@@ -55,8 +55,11 @@ def song_label_counts(spark, data_dir):
 
 
 def song_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    return split_points(ingest_song_points(spark, data_dir))
+
+
+def split_points(points: DataFrame) -> DataFrame:
     """Shift labels by the global least label, then split 8:1:1 by md5('42:' || point_id)."""
-    points = ingest_song_points(spark, data_dir)
     lo = points.agg(F.min("label").alias("__lo"))
     shifted = points.crossJoin(F.broadcast(lo)).select(
         "point_id", (F.col("label") - F.col("__lo")).alias("label"), "features"
@@ -160,8 +163,9 @@ def reg_residuals(spark, data_dir):
 
 
 def song_year_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Baseline, tuned ridge and interaction models on validation and test."""
-    split = song_split(spark, data_dir).checkpoint(eager=True)
+    """Baseline, tuned ridge and interaction models on validation and test. Points
+    and quarantined lines are written first, and the models read them."""
+    split = split_points(write_song_points(spark, data_dir).good)
     base = lr.moments_by_group(split, "features", "label", "split")
     inter = lr.moments_by_group(split.withColumn("features", lr.interactions(F.col("features"))), "features", "label", "split")
     train = _empty(base, "train")

@@ -27,11 +27,11 @@ def requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_access_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> Parsed:
-    """Write the request table, the quarantine (line_id, raw line) and the counts
-    of good and bad lines under ``out_dir`` (default: a fresh folder in the
+    """Write the requests and the quarantine (line_id, raw line) to ``out_dir/lines`` and
+    the counts of good and bad lines to ``out_dir/counts`` (default: a fresh folder in the
     shared work folder); return the first two as written."""
     out_dir = out_dir or job_folder(spark, "access_log")
-    written = parsed_log(spark, data_dir).write(out_dir)
+    written = parsed_log(spark, data_dir).write(f"{out_dir}/lines")
     written.counts().write.parquet(f"{out_dir}/counts")
     return written
 
@@ -123,6 +123,14 @@ def log_404_top_days(spark, data_dir):
     return reports.not_found_top_days(requests(spark, data_dir), k=5)
 
 
+def log_hourly_requests(spark, data_dir):
+    return reports.hourly_requests(requests(spark, data_dir))
+
+
+def log_host_visits(spark, data_dir):
+    return reports.host_visits(requests(spark, data_dir))
+
+
 def log_404_by_hour(spark, data_dir):
     return reports.not_found_by_hour(requests(spark, data_dir))
 
@@ -288,6 +296,19 @@ LOG_404_BY_HOUR_SQL = PARSED_REQUESTS_SQL + """
 SELECT hour(date_time)::INTEGER AS hour, count(*)::BIGINT AS n FROM requests
 WHERE response_code = 404 GROUP BY 1"""
 
+LOG_HOURLY_REQUESTS_SQL = PARSED_REQUESTS_SQL + """
+SELECT hour(date_time)::INTEGER AS hour, count(*)::BIGINT AS n FROM requests GROUP BY 1"""
+
+LOG_HOST_VISITS_SQL = PARSED_REQUESTS_SQL + """
+, pauses AS (
+  SELECT *, date_time - lag(date_time) OVER (PARTITION BY host ORDER BY date_time, line_id) > INTERVAL 30 MINUTES AS starts FROM requests
+), visits AS (
+  SELECT *, count(*) FILTER (WHERE starts) OVER (PARTITION BY host ORDER BY date_time, line_id ROWS UNBOUNDED PRECEDING) AS visit FROM pauses
+)
+SELECT host, min(date_time) AS started_at, max(date_time) AS ended_at, count(*)::BIGINT AS n_requests,
+       count(DISTINCT endpoint)::BIGINT AS n_endpoints, sum(content_size)::BIGINT AS bytes
+FROM visits GROUP BY host, visit"""
+
 SAMPLE_LOG_LINES_SQL = """
 SELECT line_id, line FROM access_log
 ORDER BY ('0x' || substr(md5('42:' || line_id), 1, 16))::UBIGINT, line_id LIMIT 1000"""

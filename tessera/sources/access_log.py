@@ -84,6 +84,4 @@ def tag_access_log(lines: DataFrame, id_col: str = "line_id", line_col: str = "l
 def parse_access_log(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> Parsed:
     """Split raw log lines into typed requests and quarantined raw lines."""
     tagged = tag_access_log(spread(lines), id_col, line_col)
-    good = tagged.where(F.col("ok")).select(*REQUEST_COLUMNS)
-    bad = tagged.where(~F.col("ok")).select("line_id", "line")
-    return Parsed(good, bad)
+    return Parsed.split(tagged, {c: c for c in REQUEST_COLUMNS}, ["line_id", "line"])

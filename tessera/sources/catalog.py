@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.sources.tables import Parsed
@@ -36,6 +36,20 @@ def ingest_matches(matches: DataFrame, records: DataFrame) -> Parsed:
         .join(right_ids.withColumn("__r", F.lit(True)), "right_id", "left")
         .withColumn("ok", F.coalesce(F.col("__l") & F.col("__r"), F.lit(False)))
     )
-    good = tagged.where("ok").select("left_id", "right_id")
-    bad = tagged.where(~F.col("ok")).select("left_id", "right_id")
-    return Parsed(good, bad)
+    return Parsed.split(tagged, {"left_id": "left_id", "right_id": "right_id"}, ["left_id", "right_id"])
+
+
+CSV_FIELDS = ["record_id", "title", "description", "manufacturer", "price"]
+
+
+def read_catalogue_csv(spark: SparkSession, path: str, source: str) -> Parsed:
+    """The products of a CSV text and its malformed lines.
+
+    Every file starts with a header. Fields are separated by commas and may be quoted, with
+    inner quotes doubled; backslashes and white space are kept. Lines without exactly five
+    fields are quarantined as ``line``.
+    """
+    schema = ", ".join(f"{c} string" for c in [*CSV_FIELDS, "line"])
+    rows = spark.read.schema(schema).csv(path, header=True, quote='"', escape='"', columnNameOfCorruptRecord="line", mode="PERMISSIVE")
+    tagged = rows.withColumn("ok", F.col("line").isNull()).withColumn("source", F.lit(source))
+    return Parsed.split(tagged, {c: c for c in [*CSV_FIELDS, "source"]}, ["source", "line"])

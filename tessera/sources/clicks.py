@@ -25,11 +25,8 @@ def parse_click_lines(lines: DataFrame, id_col: str = "line_id", line_col: str =
         F.col(id_col).alias("line_id"), F.col(line_col).alias("line"), parts.alias("__p"), ok.alias("ok"), parse_barrier()
     )
     tagged = guard_ok(tagged)
-    good = tagged.where("ok").select(
-        "line_id", F.col("__p")[0].cast("double").alias("label"), F.slice("__p", 2, N_FIELDS - 1).alias("fields")
-    )
-    bad = tagged.where(~F.col("ok")).select("line_id", "line")
-    return Parsed(good, bad)
+    fields = F.slice("__p", 2, N_FIELDS - 1)
+    return Parsed.split(tagged, {"line_id": "line_id", "label": F.col("__p")[0].cast("double"), "fields": fields}, ["line_id", "line"])
 
 
 def long_features(wide: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:

@@ -36,8 +36,5 @@ def parse_series(lines: DataFrame, length: int = 240, id_col: str = "series_id",
         parse_barrier(),
     )
     tagged = guard_ok(tagged)
-    good = tagged.where("ok").select(
-        F.col("__p")[0].cast("int").alias("x"), F.col("__p")[1].cast("int").alias("y"), F.col("__s").alias("series")
-    )
-    bad = tagged.where(~F.col("ok")).select("series_id", "line")
-    return Parsed(good, bad)
+    x, y = (F.col("__p")[i].cast("int") for i in (0, 1))
+    return Parsed.split(tagged, {"x": x, "y": y, "series": F.col("__s")}, ["series_id", "line"])

@@ -24,8 +24,5 @@ def parse_points(lines: DataFrame, n_features: int = 12, id_col: str = "point_id
         F.col(id_col).alias("point_id"), line.alias("line"), values.alias("__v"), ok.alias("ok"), parse_barrier()
     )
     tagged = guard_ok(tagged)
-    good = tagged.where("ok").select(
-        "point_id", F.col("__v")[0].alias("label"), F.slice("__v", 2, n_features).alias("features")
-    )
-    bad = tagged.where(~F.col("ok")).select("point_id", "line")
-    return Parsed(good, bad)
+    features = F.slice("__v", 2, n_features)
+    return Parsed.split(tagged, {"point_id": "point_id", "label": F.col("__v")[0], "features": features}, ["point_id", "line"])

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -12,27 +13,32 @@ from pyspark.sql import functions as F
 class Parsed:
     """Result of parsing raw records: typed rows and the quarantined raw rows.
 
-    ``good`` and ``bad`` are two filters over one tagged DataFrame, so every
-    input row lands in exactly one of them.
+    ``good`` and ``bad`` are two filters over the ``tagged`` rows, which hold the columns of
+    both, so every input row lands in exactly one of them.
     """
 
     good: DataFrame
     bad: DataFrame
+    tagged: DataFrame
+
+    @classmethod
+    def split(cls, rows: DataFrame, good: Mapping[str, str | Column], bad: Sequence[str]) -> "Parsed":
+        """Divide rows by their flag ``ok``. ``good`` gives the typed columns, which are only
+        evaluated for good rows, and ``bad`` names the raw ones."""
+        typed = [(F.col(c) if isinstance(c, str) else F.when(F.col("ok"), c)).alias(name) for name, c in good.items()]
+        tagged = rows.select("ok", *typed, *(F.when(~F.col("ok"), F.col(c)).alias(c) for c in bad if c not in good))
+        return cls(tagged.where("ok").select(*good), tagged.where(~F.col("ok")).select(*bad), tagged)
 
     def write(self, out_dir: str) -> "Parsed":
-        """Write the typed rows to ``out_dir/good`` and the quarantine to
-        ``out_dir/quarantine``, which must not exist yet; return both as read
-        back from the files."""
-        spark = self.good.sparkSession
-        self.good.write.parquet(f"{out_dir}/good")
-        self.bad.write.parquet(f"{out_dir}/quarantine")
-        return Parsed(spark.read.parquet(f"{out_dir}/good"), spark.read.parquet(f"{out_dir}/quarantine"))
+        """Write both kinds of rows to ``out_dir``, which must not exist yet, in one pass
+        with a folder for each; return them as read back from the files."""
+        self.tagged.write.partitionBy("ok").parquet(out_dir)
+        tagged = self.tagged.sparkSession.read.schema(self.tagged.schema).parquet(out_dir)
+        return Parsed(tagged.where("ok").select(*self.good.columns), tagged.where(~F.col("ok")).select(*self.bad.columns), tagged)
 
     def counts(self) -> DataFrame:
         """Rows per outcome: ``status`` ('good' or 'bad'), ``n``."""
-        good = self.good.agg(F.count(F.lit(1)).alias("n")).select(F.lit("good").alias("status"), "n")
-        bad = self.bad.agg(F.count(F.lit(1)).alias("n")).select(F.lit("bad").alias("status"), "n")
-        return good.unionByName(bad).where(F.col("n") > 0)
+        return self.tagged.groupBy(F.when(F.col("ok"), "good").otherwise("bad").alias("status")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def parse_barrier() -> "F.Column":

@@ -109,16 +109,46 @@ def test_unseen_values_are_dropped(spark, sf_medium):
     assert enc.count() == clicks.click_split(spark, sf_medium).count()
 
 
-@pytest.mark.parametrize("partials", [10**9, 0], ids=["collected", "shuffled"])
-def test_distributed_descent_equals_single_task(spark, sf_medium, monkeypatch, partials):
+def test_descent_does_not_depend_on_blocks_and_tasks(spark, sf_medium, monkeypatch):
     oh = clicks.onehot(spark, sf_medium)
     train = clicks._onehot_training(oh).where("split = 'train'")
     params = [(10.0, 1e-6), (1.0, 1e-3)]
-    single = ctr.logistic_descent(train, oh.size, params, 4)
-    monkeypatch.setattr(ctr, "ROWS_PER_TASK", 300)
-    monkeypatch.setattr(ctr, "MAX_DRIVER_PARTIALS", partials)
-    spread = ctr.logistic_descent(train, oh.size, params, 4)
-    assert np.allclose(single, spread, rtol=1e-10, atol=1e-13)
+    few = ctr.logistic_descent(train, oh.size, params, 4)
+    monkeypatch.setattr(ctr, "TASK_ROWS", 300)
+    many = ctr.logistic_descent(train, oh.size, params, 4)
+    assert np.allclose(few, many, rtol=1e-10, atol=1e-13)
+
+
+def test_grid_search_equals_numpy(spark, sf_medium):
+    iters = 8
+    g = clicks.hashed_grid(clicks.parsed_clicks(spark, sf_medium).good, iters=iters)
+    data = g.data.toPandas()
+    x = np.zeros((len(data), clicks.BUCKETS + 1))
+    x[:, -1] = 1
+    for row, (idx, val) in enumerate(zip(data.idx, data.val)):
+        x[row, idx] = val
+    y, train, held = data.label.to_numpy(), (data.split == "train").to_numpy(), (data.split == "validation").to_numpy()
+    losses = []
+    for c, (step, reg) in enumerate(clicks.GRID):
+        v = np.zeros(x.shape[1])
+        v[-1] = 1
+        for t in range(1, iters + 1):
+            eta = step / np.sqrt(t)
+            with np.errstate(over="ignore"):
+                v = v * (1 - eta * reg) - eta * (1 / (1 + np.exp(-x[train] @ v)) - y[train]) @ x[train] / train.sum()
+        assert np.allclose(g.weights[c], v, rtol=1e-8, atol=1e-10)
+        p = 1 / (1 + np.exp(-np.clip(x[held] @ v, -20, 20)))
+        losses.append(-np.mean(y[held] * np.log(p) + (1 - y[held]) * np.log(1 - p)))
+    assert np.allclose(g.losses, losses) and g.best == np.argmin(losses)
+
+
+def test_click_model_beats_the_click_rate_and_writes_the_quarantine(spark, sf_medium, tmp_path):
+    loss = {(r.model, r.split): r.log_loss for r in clicks.click_model(spark, sf_medium).collect()}
+    assert all(loss["hashed", s] < loss["baseline", s] for s in ("validation", "test"))
+    written = clicks.write_clicks(spark, sf_medium, str(tmp_path / "clicks"))
+    parsed = clicks.parsed_clicks(spark, sf_medium)
+    assert sorted(written.bad.collect()) == sorted(parsed.bad.collect()) != []
+    assert written.good.count() == parsed.good.count()
 
 
 def test_join_descent_equals_broadcast_descent(spark, sf_small, monkeypatch):
@@ -134,14 +164,11 @@ def test_join_descent_equals_broadcast_descent(spark, sf_small, monkeypatch):
 def test_onehot_plans_beyond_broadcast_bound(spark, sf_small, monkeypatch):
     # Both paths run the same few steps; the equality does not depend on their number.
     monkeypatch.setattr(clicks, "ONEHOT_ITERS", 3)
-    clicks._FITTED.clear()
     small_fit = {(r.feature_id, r.value): r.weight for r in clicks.ctr_logistic_fit(spark, sf_small).collect()}
     small_p = {r.line_id: r.p for r in clicks.ctr_validation_scores(spark, sf_small).collect()}
-    clicks._FITTED.clear()
     monkeypatch.setattr(ctr, "MAX_BROADCAST_WEIGHTS", 10)
     big_fit = {(r.feature_id, r.value): r.weight for r in clicks.ctr_logistic_fit(spark, sf_small).collect()}
     big_p = {r.line_id: r.p for r in clicks.ctr_validation_scores(spark, sf_small).collect()}
-    clicks._FITTED.clear()
     assert big_fit.keys() == small_fit.keys()
     assert all(abs(big_fit[k] - small_fit[k]) < 1e-9 for k in small_fit)
     assert big_p.keys() == small_p.keys() and all(abs(big_p[k] - small_p[k]) < 1e-9 for k in small_p)

@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 from tessera.operators import recommend as rec
 from tessera.plans import films
 from tessera.sources.ratings import clean_ratings, merge_ratings
+from tessera.sources.ratings_table import RatingsTable
 from tests.oracle import assert_same
 
 CASES = [
@@ -83,19 +84,33 @@ def test_models_beat_mean(spark, data_root):
     assert recs.groupBy("user_id").agg(F.max("rank").alias("m"), F.count("*").alias("c")).where("m != c").count() == 0
 
 
-def test_written_table_and_upserts(spark, sf_medium):
-    import tempfile
-
+def test_a_merge_rewrites_only_its_buckets(spark, sf_medium, tmp_path):
     raw = spark.read.parquet(f"{sf_medium}/ratings.parquet")
-    first, later = raw.randomSplit([0.7, 0.3], seed=11)
-    table = tempfile.mkdtemp(prefix="tessera-ratings-")
-    v0 = films.write_current_ratings(first, table)
-    v1 = films.upsert_ratings(spark, v0, later, table, 1)
-    v2 = films.upsert_ratings(spark, v1, later, table, 2)
-    key = ["user_id", "film_id", "rating", "rated_at"]
-    want = sorted(clean_ratings(raw).select(*key).collect())
-    assert sorted(spark.read.parquet(v1).select(*key).collect()) == want
-    assert sorted(spark.read.parquet(v2).select(*key).collect()) == want
+    few = raw.where("user_id = 7").limit(1).withColumn("rating", F.lit(2.0)).withColumn("rated_at", F.lit("2030-01-01").cast("timestamp_ntz"))
+    table = RatingsTable(spark, str(tmp_path / "ratings"), buckets=8)
+    table.merge(raw.where("film_id % 3 = 0"))
+    table.merge(raw.where("film_id % 3 > 0"))
+    before = set(table.read().inputFiles())
+    for _ in range(2):
+        table.merge(few)
+        got = table.read()
+        assert sorted(got.collect()) == sorted(clean_ratings(raw.unionByName(few)).collect())
+    kept = before & set(got.inputFiles())
+    assert len({f.split("bucket=")[1][0] for f in kept}) == 7
+
+
+def test_rating_and_film_lines(spark, tmp_path):
+    # Made-up lines with each kind of fault.
+    good = ["1::10::3.5::99", "-2::11::4::99", "1::10::3.5::99", "3::12::1e0::"]
+    bad = ["1::10::::99", "1::10::nan::99", "1::10::3", "1::10::3::9::9", "x::10::3::9", "1::1.5::3::9", "1::10::3d::9", "", "1::10::1e999::9"]
+    for name, lines in (("r", good + bad), ("f", ["10::A: B:: the \"return\" é ::Drama|War", "11::::x", "no film"])):
+        spark.createDataFrame([(x,) for x in lines], "value string").write.text(str(tmp_path / name))
+    out = films.rated_titles(spark, str(tmp_path / "r"), str(tmp_path / "f"), str(tmp_path / "out"))
+    title = 'A: B:: the "return" é '
+    want = [(1, 10, 3.5, title), (1, 10, 3.5, title), (-2, 11, 4.0, ""), (3, 12, 1.0, None)]
+    assert sorted(map(tuple, out.collect()), key=str) == sorted(want, key=str)
+    written = spark.read.parquet(str(tmp_path / "out"))
+    assert sorted(r.value for r in written.where("not ok").collect()) == sorted(bad)
 
 
 def test_parallel_rank_fits_equal_sequential(spark, sf_medium):
@@ -116,3 +131,38 @@ def test_rec_rmse_matches_its_predictions(spark, sf_medium):
         want = math.sqrt(((part["rating"] - part["prediction"]) ** 2).mean())
         assert got[split][0] == len(part)
         assert got[split][1] == pytest.approx(want, rel=1e-9)
+
+
+def _best(c, model, users, more_than, k):
+    """Recommendations from predictions for all unrated pairs."""
+    rows = c.split.toPandas()
+    support = rows.groupby("film_id").size()
+    fitting = support[support > more_than].index
+    rated = rows.groupby("user_id")["film_id"].agg(set)
+    pairs = [(int(u), int(f)) for u in users for f in fitting if f not in rated[u]]
+    scored = rec.predict(model, c.split.sparkSession.createDataFrame(pairs, "user_id long, film_id int")).toPandas()
+    scored = scored.sort_values(["user_id", "prediction", "film_id"], ascending=[True, False, True])
+    return scored.groupby("user_id").head(k)
+
+
+@pytest.mark.parametrize("film_block", [100_000, 100])
+def test_blocks_give_the_best_of_all_predictions(spark, sf_medium, monkeypatch, film_block):
+    monkeypatch.setattr(rec, "FILM_BLOCK", film_block)
+    c = films.choose_rank(spark, sf_medium, ranks=(4,))
+    users = sorted(r.user_id for r in c.split.where("split = 'train'").select("user_id").distinct().collect())[:30]
+    asked = spark.createDataFrame([(u,) for u in [*users, users[0], -5]], "user_id long")
+    got = rec.recommend(c.best_model, asked, c.split, rec.qualifying_films(c.split, 5), 7).toPandas().sort_values(["user_id", "rank"])
+    want = _best(c, c.best_model, users, 5, 7)
+    assert got["user_id"].tolist() == want["user_id"].tolist()
+    assert got["prediction"].to_numpy() == pytest.approx(want["prediction"].to_numpy(), abs=1e-5)
+    assert (got["film_id"].to_numpy() == want["film_id"].to_numpy()).mean() > 0.99  # but for near ties
+
+
+def test_new_users_get_films_they_have_not_rated(spark, sf_medium, monkeypatch, tmp_path):
+    monkeypatch.setattr(films, "MIN_SUPPORT", 10)
+    raw = spark.read.parquet(f"{sf_medium}/ratings.parquet")
+    new = raw.where("user_id % 20 = 0").withColumn("user_id", -1 - F.col("user_id"))
+    out = films.recommend_to_new_users(raw.where("user_id % 20 != 0"), new, spark.read.parquet(f"{sf_medium}/films.parquet"), str(tmp_path / "new"))
+    assert out.select("user_id").distinct().count() == new.where("rating is not null").select("user_id").distinct().count()
+    assert out.join(new.where("rating is not null"), ["user_id", "film_id"]).isEmpty()
+    assert spark.read.parquet(str(tmp_path / "new" / "errors")).first().test_rmse > 0

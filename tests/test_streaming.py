@@ -4,8 +4,9 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.plans import films, streams, weblog
+from tessera.plans import clicks, films, streams, weblog
 from tessera.streaming import access_log as logs
+from tessera.streaming import clicks as cstream
 from tessera.streaming import ratings as rstream
 
 
@@ -107,3 +108,32 @@ def test_registered_streams_equal_batch(spark, sf_small):
     assert got.count() == weblog.requests(spark, sf_small).count()
     fs = {r.film_id: r.n_ratings for r in streams.film_stats_stream(spark, sf_small).collect()}
     assert fs == {r.film_id: r.n_ratings for r in films.film_rating_stats(spark, sf_small).collect()}
+
+
+def test_a_growing_folder_is_read_once(spark, sf_small, tmp_path):
+    lines = spark.read.parquet(f"{sf_small}/access_log.parquet")
+    folder = str(tmp_path / "access_log.parquet")
+    lines.where("line_id % 2 = 0").write.parquet(folder)
+    first = streams.access_log_stream_ingest(spark, str(tmp_path)).count()
+    lines.where("line_id % 2 = 1").write.mode("append").parquet(folder)
+    got = streams.access_log_stream_ingest(spark, str(tmp_path))
+    want = weblog.requests(spark, sf_small)
+    assert 0 < first < want.count() and _rows(got, ["line_id"]) == _rows(want, ["line_id"])
+    assert len({f.rsplit("/", 2)[1] for f in got.inputFiles()}) > 1
+
+
+def test_each_click_line_is_scored_once(spark, sf_small, tmp_path):
+    lines = spark.read.parquet(f"{sf_small}/click_log.parquet")
+    grid = clicks.hashed_grid(clicks.parsed_clicks(spark, sf_small).good, grid=((1.0, 1e-6),), iters=5)
+    clicks.save_model(spark, grid.weights[0], str(tmp_path / "model"))
+    weights = clicks.load_model(spark, str(tmp_path / "model"))
+    assert (weights == grid.weights[0]).all()
+    src, state = _stage(spark, lines, 3, "line_id"), str(tmp_path / "state")
+    score = lambda good: clicks.score_lines(good, weights)
+    cstream.score_stream(spark, src, state, score, max_files_per_trigger=1, once=True)
+    _drop_last_commit(state)
+    cstream.score_stream(spark, src, state, score, max_files_per_trigger=1)
+    parsed = clicks.parsed_clicks(spark, sf_small)
+    cols = ["line_id", "label", "split", "probability"]
+    assert _rows(cstream.scored_lines(spark, state), cols) == _rows(score(parsed.good), cols)
+    assert _rows(cstream.quarantined_lines(spark, state), ["line_id", "line"]) == _rows(parsed.bad, ["line_id", "line"])

@@ -137,7 +137,7 @@ def test_unknown_match_ids_are_quarantined(spark, sf_small):
     from tessera.sources.catalog import ingest_matches
 
     out = tempfile.mkdtemp(prefix="tessera-matches-")
-    written = ingest_matches(pairs, recs).write(out)
+    written = ingest_matches(pairs, recs).write(f"{out}/pairs")
     assert [tuple(r) for r in written.bad.collect()] == [("L-missing", "R-missing")]
     assert written.good.count() == spark.read.parquet(f"{sf_small}/listing_matches.parquet").distinct().count()
 
@@ -161,3 +161,40 @@ def test_scores_on_a_bin_edge_fall_into_the_upper_bin(spark):
 def test_word_counts_are_written(spark, sf_small, tmp_path):
     out = words.word_counts(spark, sf_small, str(tmp_path / "counts"))
     assert out.count() == spark.read.parquet(str(tmp_path / "counts")).count() > 0
+
+
+def test_catalogues_from_csv_text(spark, tmp_path):
+    # Made-up products; two lines have too few or too many fields.
+    text = [
+        '"id","name","description","manufacturer","price"',
+        '"1","a, ""b"" \\"," two  ","",',
+        '"2",,"x","Y","3"',
+        '"2",,"x","Y","3"',
+        '"3","too few"',
+        '"4","a","b","c","d","e"',
+    ]
+    (tmp_path / "b.csv").write_text("\n".join(text) + "\n")
+    got = matching.ingest_catalogue_csv(spark, {"b": str(tmp_path / "b.csv")}, str(tmp_path / "out"))
+    assert sorted(map(tuple, got.collect())) == [("1", "b", 'a, "b" \\  two   '), ("2", "b", " x Y")]
+    bad = spark.read.parquet(str(tmp_path / "out" / "b" / "lines")).where("not ok")
+    assert sorted(r.line for r in bad.collect()) == text[4:]
+    counts = {r.status: r.n for r in spark.read.parquet(str(tmp_path / "out" / "b" / "counts")).collect()}
+    assert counts == {"good": 3, "bad": 2}
+
+
+def test_match_pairs_equal_a_choice_from_all_scores(spark, sf_medium, odd_dir):
+    for folder in (sf_medium, odd_dir):
+        scores = matching.er_similarity_join(spark, folder).toPandas()
+        gold = set(map(tuple, matching.gold_pairs(spark, folder).collect()))
+        score = {(a, b): s for a, b, s in scores.itertuples(index=False)}
+        hundredths = {p: int(round(s, 9) * 1e9 + 0.5) // 10_000_000 for p, s in score.items()} | {p: 0 for p in gold if p not in score}
+        curve = {r.threshold: 2 * r.tp / max(2 * r.tp + r.fp + r.fn, 1) for r in matching.listing_match_curve(spark, folder).collect()}
+        best = max(curve, key=lambda t: (curve[t], t))
+        predicted = {p for p, k in hundredths.items() if k >= round(100 * best)}
+        got = matching.listing_match_pairs(spark, folder).toPandas()
+        assert set(got["threshold"]) == {best}
+        for outcome, want in (("match", gold & predicted), ("false match", predicted - gold), ("missed", gold - predicted)):
+            part = got[got["outcome"] == outcome]
+            assert set(zip(part["left_id"], part["right_id"])) == want and len(part) == len(want)
+        assert all(abs(score.get((r.left_id, r.right_id), 0) - r.score) < 1e-9 for r in got.itertuples())
+        assert got["left_text"].notna().all()

@@ -8,6 +8,8 @@ from tests.oracle import assert_same
 CASES = [
     ("access_log_ingest", weblog.ACCESS_LOG_INGEST_SQL),
     ("log_quarantine_counts", weblog.LOG_QUARANTINE_COUNTS_SQL),
+    ("log_hourly_requests", weblog.LOG_HOURLY_REQUESTS_SQL),
+    ("log_host_visits", weblog.LOG_HOST_VISITS_SQL),
     ("log_size_stats", weblog.LOG_SIZE_STATS_SQL),
     ("log_status_counts", weblog.LOG_STATUS_COUNTS_SQL),
     ("log_status_share", weblog.LOG_STATUS_SHARE_SQL),
@@ -34,7 +36,7 @@ def test_reports_match_sql(spark, sf_medium, name, sql):
     assert_same(getattr(weblog, name)(spark, sf_medium), sql, sf_medium)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:6], ids=[c[0] for c in CASES[:6]])
+@pytest.mark.parametrize("name,sql", CASES[:8], ids=[c[0] for c in CASES[:8]])
 def test_reports_match_sql_on_odd_rows(spark, odd_dir, name, sql):
     assert_same(getattr(weblog, name)(spark, odd_dir), sql, odd_dir)
 
@@ -97,7 +99,8 @@ def test_ingest_writes_requests_and_quarantine(spark, odd_dir):
     lines = spark.read.parquet(f"{odd_dir}/access_log.parquet")
     counts = {r.status: r.n for r in written.counts().collect()}
     assert counts["good"] + counts["bad"] == lines.count()
-    assert spark.read.parquet(f"{out}/quarantine").columns == ["line_id", "line"]
+    assert spark.read.parquet(f"{out}/lines").where("not ok and line is null").isEmpty()
+    assert written.bad.columns == ["line_id", "line"]
     ids = written.good.select("line_id").unionByName(written.bad.select("line_id"))
     assert ids.distinct().count() == lines.count()
 
