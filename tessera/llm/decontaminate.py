@@ -151,8 +151,8 @@ def _automata(items: DataFrame, item: str, text: str) -> Iterator[ItemAutomaton]
 _FOUND = pa.list_(pa.struct([("from", pa.int64()), ("to", pa.int64())]))
 
 
-def find_passages(docs: DataFrame, items: DataFrame, *, text: str = "text", item: str = "item_id", item_text: str = "text") -> DataFrame:
-    """Add ``leak``, a struct of ``n_words``, ``spans`` (word positions from, to) and
+def find_passages(docs: DataFrame, items: DataFrame, *, text: str = "text", item: str = "item_id", item_text: str = "text", into: str = "leak") -> DataFrame:
+    """Add the column ``into``, a struct of ``n_words``, ``spans`` (word positions from, to) and
     ``items`` (ids of the items found, as strings) to every document.
 
     Null texts have no words. An item without words never occurs; an item
@@ -161,7 +161,7 @@ def find_passages(docs: DataFrame, items: DataFrame, *, text: str = "text", item
     spark = docs.sparkSession
     ship_package(spark)
     shape = "struct<n_words:bigint,spans:array<struct<from:bigint,to:bigint>>,items:array<string>>"
-    marked = docs.withColumn("leak", F.lit(None).cast(shape))
+    marked = docs.withColumn(into, F.lit(None).cast(shape))
     for i, automaton in enumerate(_automata(items, item, item_text)):
         if i:
             marked = marked.checkpoint()
@@ -170,7 +170,7 @@ def find_passages(docs: DataFrame, items: DataFrame, *, text: str = "text", item
         def scan(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 leaks = []
-                for value, earlier in zip(batch.column(text), batch.column("leak")):
+                for value, earlier in zip(batch.column(text), batch.column(into)):
                     words = normal_words(value.as_py())
                     spans, found = shared.value.matches(words)
                     before = earlier.as_py() or {"spans": [], "items": []}
@@ -178,7 +178,7 @@ def find_passages(docs: DataFrame, items: DataFrame, *, text: str = "text", item
                     names = sorted({*before["items"], *(x for x in found if x is not None)})
                     leaks.append({"n_words": len(words), "spans": [{"from": a, "to": b} for a, b in spans], "items": names})
                 kind = pa.struct([("n_words", pa.int64()), ("spans", _FOUND), ("items", pa.list_(pa.string()))])
-                columns = [pa.array(leaks, kind) if n == "leak" else c for n, c in zip(batch.schema.names, batch.columns)]
+                columns = [pa.array(leaks, kind) if n == into else c for n, c in zip(batch.schema.names, batch.columns)]
                 yield pa.RecordBatch.from_arrays(columns, batch.schema.names)
 
         marked = marked.mapInArrow(scan, marked.schema)
@@ -206,8 +206,8 @@ def cut_words(text: str, spans: list[tuple[int, int]]) -> str:
     return "".join([*kept, text[at:]])
 
 
-def _n_hit() -> F.Column:
-    return F.aggregate("leak.spans", F.lit(0).cast("long"), lambda s, x: s + x["to"] - x["from"])
+def _n_hit(leak: str = "leak") -> F.Column:
+    return F.aggregate(f"{leak}.spans", F.lit(0).cast("long"), lambda s, x: s + x["to"] - x["from"])
 
 
 def clean(docs: DataFrame, items: DataFrame, *, text: str = "text", n_chars: str = "n_chars") -> DataFrame:
@@ -217,16 +217,16 @@ def clean(docs: DataFrame, items: DataFrame, *, text: str = "text", n_chars: str
     (over ``MAX_COVERAGE`` of its words) is dropped. Clean documents pass
     unchanged.
     """
-    marked = find_passages(docs, items, text=text).where(_n_hit() <= MAX_COVERAGE * F.col("leak.n_words"))
+    marked = find_passages(docs, items, text=text, into="__leak").where(_n_hit("__leak") <= MAX_COVERAGE * F.col("__leak.n_words"))
 
     @F.pandas_udf("string")
     def cut(texts: pd.Series, spans: pd.Series) -> pd.Series:
         return pd.Series([cut_words(t, [(s["from"], s["to"]) for s in found]) for t, found in zip(texts, spans)])
 
-    leaked = marked.where(F.size("leak.spans") > 0).withColumn(text, cut(text, "leak.spans"))
+    leaked = marked.where(F.size("__leak.spans") > 0).withColumn(text, cut(text, "__leak.spans"))
     if n_chars in docs.columns:
         leaked = leaked.withColumn(n_chars, F.length(text).cast(docs.schema[n_chars].dataType))
-    return marked.where(F.size("leak.spans") == 0).unionByName(leaked).drop("leak")
+    return marked.where(F.size("__leak.spans") == 0).unionByName(leaked).drop("__leak")
 
 
 def contamination(spark: SparkSession, data_dir: str) -> DataFrame:

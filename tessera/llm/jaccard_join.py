@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.shingles import mix, shingle_set
-from tessera.llm.storage import saved
+from tessera.llm.storage import discard, saved
 from tessera.session import default_parallelism, ship_package
 from tessera.sources.tables import read_table
 
@@ -136,13 +136,14 @@ def group_similar(docs: DataFrame, *, words: int, similarity: float, key: str =
         .select("signature", "node", "lo")
         .distinct()
     )
-    placed = described.select("key", "text_hash", "node", "n_shingles")
     nodes = saved(
         described.where("signatures is not null")
         .groupBy("node")
         .agg(F.first("n_shingles").alias("size"), F.first("profile").alias("profile"), F.first("small").alias("small"), F.min("text_hash").alias("text_hash"))
         .join(shared.select("node").distinct(), "node", "left_semi")
     )
+    placed = saved(described.select("key", "text_hash", "node", "n_shingles"))
+    discard(described)
     linked = _linked(texts, shared, nodes, words, round(similarity * 100))
     smallest = placed.where("node is not null").groupBy("node").agg(F.min("key").alias("first"))
     grouped = smallest.join(linked, "node", "left").withColumn("label", F.coalesce("label", "node"))
@@ -326,7 +327,7 @@ def _linked(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, p
     pairs = saved(firsts.join(side("a"), "a").join(side("b"), "b").mapInArrow(near, "a long, b long"))
     links = _similar(texts, nodes, pairs, words, percent)
     labels = components(links)
-    limit = 0
+    limit, rest = 0, None
     while True:
 
         def compare(batches: Iterator[pa.RecordBatch], limit: int = limit) -> Iterator[pa.RecordBatch]:
@@ -334,7 +335,8 @@ def _linked(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, p
                 found, more = _partners(block, percent, limit) if limit else (_connecting(block, percent), True)
                 if found:
                     a, b = np.array(found, np.int64).T
-                    yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.array(np.full(len(a), more))], ["a", "b", "more"])
+                    same = np.full(len(a), block.column("block")[0].as_py()), np.full(len(a), more)
+                    yield pa.RecordBatch.from_arrays([pa.array(x) for x in (a, b, *same)], ["a", "b", "block", "more"])
 
         whole = Window.partitionBy("signature")
         # Signatures shared by the same sets are one group.
@@ -349,22 +351,28 @@ def _linked(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, p
         )
         group = Window.partitionBy("group")
         own, other = F.floor((F.col("place") - 1) / BLOCK), F.col("other")
-        blocks = (
+        places = (
             groups.select("*", F.row_number().over(group.orderBy("node")).alias("place"), F.count("node").over(group).alias("n"))
             .select("*", F.explode(F.sequence(F.lit(0), F.floor((F.col("n") - 1) / BLOCK))).alias("other"))
             .select("node", "label", F.xxhash64("group", F.least(own, other), F.greatest(own, other)).alias("block"), (own > other).alias("upper"))
-            .join(nodes.select("node", "size", "profile", "small"), "node")
+        )
+        if rest is not None:
+            places = places.join(rest, "block", "left_semi")
+        blocks = (
+            places.join(nodes.select("node", "size", "profile", "small"), "node")
             .repartition("block")
             .sortWithinPartitions("block")
         )
-        found = saved(blocks.mapInArrow(compare, "a long, b long, more boolean"))
+        found = saved(blocks.mapInArrow(compare, "a long, b long, block long, more boolean"))
         if found.isEmpty():
             return labels
         new = _similar(texts, nodes, saved(found.select("a", "b").distinct()), words, percent)
         if not new.isEmpty():
             links = saved(links.union(new))
             labels = components(links)
-        if found.where("more").isEmpty():
+        # Blocks that returned all their possible pairs, or had none, are done.
+        rest = found.where("more").select("block").distinct()
+        if rest.isEmpty():
             return labels
         limit = limit * GROWTH or PARTNERS
 

@@ -78,6 +78,10 @@ def _long(value: int) -> str:
     return "(-9223372036854775807L - 1L)" if value == -(1 << 63) else f"{value}L"
 
 
+#: What sharding adds to a record's key.
+COLUMNS = ("size", "text_crc32", "law", "shard", "slot", "grown_shard")
+
+
 def shard_by_bytes(docs: DataFrame, shards: int, *, key: str = "doc_id", text: str = "text", carry: tuple[str, ...] = ()) -> DataFrame:
     """Place every record in one of ``shards`` shards of near-equal bytes.
 

@@ -98,6 +98,9 @@ def surrogate(kind: str, value: str, key: bytes, attempt: int = 0) -> str:
         local += "a" * (attempt // ROOM)
         place = "EXAMPLE.ORG" if domain.isupper() else "example.org"
         return f"{permute(local, key, tweak + domain.lower())}@{place}"
+    if kind != "ip":
+        # When all replacements of a short format are taken, the format grows.
+        value += "0" * (attempt // ROOM)
     if kind == "secret":
         return permute(value, key, tweak, [HEX[value.upper() == value]])
     if kind == "ip":
@@ -200,8 +203,9 @@ def pseudonymize(docs: DataFrame, secret: str, *, text: str = "text") -> DataFra
     """Replace personal data in ``text`` and add ``replaced``, the kinds of the
     values replaced in text order.
 
-    Null and empty texts stay as they are, as do texts without such data. All
-    other columns and repeated rows are kept. Telephone, card and id numbers,
+    Null and empty texts stay as they are, as do texts without such data. A very long
+    text with more values than its formats can replace gets longer surrogates. A column
+    ``replaced`` of the input is overwritten. All other columns and repeated rows are kept. Telephone, card and id numbers,
     secrets and addresses stay distinct across the whole corpus, and so do names
     unless a surrogate equals another name in the same text.
     """

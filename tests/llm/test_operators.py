@@ -46,9 +46,11 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(docs):
 
 
 def test_shards_hold_the_documents(spark, docs):
-    rows = corpus_pipeline.sharding_stage(spark, docs.drop("size"), "")
-    assert {"shard", "slot"} < set(rows.columns)
+    rows = corpus_pipeline.sharding_stage(spark, docs, "")
+    assert {"shard", "slot", "size"} < set(rows.columns)
     own = ["doc_id", "text", "lang", "source", "n_chars", "node"]
+    sizes = Counter(r.input_size for r in rows.collect())
+    assert sizes == Counter(r.size for r in docs.collect())
     assert Counter(map(tuple, rows.select(own).collect())) == Counter(map(tuple, docs.select(own).collect()))
 
 
@@ -269,3 +271,22 @@ def test_main_text_of_pages(spark):
     got = [r.main_text for r in html_blocks.extract(made).orderBy("page_id").collect()]
     assert got[0] == got[4] == "Big & small\nOne two three\nFour <"
     assert got[1:3] == ["", ""]
+
+
+def test_surrogates_of_many_short_numbers_end():
+    numbers = [f"+1 {i // 100:02d} {i % 100:02d}" for i in range(6000)]
+    text, kinds = surrogates.replace_entities(" , ".join(numbers), b"key")
+    new = text.split(" , ")
+    assert len(kinds) == len(set(new)) == 6000 and not set(new) & set(numbers)
+
+
+def test_pipeline_takes_documents_with_any_columns(spark, tmp_path):
+    texts = [prose(60, i) for i in range(40)] + [prose(60, 1), None, ""]
+    docs = documents(spark, texts)
+    for name in ("id", "hash", "size", "shard", "leak", "n", "label"):
+        docs = docs.withColumn(name, F.lit(name))
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    spark.createDataFrame([(i, 1, 0) for i in range(30)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    spark.createDataFrame([("b", prose(20, 3))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    assert rows and {(r.id, r.hash, r.input_size, r.input_shard, r.leak) for r in rows} == {("id", "hash", "size", "shard", "leak")}
