@@ -1,10 +1,11 @@
 """Quality by perplexity under a modified Kneser-Ney model of trusted text.
 
-The model predicts each word from the two before it. Counts over trusted text
+The model predicts each word from the one before it. Counts over trusted text
 are kept in tables that grow with it; joins between the tables of neighbouring
 orders give every n-gram its interpolated probability. The log probability of a
-text is a sum of weights of its n-grams, so one join with the n-grams counted
-per document scores all documents. A document is rejected when its perplexity is
+text is a sum of weights of its n-grams. Those of the commonest ones are added up
+where the text is read. The others that the model may know, by a Bloom filter, are
+counted per document and joined with the rest of the table. A document is rejected when its perplexity is
 above a quantile of trusted documents of its language that the model has not seen.
 """
 
@@ -21,11 +22,15 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.storage import keys_beside, saved
+from tessera.llm.storage import discard, keys_beside, saved
 from tessera.session import ship_package
 from tessera.sources.tables import read_table
 
-ORDER = 3
+ORDER = 2
+#: Longer n-grams than single words are kept if trusted text has them so often.
+MIN_COUNT = 2
+#: Weights that every task gets, and the largest Bloom filter of all others, in bits.
+COMMON, FILTER_BITS = 500_000, 1 << 30
 #: The model of all trusted text, for languages with too little of their own.
 POOLED = ""
 #: Trusted documents per language from which it gets its own model and threshold.
@@ -40,6 +45,8 @@ MIN_WORDS = 6
 SHORT_WORDS = 64
 #: N-grams that a Python worker hands over at a time.
 BATCH_GRAMS = 500_000
+#: Texts that are split into words at a time.
+TEXTS = 500
 
 #: Characters of scripts that don't put spaces between words stand alone.
 _ALONE = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
@@ -76,6 +83,12 @@ def text_grams(texts: list[str | None], models: list[str]) -> Iterator[np.ndarra
         yield np.stack(rows)[:, ORDER - 1 :].view(np.int64)
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), TEXTS):
+            yield batch.slice(start, TEXTS)
+
+
 def _levels(order: int) -> list[str]:
     """Columns that name an n-gram, its context and those of its shorter endings."""
     return [f"{kind}{k}" for k in range(order, 0, -1) for kind in ("gram", "context")]
@@ -91,7 +104,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
     waiting: dict[str, list[np.ndarray]] = {}
     sizes: dict[str, int] = {}
-    for batch in batches:
+    for batch in _parts(batches):
         models = batch.column("model").to_pylist()
         for model, grams in zip(models, text_grams(batch.column("text").to_pylist(), models)):
             waiting.setdefault(model, []).append(np.stack([row for k in range(ORDER, 0, -1) for row in (grams[k, 1:], grams[k - 1, :-1])]))
@@ -103,39 +116,69 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield counted(model, parts)
 
 
-def _document_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def counted(parts: list[tuple[int, np.ndarray, np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-        doc = np.repeat([p[0] for p in parts], [len(p[1]) for p in parts])
-        return pa.RecordBatch.from_arrays([pa.array(doc, pa.int64()), *(pa.array(np.concatenate([p[i] for p in parts])) for i in (1, 2, 3))], ["doc", "gram", "n", "words"])
-
-    waiting, size = [], 0
-    for batch in batches:
-        texts, models = batch.column("text").to_pylist(), batch.column("model").to_pylist()
-        for doc, grams in zip(batch.column("doc").to_pylist(), text_grams(texts, models)):
-            words = grams.shape[1] - 1
-            ids, n = np.unique(np.concatenate((grams[0, 1:], grams[1:].ravel())), return_counts=True)
-            waiting.append((doc, ids, n.astype(np.int32), np.where(ids == grams[0, 0], words, 0).astype(np.int32)))
-            size += len(ids)
-            if size >= BATCH_GRAMS:
-                yield counted(waiting)
-                waiting, size = [], 0
-    if waiting:
-        yield counted(waiting)
+class Weights:
+    """The commonest n-grams' weights, and which other n-grams have one."""
+
+    def __init__(self, weights: DataFrame):
+        rows = weights.count()
+        common = weights.orderBy(F.desc("n"), "gram").limit(COMMON).select("gram", "weight").toArrow().sort_by("gram")
+        self.grams, self.values = (common.column(c).to_numpy() for c in ("gram", "weight"))
+        self.bits = min(FILTER_BITS, 1 << max(10, (16 * max(rows - COMMON, 0)).bit_length()))
+        self.filter = np.zeros(self.bits >> 6, np.int64)
+        if rows > COMMON:
+            places = F.explode(F.array(*(F.shiftrightunsigned("gram", s).bitwiseAND(F.lit(self.bits - 1)) for s in (0, 32))))
+            words = weights.select(places.alias("at")).groupBy(F.shiftright("at", 6).alias("word"))
+            set_bits = words.agg(F.bit_or(F.expr("shiftleft(1L, int(at & 63))")).alias("bits")).toArrow()
+            self.filter[set_bits["word"].to_numpy()] = set_bits["bits"].to_numpy()
+
+    def split(self, grams: np.ndarray, n: np.ndarray) -> tuple[float, np.ndarray]:
+        """The sum of the common n-grams' weights, and which others may have one."""
+        if not len(self.grams):
+            return 0.0, np.zeros(len(grams), bool)
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        common = self.grams[at] == grams
+        maybe = ~common
+        for shift in (0, 32):
+            place = (grams.view(np.uint64) >> np.uint64(shift)).view(np.int64) & (self.bits - 1)
+            maybe &= (self.filter[place >> 6] >> (place & 63)) & 1 == 1
+        return float(self.values[at[common]] @ n[common]), maybe
+
+
+def _document_grams(texts: DataFrame, weights: Weights) -> DataFrame:
+    """For each text one row with ``log_p``, what its common n-grams add, and its ``words``,
+    and one with ``n`` for each other n-gram that may have a weight."""
+    shared = texts.sparkSession.sparkContext.broadcast(weights)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _parts(batches):
+            texts, models = batch.column("text").to_pylist(), batch.column("model").to_pylist()
+            rows = []
+            for doc, found in zip(batch.column("doc").to_pylist(), text_grams(texts, models)):
+                ids, n = np.unique(np.concatenate((found[0, 1:], found[1:].ravel())), return_counts=True)
+                log_p, maybe = shared.value.split(ids, n)
+                # The row of the text itself gets an id of its own, so that such rows spread.
+                first = np.array([doc]), np.zeros(1, np.int64), np.array([log_p]), np.array([found.shape[1] - 1])
+                more = ids[maybe], n[maybe], np.zeros(maybe.sum()), np.zeros(maybe.sum(), np.int64)
+                rows.append((np.full(1 + maybe.sum(), doc), *(np.concatenate(x) for x in zip(first, more))))
+            if rows:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in zip(*rows)], ["doc", "gram", "n", "log_p", "words"])
+
+    return texts.select("doc", "text", "model").mapInArrow(count, "doc long, gram long, n long, log_p double, words long")
 
 
 def estimate(counts: DataFrame) -> DataFrame:
     """Weights of n-grams under interpolated modified Kneser-Ney smoothing.
 
     ``counts`` has ``model``, the columns of ``_levels`` and ``n``. Returns ``gram``,
-    ``likelier`` and ``left``. A text's log probability is their sum over all its
-    n-grams: each order adds what the context leaves to the lower order and, for
-    an n-gram that was seen, how much likelier it is than that alone. Lower orders
+    ``likelier``, ``left`` and ``n``, how common it is. A text's log probability is the sum of both
+    over all its n-grams: each order adds what the context leaves to the lower order and, for
+    an n-gram that was kept, how much likelier it is than that alone. Lower orders
     count the distinct words before an n-gram in place of its occurrences.
     """
     levels = [counts]
     for order in range(ORDER - 1, 0, -1):
         levels.append(saved(levels[-1].groupBy("model", *_levels(order)).agg(F.count(F.lit(1)).alias("n"))))
-    lower, out = None, None
+    lower, out, used = None, None, []
     for order, level in enumerate(reversed(levels), 1):
         gram, context = f"gram{order}", f"context{order}"
         times = [F.greatest(F.sum((F.col("n") == i).cast("double")), F.lit(0.5)).alias(f"t{i}") for i in (1, 2, 3, 4)]
@@ -145,18 +188,24 @@ def estimate(counts: DataFrame) -> DataFrame:
         discounts = saved(level.groupBy("model").agg(*times, (1 / (F.count(F.lit(1)) + 1)).alias("even")).select("model", "even", *cut))
         d = F.when(F.col("n") == 1, F.col("d1")).when(F.col("n") == 2, F.col("d2")).otherwise(F.col("d3"))
         own = level.join(discounts, "model").withColumn("d", d)
-        left = saved(own.groupBy(context).agg(F.sum("n").alias("total"), (F.sum("d") / F.sum("n")).alias("backoff"), F.first("even").alias("even")))
-        own = own.drop("even").join(left, context)
+        # A context leaves to the lower order what it doesn't give to the n-grams kept.
+        kept = F.col("n") >= (MIN_COUNT if order > 1 else 1)
+        given = F.sum(F.when(kept, F.col("n") - F.col("d")).otherwise(0.0))
+        left = saved(own.groupBy(context).agg(F.sum("n").alias("total"), (1 - given / F.sum("n")).alias("backoff"), F.first("even").alias("even")))
+        own = own.where(kept).drop("even").join(left, context)
         if lower is None:
             own = own.withColumn("shorter", F.col("even"))
         else:
             own = own.join(lower.select(F.col("gram").alias(f"gram{order - 1}"), F.col("p").alias("shorter")), f"gram{order - 1}")
         rest = F.col("backoff") * F.col("shorter")
-        lower = saved(own.select(F.col(gram).alias("gram"), ((F.col("n") - F.col("d")) / F.col("total") + rest).alias("p"), rest.alias("rest")))
+        lower = saved(own.select(F.col(gram).alias("gram"), ((F.col("n") - F.col("d")) / F.col("total") + rest).alias("p"), rest.alias("rest"), "n"))
         base = F.col("backoff") * F.col("even") if order == 1 else F.col("backoff")
-        for part in (lower.select("gram", F.log(F.col("p") / F.col("rest")).alias("likelier"), F.lit(0.0).alias("left")), left.select(F.col(context).alias("gram"), F.lit(0.0).alias("likelier"), F.log(base).alias("left"))):
+        for part in (lower.select("gram", F.log(F.col("p") / F.col("rest")).alias("likelier"), F.lit(0.0).alias("left"), "n"), left.select(F.col(context).alias("gram"), F.lit(0.0).alias("likelier"), F.log(base).alias("left"), F.col("total").alias("n"))):
             out = part if out is None else out.unionByName(part)
-    return out.groupBy("gram").agg(F.sum("likelier").alias("likelier"), F.sum("left").alias("left"))
+        used += [discounts, left, lower]
+    weights = saved(out.groupBy("gram").agg(F.sum("likelier").alias("likelier"), F.sum("left").alias("left"), F.max("n").alias("n")))
+    discard(*levels[1:], *used)
+    return weights
 
 
 def _held_out(key: str) -> Column:
@@ -201,13 +250,15 @@ def score(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str
         learned, asked = learned.unionByName(every), asked.unionByName(extra)
 
     per_task = learned.where(~_held_out("key")).select("text", "model").mapInArrow(_count_batches, ", ".join(["model string", *(f"{c} long" for c in _levels(ORDER)), "n long"]))
-    weights = estimate(saved(per_task.groupBy("model", *_levels(ORDER)).agg(F.sum("n").alias("n"))))
+    counts = saved(per_task.groupBy("model", *_levels(ORDER)).agg(F.sum("n").alias("n")))
+    weights = estimate(counts)
+    discard(counts)
 
-    weights = weights.select("gram", (F.col("likelier") + F.col("left")).alias("weight"))
     asked = asked.withColumn("text_hash", F.xxhash64(F.col("text").isNull(), "text")).withColumn("doc", F.xxhash64("key", "text_hash", "model"))
-    grams = asked.select("doc", "text", "model").mapInArrow(_document_batches, "doc long, gram long, n int, words int")
+    weights = weights.select("gram", (F.col("likelier") + F.col("left")).alias("weight"), "n")
+    added = F.col("log_p") + F.when(F.col("n") > 0, F.col("n") * F.col("weight")).otherwise(0.0)
     # Rows that were repeated whole add to the same sums.
-    sums = grams.join(weights, "gram", "left").groupBy("doc").agg(F.sum(F.col("n") * F.col("weight")).alias("log_p"), F.sum("words").alias("all_words"))
+    sums = _document_grams(asked, Weights(weights)).join(weights.drop("n"), "gram", "left").groupBy("doc").agg(F.sum(F.coalesce(added, "log_p")).alias("log_p"), F.sum("words").alias("all_words"))
     rows = asked.drop("text")
     sums = sums.join(rows.groupBy("doc").agg(F.count(F.lit(1)).alias("copies")), "doc")
     long_enough = F.col("n_words") >= MIN_WORDS

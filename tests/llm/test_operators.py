@@ -110,6 +110,14 @@ def test_repeated_words_are_unlike_prose(spark):
     assert got[0].threshold <= max(r.perplexity for r in got[:500])
 
 
+def test_rare_ngrams_count_like_common_ones(spark, monkeypatch):
+    made = documents(spark, [prose(80, i, 60) for i in range(60)])
+    score = lambda: [r.perplexity for r in kneser_ney.score(made, made.where("doc_id < 40").select("doc_id")).orderBy("doc_id").collect()]
+    every = score()
+    monkeypatch.setattr(kneser_ney, "COMMON", 20)
+    assert np.allclose(score(), every, rtol=1e-9)
+
+
 def test_model_probabilities_add_up_to_one(spark):
     texts = [prose(50, i, 40) for i in range(5)]
     names = kneser_ney._levels(kneser_ney.ORDER)
@@ -124,8 +132,8 @@ def test_model_probabilities_add_up_to_one(spark):
         # The word never seen stands for all others; the last column is the end sign.
         for word, at in [*((w, -2) for w in words), ("new", -2), ("new", -1)]:
             grams = next(kneser_ney.text_grams([f"{context} {word}" if at == -2 else context], ["en"]))
-            seen = [weights.get(int(grams[k, at]), (0, 0))[0] for k in range(1, 4)]
-            total += np.exp(sum(seen) + sum(weights.get(int(grams[k, at - 1]), (0, 0))[1] for k in range(3)))
+            seen = [weights.get(int(grams[k, at]), (0, 0))[0] for k in range(1, kneser_ney.ORDER + 1)]
+            total += np.exp(sum(seen) + sum(weights.get(int(grams[k, at - 1]), (0, 0))[1] for k in range(kneser_ney.ORDER)))
         assert np.isclose(total, 1, atol=1e-6)
 
 
