@@ -337,6 +337,22 @@ def mean_log_loss(scored: DataFrame, p: str = "p", label: str = "label") -> Data
     return scored.agg(F.avg(log_loss_term(F.col(p), F.col(label))).alias("log_loss"))
 
 
+def shifted_fields(lines: DataFrame, order: str) -> DataFrame:
+    """Add ``other``, the ``fields`` of the next line by ``order``; the last line gets those of the first."""
+    numbered = ordered_prefix(lines, [order], index_col="__at")
+    before = numbered.select(F.pmod(F.col("__at") - 1, F.lit(max(lines.count(), 1))).alias("__at"), F.col("fields").alias("other"))
+    return numbered.join(before, "__at").drop("__at")
+
+
+def importance(lines: DataFrame, weights: np.ndarray, buckets: int) -> DataFrame:
+    """Log loss of a model over hashed features when one field at a time takes the value of
+    another line: ``(feature_id, log_loss)``. ``lines`` come from :func:`shifted_fields`."""
+    changed = F.transform("fields", lambda v, i: F.when(i == F.col("feature_id"), F.col("other")[i]).otherwise(v))
+    each = lines.withColumn("feature_id", F.explode(F.sequence(F.lit(0), F.size("fields") - 1))).withColumn("fields", changed)
+    scored = score(hashed_features(each, buckets), weights, ["feature_id", "label"])
+    return scored.groupBy("feature_id").agg(F.avg(log_loss_term(F.col("p"), F.col("label"))).alias("log_loss"))
+
+
 def roc_curve(scored: DataFrame) -> DataFrame:
     """One point per row by falling ``p`` (ties by ``line_id``): ``rank``,
     ``fpr`` and ``tpr`` from running counts; null rates for a missing class."""

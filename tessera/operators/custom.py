@@ -13,11 +13,13 @@ from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.pandas.types import to_arrow_type
 
 from tessera.session import ship_package
 
@@ -54,21 +56,39 @@ def merge_aggregate(
     salts: int = AGGREGATE_SALTS,
 ) -> DataFrame:
     """Fold the ``value`` column per key with an associative, commutative
-    ``merge(a, b)``; ``returns`` is a scalar or array type.
+    ``merge(a, b)``; ``returns`` is a scalar or array type, also that of ``value``.
 
-    A grouped pandas UDF has no partial phase, so the fold runs in two
-    levels: first per key and salt (rows spread by a hash over ``salts``
-    groups), then per key over the salted partial results. A key holding a
-    large share of the rows is thereby folded by ``salts`` tasks.
+    A grouped pandas UDF has no partial phase, so the fold runs in three levels: per key
+    within each Arrow batch, before anything is shuffled; per key and salt, which spreads
+    the tasks' results over ``salts`` groups; and per key. So not even a key whose
+    rows are all equal brings its rows into one group.
     """
     ship_package(df.sparkSession)
-
-    @pandas_udf(returns)
+    value_type = returns if isinstance(returns, T.DataType) else T._parse_datatype_string(returns)
+    rows = df.select(*keys, F.col(value).cast(value_type).alias(value))
+
+    def fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first: dict[str, int] = {}
+            merged: list = []
+            row_keys = zip(*[batch.column(k).to_pylist() for k in keys]) if keys else [()] * batch.num_rows
+            places: list[int] = []
+            for i, (key, v) in enumerate(zip(row_keys, batch.column(value).to_pylist())):
+                at = first.setdefault(repr(key), len(merged))
+                if at == len(merged):
+                    merged.append(v)
+                    places.append(i)
+                else:
+                    merged[at] = merge(merged[at], v)
+            kept = [batch.column(k).take(pa.array(places, pa.int64())) for k in keys]
+            yield pa.RecordBatch.from_arrays([*kept, pa.array(merged, to_arrow_type(value_type))], [*keys, value])
+
+    @pandas_udf(value_type)
     def fold(values: pd.Series) -> Any:
         return functools.reduce(merge, values.tolist())
 
-    salted = df.withColumn("__salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salts)))
-    first = salted.groupBy(*keys, "__salt").agg(fold(F.col(value)).alias("__part"))
+    partial = rows.mapInArrow(fold_batches, rows.schema).withColumn("__salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
+    first = partial.groupBy(*keys, "__salt").agg(fold(F.col(value)).alias("__part"))
     return first.groupBy(*keys).agg(fold(F.col("__part")).alias(value))
 
 

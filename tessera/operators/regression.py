@@ -8,7 +8,8 @@ error and candidate comparison afterwards is exact arithmetic on those
 moments. A 500-step fit costs one scan of the data instead of 500.
 
 Partial moments are computed per Arrow batch with NumPy inside the tasks
-and summed by ``Summarizer`` (a JVM aggregate with partial merging).
+and summed by ``Summarizer`` (a JVM aggregate with partial merging) in two
+levels, so that no task receives a matrix from every task of the scan.
 """
 
 from __future__ import annotations
@@ -27,6 +28,9 @@ from pyspark.sql import types as T
 from tessera.functions.numeric import array_dot
 from tessera.session import ship_package
 
+# Sums of the first level for each group; the second adds up this many matrices at most.
+FIRST_SUMS = 1_000
+
 
 @dataclass
 class Moments:
@@ -63,7 +67,7 @@ def moments_by_group(df: DataFrame, features: str, label: str, group: str | None
     """``{group value: Moments}`` with a constant 1 appended to the features.
 
     Each task folds its Arrow batches into one packed row per group; the
-    packed rows are summed element-wise by one aggregate.
+    packed rows are summed element-wise, first for every ``FIRST_SUMS``-th task.
     """
     ship_package(df.sparkSession)
     gcol = F.col(group).cast("string") if group else F.lit("all")
@@ -85,7 +89,9 @@ def moments_by_group(df: DataFrame, features: str, label: str, group: str | None
             yield pd.DataFrame({"__g": list(acc), "__packed": [v.tolist() for v in acc.values()]})
 
     partial = staged.mapInPandas(fold, schema)
-    summed = partial.groupBy("__g").agg(Summarizer.sum(array_to_vector("__packed")).alias("s")).collect()
+    tasks = partial.select("__g", array_to_vector("__packed").alias("s"), F.pmod(F.spark_partition_id(), F.lit(FIRST_SUMS)).alias("__part"))
+    first = tasks.groupBy("__g", "__part").agg(Summarizer.sum(F.col("s")).alias("s"))
+    summed = first.groupBy("__g").agg(Summarizer.sum(F.col("s")).alias("s")).collect()
     out = {}
     for row in summed:
         s = row["s"].toArray()
@@ -115,14 +121,25 @@ def plain_descent(m: Moments, iters: int) -> list[tuple[int, float, np.ndarray]]
 def ridge_descent(m: Moments, iters: int, step: float, reg: float) -> np.ndarray:
     """Weights then intercept, from weights 0 and intercept 1:
     ``v <- v (1 - eta reg) - eta (G v - b) / n`` with ``eta = step / sqrt(t)``.
-    The intercept is penalised like the weights. Divergence is not an error."""
-    v = np.zeros(m.d)
-    v[-1] = 1.0
+    The intercept is penalised like the weights. Divergence is not an error.
+
+    Along an eigenvector of ``G`` a step multiplies the distance from the optimum by
+    ``1 - eta a``, ``a`` being the eigenvalue over ``n`` plus ``reg``. All steps together
+    are the product of these factors, so a fit that first diverges and then
+    shrinks again isn't swamped by the rounding errors of its largest values.
+    """
+    values, vectors = np.linalg.eigh(m.xtx)
+    eta = step / np.sqrt(np.arange(1, iters + 1))
+    start = vectors[-1]  # of weights 0 and intercept 1
+    pull = vectors.T @ m.xty / m.n
+    a = np.maximum(values, 0.0) / m.n + reg
     with np.errstate(all="ignore"):
-        for t in range(1, iters + 1):
-            eta = step / np.sqrt(t)
-            v = v * (1.0 - eta * reg) - eta * (m.xtx @ v - m.xty) / m.n
-    return v
+        left = np.prod(1.0 - np.outer(eta, a), axis=0)
+        # Nearly flat directions: 1 - left would cancel.
+        flat = a * eta.max(initial=0.0) < 0.5
+        gone = np.where(flat, -np.expm1(np.log1p(-np.outer(eta, np.where(flat, a, 0.0))).sum(axis=0)), 1.0 - left)
+        reached = np.where(a > 0, gone / np.where(a > 0, a, 1.0), eta.sum())
+        return vectors @ (start * left + pull * reached)
 
 
 def ridge_candidates(m: Moments, iters: int, params: Sequence[tuple[float, float]]) -> list[np.ndarray]:

@@ -90,6 +90,18 @@ def approx_daily_hosts(log: DataFrame, rsd: float = 0.01) -> DataFrame:
     return _day(log).groupBy("day").agg(F.approx_count_distinct("host", rsd).cast("bigint").alias("hosts"))
 
 
+def host_retention(log: DataFrame) -> DataFrame:
+    """Of the hosts first seen on a day, how many sent a request so many days later.
+
+    Each host is first reduced to its distinct days, so a busy one has few rows. All hosts
+    of a first day were there on that day, so its count is the largest and the whole.
+    """
+    days = _day(log).select("host", "day").distinct()
+    since = days.withColumn("first_day", F.min("day").over(Window.partitionBy("host")))
+    counts = since.groupBy("first_day", F.date_diff("day", "first_day").alias("days_later")).agg(F.count(F.lit(1)).alias("hosts"))
+    return counts.withColumn("share", F.col("hosts") / F.max("hosts").over(Window.partitionBy("first_day")))
+
+
 def daily_requests_per_host(log: DataFrame) -> DataFrame:
     """Requests div distinct hosts per day, computed in one aggregate."""
     agg = _day(log).groupBy("day").agg(

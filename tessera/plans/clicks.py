@@ -225,6 +225,16 @@ def ctr_holdout_loss(spark, data_dir):
     return spark.createDataFrame([(model, base)], "model_loss double, baseline_loss double")
 
 
+def click_feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much worse the best hashed model predicts the test lines when one of their
+    features takes the value of the next line."""
+    good = parsed_clicks(spark, data_dir).good
+    g = hashed_grid(good)
+    test = _split(good).where(F.col("split") == "test").select("line_id", "label", "fields")
+    losses = ctr.importance(ctr.shifted_fields(test, "line_id"), g.weights[g.best], BUCKETS)
+    return losses.withColumn("model_loss", F.lit(_split_losses(g, "test")[0]).cast("double"))
+
+
 def click_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Select step and regularisation on validation, then report the hashed
     model and the click-rate baseline on validation and test. The parsed lines

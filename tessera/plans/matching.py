@@ -171,8 +171,9 @@ def listing_match_curve(spark: SparkSession, data_dir: str, out_dir: str | None
     return matching.threshold_curve(scores, gold_pairs(spark, data_dir), spark)
 
 
-def listing_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matches, false matches and missed matches at the threshold with the best F-measure.
+def _judged_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
+    """Matches, false matches and missed matches at the threshold with the best F-measure,
+    and that threshold in hundredths.
 
     Pairs are scored from high thresholds down, each time halved, until no lower threshold
     can be better, so pairs with low scores are not built."""
@@ -190,13 +191,37 @@ def listing_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     known = gold.select("left_id", "right_id", F.lit(True).alias("gold"))
     false = scored.where(F.col("bin") >= threshold).join(known, ["left_id", "right_id"], "left_anti")
     outcome = F.when(F.col("bin") >= threshold, "match").otherwise("missed")
-    pairs = false.withColumn("outcome", F.lit("false match")).unionByName(gold.withColumn("outcome", outcome))
+    return false.withColumn("outcome", F.lit("false match")).unionByName(gold.withColumn("outcome", outcome)), threshold
+
+
+def listing_match_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matches, false matches and missed matches at the threshold with the best F-measure,
+    with the texts of both records."""
+    pairs, threshold = _judged_pairs(spark, data_dir)
     records = listing_records(spark, data_dir)
     texts = lambda side: records.select(F.col("record_id").alias(f"{side}_id"), F.col("text").alias(f"{side}_text"))
     joined = pairs.join(texts("left"), "left_id", "left").join(texts("right"), "right_id", "left")
     return joined.select("left_id", "right_id", "score", F.lit(threshold / 100).alias("threshold"), "outcome", "left_text", "right_text")
 
 
+def catalogue_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One list of products from both catalogues, each with the offers that belong to it.
+
+    Every record of the right catalogue joins the left record it matches best, the one with
+    the smaller id on ties; right records without a match are products of their own."""
+    fields = ["source", "title", "description", "manufacturer", "price"]
+    records = read_table(spark, data_dir, "listings").dropDuplicates(["record_id"]).select(F.col("record_id").alias("product_id"), *fields)
+    left, right = records.where(F.col("source") == LEFT_SOURCE), records.where(F.col("source") == RIGHT_SOURCE)
+    pairs, _ = _judged_pairs(spark, data_dir)
+    linked = pairs.where(F.col("outcome") != "missed").join(left.select(F.col("product_id").alias("left_id")), "left_id", "left_semi")
+    best = F.min(F.struct((-F.round("score", 9)).alias("order"), "left_id"))["left_id"]
+    joined = linked.groupBy("right_id").agg(best.alias("product_id")).join(right.select(F.col("product_id").alias("right_id")), "right_id", "left_semi").checkpoint(eager=True)
+    offers = joined.groupBy("product_id").agg(F.sort_array(F.collect_list("right_id")).alias("offers"))
+    alone = right.join(joined.select(F.col("right_id").alias("product_id")), "product_id", "left_anti")
+    products = left.unionByName(alone).join(offers, "product_id", "left")
+    return products.select("product_id", *fields, F.coalesce("offers", F.array().cast("array<string>")).alias("offers"))
+
+
 # ---------------------------------------------------------------------------
 # DuckDB statements of the same results.
 # ---------------------------------------------------------------------------

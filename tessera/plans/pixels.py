@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import pca
 from tessera.operators import series as ts
+from tessera.operators.surroundings import local_correlation
 from tessera.sources.pixels import parse_series
 from tessera.session import job_folder
 from tessera.sources.tables import Parsed, read_table
@@ -53,6 +54,11 @@ def series_high_variance(spark, data_dir):
     return raw.select("x", "y", ts.population_std(F.col("series")).alias("std")).where(F.col("std") > STD_THRESHOLD)
 
 
+def pixel_local_correlation(spark, data_dir):
+    """How closely each pixel follows those next to it, which shows where active cells lie."""
+    return local_correlation(ingest_pixel_series(spark, data_dir))
+
+
 def series_range(spark, data_dir):
     raw = ingest_pixel_series(spark, data_dir)
     s = ts.fractional_change(F.col("series"))
@@ -216,6 +222,13 @@ SERIES_FRACTIONAL_CHANGE_SQL = PIXEL_SERIES_SQL + "SELECT x, y, s AS series FROM
 SERIES_HIGH_VARIANCE_SQL = PIXEL_SERIES_SQL + """
 SELECT x, y, sqrt(list_sum(list_transform(series, lambda v: (v - list_avg(series)) ^ 2)) / len(series)) AS std
 FROM good WHERE sqrt(list_sum(list_transform(series, lambda v: (v - list_avg(series)) ^ 2)) / len(series)) > 100"""
+PIXEL_LOCAL_CORRELATION_SQL = PIXEL_SERIES_SQL + """
+, centred AS (SELECT x, y, list_min(series) < list_max(series) AS varies, list_transform(series, lambda v: v - list_avg(series)) AS c FROM good)
+, pairs AS (
+  SELECT a.x, a.y, list_inner_product(a.c, b.c) / sqrt(list_inner_product(a.c, a.c) * list_inner_product(b.c, b.c)) AS r
+  FROM centred a JOIN centred b ON b.x BETWEEN a.x - 1 AND a.x + 1 AND b.y BETWEEN a.y - 1 AND a.y + 1 AND (a.x, a.y) <> (b.x, b.y)
+  WHERE a.varies AND b.varies)
+SELECT x, y, count(r)::INTEGER AS n_neighbours, avg(r) AS mean_correlation FROM good LEFT JOIN pairs USING (x, y) GROUP BY x, y"""
 PCA_CENTER_SQL = PIXEL_SERIES_SQL + """
 , e AS (SELECT x, y, (generate_subscripts(s, 1) - 1) AS pos, unnest(s) AS v FROM scaled)
 , m AS (SELECT pos, avg(v) AS mu FROM e GROUP BY pos)

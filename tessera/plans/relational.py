@@ -44,10 +44,9 @@ def scan_text_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scan_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A generated range 0..N-1, N the number of prose lines, with its sum and
-    the sum of its multiples of 7."""
-    n = read_table(spark, data_dir, "book_lines").count()
-    ids = spark.range(0, n)
+    """The ids of the prose lines as a column of values: their number, their sum and the
+    sum of the multiples of 7 among them."""
+    ids = read_table(spark, data_dir, "book_lines").select(F.col("line_id").cast("long").alias("id"))
     return ids.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum("id").alias("total"),
@@ -277,7 +276,7 @@ WITH cleaned AS (
 SCAN_TEXT_LINES_SQL = "SELECT line AS value FROM book_lines"
 SCAN_VALUES_SQL = """
 SELECT count(*)::BIGINT AS n, sum(id)::BIGINT AS total, sum(CASE WHEN id % 7 = 0 THEN id ELSE 0 END)::BIGINT AS multiples_of_7
-FROM (SELECT range AS id FROM range((SELECT count(*) FROM book_lines)))"""
+FROM (SELECT line_id AS id FROM book_lines)"""
 PROJECT_COLUMNS_SQL = "SELECT line_id, length(line)::INTEGER AS n_chars, line || 's' AS plural, line_id * 2 AS twice_id FROM book_lines"
 FILTER_ROWS_SQL = weblog.PARSED_REQUESTS_SQL + """
 SELECT line_id, host, endpoint, response_code FROM requests WHERE response_code >= 400 AND method = 'GET'"""

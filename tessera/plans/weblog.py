@@ -91,6 +91,10 @@ def log_daily_hosts(spark, data_dir):
     return reports.daily_hosts(requests(spark, data_dir))
 
 
+def log_host_retention(spark, data_dir):
+    return reports.host_retention(requests(spark, data_dir))
+
+
 def log_approx_daily_hosts(spark, data_dir):
     return reports.approx_daily_hosts(requests(spark, data_dir))
 
@@ -262,6 +266,13 @@ SELECT count(DISTINCT host)::BIGINT AS n FROM requests"""
 LOG_DAILY_HOSTS_SQL = PARSED_REQUESTS_SQL + """
 SELECT CAST(date_time AS DATE) AS day, count(DISTINCT host)::BIGINT AS hosts FROM requests GROUP BY 1"""
 
+LOG_HOST_RETENTION_SQL = PARSED_REQUESTS_SQL + """
+, days AS (SELECT DISTINCT host, CAST(date_time AS DATE) AS day FROM requests)
+, firsts AS (SELECT host, min(day) AS first_day FROM days GROUP BY host)
+, sizes AS (SELECT first_day, count(*) AS size FROM firsts GROUP BY first_day)
+SELECT first_day, (day - first_day)::INTEGER AS days_later, count(*)::BIGINT AS hosts, count(*) / any_value(size) AS share
+FROM days JOIN firsts USING (host) JOIN sizes USING (first_day) GROUP BY first_day, day"""
+
 LOG_DAILY_REQUESTS_PER_HOST_SQL = PARSED_REQUESTS_SQL + """
 SELECT CAST(date_time AS DATE) AS day, (count(*) // count(DISTINCT host))::BIGINT AS avg_requests
 FROM requests GROUP BY 1"""

@@ -1,3 +1,5 @@
+import hashlib
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -142,6 +144,30 @@ def test_grid_search_equals_numpy(spark, sf_medium):
     assert np.allclose(g.losses, losses) and g.best == np.argmin(losses)
 
 
+def test_feature_importance_equals_encoding_changed_lines(spark, sf_small, monkeypatch):
+    monkeypatch.setattr(clicks, "HASHED_ITERS", 5)
+    monkeypatch.setattr(clicks.hashed_grid, "__defaults__", (clicks.GRID, 5))
+    g = clicks.hashed_grid(clicks.parsed_clicks(spark, sf_small).good)
+    w = g.weights[g.best]
+    lines = clicks.split_lines(spark, sf_small).where("split = 'test'").orderBy("line_id").collect()
+
+    def loss(fields):
+        total = 0.0
+        for line, values in zip(lines, fields):
+            keys = {v + str(i) for i, v in enumerate(values)}
+            margin = w[-1] + sum(w[int(hashlib.md5(k.encode()).hexdigest(), 16) % clicks.BUCKETS] for k in keys)
+            p = 1 / (1 + np.exp(-np.clip(margin, -20, 20)))
+            total -= np.log(p if line.label else 1 - p)
+        return total / len(lines)
+
+    got = {r.feature_id: r for r in clicks.click_feature_importance(spark, sf_small).collect()}
+    assert sorted(got) == list(range(39))
+    own = [line.fields for line in lines]
+    for f in (0, 7, 38):
+        changed = [[*v[:f], own[(i + 1) % len(own)][f], *v[f + 1 :]] for i, v in enumerate(own)]
+        assert got[f].log_loss == pytest.approx(loss(changed)) and got[f].model_loss == pytest.approx(loss(own))
+
+
 def test_click_model_beats_the_click_rate_and_writes_the_quarantine(spark, sf_medium, tmp_path):
     loss = {(r.model, r.split): r.log_loss for r in clicks.click_model(spark, sf_medium).collect()}
     assert all(loss["hashed", s] < loss["baseline", s] for s in ("validation", "test"))

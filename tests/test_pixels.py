@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import pca
 from tessera.operators import series as ts
+from tessera.operators.surroundings import local_correlation
 from tessera.plans import pixels
 from tests.oracle import assert_same
 
@@ -15,6 +16,7 @@ CASES = [
     ("series_sum_by_phase", pixels.SERIES_SUM_BY_PHASE_SQL),
     ("series_sum_by_block", pixels.SERIES_SUM_BY_BLOCK_SQL),
     ("series_linear_map", pixels.SERIES_LINEAR_MAP_SQL),
+    ("pixel_local_correlation", pixels.PIXEL_LOCAL_CORRELATION_SQL),
     ("pca_center", pixels.PCA_CENTER_SQL),
     ("pca_column_means", pixels.PCA_COLUMN_MEANS_SQL),
     ("pca_covariance", pixels.PCA_COVARIANCE_SQL),
@@ -132,3 +134,14 @@ def test_series_mean_is_outside_the_per_sample_function(spark):
     plan = df.select(ts.fractional_change(F.col("s")).alias("f"))._jdf.queryExecution().optimizedPlan().toString()
     # The mean appears once, as the value that the outer function is given.
     assert plan.count("aggregate(") == 1 and plan.index("array((aggregate(") < plan.index("try_divide" if "try_divide" in plan else "lambda")
+
+
+def test_local_correlation_of_constant_lonely_and_distant_pixels(spark):
+    up, down, flat = [1.0, 2.0, 4.0], [-2.0, -4.0, -8.0], [3.0, 3.0, 3.0]
+    rows = [(-1, 0, up), (0, 0, down), (0, 1, flat), (1, 1, up), (40, 40, up), (2**31 - 1, -(2**31), up)]
+    pixels_ = spark.createDataFrame(rows, "x int, y int, series array<double>")
+    for side in (1, 2, 32):
+        got = {(r.x, r.y): (r.n_neighbours, r.mean_correlation) for r in local_correlation(pixels_, side).collect()}
+        assert len(got) == len(rows)
+        assert got[-1, 0] == (1, pytest.approx(-1)) and got[0, 0] == (2, pytest.approx(-1)) and got[1, 1] == (1, pytest.approx(-1))
+        assert got[0, 1] == got[40, 40] == got[2**31 - 1, -(2**31)] == (0, None)

@@ -88,6 +88,14 @@ def test_merge_aggregate_splits_a_hot_key(spark):
     assert out == {1: sum(range(0, 5000, 3)), 0: sum(i for i in range(5000) if i % 3)}
 
 
+def test_merge_aggregate_folds_equal_rows_before_the_shuffle(spark):
+    df = spark.range(0, 4000, numPartitions=4).select(F.lit(None).cast("string").alias("k"), F.lit(2).cast("long").alias("v"))
+    longest = lambda a, b: [a[0] + b[0], max(a[1], b[1])]
+    pairs = df.select("k", F.array("v", F.lit(1).cast("long")).alias("v"))
+    out = custom.merge_aggregate(pairs, ["k"], "v", longest, "array<long>").collect()
+    assert [(r.k, list(r.v)) for r in out] == [(None, [8000, 1])]
+
+
 def test_row_function_as_predicate(spark):
     df = spark.createDataFrame([("a",), ("bbb",)], "s string")
     longer = custom.row_function(lambda s: s.str.len() > 1, "boolean")

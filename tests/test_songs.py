@@ -1,3 +1,5 @@
+from decimal import Decimal, localcontext
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -79,11 +81,43 @@ def test_models_beat_baseline(spark, sf_medium):
         assert out[("interactions", s)] < out[("baseline", s)]
 
 
-def test_step_sweep_reports_divergence(spark, sf_medium):
-    rows = songs.reg_step_sweep(spark, sf_medium).collect()
-    assert {(r.step, r.iterations) for r in rows} == {(1e-5, 500), (1e-5, 5), (10.0, 500), (10.0, 5)}
-    big = [r.val_rmse for r in rows if r.step == 10.0 and r.iterations == 500][0]
-    assert not np.isfinite(big) or big > 1e6
+def _exact_descent(m, iters, step, reg):
+    """The same steps with 120 decimal digits, so that rounding can't grow."""
+    with localcontext() as context:
+        context.prec = 120
+        number = np.vectorize(lambda x: Decimal(float(x)), otypes=[object])
+        g, b, v = number(m.xtx), number(m.xty), number(np.eye(m.d)[-1])
+        for t in range(1, iters + 1):
+            eta = Decimal(step) / Decimal(t).sqrt()
+            v = v * (1 - eta * Decimal(reg)) - eta * (g @ v - b) / m.n
+        return v.astype(np.float64)
+
+
+def test_step_sweep_is_free_of_rounding_noise(spark, sf_medium):
+    moments = lr.moments_by_group(songs.song_split(spark, sf_medium), "features", "label", "split")
+    reg = [r.reg for r in songs.reg_grid_search(spark, sf_medium).collect() if r.is_best][0]
+    got = {(r.step, r.iterations): r.val_rmse for r in songs.reg_step_sweep(spark, sf_medium).collect()}
+    assert set(got) == {(1e-5, 500), (1e-5, 5), (10.0, 500), (10.0, 5)}
+    for (step, iters), error in got.items():
+        assert error == pytest.approx(moments["validation"].rmse(_exact_descent(moments["train"], iters, step, reg)), rel=1e-6)
+
+
+def test_interaction_model_matches_numpy(spark, sf_medium):
+    arrays = {}
+    for split in ("train", "validation", "test"):
+        x, y = _split_arrays(spark, sf_medium, split)
+        pairs = (x[:, :, None] * x[:, None, :]).reshape(len(x), -1)
+        arrays[split] = np.hstack([x, pairs, np.ones((len(x), 1))]), y
+    x, y = arrays["train"]
+    v = np.eye(x.shape[1])[-1]
+    for t in range(1, songs.RIDGE_ITERS + 1):
+        eta = songs.RIDGE_STEP / np.sqrt(t)
+        v = v * (1 - eta * songs.INTERACTION_REG) - eta * (x.T @ (x @ v - y)) / len(y)
+    got = {r.split: r.rmse for r in songs.reg_interaction_model(spark, sf_medium).collect()}
+    assert set(got) == {"validation", "test"}
+    for split, error in got.items():
+        x, y = arrays[split]
+        assert error == pytest.approx(np.sqrt(np.mean((x @ v - y) ** 2)), rel=1e-7)
 
 
 def test_literal_cases(spark):

@@ -198,3 +198,17 @@ def test_match_pairs_equal_a_choice_from_all_scores(spark, sf_medium, odd_dir):
             assert set(zip(part["left_id"], part["right_id"])) == want and len(part) == len(want)
         assert all(abs(score.get((r.left_id, r.right_id), 0) - r.score) < 1e-9 for r in got.itertuples())
         assert got["left_text"].notna().all()
+
+
+def test_merged_catalogue_holds_every_record_once(spark, sf_medium, odd_dir):
+    for folder in (sf_medium, odd_dir):
+        pairs = matching.listing_match_pairs(spark, folder).where("outcome <> 'missed'").collect()
+        best = {}
+        for r in sorted(pairs, key=lambda r: (-round(r.score, 9), r.left_id)):
+            best.setdefault(r.right_id, r.left_id)
+        listings = {r.record_id: r for r in spark.read.parquet(f"{folder}/listings.parquet").collect()}
+        got = {r.product_id: r for r in matching.catalogue_merge(spark, folder).collect()}
+        assert best and set(got) == set(listings) - set(best)
+        for product, row in got.items():
+            assert row.offers == sorted(r for r, left in best.items() if left == product)
+            assert all(row[c] == listings[product][c] for c in ("source", "title", "description", "manufacturer", "price"))

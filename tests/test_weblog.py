@@ -10,6 +10,7 @@ CASES = [
     ("log_quarantine_counts", weblog.LOG_QUARANTINE_COUNTS_SQL),
     ("log_hourly_requests", weblog.LOG_HOURLY_REQUESTS_SQL),
     ("log_host_visits", weblog.LOG_HOST_VISITS_SQL),
+    ("log_host_retention", weblog.LOG_HOST_RETENTION_SQL),
     ("log_size_stats", weblog.LOG_SIZE_STATS_SQL),
     ("log_status_counts", weblog.LOG_STATUS_COUNTS_SQL),
     ("log_status_share", weblog.LOG_STATUS_SHARE_SQL),
