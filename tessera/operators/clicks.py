@@ -48,17 +48,17 @@ def onehot_dictionary(pairs: DataFrame) -> DataFrame:
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], table_size: int, salt_key: str) -> DataFrame:
-    """Inner join of ``rows`` to a keyed ``table`` of known size.
+    """Left join of ``rows`` to a keyed ``table`` of known size.
 
     A small table is broadcast. A large one is joined with every key spread
     over ``LOOKUP_SALTS`` salt values (the table copied once per salt), so a
     key held by a large share of the rows does not load a single task.
     """
     if table_size <= MAX_BROADCAST_DICTIONARY:
-        return rows.join(F.broadcast(table), keys)
+        return rows.join(F.broadcast(table), keys, "left")
     salted_rows = rows.withColumn("__salt", F.pmod(F.xxhash64(salt_key), F.lit(LOOKUP_SALTS)).cast("int"))
     salted_table = table.withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(LOOKUP_SALTS - 1))))
-    return salted_rows.join(salted_table, keys + ["__salt"]).drop("__salt")
+    return salted_rows.join(salted_table, keys + ["__salt"], "left").drop("__salt")
 
 
 def onehot_encode(
@@ -68,20 +68,13 @@ def onehot_encode(
     indices of the line's pairs found in the dictionary; unseen pairs are
     dropped and lines without any known pair keep an empty list. With
     ``strict`` an unseen pair fails the job instead."""
+    idx = F.col("idx")
     if strict:
-        known = dictionary.withColumn("__known", F.lit(True))
-        checked = features.join(known, ["feature_id", "value"], "left")
         failing = F.raise_error(F.concat(F.lit("unseen feature value for feature "), F.col("feature_id").cast("string")))
-        hits = checked.withColumn("idx", F.when(F.col("__known").isNull(), failing).otherwise(F.col("idx"))).drop("__known")
-    else:
-        hits = lookup(features, dictionary, ["feature_id", "value"], dictionary_size, "line_id")
-    per_line = hits.groupBy("line_id").agg(F.sort_array(F.collect_list("idx")).alias("indices"))
-    lines = features.select(*line_cols).distinct()
-    return lines.join(per_line, "line_id", "left").select(
-        *line_cols,
-        F.coalesce(F.size("indices"), F.lit(0)).cast("int").alias("n_features"),
-        F.coalesce("indices", F.array().cast("array<int>")).alias("indices"),
-    )
+        idx = F.coalesce(idx, failing.cast("int"))
+    found = lookup(features, dictionary, ["feature_id", "value"], dictionary_size, "line_id")
+    indices = F.sort_array(F.collect_list(idx)).alias("indices")  # leaves out nulls
+    return found.groupBy(*line_cols).agg(indices).select(*line_cols, F.size("indices").alias("n_features"), "indices")
 
 
 def frequency_buckets(train_pairs: DataFrame, largest: int = 1024) -> DataFrame:

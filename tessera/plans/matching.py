@@ -152,7 +152,7 @@ def er_gold_scores(spark, data_dir):
 
 
 def er_score_histogram(spark, data_dir):
-    return matching.score_histogram(er_similarity_join(spark, data_dir))
+    return matching.score_histogram(matching.similarity_join(*_sides(saved_weights(spark, data_dir))))
 
 
 def er_gold_separation(spark, data_dir):
@@ -164,11 +164,12 @@ def er_gold_separation(spark, data_dir):
     return matching.gold_separation(gold, matching.score_total(left, right), n_left, n_right)
 
 
-def listing_match_curve(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Tokenize and weight both catalogues, score every pair sharing a token,
-    write the scored pairs, and sweep thresholds 0.00..0.99 against the gold pairs."""
-    scores = er_similarity_join(spark, data_dir, out_dir)
-    return matching.threshold_curve(scores, gold_pairs(spark, data_dir), spark)
+def listing_match_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tokenize and weight both catalogues, score every pair sharing a token and
+    sweep thresholds 0.00..0.99 against the gold pairs. Scored pairs are only counted."""
+    left, right = _sides(saved_weights(spark, data_dir))
+    gold = matching.score_pairs(gold_pairs(spark, data_dir), left, right)
+    return matching.threshold_curve(matching.score_histogram(matching.similarity_join(left, right)), gold, spark)
 
 
 def _judged_pairs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, int]:
