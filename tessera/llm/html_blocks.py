@@ -10,6 +10,7 @@ from __future__ import annotations
 import html
 import re
 import zlib
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -43,12 +44,15 @@ def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
     """Leaf blocks of a page in order: the tags, classes and ids above each, and its
     text with character references decoded and white space runs made one space."""
     page = page or ""
-    path: list[tuple[str, str]] = []
+    path: list[tuple[str, list[str]]] = []
+    # How many open tags there are of each kind and for each name, so that deep pages take no longer.
+    opened: Counter[str] = Counter()
+    above: dict[str, int] = {}
     leaf, parts, blocks, at = "", [], [], 0
 
     def flush() -> None:
         if parts and (text := " ".join(html.unescape("".join(parts)).split())):
-            blocks.append((tuple(dict.fromkeys([name for _, names in path for name in names.split()] + [leaf or "text"])), text))
+            blocks.append((tuple(dict.fromkeys([*above, leaf or "text"])), text))
         parts.clear()
 
     for m in _TOKEN.finditer(page):
@@ -63,10 +67,19 @@ def page_blocks(page: str | None) -> list[tuple[tuple[str, ...], str]]:
             leaf = ""
             if not m["end"]:
                 names = " ".join(next(filter(None, g), "") for g in _NAMES.findall(m["attrs"])) if m["attrs"] else ""
-                path.append((tag, f"{tag} " + " ".join(re.split(r"[\s_-]+", names.lower()))))
-            elif any(t == tag for t, _ in path):
-                while path.pop()[0] != tag:
-                    pass
+                path.append((tag, [tag, *filter(None, re.split(r"[\s_-]+", names.lower()))]))
+                opened[tag] += 1
+                for name in path[-1][1]:
+                    above[name] = above.get(name, 0) + 1
+            elif opened[tag]:
+                closed = ""
+                while closed != tag:
+                    closed, names = path.pop()
+                    opened[closed] -= 1
+                    for name in names:
+                        above[name] -= 1
+                        if not above[name]:
+                            del above[name]
         elif tag in LEAVES:
             flush()
             leaf = "" if m["end"] else tag

@@ -2,15 +2,19 @@
 
 A payload is cut into chunks, each a row of record, chunk number and data, and
 a chunk is one archive record: the first a response, the others continuations
-of it. So neither writing nor reading holds more of a payload than a chunk,
-and digests are carried from chunk to chunk.
+of it. So Python holds no more than two chunks of a payload, in writing as in
+reading, and digests are carried from chunk to chunk when archives are read.
+
+A file is compressed as a whole, not record by record, so it can be read from
+its start only.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -34,19 +38,29 @@ def base32_digest(sha1: bytes) -> str:
     return base64.b32encode(sha1).decode()
 
 
-def payload_chunks(payload: bytes, size: int = CHUNK_BYTES) -> Iterator[bytes]:
-    """Pieces of at most ``size`` bytes that end between characters; at least one."""
-    start, between = 0, BETWEEN.encode()
+def _chunk_end(data: bytes, size: int) -> int:
+    """Where the first chunk of ``data`` ends: between two characters, and within ``BETWEEN``."""
+    end, between = min(size, len(data)), BETWEEN.encode()
+    while 4 < end < len(data) and data[end] & 0xC0 == 0x80:
+        end -= 1
+    held = data.find(between, 0, end + len(between) - 1)
+    return min(end, held + len(END) + 1) if held >= 0 else end
+
+
+def payload_chunks(parts: Iterable[bytes], size: int = CHUNK_BYTES) -> Iterator[bytes]:
+    """The payload that ``parts`` make up, in chunks of at most ``size`` bytes; at least one."""
+    data, ahead = b"", len(BETWEEN)
+    for part in parts:
+        data += part
+        while len(data) > size + ahead:
+            end = _chunk_end(data, size)
+            yield data[:end]
+            data = data[end:]
     while True:
-        end = min(start + size, len(payload))
-        while start + 4 < end < len(payload) and payload[end] & 0xC0 == 0x80:
-            end -= 1
-        held = payload.find(between, start, end + len(between) - 1)
-        if held >= 0:
-            end = min(end, held + len(END) + 1)
-        yield payload[start:end]
-        start = end
-        if start >= len(payload):
+        end = _chunk_end(data, size)
+        yield data[:end]
+        data = data[end:]
+        if not data:
             return
 
 
@@ -55,30 +69,48 @@ def _header(fields: dict[str, object]) -> bytes:
     return ("WARC/1.0\r\n" + "".join(f"{k}: {clean(v)}\r\n" for k, v in fields.items() if v is not None) + "\r\n").encode("utf-8", "replace")
 
 
+def _records(record: str, url: str | None, digest: str, n_bytes: int, refers_to: str | None, parts: Iterable[bytes], date: str) -> Iterator[bytes]:
+    """The archive records of one payload."""
+    uri = lambda name: f"<urn:record:{name}>"
+    common = {"WARC-Date": date, "WARC-Target-URI": url}
+    whole = {"WARC-Record-ID": uri(record), **common, "WARC-Payload-Digest": f"sha1:{base32_digest(bytes.fromhex(digest))}", "X-Payload-Length": n_bytes}
+    if refers_to is not None:
+        profile = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
+        yield _header({"WARC-Type": "revisit", **whole, "WARC-Profile": profile, "WARC-Refers-To": uri(refers_to), "Content-Length": 0})
+        return
+    chunks = payload_chunks(parts)
+    chunk, number = next(chunks), 1
+    while chunk is not None:
+        following = next(chunks, None)
+        if number == 1:
+            block = HTTP + chunk
+            fields = {"WARC-Type": "response", **whole, "Content-Type": "application/http;msgtype=response"}
+            if following is not None:
+                fields["WARC-Segment-Number"] = 1
+        else:
+            block = chunk
+            fields = {"WARC-Type": "continuation", "WARC-Record-ID": uri(f"{record}/{number}"), **common, "WARC-Segment-Origin-ID": uri(record), "WARC-Segment-Number": number}
+            if following is None:
+                fields["WARC-Segment-Total-Length"] = len(HTTP) + n_bytes
+        yield _header({**fields, "Content-Length": len(block)}) + block
+        chunk, number = following, number + 1
+
+
 def _archive_rows(date: str):
+    def part_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
+        for batch in batches:
+            for row in zip(*batch.columns):
+                yield tuple(v.as_py() for v in row)
+
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ready, held = [], 0
-        for batch in batches:
-            for record, url, payload, refers_to in zip(*[batch.column(c) for c in ("record", "url", "payload", "refers_to")]):
-                data, original = payload.as_py() or b"", refers_to.as_py()
-                common = {"WARC-Record-ID": f"<urn:record:{record.as_py()}>", "WARC-Date": date, "WARC-Target-URI": url.as_py()}
-                whole = {"WARC-Payload-Digest": f"sha1:{base32_digest(hashlib.sha1(data).digest())}", "X-Payload-Length": len(data)}
-                if original is not None:
-                    profile = "http://netpreserve.org/warc/1.0/revisit/identical-payload-digest"
-                    fields = {"WARC-Type": "revisit", **common, **whole, "WARC-Profile": profile, "WARC-Refers-To": f"<urn:record:{original}>", "Content-Length": 0}
-                    ready.append(_header(fields))
-                    continue
-                chunks = payload_chunks(data)
-                for i, chunk in enumerate(chunks):
-                    block = HTTP + chunk if i == 0 else chunk
-                    fields = {"WARC-Type": "response" if i == 0 else "continuation", **common, "WARC-Segment-Number": i + 1, "Content-Length": len(block)}
-                    if i == 0:
-                        fields |= {**whole, "Content-Type": "application/http;msgtype=response"}
-                    ready.append(_header(fields) + block)
-                    held += len(block)
-                    if held >= BATCH_BYTES:
-                        yield pa.RecordBatch.from_arrays([pa.array(ready, pa.binary())], ["value"])
-                        ready, held = [], 0
+        for head, parts in groupby(part_rows(batches), key=lambda row: row[:5]):
+            for record in _records(*head, (row[5] for row in parts), date):
+                ready.append(record)
+                held += len(record)
+                if held >= BATCH_BYTES:
+                    yield pa.RecordBatch.from_arrays([pa.array(ready, pa.binary())], ["value"])
+                    ready, held = [], 0
         yield pa.RecordBatch.from_arrays([pa.array(ready, pa.binary())], ["value"])
 
     return rows
@@ -105,8 +137,13 @@ def write_archives(pages: DataFrame, path: str, *, key: str = "page_id", url: st
     if groups.count() <= MAX_BROADCAST_GROUPS:
         groups = F.broadcast(groups)
     later = F.col("first.key").isNotNull() & ~F.col("key").eqNullSafe(F.col("first.key"))
-    records = rows.join(groups, "digest", "left").select("record", "url", "payload", F.when(later, F.col("first.record")).alias("refers_to"))
-    lines = records.mapInArrow(_archive_rows(date), "value binary").select(F.col("value").cast("string"))
+    n_bytes = F.octet_length("payload").cast("long")
+    # A revisit has no payload of its own, and an empty payload still is one part.
+    last = F.when(later, F.lit(0)).otherwise(F.floor(F.greatest(n_bytes - 1, F.lit(0)) / CHUNK_BYTES).cast("int"))
+    records = rows.join(groups, "digest", "left").withColumn("part", F.explode(F.sequence(F.lit(0), last)))
+    part = F.substring("payload", F.col("part") * CHUNK_BYTES + 1, F.when(later, F.lit(0)).otherwise(F.lit(CHUNK_BYTES)))
+    parts = records.select("record", "url", "digest", n_bytes.alias("n_bytes"), F.when(later, F.col("first.record")).alias("refers_to"), part.alias("data"))
+    lines = parts.mapInArrow(_archive_rows(date), "value binary").select(F.col("value").cast("string"))
     lines.write.option("lineSep", END).option("compression", "gzip").text(path)
 
 
@@ -129,7 +166,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             length, digest = fields.get("X-Payload-Length"), fields.get("WARC-Payload-Digest", "").removeprefix("sha1:")
             rows.append(
                 {
-                    "record": bare(fields["WARC-Record-ID"]),
+                    "record": bare(fields.get("WARC-Segment-Origin-ID", fields["WARC-Record-ID"])),
                     "chunk": int(fields.get("WARC-Segment-Number", 1)),
                     "type": kind,
                     "refers_to": bare(fields.get("WARC-Refers-To")),

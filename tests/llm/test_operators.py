@@ -4,6 +4,7 @@ ties and extra columns. All texts and personal data are made up for the tests.""
 import hashlib
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -226,6 +227,37 @@ def test_archives_round_trip(spark, tmp_path):
         assert (r.payload_bytes, r.payload_digest) == (len(data), warc.base32_digest(hashlib.sha1(data).digest()))
 
 
+def test_chunks_do_not_depend_on_how_a_payload_arrives():
+    payload = ("é€😀a" * 50 + warc.BETWEEN + "b").encode() * 3
+    for size in (40, 64, 1000):
+        whole = list(warc.payload_chunks([payload], size))
+        assert b"".join(whole) == payload and max(map(len, whole)) <= size
+        assert all(c.decode() and warc.BETWEEN.encode() not in c for c in whole)
+        for step in (1, 7, 64):
+            assert list(warc.payload_chunks((payload[i : i + step] for i in range(0, len(payload), step)), size)) == whole
+    assert list(warc.payload_chunks([])) == list(warc.payload_chunks([b""])) == [b""]
+
+
+def test_segments_of_a_long_payload_name_their_origin():
+    data = b"x" * (2 * warc.CHUNK_BYTES + 5)
+    records = list(warc._records("7:1", "http://h/", hashlib.sha1(data).hexdigest(), len(data), None, [data], "2024-01-01T00:00:00Z"))
+    heads = [dict(line.split(": ", 1) for line in r.partition(b"\r\n\r\n")[0].decode().split("\r\n")[1:]) for r in records]
+    assert len({h["WARC-Record-ID"] for h in heads}) == 3
+    assert [h.get("WARC-Segment-Origin-ID") for h in heads] == [None, heads[0]["WARC-Record-ID"], heads[0]["WARC-Record-ID"]]
+    assert [h["WARC-Segment-Number"] for h in heads] == ["1", "2", "3"]
+    assert int(heads[-1]["WARC-Segment-Total-Length"]) == sum(int(h["Content-Length"]) for h in heads)
+    single = next(warc._records("7:1", None, hashlib.sha1(b"").hexdigest(), 0, None, [b""], "2024-01-01T00:00:00Z"))
+    assert b"Segment" not in single
+
+
+def test_deeply_nested_pages_are_read_in_linear_time():
+    deep = "".join(f"<div class='c{i % 9}'>word {i}" for i in range(50_000))
+    began = time.monotonic()
+    blocks = html_blocks.page_blocks(deep + "</div>" * 50_000 + "<p>end</p>")
+    assert time.monotonic() - began < 20
+    assert len(blocks) == 50_001 and blocks[-1] == (("p",), "end") and blocks[0][0] == ("div", "c0", "text")
+
+
 def test_surrogates_are_consistent_and_distinct():
     text = "Mrs. Anna Miller (anna.m@corp.com, +1 (212) 555-0188, 10.1.2.3) wrote. Miller paid with 4539578763621486; Mr Jones did not. anna.m@corp.com"
     new, kinds = surrogates.replace_entities(text, b"key")
