@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from bisect import bisect_right
 from collections.abc import Callable, Iterator
 from itertools import count
 
@@ -32,10 +33,10 @@ PATTERNS = re.compile(
     |(?P<id>(?<![\w])\d{3}-\d{2}-\d{4}(?![\w]))""",
     re.VERBOSE,
 )
-#: Titles that mark a person's name, by gender.
-TITLES = {"m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н"], "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа"]}
+#: Titles that mark a person's name, by gender; the last ones tell none.
+TITLES = {"m": ["Mr", "Herr", "Monsieur", "Señor", "Sr", "г-н"], "f": ["Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "г-жа"], "": ["Dr", "Prof", "Doctor", "Professor"]}
 _NAME = r"[^\W\d_]+(?:-[^\W\d_]+)?"
-PERSON = re.compile(rf"\b(?P<title>{'|'.join(t for own in TITLES.values() for t in own)})\.?[ ](?P<name>{_NAME}(?:[ ]{_NAME})?)")
+PERSON = re.compile(rf"\b(?P<title>{'|'.join(t for own in TITLES.values() for t in own)})\.?[ ](?P<name>{_NAME}(?:[ ](?:[^\W\d_]\.?[ ])?{_NAME})?)")
 #: By script: letters that stand for themselves, then an escape sign for others.
 LETTERS = {"latin": "abcdefghijklmnopqrstuvwxyz*", "cyrillic": "абвгдежзийклмнопрстуфхцчшщъыьэюя*"}
 #: Surrogate names are built from these consonants and vowels in turn.
@@ -44,7 +45,7 @@ SYLLABLES = {
     "cyrillic": [c + v for c in "бвгдзклмнпрстфхш" for v in "аеиоу"],
 }
 #: Endings by script and gender: of given names, then of family names.
-ENDINGS = {("latin", "m"): ("n", ""), ("latin", "f"): ("na", ""), ("cyrillic", "m"): ("н", "в"), ("cyrillic", "f"): ("на", "ва")}
+ENDINGS = {("latin", "m"): ("n", ""), ("latin", "f"): ("na", ""), ("cyrillic", "m"): ("н", "в"), ("cyrillic", "f"): ("на", "ва"), ("latin", ""): ("s", ""), ("cyrillic", ""): ("й", "")}
 
 
 #: Attempts after which a surrogate may be longer than the value.
@@ -143,13 +144,59 @@ def _name_part(part: str, script: str, key: bytes, tweak: str, attempt: int) ->
     return "".join(reversed(out))
 
 
-def _person(name: str, gender: str, key: bytes, attempt: int) -> str:
-    """A name of the same gender, script, number of parts and case."""
-    script = "cyrillic" if re.search("[Ѐ-ӿ]", name) else "latin"
-    given, family = ENDINGS[script, gender]
-    *first, last = name.split(" ")
-    new = [_name_part(p, script, key, "given", attempt) + given for p in first] + [_name_part(last, script, key, "family", 0 if first else attempt) + family]
-    return " ".join(p.upper() if name.isupper() else p.capitalize() for p in new)
+def _initial(part: str) -> bool:
+    return len(part.rstrip(".")) == 1
+
+
+class People:
+    """The persons named in a text and the surrogates of their names.
+
+    After a name with a title, the given name, the family name and either or both in
+    capitals mean the same person. Every part of a name has one surrogate, of the
+    same script and of the person's gender, that no other part has. Initials become
+    other initials; those beyond a to z stay.
+    """
+
+    def __init__(self, text: str, key: bytes):
+        self.key, self.forms, self.families = key, {}, set()
+        self.parts: dict[tuple[str, str], str] = {}
+        names: dict[str, str] = {}
+        for m in PERSON.finditer(text):
+            first, *rest = m["name"].split(" ")
+            if first[:1].isupper():
+                name = m["name"] if all(r[:1].isupper() for r in rest) else first
+                names[name] = names.get(name) or next(g for g, own in TITLES.items() if m["title"] in own)
+        for name, gender in names.items():
+            *given, family = name.split(" ")
+            self.families.add(family.lower())
+            # An initial alone is no name.
+            for form in [name, family, *(g for g in given if not _initial(g))]:
+                for written in (form, form.upper()):
+                    self.forms[written] = self.forms.get(written) or gender
+        self.words = {word for form in self.forms for word in form.lower().split(" ")}
+
+    def mentions(self, text: str) -> Iterator[re.Match]:
+        if self.forms:
+            yield from re.finditer(rf"\b(?:{'|'.join(map(re.escape, sorted(self.forms, key=len, reverse=True)))})\b", text)
+
+    def _part(self, part: str, role: str, gender: str) -> str:
+        part = part.lower()
+        if role == "given" and _initial(part):
+            return permute(part, self.key, "initial")
+        if (role, part) not in self.parts:
+            script = "cyrillic" if re.search("[Ѐ-ӿ]", part) else "latin"
+            ending = ENDINGS[script, gender][role == "family"]
+            new = (_name_part(part, script, self.key, role, attempt) + ending for attempt in count())
+            self.parts[role, part] = next(n for n in new if n not in self.words)
+            self.words.add(self.parts[role, part])
+        return self.parts[role, part]
+
+    def surrogate(self, name: str) -> str:
+        """A name of the same number of parts and case."""
+        *given, last = name.split(" ")
+        role = "family" if given or last.lower() in self.families else "given"
+        new = [self._part(p, r, self.forms[name]) for p, r in [*((g, "given") for g in given), (last, role)]]
+        return " ".join(p.upper() if name.isupper() else p.capitalize() for p in new)
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
@@ -159,39 +206,30 @@ def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
     value that the text held: a clash is resolved by the next attempt.
     """
     found = [(m.start(), m.end(), m.lastgroup, m.group()) for m in PATTERNS.finditer(text)] if re.search("[0-9@]", text) else []
-    people: dict[str, str] = {}
-    for m in PERSON.finditer(text):
-        parts = [p for p in m["name"].split(" ")]
-        if parts[0][:1].isupper():
-            name = m["name"] if parts[-1][:1].isupper() else parts[0]
-            people.setdefault(name, next(g for g, own in TITLES.items() if m["title"] in own))
-    if people:
-        # A family name that stands alone later means the same person.
-        alone = {n.split(" ")[-1]: g for n, g in people.items()}
-        people = alone | people
-        listed = re.compile(rf"\b(?:{'|'.join(map(re.escape, sorted(people, key=len, reverse=True)))})\b")
-        inside = lambda a: any(s <= a < e for s, e, _, _ in found)
-        found += [(m.start(), m.end(), "person", m.group()) for m in listed.finditer(text) if not inside(m.start())]
+    people, taken = People(text, key), sorted((s, e) for s, e, _, _ in found)
+    starts = [s for s, _ in taken]
+    for m in people.mentions(text):
+        before = bisect_right(starts, m.start()) - 1
+        if before < 0 or taken[before][1] <= m.start():
+            found.append((m.start(), m.end(), "person", m.group()))
     if not found:
         return text, []
     found.sort()
     originals = {value for *_, value in found}
     given: dict[str, str] = {}
-    used: dict[str, str] = {}
+    used: set[str] = set()
     for _, _, kind, value in sorted(found, key=lambda f: (f[2], f[3].count(" "), f[3])):
         if value in given:
             continue
-        # One name in capitals and small letters is one value.
-        same = value.lower() if kind == "person" else value
-        family = given.get(value.split(" ")[-1]) if kind == "person" and " " in value else None
+        if kind == "person":
+            given[value] = people.surrogate(value)
+            continue
         for attempt in count():
-            new = _person(value, people[value], key, attempt) if kind == "person" else surrogate(kind, value, key, attempt)
-            if family:
-                new = f"{new.rpartition(' ')[0]} {family}"
-            if used.get(new, same) == same and new not in originals:
+            new = surrogate(kind, value, key, attempt)
+            if new not in used and new not in originals:
                 break
         given[value] = new
-        used[new] = same
+        used.add(new)
     out, at = [], 0
     for start, end, _, value in found:
         out += [text[at:start], given[value]]
@@ -205,7 +243,7 @@ def pseudonymize(docs: DataFrame, secret: str, *, text: str = "text") -> DataFra
 
     Null and empty texts stay as they are, as do texts without such data. A very long
     text with more values than its formats can replace gets longer surrogates. A column
-    ``replaced`` of the input is overwritten. All other columns and repeated rows are kept. Telephone, card and id numbers,
+    ``replaced`` of the input is overwritten, and an empty table gives an empty one. All other columns and repeated rows are kept. Telephone, card and id numbers,
     secrets and addresses stay distinct across the whole corpus, and so do names
     unless a surrogate equals another name in the same text.
     """

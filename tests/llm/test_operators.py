@@ -269,6 +269,15 @@ def test_surrogates_are_consistent_and_distinct():
     assert len(numbers) == 10_000
 
 
+def test_later_mentions_of_a_person_follow_the_first():
+    # Made-up names.
+    text = "Mrs Anna Miller met Dr. John A. Brown. Anna left; ANNA MILLER and Brown wrote to JOHN. A miller saw Miller."
+    new, kinds = surrogates.replace_entities(text, b"key")
+    anna, miller, john = re.match(r"Mrs (\w+) (\w+) met Dr\. (\w+) ", new).groups()
+    assert f" {anna} left; {anna.upper()} {miller.upper()} and " in new and f" to {john.upper()}. A miller saw {miller}." in new
+    assert not re.search("Anna|ANNA|John|JOHN|Brown|Miller|MILLER", new)
+
+
 def test_many_people_in_one_text_stay_distinct():
     # Made-up names and addresses.
     names = [f"{a}{b}{c}" for a in ("Ab", "Öst", "Mc") for b in "aeiou" for c in ("r", "ß", "ll", "-Li")]
