@@ -212,3 +212,16 @@ def test_merged_catalogue_holds_every_record_once(spark, sf_medium, odd_dir):
         for product, row in got.items():
             assert row.offers == sorted(r for r, left in best.items() if left == product)
             assert all(row[c] == listings[product][c] for c in ("source", "title", "description", "manufacturer", "price"))
+
+
+def test_long_posting_lists_cut_on_both_sides_give_the_same_pairs(spark, monkeypatch):
+    from tessera.operators import matching as join
+
+    rows = [("common", i) for i in range(9)] + [("rare", 1), ("rare", 2)]
+    left = spark.createDataFrame(rows, "token string, left_id int")
+    right = spark.createDataFrame(rows + [("other", 3)], "token string, right_id int")
+    want = sorted((t, a, b) for t, a in rows for u, b in rows if t == u)
+    for size in (1_000, 4, 1):
+        monkeypatch.setattr(join, "POSTINGS_PER_PART", size)
+        got = join.token_pairs(left, right, "left_id", "right_id").select("token", "left_id", "right_id").collect()
+        assert sorted(map(tuple, got)) == want
