@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import recommend as rec
+from tessera.operators import neighbours, recommend as rec
 from tessera.session import job_folder
 from tessera.sources.ratings import clean_ratings, ingest_films, parse_film_lines, parse_rating_lines
 from tessera.sources.ratings_table import RatingsTable
@@ -81,6 +81,16 @@ def film_top_rated(spark, data_dir):
     return rec.top_rated(film_rating_stats(spark, data_dir), more_than=500, k=20)
 
 
+def film_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty well-supported films that are judged most like each rated film, with titles."""
+    found = neighbours.film_neighbours(cleaned_ratings(spark, data_dir), more_than=MIN_SUPPORT, k=TOP_N)
+    titles = film_lookup(spark, data_dir).select("film_id", "title")
+    others = titles.toDF("neighbour_id", "neighbour_title")
+    return found.join(titles, "film_id", "left").join(others, "neighbour_id", "left").select(
+        "film_id", "neighbour_id", "title", "neighbour_title", "similarity", "n_common", "rank"
+    )
+
+
 def rec_mean_baseline(spark, data_dir):
     split = rating_split(spark, data_dir)
     mean = split.where(F.col("split") == "train").agg(F.avg("rating").alias("train_mean"))
@@ -261,6 +271,18 @@ FILM_TOP_RATED_SQL = CLEAN_RATINGS_SQL + """
 SELECT film_id, title, n_ratings, mean_rating,
        row_number() OVER (ORDER BY round_even(mean_rating, 3) DESC, title DESC, film_id)::INTEGER AS rank
 FROM s ORDER BY rank LIMIT 20"""
+FILM_NEIGHBOURS_SQL = CLEAN_RATINGS_SQL + """
+, d AS (SELECT user_id, film_id, rating - avg(rating) OVER (PARTITION BY user_id) AS deviation FROM cleaned)
+, s AS (SELECT film_id, sqrt(sum(deviation * deviation)) AS norm, count(*) AS n FROM d GROUP BY film_id)
+, p AS (SELECT a.film_id, b.film_id AS neighbour_id, sum(a.deviation * b.deviation) AS dot, count(*)::BIGINT AS n_common
+        FROM d a JOIN d b ON a.user_id = b.user_id AND a.film_id <> b.film_id GROUP BY ALL)
+, r AS (SELECT p.film_id, neighbour_id, dot / (x.norm * y.norm) AS similarity, n_common
+        FROM p JOIN s x ON x.film_id = p.film_id JOIN s y ON y.film_id = neighbour_id
+        WHERE y.n > 75 AND x.norm > 0 AND y.norm > 0)
+, k AS (SELECT *, row_number() OVER (PARTITION BY film_id ORDER BY round(similarity, 9) DESC, neighbour_id)::INTEGER AS rank
+        FROM r WHERE round(similarity, 9) > 0)
+SELECT k.film_id, neighbour_id, f.title, g.title AS neighbour_title, similarity, n_common, rank
+FROM k LEFT JOIN films f ON f.film_id = k.film_id LEFT JOIN films g ON g.film_id = neighbour_id WHERE rank <= 20"""
 REC_MEAN_BASELINE_SQL = CLEAN_RATINGS_SQL + """
 SELECT (SELECT avg(rating) FROM split WHERE split = 'train') AS train_mean,
        sqrt(avg(power(rating - (SELECT avg(rating) FROM split WHERE split = 'train'), 2))) AS test_rmse

@@ -1,7 +1,8 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.operators import recommend as rec
+from tessera.operators import neighbours, recommend as rec
 from tessera.plans import films
 from tessera.sources.ratings import clean_ratings, merge_ratings
 from tessera.sources.ratings_table import RatingsTable
@@ -13,6 +14,7 @@ CASES = [
     ("rating_split", films.RATING_SPLIT_SQL),
     ("film_rating_stats", films.FILM_RATING_STATS_SQL),
     ("film_top_rated", films.FILM_TOP_RATED_SQL),
+    ("film_neighbours", films.FILM_NEIGHBOURS_SQL),
     ("rec_mean_baseline", films.REC_MEAN_BASELINE_SQL),
     ("rec_unrated_films", films.REC_UNRATED_FILMS_SQL),
 ]
@@ -24,6 +26,25 @@ def test_films_match_sql(spark, sf_medium, odd_dir, name, sql):
     assert_same(getattr(films, name)(spark, odd_dir), sql, odd_dir)
 
 
+def test_neighbours_match_plain_sums(spark):
+    rng = np.random.default_rng(4)
+    stars = {(u, f): float(rng.integers(1, 6)) for u in range(40) for f in range(1, 24) if rng.random() < 0.5}
+    stars |= {(99, 50): 4.0, (98, 51): 2.0, (98, 1): 2.0}  # films 50 and 51 never differ from a mean
+    rows = spark.createDataFrame([(*key, r) for key, r in stars.items()], "user_id long, film_id int, rating double")
+    mean = {u: np.mean([r for (v, _), r in stars.items() if v == u]) for u, _ in stars}
+    by_film = {}
+    for (u, f), r in stars.items():
+        by_film.setdefault(f, {})[u] = r - mean[u]
+    norm = {f: sum(d * d for d in x.values()) ** 0.5 for f, x in by_film.items()}
+    want = {}
+    for a in by_film:
+        near = [(-round(sum(by_film[a][u] * by_film[b][u] for u in by_film[a].keys() & by_film[b].keys()) / (norm[a] * norm[b]), 9), b) for b in by_film if a != b and norm[a] * norm[b] and len(by_film[b]) > 15]
+        want |= {(a, b): (i, -s, len(by_film[a].keys() & by_film[b].keys())) for i, (s, b) in enumerate(sorted(x for x in near if x[0] < 0)[:4], 1)}
+    got = neighbours.film_neighbours(rows, more_than=15, k=4).collect()
+    assert {(r.film_id, r.neighbour_id): (r.rank, round(r.similarity, 9), r.n_common) for r in got} == want
+    assert neighbours.film_neighbours(rows.limit(0), more_than=15, k=4).count() == 0
+
+
 def test_top_rated_with_low_support(spark, sf_medium):
     stats = films.film_rating_stats(spark, sf_medium)
     top = rec.top_rated(stats, more_than=30, k=20).collect()
