@@ -4,11 +4,16 @@ Records are ordered by a hash of their text, so equal texts are neighbours.
 A size-weighted sample of keys gives the quantile boundaries that cut this
 order into ranges; each range is measured exactly and the running byte count
 places every record, so a range that holds the end of a shard, or more than a
-whole shard, is subdivided at the record where the count passes the end.
+whole shard, is subdivided at the record where the count passes the end. Large
+groups of equal texts are first given to shards whole, and all else fills the
+room that they leave.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_left, insort
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,8 +28,9 @@ SAMPLES_PER_RANGE = 24
 ROWS_PER_RANGE = 1_000_000
 #: Fewest ranges for each shard.
 RANGES_PER_SHARD = 16
-#: A group of equal texts up to this share of a shard is never divided.
-WHOLE_GROUP = 0.01
+#: Groups of equal texts above this share of a shard are given to shards first. There
+#: are fewer than ``shards / LARGE_GROUP`` of them.
+LARGE_GROUP = 0.01
 
 
 def record_size(text: Column) -> Column:
@@ -78,6 +84,22 @@ def _long(value: int) -> str:
     return "(-9223372036854775807L - 1L)" if value == -(1 << 63) else f"{value}L"
 
 
+def _homes(records: DataFrame, shards: int, target: float) -> tuple[DataFrame, list[float]]:
+    """Shards of the large groups, the largest first, each where it leaves the least room, and
+    the room left in every shard. Groups that fit nowhere have to be divided and get none."""
+    sums = records.groupBy("group").agg(F.sum("size").alias("bytes"))
+    large = sums.where((F.col("bytes") > LARGE_GROUP * target) & (F.col("bytes") <= target))
+    rooms = [(target, shard) for shard in range(shards)]
+    homes = ["(CAST(NULL AS BIGINT), CAST(NULL AS INT))"]
+    for group, size in large.orderBy(F.desc("bytes"), "group").collect():
+        if (at := bisect_left(rooms, (size, -1))) < shards:
+            room, shard = rooms.pop(at)
+            insort(rooms, (room - size, shard))
+            homes.append(f"({_long(group)}, {shard})")
+    table = records.sparkSession.sql(f"SELECT * FROM VALUES {', '.join(homes)} AS homes(`group`, home)")
+    return table, [room for room, _ in sorted(rooms, key=lambda r: r[1])]
+
+
 #: What sharding adds to a record's key.
 COLUMNS = ("size", "text_crc32", "law", "shard", "slot", "grown_shard")
 
@@ -89,9 +111,9 @@ def shard_by_bytes(docs: DataFrame, shards: int, *, key: str = "doc_id", text: s
     record's place in its shard, gapless from 0), ``grown_shard`` (null: growing
     moves records between all shards) and the columns named in ``carry``.
 
-    Equal texts are neighbours and stay in one shard unless the group holds
-    more than ``WHOLE_GROUP`` of a shard; only such groups are divided. A null
-    text counts as a group of its own. Repeated rows get a slot each. An empty
+    Equal texts stay in one shard unless they hold more bytes than a shard, or than
+    any shard has left beside other large groups; only such groups are divided. Null
+    texts are a group of their own. Repeated rows get a slot each. An empty
     input gives an empty result. Columns of the input beyond those named are
     ignored, so their names cannot clash.
     """
@@ -107,28 +129,40 @@ def shard_by_bytes(docs: DataFrame, shards: int, *, key: str = "doc_id", text: s
     ))
     rows, total = records.agg(F.count(F.lit(1)), F.coalesce(F.sum("size"), F.lit(0))).first()
     ranges = shards * max(RANGES_PER_SHARD, -(-rows // (shards * ROWS_PER_RANGE)))
-    ranged = records.withColumn("range", _range_of(_splitters(records, total, ranges) if rows else []))
+    target = max(total / shards, 1.0)
+    homes, rooms = _homes(records, shards, target)
+    ranged = (
+        records.withColumn("range", _range_of(_splitters(records, total, ranges) if rows else []))
+        .join(F.broadcast(homes), "group", "left")
+        .withColumn("loose", F.when(F.col("home").isNull(), F.col("size")).otherwise(0))
+    )
 
-    measured = ranged.groupBy("range").agg(F.sum("size").alias("bytes"))
-    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = measured.select("range", F.coalesce(F.sum("bytes").over(earlier), F.lit(0)).alias("range_start"))
+    # One row per range: a few hundred per shard at most. Its records without a home
+    # go to the shard where it starts, and to the next ones after each end in it.
+    measured = ranged.groupBy("range").agg(F.sum("loose").alias("bytes"))
+    until = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, 0)
+    ends = F.array(*[F.lit(end) for end in list(accumulate(rooms))[:-1]]).cast("array<double>")
+    starts = (
+        measured.select("range", F.sum("bytes").over(until).alias("range_end"), (F.sum("bytes").over(until) - F.col("bytes")).alias("range_start"))
+        .withColumn("first_shard", F.size(F.filter(ends, lambda e: e <= F.col("range_start"))))
+        .withColumn("ends", F.filter(ends, lambda e: (e > F.col("range_start")) & (e <= F.col("range_end"))))
+        .drop("range_end")
+    )
 
-    # One row per range: a few hundred per shard at most.
     in_range = Window.partitionBy("range").orderBy("group", "tie")
     group = Window.partitionBy("range", "group")
-    target = max(total / shards, 1.0)
-    whole = F.col("group_bytes") <= WHOLE_GROUP * target
+    whole = F.col("group_bytes") <= LARGE_GROUP * target
     placed = (
         ranged.join(F.broadcast(starts), "range")
-        .withColumn("end", F.sum("size").over(in_range.rowsBetween(Window.unboundedPreceding, 0)))
-        .withColumn("group_bytes", F.sum("size").over(group))
+        .withColumn("end", F.sum("loose").over(in_range.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("group_bytes", F.sum("loose").over(group))
         .withColumn("group_end", F.max("end").over(group))
         .withColumn(
             "middle",
             F.col("range_start")
             + F.when(whole, F.col("group_end") - F.col("group_bytes") / 2).otherwise(F.col("end") - F.col("size") / 2),
         )
-        .withColumn("shard", F.least(F.floor(F.col("middle") / target), F.lit(shards - 1)).cast("int"))
+        .withColumn("shard", F.coalesce("home", F.col("first_shard") + F.size(F.filter("ends", lambda e: e <= F.col("middle")))).cast("int"))
     )
     # A range's records of one shard are consecutive: number them there, and add
     # how many records of the shard lie in earlier ranges.

@@ -46,6 +46,18 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(docs):
     assert sharding.shard_by_bytes(docs.limit(0), 5).count() == 0
 
 
+def test_large_groups_of_copies_stay_in_one_shard(spark):
+    # Groups of 4 to 40 percent of a shard, one larger than a shard, and single texts.
+    texts = [t for i in range(25) for t in [prose(20, i)] * (3 + i)] + [prose(20, 99)] * 130 + [prose(20, 100 + i) for i in range(200)]
+    rows = sharding.shard_by_bytes(documents(spark, texts), 8).toPandas()
+    sizes = rows.groupby("shard")["size"].sum()
+    assert len(sizes) == 8 and sizes.max() - sizes.min() <= 0.05 * sizes.mean()
+    spans = rows.groupby("text_crc32")["shard"].nunique()
+    assert len(spans[spans > 1]) == 1 and rows.groupby("text_crc32").size()[spans > 1].item() == 130
+    for _, part in rows.groupby("shard"):
+        assert sorted(part["slot"]) == list(range(len(part)))
+
+
 def test_shards_hold_the_documents(spark, docs):
     rows = corpus_pipeline.sharding_stage(spark, docs, "")
     assert {"shard", "slot", "size"} < set(rows.columns)
