@@ -13,12 +13,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
-from itertools import chain
+from itertools import chain, pairwise
 from statistics import NormalDist
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -45,8 +46,8 @@ MIN_WORDS = 6
 SHORT_WORDS = 64
 #: N-grams that a Python worker hands over at a time.
 BATCH_GRAMS = 500_000
-#: Texts that are split into words at a time.
-TEXTS = 500
+#: Bytes of text that are split into words at a time; a longer text goes alone.
+TEXT_BYTES = 4 << 20
 
 #: Characters of scripts that don't put spaces between words stand alone.
 _ALONE = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
@@ -85,8 +86,11 @@ def text_grams(texts: list[str | None], models: list[str]) -> Iterator[np.ndarra
 
 def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for start in range(0, len(batch), TEXTS):
-            yield batch.slice(start, TEXTS)
+        sizes = pc.fill_null(pc.binary_length(batch.column("text")), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // TEXT_BYTES
+        for start, end in pairwise([0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]):
+            if end > start:
+                yield batch.slice(start, end - start)
 
 
 def _levels(order: int) -> list[str]:
