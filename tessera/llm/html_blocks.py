@@ -158,19 +158,20 @@ class BlockLabeller:
             grads |= {"w" + d: np.einsum("tpd,tpz->dz", x, dz, optimize=True), "u" + d: du, "b" + d: dz.sum(axis=(0, 1))}
         return grads
 
-    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = EPOCHS, rate: float = 0.01, batch: int = 50) -> "BlockLabeller":
-        """Adam over batches of pages of similar length."""
+    def fit(self, pages: list[tuple[np.ndarray, np.ndarray]], epochs: int = EPOCHS, rate: float = 0.02, batch: int = 25) -> "BlockLabeller":
+        """Adam over batches of pages of similar length, with steps that shrink to nothing."""
         pages = sorted(pages, key=lambda p: len(p[1]))
         groups = [padded([x for x, _ in pages[i : i + batch]], [y for _, y in pages[i : i + batch]]) for i in range(0, len(pages), batch)]
         rng, step = np.random.default_rng(11), 0
         mean, square = ({k: np.zeros_like(v) for k, v in self.weights.items()} for _ in range(2))
-        for _ in range(epochs):
+        for epoch in range(epochs):
+            now = rate * (1 - epoch / epochs)
             for i in rng.permutation(len(groups)):
                 step += 1
                 for k, g in self._gradients(*groups[i]).items():
                     mean[k] = 0.9 * mean[k] + 0.1 * g
                     square[k] = 0.999 * square[k] + 0.001 * g**2
-                    self.weights[k] = self.weights[k] - rate * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
+                    self.weights[k] = self.weights[k] - now * (mean[k] / (1 - 0.9**step)) / (np.sqrt(square[k] / (1 - 0.999**step)) + 1e-8)
         return self
 
     def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
@@ -206,6 +207,9 @@ OTHER = (
     "div sponsored|div promo|div cookie notice|div notice|div consent|div popup|div newsletter|form|div login|div search|div comments|section comments|"
     "div comment list|div replies|div related|div share|div social"
 ).split("|")
+#: Wrappers that tell nothing: there the text and its place have to decide.
+PLAIN = ["div", "div row col md 8", "div row col md 4", "div row col sm 3", "div container", "div left", "div right", "div box", "table", "table", "section", "div grid cell"]
+PLAIN_SHARE = 0.35
 PHRASES = ["home", "about us", "sign in", "we use cookies", "accept all", "read more", "share this", "subscribe now", "all rights reserved", "reply", "posted by", "related stories", "search", "menu"]
 
 
@@ -215,27 +219,33 @@ def training_page(rng: np.random.Generator) -> tuple[list[tuple[tuple[str, ...],
     prose = lambda n: " ".join(word() for _ in range(n))
     around = ["html", "body", *(["div", "page", "wrapper"] if rng.random() < 0.3 else [])]
     blocks, labels = [], []
+    plain = rng.random() < PLAIN_SHARE
+    pick = lambda kinds: (PLAIN if plain else kinds)[rng.integers(len(PLAIN if plain else kinds))].split()
 
     def other(above: list[str]) -> None:
-        kind = OTHER[rng.integers(len(OTHER))].split()
-        listed = rng.random() < 0.5
+        kind = pick(OTHER)
+        # Without telling wrappers only short texts can be known as not being main text.
+        listed = plain or rng.random() < 0.5
+        cells = [["ul", "li"], ["td" if "table" in kind else "text"], ["p"]][rng.integers(3)]
         for _ in range(rng.integers(1, 9 if listed else 4)):
             text = PHRASES[rng.integers(len(PHRASES))] if rng.random() < 0.4 else prose(rng.integers(1, 5 if listed else 40))
-            blocks.append((tuple(dict.fromkeys([*above, *kind, *(["ul", "li"] if listed else [["p", "text", "h3"][rng.integers(3)]])])), text))
+            blocks.append((tuple(dict.fromkeys([*above, *kind, *(cells if plain else ["ul", "li"] if listed else [["p", "text", "h3"][rng.integers(3)]])])), text))
             labels.append(False)
 
     for _ in range(rng.integers(0, 5)):
         other(around)
-    main = [*around, *MAIN[rng.integers(len(MAIN))].split()]
+    main = [*around, *pick(MAIN)]
+    # Some articles have only short lines; their wrappers tell what they are.
+    longest = 1.5 if not plain and rng.random() < 0.2 else 5
     for i in range(rng.integers(1, 16)):
-        leaf = "h1" if i == 0 and rng.random() < 0.8 else ["p", "p", "p", "p", "p", "h2", "li", "pre", "text"][rng.integers(9)]
-        path = [*main, *(["ul"] if leaf == "li" else ["blockquote"] if rng.random() < 0.05 else []), leaf]
-        blocks.append((tuple(dict.fromkeys(path)), prose(int(np.exp(rng.uniform(0, 5))))))
+        leaf = "h1" if i == 0 and rng.random() < 0.8 else ["p", "p", "p", "p", "p", "h2", "li", "pre", "td" if "table" in main else "text", "figcaption"][rng.integers(10)]
+        path = [*main, *(["ul"] if leaf == "li" else ["figure"] if leaf == "figcaption" else ["blockquote"] if rng.random() < 0.05 else []), leaf]
+        blocks.append((tuple(dict.fromkeys(path)), prose(int(np.exp(rng.uniform(2.5 if plain and leaf in ("p", "td", "text") else 0, longest))))))
         labels.append(True)
-        if rng.random() < 0.06:
+        if not plain and rng.random() < 0.06:
             other(main)
     for _ in range(rng.integers(0, 5)):
-        other(main if rng.random() < 0.15 else around)
+        other(main if not plain and rng.random() < 0.15 else around)
     return blocks, labels
 
 

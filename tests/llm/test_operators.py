@@ -85,6 +85,21 @@ def test_bloom_filter_passes_every_listed_url(spark):
     assert got.where("verdict = 'block'").count() == got.where("page_id < 3000 and verdict = 'block'").count() == 3000
 
 
+def test_main_text_is_found_without_telling_names():
+    # Made-up pages: two columns, a table layout, and an article with a caption.
+    story = ["The harbour was quiet when the first boats came back, and nobody on the pier said much about the night before.", "Later that week the council met to talk about the broken wall and who would have to pay for mending it.", "Most of those who spoke had lived there for years and remembered the last great storm very well."]
+    links, tail = ["Home", "About us", "Contact"], ["Privacy", "All rights reserved"]
+    tags = lambda tag, texts: "".join(f"<{tag}>{t}</{tag}>" for t in texts)
+    columns = f'<body><div class="row"><div class="col-md-8"><h1>Quiet harbour</h1>{tags("p", story)}</div><div class="col-md-4"><ul>{tags("li", links)}</ul></div></div><div>{tags("p", tail)}</div></body>'
+    table = f'<body><table><tr>{tags("td", links)}</tr></table><table><tr><td><h1>Quiet harbour</h1>{tags("p", story)}</td></tr></table><table><tr>{tags("td", tail)}</tr></table></body>'
+    caption = f'<body><nav><ul>{tags("li", links)}</ul></nav><article><h1>Quiet harbour</h1><p>{story[0]}</p><figure><img src="a.png"><figcaption>Boats at the pier</figcaption></figure>{tags("p", story[1:])}</article><footer>{tags("p", tail)}</footer></body>'
+    model = html_blocks.trained_labeller()
+    for page, want in ((columns, ["Quiet harbour", *story]), (table, ["Quiet harbour", *story]), (caption, ["Quiet harbour", story[0], "Boats at the pier", *story[1:]])):
+        blocks = html_blocks.page_blocks(page)
+        (kept,) = model.label([html_blocks.block_vectors(blocks)])
+        assert [text for (_, text), main in zip(blocks, kept) if main] == want
+
+
 def test_text_counts_against_plain_loops():
     text = "a b c a b c\nx #y\n\nx #y\n|  z z"
     n_words, chars, symbols, lines, repeated, classes, _ = quality_rules.text_counts(text, "en")
