@@ -16,6 +16,7 @@ bounded size, which return only the pairs that may be similar.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 from math import ceil, floor
 
 import numpy as np
@@ -37,7 +38,7 @@ BAND = 1.5
 EXTRA = 5
 #: Bins of a profile. Counts stop at 127, which keeps the bound.
 BINS = 1024
-#: Sets up to this size are compared in blocks by their elements, cut to 32 bits.
+#: Sets up to this size are compared in blocks by their elements, cut to 16 bits.
 SMALL = 256
 #: Sets of a signature are compared in blocks of this many.
 BLOCK = 512
@@ -47,6 +48,10 @@ FIRST_STEP = 16
 #: Possible partners that a set is compared with exactly in one block, in the second
 #: round; each further round takes ``GROWTH`` times as many, until none is left.
 PARTNERS, GROWTH = 8, 8
+#: Signatures are grouped in this many turns, so that only a part of them is on disk at once.
+SIGNATURE_TURNS = 4
+#: Blocks are compared in turns, each with about this many copies of every set.
+COPIES_PER_TURN = 4
 #: Candidate documents up to this many are looked up on every executor.
 MAX_BROADCAST_IDS = 2_000_000
 
@@ -101,18 +106,27 @@ def components(links: DataFrame) -> DataFrame:
     """Smallest node reachable from each node of the links ``a``, ``b``: every round
     each node takes its neighbours' smallest label, then its label's label."""
     edges = saved(links.select("a", "b").union(links.select("b", "a")).distinct())
+    after = None
     labels = saved(edges.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.col("a")).alias("label")))
     while True:
         near = edges.join(labels.withColumnRenamed("node", "b"), "b").groupBy(F.col("a").alias("node")).agg(F.min("label").alias("near"))
         lower = labels.join(near, "node").select("node", F.least("label", "near").alias("next"), "label")
         jump = labels.select(F.col("node").alias("next"), F.col("label").alias("far"))
         lowest = F.least("next", "far")
-        after = saved(lower.join(jump, "next").select("node", lowest.alias("label"), (lowest < F.col("label")).alias("moved")))
+        before, after = after, saved(lower.join(jump, "next").select("node", lowest.alias("label"), (lowest < F.col("label")).alias("moved")))
+        if before is not None:
+            discard(before)
         labels = after.select("node", "label")
         if after.where("moved").isEmpty():
+            discard(edges)
             return labels
 
 
+def _in_turns(turns: int, part: Callable[[int], DataFrame]) -> DataFrame:
+    """The rows of all parts, each saved before the next one is shuffled."""
+    return reduce(DataFrame.union, [saved(part(i)) for i in range(turns)])
+
+
 def group_similar(docs: DataFrame, *, words: int, similarity: float, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Groups of documents whose shingle sets are linked by Jaccard similarity.
 
@@ -129,13 +143,18 @@ def group_similar(docs: DataFrame, *, words: int, similarity: float, key: str =
 
     described = saved(_describe(texts, kind, words, similarity))
     whole = Window.partitionBy("signature")
-    shared = saved(
-        described.select(F.explode("signatures").alias("signature"), "node")
-        .select("*", F.min("node").over(whole).alias("lo"), F.max("node").over(whole).alias("hi"))
-        .where("lo < hi")
-        .select("signature", "node", "lo")
-        .distinct()
-    )
+
+    def shared_in(turn: int) -> DataFrame:
+        mine = F.filter("signatures", lambda s: F.pmod(s, F.lit(SIGNATURE_TURNS)) == turn)
+        return (
+            described.select(F.explode(mine).alias("signature"), "node")
+            .select("*", F.min("node").over(whole).alias("lo"), F.max("node").over(whole).alias("hi"))
+            .where("lo < hi")
+            .select("signature", "node", "lo")
+            .distinct()
+        )
+
+    shared = _in_turns(SIGNATURE_TURNS, shared_in)
     nodes = saved(
         described.where("signatures is not null")
         .groupBy("node")
@@ -168,9 +187,9 @@ def _describe(texts: DataFrame, kind: str, words: int, similarity: float) -> Dat
                 seen.add(node)
                 nodes.append(node)
                 sizes.append(len(shingles))
-                counts = np.bincount((shingles % np.uint64(BINS)).astype(np.int64), minlength=BINS)
-                profiles.append(np.minimum(counts, 127).astype(np.uint8).tobytes() if new else None)
-                small.append(np.sort(shingles.astype(np.uint32)).tobytes() if new and len(shingles) <= SMALL else None)
+                few = len(shingles) <= SMALL
+                profiles.append(_profile(shingles).tobytes() if new and not few else None)
+                small.append(np.sort(shingles.astype(np.uint16)).tobytes() if new and few else None)
                 found.append(signatures(shingles, similarity).view(np.int64) if new else None)
             columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(profiles, pa.binary()), pa.array(small, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
             names = ["key", "text_hash", "node", "n_shingles", "profile", "small", "signatures"]
@@ -207,8 +226,17 @@ def _may_link(sizes: np.ndarray, size: np.ndarray, profiles: np.ndarray, profile
     return (np.abs(sizes - size) <= most) & (apart <= most)
 
 
-def _stacked(column: pa.Array) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(-1, BINS)
+def _profile(elements: np.ndarray) -> np.ndarray:
+    """How many elements fall into each bin; cut elements fall into the same ones."""
+    return np.minimum(np.bincount((elements % elements.dtype.type(BINS)).astype(np.int64), minlength=BINS), 127).astype(np.uint8)
+
+
+def _profiles(profiles: pa.Array, small: pa.Array) -> np.ndarray:
+    """Profiles of some sets, of which small ones are given by their cut elements."""
+    out = np.empty((len(profiles), BINS), np.uint8)
+    for i, (profile, elements) in enumerate(zip(profiles.to_pylist(), small.to_pylist())):
+        out[i] = np.frombuffer(profile, np.uint8) if elements is None else _profile(np.frombuffer(elements, np.uint16))
+    return out
 
 
 def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -239,8 +267,8 @@ def _common(sets: list[np.ndarray], one: np.ndarray) -> np.ndarray:
 def _comparison(block: pa.Table, percent: int) -> Callable[[int, np.ndarray], np.ndarray]:
     """A function that returns those of some rows of a block that may be similar to one row."""
     size = block.column("size").to_numpy()
-    profile = _stacked(block.column("profile").combine_chunks())
-    small = [None if x is None else np.frombuffer(x, np.uint32) for x in block.column("small").to_pylist()]
+    profile = _profiles(block.column("profile"), block.column("small"))
+    small = [None if x is None else np.frombuffer(x, np.uint16) for x in block.column("small").to_pylist()]
 
     def hits(i: int, others: np.ndarray) -> np.ndarray:
         found = others[_may_link(size[others], size[i], profile[others], profile[i], percent)]
@@ -302,7 +330,9 @@ def _similar(texts: DataFrame, nodes: DataFrame, pairs: DataFrame, words: int, p
     common = F.size(F.array_intersect("sa", "sb"))
     similar = 100 * common >= percent * (F.size("sa") + F.size("sb") - common)
     spread = pairs.repartition(2 * default_parallelism(texts.sparkSession))
-    return saved(spread.join(two, "b").join(one, "a").where(similar).select("a", "b"))
+    links = saved(spread.join(two, "b").join(one, "a").where(similar).select("a", "b"))
+    discard(sets)
+    return links
 
 
 def _linked(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, percent: int) -> DataFrame:
@@ -315,19 +345,19 @@ def _linked(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, p
     link, so that a group of near copies needs few comparisons; the rounds after
     it find what such a pair hid that wasn't one.
     """
-    side = lambda c: nodes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("profile").alias(f"p{c}"))
+    side = lambda c: nodes.select(F.col("node").alias(c), F.col("size").alias(f"n{c}"), F.col("profile").alias(f"p{c}"), F.col("small").alias(f"s{c}"))
 
     def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = (batch.column(c).to_numpy() for c in ("na", "nb"))
-            fits = _may_link(*sizes, *(_stacked(batch.column(c)) for c in ("pa", "pb")), percent)
+            fits = _may_link(*sizes, *(_profiles(batch.column(f"p{c}"), batch.column(f"s{c}")) for c in "ab"), percent)
             yield batch.select(["a", "b"]).filter(pa.array(fits))
 
     firsts = shared.where("lo < node").select(F.col("lo").alias("a"), F.col("node").alias("b")).distinct()
     pairs = saved(firsts.join(side("a"), "a").join(side("b"), "b").mapInArrow(near, "a long, b long"))
     links = _similar(texts, nodes, pairs, words, percent)
     labels = components(links)
-    limit, rest = 0, None
+    limit, rest, n_nodes = 0, None, nodes.count()
     while True:
 
         def compare(batches: Iterator[pa.RecordBatch], limit: int = limit) -> Iterator[pa.RecordBatch]:
@@ -358,12 +388,16 @@ def _linked(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, p
         )
         if rest is not None:
             places = places.join(rest, "block", "left_semi")
-        blocks = (
-            places.join(nodes.select("node", "size", "profile", "small"), "node")
-            .repartition("block")
-            .sortWithinPartitions("block")
-        )
-        found = saved(blocks.mapInArrow(compare, "a long, b long, block long, more boolean"))
+        places = saved(places)
+        turns = max(1, ceil(places.count() / max(1, COPIES_PER_TURN * n_nodes)))
+
+        def found_in(turn: int, places: DataFrame = places, turns: int = turns) -> DataFrame:
+            mine = places.where(F.pmod("block", F.lit(turns)) == turn)
+            blocks = mine.join(nodes.select("node", "size", "profile", "small"), "node").repartition("block").sortWithinPartitions("block")
+            return blocks.mapInArrow(compare, "a long, b long, block long, more boolean")
+
+        found = _in_turns(turns, found_in)
+        discard(places)
         if found.isEmpty():
             return labels
         new = _similar(texts, nodes, saved(found.select("a", "b").distinct()), words, percent)

@@ -195,6 +195,21 @@ def test_near_duplicates_match_brute_force(spark, monkeypatch, block, partners,
     assert [(r.n_shingles, r.component_id) for r in got] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_near_duplicates_are_compared_in_turns(spark, monkeypatch):
+    # Texts made up for the test: neighbours share most words, but few pairs are linked.
+    words = prose(500, 3).split()
+    made = documents(spark, [" ".join(words[8 * i : 8 * i + 60]) for i in range(50)])
+    groups = lambda: {r.doc_id: r.component_id for r in jaccard_join.group_similar(made, words=2, similarity=0.8).collect()}
+    turns, in_turns = [], jaccard_join._in_turns
+    monkeypatch.setattr(jaccard_join, "_in_turns", lambda n, part: turns.append(n) or in_turns(n, part))
+    monkeypatch.setattr(jaccard_join, "COPIES_PER_TURN", 1000)
+    at_once = groups()
+    monkeypatch.setattr(jaccard_join, "COPIES_PER_TURN", 3)
+    turns.clear()
+    assert groups() == at_once
+    assert max(turns[1:]) > 1
+
+
 def test_signatures_are_shared_by_every_similar_pair():
     rng = np.random.default_rng(5)
     for n in [6, 7, 12, 30, 100, 400, 1500]:
