@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm.shingles import mix, shingle_set
 from tessera.llm.storage import discard, saved
+from tessera.operators.blocks import blocks
 from tessera.session import default_parallelism, ship_package
 from tessera.sources.tables import read_table
 
@@ -239,24 +240,6 @@ def _profiles(profiles: pa.Array, small: pa.Array) -> np.ndarray:
     return out
 
 
-def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """The rows of each block; they lie together, but may go over several batches."""
-    held: list[pa.RecordBatch] = []
-    last = None
-    for batch in batches:
-        keys = batch.column("block").to_numpy()
-        ends = [*(np.flatnonzero(keys[1:] != keys[:-1]) + 1), len(keys)] if len(keys) else []
-        start = 0
-        for end in ends:
-            if held and keys[start] != last:
-                yield pa.Table.from_batches(held)
-                held = []
-            held.append(batch.slice(start, end - start))
-            last, start = keys[start], end
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _common(sets: list[np.ndarray], one: np.ndarray) -> np.ndarray:
     """How many elements of each of some sets are in one sorted set."""
     every = np.concatenate(sets)
@@ -361,7 +344,7 @@ def _linked(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, p
     while True:
 
         def compare(batches: Iterator[pa.RecordBatch], limit: int = limit) -> Iterator[pa.RecordBatch]:
-            for block in _blocks(batches):
+            for block in blocks(batches):
                 found, more = _partners(block, percent, limit) if limit else (_connecting(block, percent), True)
                 if found:
                     a, b = np.array(found, np.int64).T
@@ -393,8 +376,8 @@ def _linked(texts: DataFrame, shared: DataFrame, nodes: DataFrame, words: int, p
 
         def found_in(turn: int, places: DataFrame = places, turns: int = turns) -> DataFrame:
             mine = places.where(F.pmod("block", F.lit(turns)) == turn)
-            blocks = mine.join(nodes.select("node", "size", "profile", "small"), "node").repartition("block").sortWithinPartitions("block")
-            return blocks.mapInArrow(compare, "a long, b long, block long, more boolean")
+            sets = mine.join(nodes.select("node", "size", "profile", "small"), "node")
+            return sets.repartition("block").sortWithinPartitions("block").mapInArrow(compare, "a long, b long, block long, more boolean")
 
         found = _in_turns(turns, found_in)
         discard(places)

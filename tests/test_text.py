@@ -225,3 +225,24 @@ def test_long_posting_lists_cut_on_both_sides_give_the_same_pairs(spark, monkeyp
         monkeypatch.setattr(join, "POSTINGS_PER_PART", size)
         got = join.token_pairs(left, right, "left_id", "right_id").select("token", "left_id", "right_id").collect()
         assert sorted(map(tuple, got)) == want
+
+
+def test_pairs_are_scored_in_blocks_without_shuffling_them(spark, sf_small, monkeypatch):
+    from tessera.operators import matching as join
+
+    left, right = matching._sides(matching.saved_weights(spark, sf_small))
+    want = {(r.left_id, r.right_id): r.score for r in join.similarity_join(left, right).collect()}
+    shared = {(r.left_id, r.right_id): r.tokens for r in join.shared_tokens(left, right).collect()}
+    monkeypatch.setattr(join, "BLOCK_RECORDS", 7)
+    monkeypatch.setattr(join, "PAIRS_AT_ONCE", 10)
+    pairs = join.similarity_join(left, right)
+    # No exchange or aggregate above the step that builds the pairs.
+    plan = pairs._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert "MapInArrow" in plan[0]
+    got = {(r.left_id, r.right_id): r.score for r in pairs.collect()}
+    assert got.keys() == want.keys() == shared.keys() and all(abs(got[k] - want[k]) < 1e-12 for k in got)
+    assert {(r.left_id, r.right_id): r.tokens for r in join.shared_tokens(left, right).collect()} == shared
+    histogram = lambda df: {r.bin: r.n for r in df.collect()}
+    assert histogram(join.pair_histogram(left, right)) == histogram(join.score_histogram(pairs))
+    high = join.similarity_join(left, right, least=30)
+    assert high.count() == join.score_histogram(pairs).where("bin >= 30").agg(F.sum("n")).first()[0]
