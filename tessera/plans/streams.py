@@ -50,7 +50,7 @@ def log_stream_daily_hosts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def film_stats_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     source = table_path(data_dir, "ratings")
-    state = _state_for(spark, "film_stats_stream", source)
+    state = _state_for(spark, "current_ratings_stream", source)
     rstream.film_stats_stream(spark, source, state)
     return rstream.current_film_stats(spark, state, ingest_films(read_table(spark, data_dir, "films")))
 

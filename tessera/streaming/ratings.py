@@ -1,23 +1,18 @@
 """Per-film rating statistics maintained from a stream of raw ratings.
 
-Each (user, film) keeps its current rating in the state store (latest
-``rated_at``, highest rating on ties). A batch emits only changes: +1 and
-the rating for a first rating, the difference for a replaced one. Per-film
-count and sum totals are versioned by batch id; batch N adds its changes to
-the newest version below N, so a replayed batch rebuilds the same version.
+Each batch is merged into a table of current ratings, by user and film: the latest
+rating counts, the highest on equal times. Merging a batch again changes nothing, so a
+batch may be repeated after a stop. Statistics are summed up from the current ratings.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tessera.session import ship_package
-from tessera.streaming.files import read_version, run_to_end, stream_source, sum_versions, write_version
+from tessera.sources.ratings_table import RatingsTable
+from tessera.streaming.files import run_to_end, stream_source
 
 RATINGS_SCHEMA = T.StructType(
     [
@@ -27,61 +22,22 @@ RATINGS_SCHEMA = T.StructType(
         T.StructField("rated_at", T.TimestampNTZType()),
     ]
 )
-TOTALS_SCHEMA = T.StructType(
-    [T.StructField("film_id", T.IntegerType()), T.StructField("n", T.LongType()), T.StructField("s", T.DoubleType())]
-)
-DELTA_SCHEMA = "film_id int, n long, s double"
-STATE_SCHEMA = "rated_at long, rating double"
 
 
-def _current_rating(key, batches, state):
-    """Keep the best (rated_at, rating) of one (user, film); emit its change."""
-    _user, film = key
-    best = None
-    for pdf in batches:
-        pdf = pdf[pdf["rating"].notna()]
-        if pdf.empty:
-            continue
-        ts = pdf["rated_at"].to_numpy(dtype="datetime64[us]").astype(np.int64)
-        order = np.lexsort((pdf["rating"].to_numpy(), ts))
-        cand = (int(ts[order[-1]]), float(pdf["rating"].to_numpy()[order[-1]]))
-        best = cand if best is None or cand > best else best
-    if best is None:
-        return
-    old = state.get if state.exists else None
-    if old is not None and tuple(old) >= best:
-        return
-    state.update(best)
-    if old is None:
-        yield pd.DataFrame({"film_id": [film], "n": [1], "s": [best[1]]})
-    else:
-        yield pd.DataFrame({"film_id": [film], "n": [0], "s": [best[1] - float(old[1])]})
+def current_ratings(spark: SparkSession, state_dir: str) -> RatingsTable:
+    return RatingsTable(spark, f"{state_dir}/ratings")
 
 
 def film_stats_stream(
     spark: SparkSession, source: str, state_dir: str, max_files_per_trigger: int | None = None, once: bool = False
 ) -> None:
-    ship_package(spark)
+    table = current_ratings(spark, state_dir)
     ratings = stream_source(spark, source, RATINGS_SCHEMA, max_files_per_trigger)
-    deltas = ratings.groupBy("user_id", "film_id").applyInPandasWithState(
-        _current_rating, DELTA_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
-    )
-    root = f"{state_dir}/totals"
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        delta = batch.groupBy("film_id").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
-        previous = read_version(spark, root, TOTALS_SCHEMA, before=batch_id)
-        write_version(sum_versions(previous, delta, "film_id", ["n", "s"]), root, batch_id)
-
-    run_to_end(deltas, merge, f"{state_dir}/checkpoint", output_mode="update", once=once)
+    run_to_end(ratings, lambda batch, _: table.merge(batch), f"{state_dir}/checkpoint", once=once)
 
 
 def current_film_stats(spark: SparkSession, state_dir: str, films: DataFrame) -> DataFrame:
-    totals = read_version(spark, f"{state_dir}/totals", TOTALS_SCHEMA)
-    if totals is None:
-        totals = spark.createDataFrame([], TOTALS_SCHEMA)
-    return (
-        totals.where(F.col("n") > 0)
-        .join(films.select("film_id", "title"), "film_id")
-        .select("film_id", "title", F.col("n").alias("n_ratings"), (F.col("s") / F.col("n")).alias("mean_rating"))
+    stats = current_ratings(spark, state_dir).read().groupBy("film_id").agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("s"))
+    return stats.join(films.select("film_id", "title"), "film_id").select(
+        "film_id", "title", F.col("n").alias("n_ratings"), (F.col("s") / F.col("n")).alias("mean_rating")
     )

@@ -80,6 +80,16 @@ def test_status_and_daily_streams_equal_batch(spark, sf_small):
     )
 
 
+def test_rating_stream_keeps_current_ratings_in_a_table(spark, sf_small, tmp_path):
+    from tessera.sources.ratings import clean_ratings
+
+    raw, state = spark.read.parquet(f"{sf_small}/ratings.parquet"), str(tmp_path / "state")
+    for _ in range(2):
+        rstream.film_stats_stream(spark, f"{sf_small}/ratings.parquet", state)
+        kept = rstream.current_ratings(spark, state).read()
+        assert sorted(map(tuple, kept.collect())) == sorted(map(tuple, clean_ratings(raw).collect()))
+
+
 def test_film_stats_stream_honours_rerating(spark, sf_medium):
     raw = spark.read.parquet(f"{sf_medium}/ratings.parquet")
     shuffled = raw.withColumn("__k", F.xxhash64("user_id", "film_id", "rated_at", "rating"))
