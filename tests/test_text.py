@@ -246,3 +246,22 @@ def test_pairs_are_scored_in_blocks_without_shuffling_them(spark, sf_small, monk
     assert histogram(join.pair_histogram(left, right)) == histogram(join.score_histogram(pairs))
     high = join.similarity_join(left, right, least=30)
     assert high.count() == join.score_histogram(pairs).where("bin >= 30").agg(F.sum("n")).first()[0]
+
+
+def test_best_threshold_is_found_without_scoring_all_pairs(spark, tmp_path, monkeypatch):
+    from tessera.operators import matching as join
+
+    # Made-up products: all share a common word, and each has a number of its own.
+    products = [(f"{s}{i}", s, f"lamp n{i}", f"colour{i % 4}", None, None) for i in range(40) for s in "ab"]
+    spark.createDataFrame(products, "record_id string, source string, title string, description string, manufacturer string, price string").write.parquet(f"{tmp_path}/listings.parquet")
+    spark.createDataFrame([(f"a{i}", f"b{i}") for i in range(30)], "left_id string, right_id string").write.parquet(f"{tmp_path}/listing_matches.parquet")
+    spark.createDataFrame([("the",)], "word string").write.parquet(f"{tmp_path}/stopwords.parquet")
+    left, right = matching._sides(matching.saved_weights(spark, str(tmp_path)))
+    for least in (5, 30, 99):
+        want = {(r.left_id, r.right_id): r.score for r in join.similarity_join(left, right, least=least).collect()}
+        got = {(r.left_id, r.right_id): r.score for r in join.likely_pairs(left, right, least).collect()}
+        assert got == pytest.approx(want) and got
+    monkeypatch.delattr(join, "pair_histogram")
+    monkeypatch.delattr(join, "similarity_join")
+    outcomes = [r.outcome for r in matching.listing_match_pairs(spark, str(tmp_path)).collect()]
+    assert sorted(outcomes) == ["false match"] * 10 + ["match"] * 30
