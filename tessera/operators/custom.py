@@ -8,9 +8,7 @@ expressions stay faster; use these only where they cannot express the work.
 
 from __future__ import annotations
 
-import functools
 from collections.abc import Callable, Iterable, Iterator
-from typing import Any
 
 import pandas as pd
 import pyarrow as pa
@@ -58,38 +56,50 @@ def merge_aggregate(
     """Fold the ``value`` column per key with an associative, commutative
     ``merge(a, b)``; ``returns`` is a scalar or array type, also that of ``value``.
 
-    A grouped pandas UDF has no partial phase, so the fold runs in three levels: per key
-    within each Arrow batch, before anything is shuffled; per key and salt, which spreads
-    the tasks' results over ``salts`` groups; and per key. So not even a key whose
-    rows are all equal brings its rows into one group.
+    Rows are folded in three levels: per key within each Arrow batch, before anything is
+    shuffled; per key and salt, which spreads the tasks' results over ``salts`` groups; and per
+    key. The shuffled rows are sorted, so that a task takes them in batches, however many keys
+    there are, and no group has to fit into memory.
     """
     ship_package(df.sparkSession)
     value_type = returns if isinstance(returns, T.DataType) else T._parse_datatype_string(returns)
-    rows = df.select(*keys, F.col(value).cast(value_type).alias(value))
-
-    def fold_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # -0.0 and 0.0 are one key.
+    plain = [F.when(F.col(k) == 0, F.lit(0).cast(t)).otherwise(F.col(k)).alias(k) if isinstance(t := df.schema[k].dataType, T.FractionalType) else F.col(k) for k in keys]
+    rows = df.select(*plain, F.col(value).cast(value_type).alias(value))
+
+    def fold(batch: pa.RecordBatch) -> pa.RecordBatch:
+        first: dict[str, int] = {}
+        merged: list = []
+        row_keys = zip(*[batch.column(k).to_pylist() for k in keys]) if keys else [()] * batch.num_rows
+        places: list[int] = []
+        for i, (key, v) in enumerate(zip(row_keys, batch.column(value).to_pylist())):
+            at = first.setdefault(repr(key), len(merged))
+            if at == len(merged):
+                merged.append(v)
+                places.append(i)
+            else:
+                merged[at] = merge(merged[at], v)
+        kept = [batch.column(k).take(pa.array(places, pa.int64())) for k in keys]
+        return pa.RecordBatch.from_arrays([*kept, pa.array(merged, to_arrow_type(value_type))], [*keys, value])
+
+    def fold_sorted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last: list[pa.RecordBatch] = []  # the newest key may go on in the next batch
         for batch in batches:
-            first: dict[str, int] = {}
-            merged: list = []
-            row_keys = zip(*[batch.column(k).to_pylist() for k in keys]) if keys else [()] * batch.num_rows
-            places: list[int] = []
-            for i, (key, v) in enumerate(zip(row_keys, batch.column(value).to_pylist())):
-                at = first.setdefault(repr(key), len(merged))
-                if at == len(merged):
-                    merged.append(v)
-                    places.append(i)
-                else:
-                    merged[at] = merge(merged[at], v)
-            kept = [batch.column(k).take(pa.array(places, pa.int64())) for k in keys]
-            yield pa.RecordBatch.from_arrays([*kept, pa.array(merged, to_arrow_type(value_type))], [*keys, value])
-
-    @pandas_udf(value_type)
-    def fold(values: pd.Series) -> Any:
-        return functools.reduce(merge, values.tolist())
-
-    partial = rows.mapInArrow(fold_batches, rows.schema).withColumn("__salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
-    first = partial.groupBy(*keys, "__salt").agg(fold(F.col(value)).alias("__part"))
-    return first.groupBy(*keys).agg(fold(F.col("__part")).alias(value))
+            if batch.num_rows:
+                done = fold(batch)
+                if last:
+                    done = fold(pa.Table.from_batches([*last, done.cast(last[0].schema)]).combine_chunks().to_batches()[0])
+                yield done.slice(0, done.num_rows - 1)
+                last = [done.slice(done.num_rows - 1)]
+        yield from last
+
+    def fold_groups(partial: DataFrame, *by: str) -> DataFrame:
+        together = partial.repartition(*by).sortWithinPartitions(*by) if by else partial.coalesce(1)
+        return together.select(*keys, value).mapInArrow(fold_sorted, rows.schema)
+
+    partial = rows.mapInArrow(lambda batches: map(fold, batches), rows.schema)
+    salted = partial.withColumn("__salt", F.pmod(F.spark_partition_id(), F.lit(salts)))
+    return fold_groups(fold_groups(salted, *keys, "__salt"), *keys)
 
 
 def partition_function(

@@ -119,3 +119,16 @@ def test_running_sums_are_exact_and_stay_in_the_jvm(spark):
     assert "Python" not in out._jdf.queryExecution().executedPlan().toString()
     got = [(r.idx, r.v_running) for r in out.orderBy("k").collect()]
     assert got == [(i, (i + 1 - (i >= 2)) * (big + 1)) for i in range(6)]
+
+
+def test_merge_aggregate_takes_many_keys_in_batches(spark):
+    df = spark.range(0, 40_000, numPartitions=4).select((F.col("id") % 15_000).alias("k"), F.col("id").alias("v"))
+    out = custom.merge_aggregate(df, ["k"], "v", lambda a, b: a + b, "long")
+    # A function called for each group would take much longer with many keys.
+    assert "Aggregate" not in out._jdf.queryExecution().optimizedPlan().toString()
+    want = {r.k: r.v for r in df.groupBy("k").agg(F.sum("v").alias("v")).collect()}
+    rows = out.collect()
+    assert {r.k: r.v for r in rows} == want and len(rows) == len(want)
+    zeros = spark.createDataFrame([(0.0, 1), (-0.0, 2), (None, 3)], "k double, v long")
+    assert sorted(r.v for r in custom.merge_aggregate(zeros, ["k"], "v", lambda a, b: a + b, "long").collect()) == [3, 3]
+    assert [r.v for r in custom.merge_aggregate(df, [], "v", lambda a, b: a + b, "long").collect()] == [sum(range(40_000))]
