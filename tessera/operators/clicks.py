@@ -31,6 +31,8 @@ from tessera.session import default_parallelism, ship_package
 MAX_BROADCAST_WEIGHTS = 64_000_000
 # Training lines of one sparse block.
 BLOCK_ROWS = 20_000
+# Members from which a group is summed by itself.
+LARGE_GROUP = 64
 # Lines below which a further task is not worth its start.
 TASK_ROWS = 5_000
 # A dictionary with at most this many entries is joined by broadcast.
@@ -160,21 +162,21 @@ def logistic_descent(
     steps, regs = (np.array(p, np.float64)[:, None] for p in zip(*params))
     blocks = _sparse_blocks(train)
     try:
-        n = blocks.map(lambda b: len(b[3])).sum()
+        n = blocks.map(lambda b: len(b.label)).sum()
         for t in range(1, iters + 1):
-            bc = spark.sparkContext.broadcast(w)
+            bc = spark.sparkContext.broadcast(np.ascontiguousarray(w.T))
             g = blocks.treeAggregate(None, lambda acc, block, bc=bc: _sum(acc, _gradient(bc.value, block)), _sum)
             bc.destroy()
             eta = steps / np.sqrt(t)
             with np.errstate(all="ignore"):
-                w = w * (1.0 - eta * regs) - (0.0 if g is None else eta * g / n)
+                w = w * (1.0 - eta * regs) - (0.0 if g is None else eta * g.T / n)
     finally:
         blocks.unpersist()
     return w
 
 
 def _sparse_blocks(train: DataFrame):
-    """The rows as an RDD of ``_csr`` arrays, kept for many passes."""
+    """The rows as an RDD of :class:`_Block`, kept for many passes."""
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -186,8 +188,8 @@ def _sparse_blocks(train: DataFrame):
                 arrays = rows, idx.flatten().to_numpy().astype(np.int32), val.flatten().to_numpy(), part.column("label").to_numpy().astype(np.float64)
                 yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in arrays], ["rows", "idx", "val", "label"])
 
-    def unpack(row) -> tuple[np.ndarray, ...]:
-        return tuple(np.frombuffer(x, t) for x, t in zip(row, (np.int32, np.int32, np.float64, np.float64)))
+    def unpack(row) -> _Block:
+        return _Block(*(np.frombuffer(x, t) for x, t in zip(row, (np.int32, np.int32, np.float64, np.float64))))
 
     rows = train.select("label", "idx", "val")
     tasks = min(default_parallelism(train.sparkSession), math.ceil(rows.count() / TASK_ROWS))
@@ -201,17 +203,60 @@ def _sum(a: np.ndarray | None, b: np.ndarray | None) -> np.ndarray | None:
     return a + b
 
 
-def _gradient(wt: np.ndarray, csr: tuple) -> np.ndarray:
-    """Summed logistic gradient of every candidate over one block of rows."""
-    rows, fi, fv, y = csr
-    k, d1 = wt.shape
+class _Sums:
+    """Adds up rows of a table, those of ``member`` for each ``group``, all columns at once.
+
+    Groups are ordered by falling size. Small ones are added in turns, first the first member
+    of every group, then the second of those that have one; large ones one after the other."""
+
+    def __init__(self, group: np.ndarray, member: np.ndarray):
+        size = np.bincount(group)
+        self.groups = np.argsort(-size, kind="stable")[: np.count_nonzero(size)]
+        place = np.empty(len(size), np.int64)
+        place[self.groups] = np.arange(len(self.groups))
+        member = member[np.argsort(place[group], kind="stable")].astype(np.min_scalar_type(int(member.max(initial=0))))
+        size = size[self.groups]
+        start = np.cumsum(size) - size
+        self.n_large = int(np.count_nonzero(size > LARGE_GROUP))
+        self.large, self.starts = member[: size[: self.n_large].sum()], start[: self.n_large]
+        small, size = start[self.n_large :], size[self.n_large :]
+        self.turns = [member[small[: np.count_nonzero(size > i)] + i] for i in range(size.max(initial=0))]
+
+    def add(self, table: np.ndarray, out: np.ndarray) -> None:
+        sums = np.zeros((len(self.groups), table.shape[1]))
+        if self.n_large:
+            for c, column in enumerate(np.ascontiguousarray(table.T)):
+                sums[: self.n_large, c] = np.add.reduceat(column.take(self.large), self.starts)
+        for members in self.turns:
+            sums[self.n_large : self.n_large + len(members)] += table.take(members, axis=0)
+        out[self.groups] += sums
+
+
+class _Block:
+    """Encoded lines, laid out for gradients. Nearly all values are 1 and need no product."""
+
+    def __init__(self, rows: np.ndarray, idx: np.ndarray, val: np.ndarray, label: np.ndarray):
+        one = val == 1
+        self.by_line, self.by_feature = _Sums(rows[one], idx[one]), _Sums(idx[one], rows[one])
+        self.others = rows[~one], idx[~one], val[~one]
+        self.label = label
+
+
+def _gradient(weights: np.ndarray, block: _Block) -> np.ndarray:
+    """Summed logistic gradient over one block of lines. Each candidate has a column, with the intercept last."""
+    rows, idx, val = block.others
+    m = np.tile(weights[-1], (len(block.label), 1))
+    g = np.zeros_like(weights)
+    block.by_line.add(weights, m)
+    for c in range(weights.shape[1]):
+        m[:, c] += np.bincount(rows, weights=weights[idx, c] * val, minlength=len(m))
     with np.errstate(over="ignore"):
-        r = 1.0 / (1.0 + np.exp(-margins(wt, rows, fi, fv, len(y)))) - y
-    acc = np.empty_like(wt)
-    for c in range(k):
-        acc[c, :-1] = np.bincount(fi, weights=r[c, rows] * fv, minlength=d1 - 1)
-    acc[:, -1] = r.sum(axis=1)
-    return acc
+        r = 1.0 / (1.0 + np.exp(-m)) - block.label[:, None]
+    block.by_feature.add(r, g)
+    for c in range(weights.shape[1]):
+        g[:, c] += np.bincount(idx, weights=r[rows, c] * val, minlength=len(g))
+    g[-1] = r.sum(axis=0)
+    return g
 
 
 def descend_by_join(train: DataFrame, d: int, params: Sequence[tuple[float, float]], iters: int) -> np.ndarray | DataFrame:

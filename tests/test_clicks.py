@@ -210,3 +210,20 @@ def test_strict_encoding(spark, sf_medium):
     feats = long_features(oh.lines.where("split = 'validation'"), keep=("split",))
     with pytest.raises(Exception, match="unseen feature value"):
         ctr.onehot_encode(feats, oh.dictionary, oh.size, ["line_id", "label", "split"], strict=True).collect()
+
+
+def test_gradient_blocks_store_few_bytes_for_each_value():
+    import pickle
+
+    rng = np.random.default_rng(1)
+    lines, per_line, d = 2_000, 39, 5_000
+    rows = np.repeat(np.arange(lines, dtype=np.int32), per_line)
+    idx = (d * rng.random(len(rows)) ** 4).astype(np.int32)
+    val, label = rng.choice([1.0, 1.0, 1.0, 2.5], len(rows)), rng.integers(0, 2, lines).astype(float)
+    weights = rng.normal(size=(d + 1, 3))
+    x = np.zeros((lines, d + 1))
+    np.add.at(x, (rows, idx), val)
+    x[:, -1] = 1
+    want = x.T @ (1 / (1 + np.exp(-x @ weights)) - label[:, None])
+    assert np.allclose(ctr._gradient(weights, ctr._Block(rows, idx, val, label)), want)
+    assert len(pickle.dumps(ctr._Block(rows, idx, np.ones(len(rows)), label))) < 8 * len(rows)
