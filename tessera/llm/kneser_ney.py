@@ -47,7 +47,7 @@ SHORT_WORDS = 64
 #: N-grams that a Python worker hands over at a time.
 BATCH_GRAMS = 500_000
 #: Bytes of text that are split into words at a time; a longer text goes alone.
-TEXT_BYTES = 4 << 20
+TEXT_BYTES = 1 << 20
 
 #: Characters of scripts that don't put spaces between words stand alone.
 _ALONE = "฀-໿က-႟ក-៿぀-ヿ㐀-鿿豈-﫿\U00020000-\U0003ffff"
@@ -67,6 +67,11 @@ def _mixed(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+def _joined(context: np.ndarray, word: np.ndarray) -> np.ndarray:
+    """The same for the ids of an n-gram and of the word after it; see ``_with_grams``."""
+    return ((context << np.uint64(1)) | (context >> np.uint64(63))) ^ word
+
+
 def text_grams(texts: list[str | None], models: list[str]) -> Iterator[np.ndarray]:
     """For each text the ids of its n-grams under its model: row k has the k-grams
     that end at the start sign, at each word and at the end sign. Row 0 is the
@@ -79,8 +84,9 @@ def text_grams(texts: list[str | None], models: list[str]) -> Iterator[np.ndarra
         padded = np.concatenate((np.full(ORDER, _START), hashes[at : at + len(words)], [_END])).astype(np.uint64)
         at += len(words)
         rows = [np.full(len(padded), seed, np.uint64)]
-        for _ in range(ORDER):
-            rows.append(_mixed(np.concatenate((rows[0][:1], rows[-1][:-1])), padded))
+        rows.append(_mixed(rows[0], padded))
+        for _ in range(ORDER - 1):
+            rows.append(_joined(np.concatenate((rows[0][:1], rows[-1][:-1])), rows[1]))
         yield np.stack(rows)[:, ORDER - 1 :].view(np.int64)
 
 
@@ -98,13 +104,23 @@ def _levels(order: int) -> list[str]:
     return [f"{kind}{k}" for k in range(order, 0, -1) for kind in ("gram", "context")]
 
 
+#: The columns that the others follow from. Only these are shuffled and stored.
+_STORED = [c for c in _levels(ORDER) if c.startswith("context") or c == "gram1"]
+
+
+def _with_grams(counts: DataFrame) -> DataFrame:
+    """Add the n-grams of two words and more to counts of their contexts and last words."""
+    turned = lambda c: F.shiftleft(c, 1).bitwiseOR(F.shiftrightunsigned(c, 63))
+    return counts.withColumns({f"gram{k}": turned(f"context{k}").bitwiseXOR(F.col("gram1")) for k in range(2, ORDER + 1)})
+
+
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    names = _levels(ORDER)
+    stored = [_levels(ORDER).index(c) for c in _STORED]
 
     def counted(model: str, parts: list[np.ndarray]) -> pa.RecordBatch:
         table = np.concatenate(parts, axis=1)
         _, first, n = np.unique(table[0], return_index=True, return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array([model] * len(n), pa.string()), *map(pa.array, table[:, first]), pa.array(n)], ["model", *names, "n"])
+        return pa.RecordBatch.from_arrays([pa.array([model] * len(n), pa.string()), *map(pa.array, table[stored][:, first]), pa.array(n)], ["model", *_STORED, "n"])
 
     waiting: dict[str, list[np.ndarray]] = {}
     sizes: dict[str, int] = {}
@@ -253,9 +269,9 @@ def score(docs: DataFrame, trusted: DataFrame, *, key: str = "doc_id", text: str
         extra = learned.where(_held_out("key")).withColumn("model", F.lit(POOLED)).withColumn("asked", F.lit(False))
         learned, asked = learned.unionByName(every), asked.unionByName(extra)
 
-    per_task = learned.where(~_held_out("key")).select("text", "model").mapInArrow(_count_batches, ", ".join(["model string", *(f"{c} long" for c in _levels(ORDER)), "n long"]))
-    counts = saved(per_task.groupBy("model", *_levels(ORDER)).agg(F.sum("n").alias("n")))
-    weights = estimate(counts)
+    per_task = learned.where(~_held_out("key")).select("text", "model").mapInArrow(_count_batches, ", ".join(["model string", *(f"{c} long" for c in _STORED), "n long"]))
+    counts = saved(per_task.groupBy("model", *_STORED).agg(F.sum("n").alias("n")))
+    weights = estimate(_with_grams(counts))
     discard(counts)
 
     asked = asked.withColumn("text_hash", F.xxhash64(F.col("text").isNull(), "text")).withColumn("doc", F.xxhash64("key", "text_hash", "model"))

@@ -381,3 +381,11 @@ def test_pipeline_takes_documents_with_any_columns(spark, tmp_path):
     spark.createDataFrame([("b", prose(20, 3))], "item_id string, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
     rows = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert rows and {(r.id, r.hash, r.input_size, r.input_shard, r.leak) for r in rows} == {("id", "hash", "size", "shard", "leak")}
+
+
+def test_word_pairs_follow_from_the_stored_columns(spark):
+    grams = next(kneser_ney.text_grams(["one two three one two"], ["en"]))
+    rows = list(zip(grams[1, :-1].tolist(), grams[1, 1:].tolist(), grams[0, 1:].tolist()))
+    assert "gram2" not in kneser_ney._STORED
+    got = kneser_ney._with_grams(spark.createDataFrame(rows, "context2 long, gram1 long, context1 long")).collect()
+    assert sorted(r.gram2 for r in got) == sorted(grams[2, 1:].tolist())
