@@ -109,12 +109,14 @@ def hashed_features(wide: DataFrame, buckets: int = 2**15) -> DataFrame:
     staged = wide.withColumn("__h", hashed).withColumn("__r", F.reverse("__h"))
     distinct = F.array_distinct("__h")
     # In the sorted array a bucket's count is the distance between its first
-    # and last positions, found from the front and from the back.
+    # and last positions, found from the front and from the back. Few lines
+    # have two keys in one bucket; the others need no search.
     n = F.size("__h")
     counts = F.transform(
         distinct, lambda b: (n - F.array_position("__r", b) + 1 - F.array_position("__h", b) + 1).cast("double")
     )
-    return staged.withColumn("idx", distinct).withColumn("val", counts).drop("__h", "__r")
+    ones = F.array_repeat(F.lit(1.0), n)
+    return staged.withColumn("idx", distinct).withColumn("val", F.when(F.size("idx") == n, ones).otherwise(counts)).drop("__h", "__r")
 
 
 def _check_weights(k: int, d: int) -> None:

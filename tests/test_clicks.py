@@ -1,4 +1,5 @@
 import hashlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -227,3 +228,12 @@ def test_gradient_blocks_store_few_bytes_for_each_value():
     want = x.T @ (1 / (1 + np.exp(-x @ weights)) - label[:, None])
     assert np.allclose(ctr._gradient(weights, ctr._Block(rows, idx, val, label)), want)
     assert len(pickle.dumps(ctr._Block(rows, idx, np.ones(len(rows)), label))) < 8 * len(rows)
+
+
+def test_hashed_features_count_keys_that_share_a_bucket(spark):
+    lines = spark.createDataFrame([(1, ["a", "b", "c", "a"]), (2, ["a"]), (3, [])], "line_id long, fields array<string>")
+    for buckets in (2, 2**15):
+        for row in ctr.hashed_features(lines, buckets).collect():
+            keys = {f"{v}{i}" for i, v in enumerate(row["fields"])}
+            want = Counter(int(hashlib.md5(k.encode()).hexdigest(), 16) % buckets for k in keys)
+            assert list(zip(row["idx"], row["val"])) == sorted(want.items())
