@@ -31,8 +31,8 @@ from tessera.session import default_parallelism, ship_package
 MAX_BROADCAST_WEIGHTS = 64_000_000
 # Training lines of one sparse block.
 BLOCK_ROWS = 20_000
-# Members from which a group is summed by itself.
-LARGE_GROUP = 64
+# Members of a group that are summed in one run.
+RUN_MEMBERS = 64
 # Lines below which a further task is not worth its start.
 TASK_ROWS = 5_000
 # A dictionary with at most this many entries is joined by broadcast.
@@ -208,30 +208,27 @@ def _sum(a: np.ndarray | None, b: np.ndarray | None) -> np.ndarray | None:
 class _Sums:
     """Adds up rows of a table, those of ``member`` for each ``group``, all columns at once.
 
-    Groups are ordered by falling size. Small ones are added in turns, first the first member
-    of every group, then the second of those that have one; large ones one after the other."""
+    Groups are cut into runs of at most ``RUN_MEMBERS``, ordered by falling size. First the
+    first member of every run is added, then the second of those that have one, and so on."""
 
     def __init__(self, group: np.ndarray, member: np.ndarray):
         size = np.bincount(group)
-        self.groups = np.argsort(-size, kind="stable")[: np.count_nonzero(size)]
-        place = np.empty(len(size), np.int64)
-        place[self.groups] = np.arange(len(self.groups))
-        member = member[np.argsort(place[group], kind="stable")].astype(np.min_scalar_type(int(member.max(initial=0))))
-        size = size[self.groups]
-        start = np.cumsum(size) - size
-        self.n_large = int(np.count_nonzero(size > LARGE_GROUP))
-        self.large, self.starts = member[: size[: self.n_large].sum()], start[: self.n_large]
-        small, size = start[self.n_large :], size[self.n_large :]
-        self.turns = [member[small[: np.count_nonzero(size > i)] + i] for i in range(size.max(initial=0))]
+        runs = -(-size // RUN_MEMBERS)
+        of_run = np.repeat(np.arange(len(size)), runs)
+        place = np.arange(len(of_run)) - np.repeat(np.cumsum(runs) - runs, runs)
+        length = np.minimum(size[of_run] - place * RUN_MEMBERS, RUN_MEMBERS)
+        start = np.cumsum(length) - length
+        order = np.argsort(-length, kind="stable")
+        self.groups, start, length = of_run[order].astype(np.int32), start[order], length[order]
+        member = member[np.argsort(group, kind="stable")].astype(np.min_scalar_type(int(member.max(initial=0))))
+        self.turns = [member[start[: np.count_nonzero(length > i)] + i] for i in range(length.max(initial=0))]
 
     def add(self, table: np.ndarray, out: np.ndarray) -> None:
         sums = np.zeros((len(self.groups), table.shape[1]))
-        if self.n_large:
-            for c, column in enumerate(np.ascontiguousarray(table.T)):
-                sums[: self.n_large, c] = np.add.reduceat(column.take(self.large), self.starts)
         for members in self.turns:
-            sums[self.n_large : self.n_large + len(members)] += table.take(members, axis=0)
-        out[self.groups] += sums
+            sums[: len(members)] += table.take(members, axis=0)
+        for c in range(table.shape[1]):
+            out[:, c] += np.bincount(self.groups, weights=sums[:, c], minlength=len(out))
 
 
 class _Block:

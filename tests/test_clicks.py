@@ -237,3 +237,15 @@ def test_hashed_features_count_keys_that_share_a_bucket(spark):
             keys = {f"{v}{i}" for i, v in enumerate(row["fields"])}
             want = Counter(int(hashlib.md5(k.encode()).hexdigest(), 16) % buckets for k in keys)
             assert list(zip(row["idx"], row["val"])) == sorted(want.items())
+
+
+def test_large_groups_are_summed_together_with_small_ones():
+    rng = np.random.default_rng(2)
+    group = np.concatenate((np.zeros(1_000, np.int64), np.full(ctr.RUN_MEMBERS, 3), rng.integers(5, 50, 300)))
+    member = rng.integers(0, 400, len(group))
+    sums, table, out = ctr._Sums(group, member), rng.normal(size=(400, 2)), np.ones((60, 2))
+    assert len(sums.turns) == ctr.RUN_MEMBERS and sum(map(len, sums.turns)) == len(member)
+    want = out.copy()
+    np.add.at(want, group, table[member])
+    sums.add(table, out)
+    assert np.allclose(out, want)
