Compare near duplicates only by their rarest signatures

Symptom: near_duplicate_groups (op6) costs more per GB the more documents it reads: from 0.10 to 0.51 GB its CPU seconds grew with a power of 1.19, its shuffle with 1.15.
Evidence: any phrase found in many texts gives them a common signature. On 0.51 GB 96,817 texts were kept for comparison though 13,712 have a near copy, and groups grew from about 130 to 540 texts, each compared in pairs.
Fix: similar texts share more signatures than one, so each text leaves out as many of its commonest. The rarest one of a similar pair always stays with both, so no pair is lost.
Effect: at 0.6 GB of input CPU 889 -> 754 s, shuffle 2.52 -> 1.79 GB, spill 0.00 -> 0.00 GB, read 4.94 -> 5.13 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 135 -> 135 MB; at 6 GB of input CPU 9070 -> 5147 s, shuffle 37.81 -> 23.65 GB, spill 0.00 -> 0.00 GB, read 58.71 -> 58.86 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 403 -> 487 MB; with hot keys, at 0.6 GB of input CPU 3521 -> 1931 s, shuffle 3.39 -> 1.46 GB, spill 0.00 -> 0.00 GB, read 3.27 -> 2.60 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 118 -> 118 MB.

@@ -6,6 +6,10 @@ parts; then in some partition at most ``SPARE`` parts differ, and the two sets
 agree on one of its enumerated subsets of parts. Each subset's content is a
 signature, so every similar pair shares one.
 
+With more partitions than needed a pair shares more signatures than one. Each set
+then leaves out as many of its commonest ones: the rarest signature of a similar
+pair stays with both. So a phrase found in many texts doesn't bring them together.
+
 Sets that share a signature are compared exactly. Before that, their profiles
 are: how many elements fall into each of many bins. The differences of two
 profiles add up to no more than the sets' symmetric difference, so most pairs
@@ -34,8 +38,7 @@ from tessera.sources.tables import read_table
 PARTS, SPARE = 2, 1
 #: Sizes of one band differ by this factor at most.
 BAND = 1.5
-#: Partitions beyond those needed, so that a set may leave out signatures without
-#: content. A set with more such signatures keeps them all.
+#: Partitions beyond those needed, so that a set may leave out common signatures.
 EXTRA = 5
 #: Bins of a profile. Counts stop at 127, which keeps the bound.
 BINS = 1024
@@ -68,14 +71,16 @@ def size_bands(limit: int) -> list[int]:
 _BANDS = np.array(size_bands(1 << 40))
 
 
-def signatures(shingles: np.ndarray, similarity: float) -> np.ndarray:
+def signatures_and_spare(shingles: np.ndarray, similarity: float) -> tuple[np.ndarray, int]:
     """PartEnum signatures of a set for its band and, where a similar larger set
-    may lie in the next band, for that one."""
+    may lie in the next band, for that one; and how many of the commonest may still be
+    left out for each band. Those without content, which all sets could share, count as
+    the commonest and are left out here. Signatures of odd bands are odd numbers."""
     n = len(shingles)
     band = int(np.searchsorted(_BANDS, n, "right")) - 1
     mixed = mix(shingles)
     halves = (mixed & np.uint64(0xFFFFFFFF)).astype(np.float64), (mixed >> np.uint64(32)).astype(np.float64)
-    out = []
+    out, spares = [], []
     for b in (band, band + 1):
         if b > band and floor(n / similarity + 1e-9) < _BANDS[b]:
             break
@@ -93,10 +98,18 @@ def signatures(shingles: np.ndarray, similarity: float) -> np.ndarray:
         # One signature for each part left out.
         left = count.sum(axis=1, keepdims=True) - count
         tag = np.arange(content.size, dtype=np.uint64).reshape(content.shape) + np.uint64(b << 40)
-        found = mix(content.sum(axis=1, keepdims=True, dtype=np.uint64) - content + mix(tag))
-        hollow = (left == 0).any(axis=1)
-        out.append(found[left > 0] if hollow.sum() <= EXTRA else found.ravel())
-    return np.concatenate(out) if out else np.zeros(0, np.uint64)
+        found = mix(content.sum(axis=1, keepdims=True, dtype=np.uint64) - content + mix(tag)).ravel()
+        # An element is in the content of PARTS - 1 signatures, so a similar pair shares all but these.
+        spare = max(0, len(found) - differ * (PARTS - 1) - 1)
+        hollow = np.flatnonzero(left.ravel() == 0)[:spare]
+        out.append(np.delete(found, hollow) // np.uint64(2) * np.uint64(2) + np.uint64(b % 2))
+        spares.append(spare - len(hollow))
+    return (np.concatenate(out), min(spares)) if out else (np.zeros(0, np.uint64), 0)
+
+
+def signatures(shingles: np.ndarray, similarity: float) -> np.ndarray:
+    """Signatures of a set, common ones included."""
+    return signatures_and_spare(shingles, similarity)[0]
 
 
 def _set_id(shingles: np.ndarray) -> int:
@@ -144,18 +157,23 @@ def group_similar(docs: DataFrame, *, words: int, similarity: float, key: str =
 
     described = saved(_describe(texts, kind, words, similarity))
     whole = Window.partitionBy("signature")
+    lo, hi = F.min("node").over(whole).alias("lo"), F.max("node").over(whole).alias("hi")
 
     def shared_in(turn: int) -> DataFrame:
         mine = F.filter("signatures", lambda s: F.pmod(s, F.lit(SIGNATURE_TURNS)) == turn)
         return (
             described.select(F.explode(mine).alias("signature"), "node")
-            .select("*", F.min("node").over(whole).alias("lo"), F.max("node").over(whole).alias("hi"))
+            .select("*", lo, hi, F.count("node").over(whole).alias("n"))
             .where("lo < hi")
-            .select("signature", "node", "lo")
+            .select("signature", "node", "n")
             .distinct()
         )
 
-    shared = _in_turns(SIGNATURE_TURNS, shared_in)
+    spare = described.where("signatures is not null").select("node", "spare").distinct()
+    band = Window.partitionBy("node", F.pmod("signature", F.lit(2)))
+    commonest = F.row_number().over(band.orderBy(F.desc("n"), "signature"))
+    rare = _in_turns(SIGNATURE_TURNS, shared_in).join(spare, "node").withColumn("place", commonest).where("place > spare")
+    shared = saved(rare.select("signature", "node", lo, hi).where("lo < hi").select("signature", "node", "lo"))
     nodes = saved(
         described.where("signatures is not null")
         .groupBy("node")
@@ -180,7 +198,7 @@ def _describe(texts: DataFrame, kind: str, words: int, similarity: float) -> Dat
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int | None] = {None}
         for batch in batches:
-            nodes, sizes, profiles, small, found = [], [], [], [], []
+            nodes, sizes, profiles, small, found, spares = [], [], [], [], [], []
             for value in batch.column("text"):
                 shingles = shingle_set(value.as_py(), words)
                 node = _set_id(shingles) if len(shingles) else None
@@ -191,12 +209,15 @@ def _describe(texts: DataFrame, kind: str, words: int, similarity: float) -> Dat
                 few = len(shingles) <= SMALL
                 profiles.append(_profile(shingles).tobytes() if new and not few else None)
                 small.append(np.sort(shingles.astype(np.uint16)).tobytes() if new and few else None)
-                found.append(signatures(shingles, similarity).view(np.int64) if new else None)
-            columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(profiles, pa.binary()), pa.array(small, pa.binary()), pa.array(found, pa.list_(pa.int64()))]
-            names = ["key", "text_hash", "node", "n_shingles", "profile", "small", "signatures"]
+                own, spare = signatures_and_spare(shingles, similarity) if new else (None, None)
+                found.append(own.view(np.int64) if new else None)
+                spares.append(spare)
+            columns = [pa.array(nodes, pa.int64()), pa.array(sizes, pa.int64()), pa.array(profiles, pa.binary()), pa.array(small, pa.binary())]
+            columns += [pa.array(found, pa.list_(pa.int64())), pa.array(spares, pa.int32())]
+            names = ["key", "text_hash", "node", "n_shingles", "profile", "small", "signatures", "spare"]
             yield pa.RecordBatch.from_arrays([batch.column("key"), batch.column("text_hash"), *columns], names)
 
-    return texts.mapInArrow(describe, f"key {kind}, text_hash long, node long, n_shingles long, profile binary, small binary, signatures array<long>")
+    return texts.mapInArrow(describe, f"key {kind}, text_hash long, node long, n_shingles long, profile binary, small binary, signatures array<long>, spare int")
 
 
 def _shingles_of(texts: DataFrame, nodes: DataFrame, words: int) -> DataFrame:

@@ -210,6 +210,31 @@ def test_near_duplicates_are_compared_in_turns(spark, monkeypatch):
     assert max(turns[1:]) > 1
 
 
+def test_texts_with_a_common_phrase_are_not_compared(spark, monkeypatch):
+    # Texts made up for the test: unlike each other but for one phrase; two are near copies.
+    texts = [" ".join(f"w{i}x{j}" for j in range(26)) + " all rights reserved by the owner of this page " + " ".join(f"v{i}x{j}" for j in range(26)) for i in range(100)]
+    made = documents(spark, [*texts, texts[7] + " more"])
+    compared, linked = [], jaccard_join._linked
+    monkeypatch.setattr(jaccard_join, "_linked", lambda texts, shared, *rest: compared.append(shared.select("node").distinct().count()) or linked(texts, shared, *rest))
+    groups = {r.doc_id: r.component_id for r in jaccard_join.group_similar(made, words=4, similarity=0.85).collect()}
+    assert groups == {i: 7 if i == 100 else i for i in range(101)}
+    assert compared == [2]
+
+
+def test_rarest_signatures_are_shared_by_every_similar_pair():
+    rng = np.random.default_rng(6)
+    common = rng.integers(0, 1 << 63, 4, dtype=np.uint64)
+    sets = []
+    for n in [7, 12, 30, 100, 400] * 20:
+        base, k = rng.integers(0, 1 << 63, n, dtype=np.uint64), int(n * 0.15 / 1.85)
+        sets += [np.unique(np.concatenate((common[: n // 6], x))) for x in (base, np.concatenate((base[k:], rng.integers(0, 1 << 63, k, dtype=np.uint64))))]
+    found = [jaccard_join.signatures_and_spare(s, 0.85) for s in sets]
+    count = Counter(x for s, _ in found for x in s.tolist())
+    rare = lambda s, spare, odd: sorted(s[s % 2 == odd].tolist(), key=lambda x: (-count[x], x))[spare:]
+    kept = [{*rare(*f, 0), *rare(*f, 1)} for f in found]
+    assert all(one & other for one, other in zip(kept[::2], kept[1::2]))
+
+
 def test_signatures_are_shared_by_every_similar_pair():
     rng = np.random.default_rng(5)
     for n in [6, 7, 12, 30, 100, 400, 1500]:
