@@ -47,8 +47,11 @@ _FIELDS_OUT = "$1 $2 $3 $4 $6 $7 $8 $9 $10"
 def tag_access_log(lines: DataFrame, id_col: str = "line_id", line_col: str = "line") -> DataFrame:
     """Every input line with its parsed fields and an ``ok`` flag."""
     line = F.col(line_col)
-    matched = F.coalesce(line.rlike(LOG_LINE_PATTERN), F.lit(False))
-    f = F.split(F.regexp_replace(line, _FIELDS_PATTERN, _FIELDS_OUT), " ", -1)
+    fields = F.regexp_replace(line, _FIELDS_PATTERN, _FIELDS_OUT)
+    # A match drops brackets and quotes, so a line that stays as it is has none. Malformed
+    # UTF-8 changes in any case; only such lines are matched once more.
+    matched = F.coalesce((fields != line) & (F.is_valid_utf8(line) | line.rlike(LOG_LINE_PATTERN)), F.lit(False))
+    f = F.split(fields, " ", -1)
     staged = lines.select(
         F.col(id_col).alias("line_id"), line.alias("line"), matched.alias("__m"), f.alias("__f"), parse_barrier()
     )

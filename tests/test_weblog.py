@@ -65,6 +65,21 @@ def test_line_grammar(spark):
     assert str(good[8].date_time) == "2026-03-08 02:30:00"
 
 
+def test_malformed_text_does_not_pass_for_a_match(spark):
+    # Made-up log lines with a byte that is not UTF-8. The first has all fields but no brackets and quotes.
+    lines = [b"h1 - - 01/Mar/2026:00:07:17 GET /\xff HTTP/1.0 200 953", b'h2 - - [01/Mar/2026:00:07:17 -0400] "GET /\xff HTTP/1.0" 200 953', None]
+    df = spark.createDataFrame(list(enumerate(map(lambda x: x and bytearray(x), lines))), "line_id bigint, raw binary")
+    parsed = parse_access_log(df.select("line_id", F.col("raw").cast("string").alias("line")))
+    assert [r.host for r in parsed.good.select("host").collect()] == ["h2"]
+    assert sorted(r.line_id for r in parsed.bad.select("line_id").collect()) == [0, 2]
+
+
+def test_only_malformed_lines_are_matched_twice(spark):
+    lines = spark.createDataFrame([(1, "x")], "line_id bigint, line string")
+    plan = parse_access_log(lines).good._jdf.queryExecution().analyzed().toString()
+    assert plan.count("RLIKE(line") == 1 and "OR RLIKE(line" in plan
+
+
 def test_report_survives_repartition(spark, sf_small):
     a = weblog.log_status_counts(spark, sf_small).orderBy("response_code").collect()
     df = weblog.requests(spark, sf_small).repartition(7)
